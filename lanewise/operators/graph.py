@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.operators.joins import attach
+from lanewise.session import unused_shared_path
+from lanewise.sources.appended import AppendedTable
 from lanewise.sources.staging import Staging, materialize
 
 
@@ -24,13 +26,15 @@ def breadth_first(
     `advance` takes the rows reached last and gives those one hop on, one per key. The search runs
     to any depth, and ends when a hop finds no new key.
     """
-    staging = Staging(first.sparkSession)
-    levels = [staging.store(first.withColumn("hops", F.lit(0)))]
-    while levels[-1].row_count:
-        candidates = advance(levels[-1].rows.drop("hops"))
-        new = candidates.join(staging.union(levels), list(keys), "left_anti")
-        levels.append(staging.store(new.select(*first.columns, F.lit(len(levels)).alias("hops"))))
-    return staging.union(levels)
+    spark = first.sparkSession
+    level = first.withColumn("hops", F.lit(0))
+    reached = AppendedTable(spark, unused_shared_path(spark, "search"), level.schema)
+    for hops in count():
+        frontier = reached.append(level, hops)
+        if frontier.isEmpty():
+            return reached.read()
+        new = advance(frontier.drop("hops")).join(reached.read(), list(keys), "left_anti")
+        level = new.withColumn("hops", F.lit(hops + 1))
 
 
 def connected_components(memberships: DataFrame, member: str, group: str) -> DataFrame:
@@ -60,11 +64,11 @@ def _lowest_reachable(edges: DataFrame) -> DataFrame:
         relabellings = []
         remaining = staging.store(_both_ways(edges))
         for step in count():
-            if not remaining.row_count:
+            if remaining.isEmpty():
                 break
-            labels = staging.store(_lowest_hashing_neighbour(remaining.rows, step)).rows
+            labels = staging.store(_lowest_hashing_neighbour(remaining, step))
             relabellings.append(labels)
-            remaining = staging.store(_both_ways(_relabel(remaining.rows, labels)))
+            remaining = staging.store(_both_ways(_relabel(remaining, labels)))
         if not relabellings:
             return edges.select(F.col("a").alias("node"), F.col("a").alias("component")).limit(0)
 
@@ -72,7 +76,7 @@ def _lowest_reachable(edges: DataFrame) -> DataFrame:
         final = relabellings.pop()
         while relabellings:
             final = _compose(relabellings.pop(), final)
-        final = staging.store(final).rows
+        final = staging.store(final)
         lowest = final.groupBy("label").agg(F.min("node").alias("component"))
         return materialize(attach(final, lowest, "label").select("node", "component"))
 

@@ -14,6 +14,9 @@ from lanewise.functions.times import moment
 from lanewise.operators.joins import attach
 from lanewise.sources.namespaces import Sources
 
+# No working dilution is stronger than this, in nanograms per microlitre.
+HIGHEST_CONCENTRATION = 500
+
 
 def samples(src: Sources) -> DataFrame:
     """All samples, with the `subject_uuid` that links them to the log; null if it is malformed."""
@@ -49,6 +52,25 @@ def dilution_readings(src: Sources) -> DataFrame:
     return src["qc_result"].where(equals_text("assay", lab.DILUTION_ASSAY))
 
 
+def concentrations(src: Sources) -> DataFrame:
+    """The dilution readings with a usable value, as `log_dilution`.
+
+    A value beyond any real concentration was entered in a unit a thousand times too small.
+    """
+    value = F.col("qc_value")
+    corrected = F.when(value > HIGHEST_CONCENTRATION, value / 1000).otherwise(value)
+    return (
+        dilution_readings(src)
+        .where((corrected > 0) & (corrected <= HIGHEST_CONCENTRATION))
+        .select(
+            "id_sample_tmp",
+            "id_qc_result_tmp",
+            "recorded_at",
+            F.log(corrected).alias("log_dilution"),
+        )
+    )
+
+
 def dilution_spans(src: Sources, since: datetime) -> DataFrame:
     """One row per sample that was ever measured, with its first and last recent reading.
 

@@ -80,7 +80,7 @@ def billing_report_v2(
 def billing_export_files(
     spark: SparkSession, site: Site, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
-    """Export the second billing report as text files, a folder per month; returns what they hold."""
+    """Export the second billing report as text files, a folder per month, and read them back."""
     month = F.date_format(F.to_date("qc_complete_date"), "yyyy-MM")
     lines = _lines_by_stock_plate(Sources(spark, site), period).withColumn("billing_month", month)
     export = ReportingArea(spark, site).export("billing")

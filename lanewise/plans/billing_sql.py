@@ -2,7 +2,10 @@
 
 from lanewise.plans.shared_sql import BILLING, DOCUMENTS, LANE_KITS, key, listed, statement
 
-_MEAN_YIELD = "((sum(q20_yield) * 20000 + count(q20_yield)) // (2 * count(q20_yield))) / 1e4"
+# The mean to four places, rounded half away from zero in integer arithmetic.
+_MEAN_YIELD = """
+    ((abs(sum(q20_yield)) * 20000 + count(q20_yield)) // (2 * count(q20_yield)))
+    * sign(sum(q20_yield)) / 1e4"""
 
 _SHARED_COLUMNS = f"""
     min(instrument_model) AS platform, min(cost_code) AS project_cost_code,

@@ -91,7 +91,7 @@ def approx_yield_quantiles(spark: SparkSession, site: Site) -> DataFrame:
 
 
 def approx_busiest_subjects(spark: SparkSession, site: Site, share: float = 0.005) -> DataFrame:
-    """Find the subjects that hold at least `share` of all role rows, in one pass and no big shuffle.
+    """Find the subjects that hold at least `share` of all role rows, in a single pass.
 
     Every such subject is reported, and none with under half that share. The frequent-items sketch
     is sized so that it miscounts by less than a quarter of `share`.

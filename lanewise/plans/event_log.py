@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +21,7 @@ def flat_event_log(spark: SparkSession, site: Site) -> DataFrame:
     """Store the log as one wide table, with a row per role, and return the stored rows.
 
     Roles whose event, subject or types are unknown are left out. The table has a folder for each
-    month and one for undated events, so that `read_flat_event_log` can skip old data.
+    month and one for undated events, so that `recent_flat_events` can skip old data.
     """
     src = Sources(spark, site)
     events = src["lab_events"].join(eventlog.type_names(src, lab.EVENT_TYPE), "event_type_id")
@@ -49,11 +47,14 @@ def flat_event_log(spark: SparkSession, site: Site) -> DataFrame:
     return stored.rows.drop("event_month")
 
 
-def read_flat_event_log(spark: SparkSession, site: Site, since: datetime) -> DataFrame:
-    """The stored flat log from a moment on, without opening the files of earlier months."""
+def recent_flat_events(
+    spark: SparkSession, site: Site, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
+    """The stored flat log from the cutoff on, without opening the files of earlier months."""
     stored = ReportingArea(spark, site).table(_FLAT_LOG).current().rows
-    in_month = F.col("event_month") >= f"{since:%Y-%m}"
-    return stored.where(in_month & (F.col("occured_at") >= moment(since))).drop("event_month")
+    in_recent_month = F.col("event_month") >= f"{period.cutoff:%Y-%m}"
+    is_recent = F.col("occured_at") >= moment(period.cutoff)
+    return stored.where(in_recent_month & is_recent).drop("event_month")
 
 
 def sample_event_pairs(

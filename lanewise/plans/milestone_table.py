@@ -55,7 +55,7 @@ def _merge_forward(src: Sources, table: KeyedTable, since: datetime, period: Per
     aged = table.read().where(F.least(*lab.MILESTONES) < moment(period.cutoff)).select("subject_id")
 
     with Staging(src.spark) as staging:
-        affected = staging.store(with_news.union(aged).distinct()).rows
+        affected = staging.store(with_news.union(aged).distinct())
         their_roles = src["event_roles"].join(affected, "subject_id", "left_semi")
         fresh = _milestones_at(src.replacing(event_roles=their_roles), period)
         changed = differences(table.read(among=affected), fresh, ["subject_id"], lab.MILESTONES)

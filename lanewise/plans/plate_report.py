@@ -113,7 +113,7 @@ def plate_report_changes(
     history = ReportingArea(spark, site).table("per_plate_report_history")
     old, new = (
         history.replace(_identified(plates)).rows.withColumn("plate_key", fold(KEY))
-        for plates in (_plates(earlier_src, earlier), _plates(src, period))
+        for plates in (plate_rows(earlier_src, earlier), plate_rows(src, period))
     )
 
     kind = (
@@ -129,7 +129,7 @@ def plate_report_changes(
 
 
 def _build(attempt: Attempt) -> DataFrame:
-    plates = attempt.staging.store(_plates(attempt.src, attempt.period)).rows
+    plates = attempt.staging.store(plate_rows(attempt.src, attempt.period))
     attempt.area.quarantine("unidentified_plates").replace(plates.where(~_is_identified()))
     return _identified(plates)
 
@@ -145,7 +145,7 @@ def _identified(plates: DataFrame) -> DataFrame:
     return plates.where(_is_identified()).select(*COLUMNS)
 
 
-def _plates(src: Sources, period: Period) -> DataFrame:
+def plate_rows(src: Sources, period: Period) -> DataFrame:
     """The report's rows, including those that lack a barcode or a study id.
 
     Members are reduced to one row per plate and UUID first. Plain counts then give the numbers of

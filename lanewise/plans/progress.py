@@ -170,7 +170,7 @@ def time_to_result_curve(
 def resequencing_after_failure(
     spark: SparkSession, site: Site, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
-    """Each sample that failed sequencing: when it first passed afterwards, and after how many tries."""
+    """Each sample that failed sequencing: when it first passed later, and after how many tries."""
     src = Sources(spark, site)
     types = [lab.SEQUENCING_START, lab.SEQUENCING_COMPLETE]
     attempts = eventlog.with_outcome(eventlog.dated_events(src, types, period.cutoff))

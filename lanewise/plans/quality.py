@@ -277,10 +277,11 @@ def _reference(table: str, column: str) -> Column:
 
 def _link_targets(src: Sources) -> DataFrame:
     """Everything that a link may point at, each once."""
-    tables = {target for links in LINKS.values() for target in links.values()} & NAMESPACE_OF.keys()
+    linked = {target for links in LINKS.values() for target in links.values()}
+    tables = [table for table in NAMESPACE_OF if table in linked]
     lanes = sequencing.first_lanes(src["iseq_run"])
     targets = [
-        *(src[name].select(*_address(F.lit(name), src[name].columns[0])) for name in sorted(tables)),
+        *(src[name].select(*_address(F.lit(name), src[name].columns[0])) for name in tables),
         src["type_dictionary"].select(*_address(F.col("kind"), "type_id")),
         lanes.select(*_address(F.lit(_RUN_LANE), "lane_position", "id_run")),
     ]

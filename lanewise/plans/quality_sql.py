@@ -27,7 +27,8 @@ def _max_length(table: str, column: str, limit: int) -> str:
 
 
 def _unique_sample_value(column: str, value: str) -> str:
-    return _rule("lab_samples", column, "unique", f"count({value}) OVER (PARTITION BY {key(value)}) > 1")
+    is_shared = f"count({value}) OVER (PARTITION BY {key(value)}) > 1"
+    return _rule("lab_samples", column, "unique", is_shared)
 
 
 REPORT_CONSTRAINT_CHECK = _UNION.join(

@@ -63,7 +63,7 @@ def run_xml_validation(spark: SparkSession, site: Site) -> DataFrame:
         F.when(parameters.isNull(), xml).alias("run_parameters_xml"),
     )
     with Staging(spark) as staging:
-        checked = staging.store(findings).rows
+        checked = staging.store(findings)
         malformed = checked.where(F.col("status") == MALFORMED).select("id_run", xml)
         area.quarantine("malformed_run_xml").replace(malformed)
         return area.table("run_xml_validation").replace(checked.drop("run_parameters_xml")).rows

@@ -107,5 +107,6 @@ CONTROL_YIELD_DRIFT = statement(
         AND forward_yield IS NOT NULL AND instrument_model IS NOT NULL
     WINDOW earlier AS (
         PARTITION BY {key("instrument_model")}, {key("rp__flow_cell_mode")}
-        ORDER BY completed_at, id_run, id_iseq_product ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING)""",
+        ORDER BY completed_at, id_run, id_iseq_product
+        ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING)""",
 )

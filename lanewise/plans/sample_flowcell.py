@@ -39,9 +39,13 @@ def sample_flowcell_report(
     malformed = src["lab_samples"].where(~is_uuid("uuid_sample_lims"))
     quarantine = ReportingArea(spark, site).quarantine("malformed_sample_uuids")
     listed = quarantine.replace(malformed.select("id_sample_tmp", "uuid_sample_lims"))
-    if listed.row_count:
-        logger.warning("%d samples have a malformed UUID; see %s", listed.row_count, listed.path)
+    if count := listed.rows.count():
+        logger.warning("%d samples have a malformed UUID; see %s", count, listed.path)
+    return sample_flowcell_view(src, period)
 
+
+def sample_flowcell_view(src: Sources, period: Period) -> DataFrame:
+    """Publish the report as a view, which is worked out whenever it is read, and return it."""
     report = representative_rows(src, period).select(
         "id_sample_tmp",
         "id_iseq_flowcell_tmp",

@@ -35,7 +35,8 @@ def _per_sample_report(stock_condition: str) -> str:
         """
         lowest AS (
             SELECT * FROM stocked
-            QUALIFY row_number() OVER (PARTITION BY row_key ORDER BY id_sample_tmp, id_study_tmp) = 1
+            QUALIFY 1 = row_number() OVER (
+                PARTITION BY row_key ORDER BY id_sample_tmp, id_study_tmp)
         )""",
         f"""
         gathered AS (

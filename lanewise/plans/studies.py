@@ -147,7 +147,7 @@ def programme_progress_rollup(
 def report_population_gap(
     spark: SparkSession, site: Site, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
-    """Count samples by the entry conditions of the two tracking reports, to show why they differ."""
+    """Count samples by the entry conditions of the tracking reports, to show why they differ."""
     src = Sources(spark, site)
     active = eventlog.active_studies(src, period.cutoff).select("id_study_tmp", "last_upload")
     studies = src["studies"].select("id_study_tmp").join(active, "id_study_tmp", "left")

@@ -39,7 +39,8 @@ def labware_ancestry(spark: SparkSession, site: Site) -> DataFrame:
 
     first = origins.withColumn("origin_id", F.col("descendant_id"))
     routes = breadth_first(first, transfer, ["origin_id", "descendant_id"]).where(F.col("hops") > 0)
-    return attach(routes, giving.withColumn("gives", F.lit(True)), "descendant_id", how="left").select(
+    givers = giving.withColumn("gives", F.lit(True))
+    return attach(routes, givers, "descendant_id", how="left").select(
         "origin_id", "descendant_id", "hops", F.col("gives").isNull().alias("is_final")
     )
 
@@ -75,7 +76,7 @@ def contamination_reach(
     nearest = F.min("nearest_source").alias("nearest_source")
 
     with Staging(spark) as staging:
-        pools = staging.store(loadings.select("id_sample_tmp", "lane_key").dropna().distinct()).rows
+        pools = staging.store(loadings.select("id_sample_tmp", "lane_key").dropna().distinct())
 
         def spread(reached: DataFrame) -> DataFrame:
             lanes = reached.join(pools, "id_sample_tmp").groupBy("lane_key").agg(nearest)
@@ -99,7 +100,10 @@ def plate_families(spark: SparkSession, site: Site) -> DataFrame:
 
     # All plates of a sample are in one family, so counting it on its lowest plate counts it once.
     own_samples = (
-        holdings.groupBy("id_sample_tmp").agg(F.min(barcode).alias(barcode)).groupBy(barcode).count()
+        holdings.groupBy("id_sample_tmp")
+        .agg(F.min(barcode).alias(barcode))
+        .groupBy(barcode)
+        .count()
     )
     families = (
         plates.join(own_samples, barcode, "left")

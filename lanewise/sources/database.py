@@ -23,16 +23,19 @@ class Database:
         properties: Connection properties and Spark JDBC options, such as `user` or `fetchsize`.
         password_variable: The environment variable that holds the password, if one is needed.
         readers: How many connections may read a table at once.
+        tables: What to read in place of a table, by its name: another table, or a subquery with an
+            alias. This adapts a database whose tables or columns are named differently.
     """
 
     url: str
     properties: Mapping[str, str] = field(default_factory=dict)
     password_variable: str | None = None
     readers: int = 8
+    tables: Mapping[str, str] = field(default_factory=dict)
 
     def connection_properties(self) -> dict[str, str]:
         """The properties to connect with, including the password."""
-        properties = {"fetchsize": "10000", **self.properties}
+        properties = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.properties}
         if self.password_variable:
             properties["password"] = os.environ[self.password_variable]
         return properties
@@ -44,30 +47,38 @@ class _KeyRange(NamedTuple):
     rows: int
 
 
-def read_table(spark: SparkSession, database: Database, table: str, key: str) -> DataFrame:
+def read_table(spark: SparkSession, database: Database, table: str, key: str | None) -> DataFrame:
     """Read a whole table through several connections, split on the integer column `key`.
 
     Ranges of equal width would give one reader nearly everything when ids are unevenly spread.
     The database counts rows per range instead, and each reader gets about as many as the others.
     The outer ranges are open and the first takes null keys, so every row is read exactly once.
+    Without a key, as for a dictionary, one connection reads the table.
     """
+    table = database.tables.get(table, table)
+    properties = database.connection_properties()
+    whole = spark.read.jdbc(database.url, table, properties=properties)
+    if key is None or database.readers < 2:
+        return whole
+    key = _quoted(database, {name.lower(): name for name in whole.columns}.get(key, key))
     cuts = _balanced_cuts(spark, database, table, key)
-    predicates = None
-    if cuts:
-        predicates = [
-            f"{key} <= {cuts[0]} OR {key} IS NULL",
-            *(f"{key} > {low} AND {key} <= {high}" for low, high in pairwise(cuts)),
-            f"{key} > {cuts[-1]}",
-        ]
-    return spark.read.jdbc(
-        database.url, table, predicates=predicates, properties=database.connection_properties()
-    )
+    if not cuts:
+        return whole
+    predicates = [
+        f"{key} <= {cuts[0]} OR {key} IS NULL",
+        *(f"{key} > {low} AND {key} <= {high}" for low, high in pairwise(cuts)),
+        f"{key} > {cuts[-1]}",
+    ]
+    return spark.read.jdbc(database.url, table, predicates=predicates, properties=properties)
+
+
+def _quoted(database: Database, column: str) -> str:
+    quote = "`" if database.url.startswith(("jdbc:mysql:", "jdbc:mariadb:")) else '"'
+    return f"{quote}{column}{quote}"
 
 
 def _balanced_cuts(spark: SparkSession, database: Database, table: str, key: str) -> list[int]:
     """The highest key of every reader but the last."""
-    if database.readers < 2:
-        return []
     ranges = _count_ranges(spark, database, table, key, cuts=[])
     total = sum(part.rows for part in ranges)
     share = total / database.readers

@@ -16,7 +16,7 @@ class Environment:
 
     Attributes:
         events: Location of the event log's tables: a folder that holds `<table>.parquet` for
-            each, or `catalog:<database>`.
+            each, `catalog:<database>`, or `landed:<reporting folder>` for ingested copies.
         warehouse: Location of the warehouse's tables, in the same form.
         reporting: Folder for stored reports, exports and the run log. Without one, each job
             writes to a new folder under the session's shared folder.

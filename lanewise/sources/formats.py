@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,12 +19,9 @@ class FileFormat:
     options: Mapping[str, str] = field(default_factory=dict)
     read_options: Mapping[str, str] = field(default_factory=dict)
 
-    def write(self, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
-        """Write rows to a folder that does not exist yet, and count them on the way."""
-        written = Observation()
-        counted = rows.observe(written, F.count("*").alias("rows"))
-        counted.write.save(path, self.name, partitionBy=list(partition_by), **self.options)
-        return written.get["rows"]
+    def write(self, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+        """Write rows to a folder that does not exist yet."""
+        rows.write.save(path, self.name, partitionBy=list(partition_by), **self.options)
 
     def read(self, spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
         """Read any number of folders of this format, with a known schema."""

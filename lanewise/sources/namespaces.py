@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from copy import copy
+from dataclasses import replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +11,12 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 
 from lanewise.session import apply_runtime_defaults
 from lanewise.sources.environment import Site, environment_of
+from lanewise.sources.reporting import ReportingArea
 from lanewise.sources.schemas import NAMESPACE_OF, SCHEMAS
+from lanewise.sources.snapshots import NotPublishedError
 
 _CATALOG = "catalog:"
+_LANDED = "landed:"
 
 _NOT_FOUND = {"PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"}
 
@@ -59,6 +63,8 @@ class Sources:
     def stream(self, table: str, max_bytes_per_batch: int) -> DataFrame:
         """A table as a stream of the rows in the files that are added to it."""
         location = self._location(table)
+        if location.startswith(_LANDED):
+            raise SourceError(f"Landed tables are replaced whole, so {table} cannot be streamed")
         reader = self.spark.readStream.option("maxBytesPerTrigger", max_bytes_per_batch)
         if location.startswith(_CATALOG):
             rows = reader.table(f"{location.removeprefix(_CATALOG)}.{table}")
@@ -82,9 +88,12 @@ class Sources:
         try:
             if location.startswith(_CATALOG):
                 return self.spark.table(f"{location.removeprefix(_CATALOG)}.{table}")
+            if location.startswith(_LANDED):
+                lander = replace(self._environment, reporting=location.removeprefix(_LANDED))
+                return ReportingArea(self.spark, lander).landed(table).current().rows
             return self.spark.read.parquet(f"{location}/{table}.parquet")
-        except AnalysisException as error:
-            if error.getCondition() not in _NOT_FOUND:
+        except (AnalysisException, NotPublishedError) as error:
+            if isinstance(error, AnalysisException) and error.getCondition() not in _NOT_FOUND:
                 raise
             message = f"Table {NAMESPACE_OF[table]}.{table} is missing from {location}"
             raise SourceError(message) from error

@@ -49,6 +49,10 @@ class ReportingArea:
         """Delimited text files for readers outside Spark."""
         return SnapshotTable(self._spark, f"{self.path}/exports/{name}", DELIMITED)
 
+    def landed(self, table: str) -> SnapshotTable:
+        """The copy of a source table that was last taken from its database."""
+        return SnapshotTable(self._spark, f"{self.path}/landed/{table}")
+
     def run_log(self) -> RunLog:
         """The log of refresh attempts."""
         return RunLog(self._spark, f"{self.path}/run_log")

@@ -21,7 +21,7 @@ from lanewise.sources.files import Folder
 from lanewise.sources.formats import PARQUET, FileFormat
 
 _MARKERS = "_published"
-_MANIFEST = "_manifest.json"
+_SCHEMA_FILE = "_schema.json"
 
 
 class NotPublishedError(LookupError):
@@ -41,22 +41,14 @@ class Snapshot:
         """The folder that holds this version's files."""
         return f"{self.table.folder.path}/{self.folder_name}"
 
-    @property
-    def row_count(self) -> int:
-        """The number of rows that were written."""
-        return self._manifest["row_count"]
-
     @cached_property
     def rows(self) -> DataFrame:
         """The stored rows, read with the schema that they were written with."""
-        schema = StructType.fromJson(self._manifest["schema"])
+        described = self.table.folder.read_text(f"{self.folder_name}/{_SCHEMA_FILE}")
+        schema = StructType.fromJson(json.loads(described))
         stored = self.table.file_format.read(self.table.spark, [self.path], schema)
         return stored.select(*(f"`{name}`" for name in schema.names))
 
-    @cached_property
-    def _manifest(self) -> dict:
-        return json.loads(self.table.folder.read_text(f"{self.folder_name}/{_MANIFEST}"))
-
 
 class SnapshotTable:
     """A folder of numbered versions, written by one job at a time."""
@@ -93,9 +85,8 @@ class SnapshotTable:
             version = max((snapshot.version for snapshot in self.history()), default=0) + 1
         name = f"v{version:08d}-{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
         snapshot = Snapshot(self, version, name)
-        row_count = self.file_format.write(rows, snapshot.path, partition_by)
-        manifest = {"row_count": row_count, "schema": rows.schema.jsonValue()}
-        self.folder.create(f"{name}/{_MANIFEST}", json.dumps(manifest))
+        self.file_format.write(rows, snapshot.path, partition_by)
+        self.folder.create(f"{name}/{_SCHEMA_FILE}", rows.schema.json())
         return snapshot
 
     def publish(self, snapshot: Snapshot) -> Snapshot:

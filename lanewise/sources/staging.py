@@ -7,7 +7,7 @@ real size, none of which a cached DataFrame does.
 from __future__ import annotations
 
 from itertools import count
-from typing import NamedTuple, Self
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,14 +15,6 @@ from lanewise.sources.files import ScratchFolder
 from lanewise.sources.formats import PARQUET
 
 
-class Staged(NamedTuple):
-    """An intermediate table."""
-
-    rows: DataFrame
-    row_count: int
-    path: str
-
-
 class Staging:
     """The intermediate tables of one run. As a context manager, it removes them at the end."""
 
@@ -31,15 +23,11 @@ class Staging:
         self._folder = ScratchFolder(spark, "staging")
         self._numbers = count()
 
-    def store(self, rows: DataFrame) -> Staged:
+    def store(self, rows: DataFrame) -> DataFrame:
         """Compute the rows once and keep them for later steps."""
         path = f"{self._folder.path}/{next(self._numbers)}"
-        row_count = PARQUET.write(rows, path)
-        return Staged(PARQUET.read(self._spark, [path], rows.schema), row_count, path)
-
-    def union(self, tables: list[Staged]) -> DataFrame:
-        """Tables of one schema as a single scan, however many they are."""
-        return PARQUET.read(self._spark, [table.path for table in tables], tables[0].rows.schema)
+        PARQUET.write(rows, path)
+        return PARQUET.read(self._spark, [path], rows.schema)
 
     def __enter__(self) -> Self:
         return self
@@ -50,4 +38,4 @@ class Staging:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows that a lazy result will go on reading; like a checkpoint, the files stay."""
-    return Staging(rows.sparkSession).store(rows).rows
+    return Staging(rows.sparkSession).store(rows)

@@ -25,7 +25,7 @@ from lanewise.streaming.runner import (
 def stream_sample_milestones(
     spark: SparkSession, site: Site, period: Period = DEFAULT_PERIOD, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep each sample's first time at each stage, and its furthest stage, current as roles arrive."""
+    """Keep each sample's first time at each stage, and its furthest one, current as roles come."""
     src = Sources(spark, site)
     live = src.replacing(event_roles=src.stream("event_roles", pace.max_bytes_per_batch))
     milestones = eventlog.milestones(eventlog.sample_events(live, since=period.cutoff))
@@ -80,7 +80,7 @@ def stream_plate_progress(
     def apply(events: DataFrame, batch_no: int) -> None:
         src = with_event_batch(Sources(spark, site), events)
         with Staging(spark) as staging:
-            reached = staging.store(_members_at_stages(src, period)).rows
+            reached = staging.store(_members_at_stages(src, period))
             newcomers = reached.join(counted.read(batch_no, reached.select(member)), member, "anti")
             stored = board.read(batch_no, among=reached.select(cell).distinct())
             cells = (
@@ -123,7 +123,7 @@ def stream_lane_billing(
         lane_id = F.min("lane_id").alias("lane_id")
         rows = billing.billable_rows(src, period).groupBy(*charge)
         with Staging(spark) as staging:
-            arrived = staging.store(rows.agg(lane_id, F.count("*").alias("products"))).rows
+            arrived = staging.store(rows.agg(lane_id, F.count("*").alias("products")))
             counts = (
                 charges.read(batch_no, among=arrived.select("lane_key").distinct())
                 .unionByName(arrived, allowMissingColumns=True)

@@ -52,7 +52,8 @@ def stream_event_role_join(spark: SparkSession, site: Site, pace: Pace = CATCH_U
         names = Sources(spark, site)
         matches = _matches(names, new, new.union(old)).union(_matches(names, old, new)).distinct()
         stored = joined.read(batch_no).where(is_near)
-        joined.append(matches.join(stored, ["event_id", "subject_id", "role_type"], "anti"), batch_no)
+        unseen = matches.join(stored, ["event_id", "subject_id", "role_type"], "left_anti")
+        joined.append(unseen, batch_no)
 
     run_batches(feed, apply, area, "live_event_roles", pace)
     return joined.read().drop("created_at")

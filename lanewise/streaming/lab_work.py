@@ -54,7 +54,7 @@ def stream_labware_sessions(spark: SparkSession, site: Site, pace: Pace = CATCH_
             .withColumn("event_count", F.lit(1))
         )
         with Staging(spark) as staging:
-            arrived = staging.store(spans).rows
+            arrived = staging.store(spans)
             stored = sessions.read(batch_no, among=arrived.select("subject_id").distinct())
             merged = merge_sessions(stored.unionByName(arrived), "subject_id", SESSION_GAP)
             changes = differences(stored, merged, key, ["session_end", "event_count"]).select(
@@ -94,7 +94,7 @@ def stream_overdue_libraries(
             "subject_id", "event_id", "event_type", "occured_at"
         )
         with Staging(spark) as staging:
-            arrived = staging.store(library_events.distinct()).rows
+            arrived = staging.store(library_events.distinct())
             touched = arrived.select("subject_id").distinct()
             known = completions.read(batch_no, touched)
             completions.merge(_completion_stretches(arrived, known), batch_no)

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from lanewise.sources.schemas import SCHEMAS
 
@@ -16,7 +17,8 @@ def run_sql(sql: str, folder: Path | str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in SCHEMAS:
             path = Path(folder, f"{table}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(table)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).to_view(table)
         return connection.sql(sql).to_arrow_table()
 
 
@@ -38,3 +40,9 @@ def _is_same(found: object, wanted: object) -> bool:
         both_nan = math.isnan(found) and math.isnan(wanted)
         return both_nan or math.isclose(found, wanted, rel_tol=1e-12, abs_tol=1e-12)
     return found == wanted
+
+
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """Some or all columns of a result as sorted tuples, with nulls first."""
+    rows = map(tuple, (result.select(*columns) if columns else result).collect())
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
