@@ -57,7 +57,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if options.output:
         _FORMATS[options.format].write(result, options.output)
     else:
-        result.show(options.show, truncate=40)
+        result.show(options.show, truncate=False)
 
 
 def _execute(

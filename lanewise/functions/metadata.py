@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 from lanewise.functions.text import equals_text
 
 
-def _values(key: str) -> Column:
+def values_under(key: str) -> Column:
+    """All of the event's values, nulls included, under any spelling of `key`."""
     entries = F.filter("event_metadata", lambda entry: equals_text(entry["meta_key"], key))
     return entries["meta_value"]
 
 
 def lowest_value(key: str) -> Column:
     """The event's lowest non-null value under `key`, as stored; null if it has none."""
-    return F.array_min(_values(key))
+    return F.array_min(values_under(key))
 
 
 def has_value(key: str, value: str) -> Column:
     """Whether the event has a spelling of `value` under `key`; never null."""
-    return F.exists(_values(key), lambda found: equals_text(found, value)).eqNullSafe(True)
+    return F.exists(values_under(key), lambda found: equals_text(found, value)).eqNullSafe(True)

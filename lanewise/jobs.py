@@ -12,6 +12,7 @@ from lanewise.plans import (
     billing,
     estimates,
     event_log,
+    explanations,
     finance,
     ingest,
     lineage,
@@ -31,7 +32,7 @@ from lanewise.streaming import boards, feeds, lab_work
 Job = Callable[..., DataFrame]
 
 _MODULES = (
-    *(nightly, sample_report, plate_report, sample_flowcell, billing, finance, runs),
+    *(nightly, sample_report, plate_report, sample_flowcell, billing, explanations, finance, runs),
     *(event_log, milestone_table, lineage, studies, progress, tracing, estimates, quality, ingest),
     *(boards, feeds, lab_work, forecasts, journeys),
 )

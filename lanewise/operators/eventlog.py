@@ -20,6 +20,11 @@ from lanewise.functions.times import moment
 from lanewise.operators.joins import attach, broadcast_if_small
 from lanewise.sources.namespaces import Sources
 
+# The columns of `milestones`, for tables that store them.
+MILESTONE_SCHEMA = ", ".join(
+    ["subject_id bigint", *(f"{name} timestamp_ntz" for name in lab.MILESTONES)]
+)
+
 _ID_COLUMNS = {
     lab.EVENT_TYPE: "event_type_id",
     lab.ROLE_TYPE: "role_type_id",
@@ -109,9 +114,9 @@ def first_stage_times() -> list[Column]:
     return [F.min(stage_time(stage)).alias(name) for stage, name in lab.STAGE_COLUMNS.items()]
 
 
-def milestones(events: DataFrame, key: str = "subject_id") -> DataFrame:
-    """One row per key, with the first time of each stage among the events; null if not reached."""
-    return events.groupBy(key).agg(*first_stage_times())
+def milestones(events: DataFrame) -> DataFrame:
+    """One row per subject, with its first time at each stage; null where it has no such event."""
+    return events.groupBy("subject_id").agg(*first_stage_times())
 
 
 def furthest_stage() -> Column:

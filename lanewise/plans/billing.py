@@ -24,6 +24,10 @@ _CHARGE = ("total", "library", "num_samples", "q20yield")
 _TEXT_KEYS = ("study_id", "project_cost_code", "platform", "qc_outcome", "sp", "batch_id")
 _UNGROUPED = ("study_name", *_KIT, "sbs_version", "read1", "read2")
 
+V1_TEXT_KEYS = (*_TEXT_KEYS, "rp__workflow_type")
+V1_DETAILS = (*_UNGROUPED, "xp", "library")
+
+_V2_TEXT_KEYS = (*_TEXT_KEYS, "xp", "library", "stock_plate_barcode")
 _V2_ORDER = (
     *("study_name", "project_cost_code", "platform", "qc_outcome", "xp", "sp"),
     *("batch_id", "library", "lane_position", "stock_plate_barcode"),
@@ -39,14 +43,13 @@ def billing_report_v1(
     a line are those of its earliest product. Also published as the view `billing_report_v1`.
     """
     once = F.lit(1)
-    rows = billing.with_lane_share(_rows_with_kits(Sources(spark, site), period), once)
+    rows = billing.with_lane_share(rows_with_kits(Sources(spark, site), period), once)
     earliest = lowest_row(
-        ["qc_complete_date", "id_run", "id_iseq_flowcell_tmp", "lane_entry"],
-        [*_UNGROUPED, "xp", "library"],
+        ["qc_complete_date", "id_run", "id_iseq_flowcell_tmp", "lane_entry"], V1_DETAILS
     )
     lines = group_by_text(
         rows,
-        [*_TEXT_KEYS, "rp__workflow_type"],
+        V1_TEXT_KEYS,
         earliest.alias("earliest"),
         billing.lanes_billed().cast("double").alias("total"),
         F.count_distinct("id_sample_tmp").alias("num_samples"),
@@ -124,17 +127,18 @@ def lane_shares(spark: SparkSession, site: Site, period: Period = DEFAULT_PERIOD
     )
 
 
-def _rows_with_kits(src: Sources, period: Period) -> DataFrame:
+def rows_with_kits(src: Sources, period: Period) -> DataFrame:
+    """The billable rows with their kit details, under the names that the reports use."""
     rows = billing.billable_rows(src, period, sequencing.kit_details)
     return rows.withColumnRenamed("cost_code", "project_cost_code")
 
 
 def _lines_by_stock_plate(src: Sources, period: Period) -> DataFrame:
     weight = F.col("weight")
-    rows = billing.per_stock_plate(src, _rows_with_kits(src, period))
+    rows = billing.per_stock_plate(src, rows_with_kits(src, period))
     lines = group_by_text(
         billing.with_lane_share(rows, weight),
-        [*_TEXT_KEYS, "xp", "library", "stock_plate_barcode"],
+        _V2_TEXT_KEYS,
         *(F.collect_set(F.col(name).cast("string")).alias(name) for name in _UNGROUPED),
         F.min("qc_complete_date").alias("qc_complete_date"),
         billing.lanes_billed().cast("double").alias("total"),

@@ -11,6 +11,7 @@ from lanewise import vocabulary as lab
 from lanewise.functions.times import moment
 from lanewise.operators import eventlog
 from lanewise.operators.changes import differences
+from lanewise.operators.grouping import union_all
 from lanewise.period import DEFAULT_PERIOD, Period
 from lanewise.sources.environment import Site
 from lanewise.sources.keyed import DELETED, KeyedTable
@@ -18,9 +19,7 @@ from lanewise.sources.namespaces import Sources
 from lanewise.sources.reporting import ReportingArea
 from lanewise.sources.staging import Staging
 
-MILESTONE_FIELDS = ", ".join(f"{name} timestamp_ntz" for name in lab.MILESTONES)
-
-_SCHEMA = f"subject_id bigint, {MILESTONE_FIELDS}, change_kind string, changed_at timestamp_ntz"
+_SCHEMA = f"{eventlog.MILESTONE_SCHEMA}, change_kind string, changed_at timestamp_ntz"
 
 
 def milestone_table_merge(
@@ -48,14 +47,18 @@ def milestone_table_merge(
 
 
 def _merge_forward(src: Sources, table: KeyedTable, since: datetime, period: Period) -> None:
-    """Recompute just the samples with newly arrived events or with a time that has aged out."""
-    arrived = (F.col("created_at") > moment(since)) & (F.col("created_at") <= moment(period.as_of))
-    arrivals = src.replacing(lab_events=src["lab_events"].where(arrived))
-    with_news = eventlog.sample_events(arrivals, since=period.cutoff).select("subject_id")
-    aged = table.read().where(F.least(*lab.MILESTONES) < moment(period.cutoff)).select("subject_id")
+    """Recompute just the samples with new events or roles, or with a time that has aged out.
+
+    A row without a time of arrival could have come at any point, so it always counts as new.
+    """
+    is_new = F.col("created_at").isNull() | (F.col("created_at") > moment(since))
+    new_events = eventlog.sample_events(src.replacing(lab_events=src["lab_events"].where(is_new)))
+    new_roles = src["event_roles"].where(is_new)
+    aged = table.read().where(F.least(*lab.MILESTONES) < moment(period.cutoff))
+    subjects = union_all(rows.select("subject_id") for rows in (new_events, new_roles, aged))
 
     with Staging(src.spark) as staging:
-        affected = staging.store(with_news.union(aged).distinct())
+        affected = staging.store(subjects.distinct())
         their_roles = src["event_roles"].join(affected, "subject_id", "left_semi")
         fresh = _milestones_at(src.replacing(event_roles=their_roles), period)
         changed = differences(table.read(among=affected), fresh, ["subject_id"], lab.MILESTONES)

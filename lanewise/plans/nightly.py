@@ -1,4 +1,4 @@
-"""The nightly run of the report refreshes, and a drill of its recovery."""
+"""The nightly run of the report refreshes, a list of what it has published, and a drill."""
 
 from __future__ import annotations
 
@@ -50,6 +50,23 @@ def run_refreshes(
     return area.run_log().read()
 
 
+def published_versions(spark: SparkSession, site: Site) -> DataFrame:
+    """The folder of every published version of each report, export, quarantine and landed table.
+
+    Readers outside Spark take the one that `is_current`; the others may be expired at any time.
+    """
+    tables = ReportingArea(spark, site).snapshot_tables()
+    histories = {name: table.history() for name, table in tables.items()}
+    return spark.createDataFrame(
+        [
+            (name, snapshot.version, snapshot is history[-1], snapshot.path)
+            for name, history in histories.items()
+            for snapshot in history
+        ],
+        "output string, version int, is_current boolean, location string",
+    )
+
+
 def nightly_refresh_run_log(
     spark: SparkSession, site: Site, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:

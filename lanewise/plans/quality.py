@@ -44,25 +44,25 @@ SOURCE_RULES = {
     ],
 }
 
-# What each referring column points at: the key of a table, a kind of dictionary row, or a lane.
+# Each referring table and column, and its target: a table's key, a dictionary kind or a lane.
 _RUN_LANE = "run_lane"
-LINKS = {
-    "lab_events": {"event_type_id": lab.EVENT_TYPE},
-    "event_roles": {
-        "event_id": "lab_events",
-        "subject_id": "event_subjects",
-        "role_type_id": lab.ROLE_TYPE,
-    },
-    "stock_resource": {"id_sample_tmp": "lab_samples", "id_study_tmp": "studies"},
-    "qc_result": {"id_sample_tmp": "lab_samples"},
-    "iseq_flowcell": {"id_sample_tmp": "lab_samples", "id_study_tmp": "studies"},
-    "iseq_product_metrics": {
-        "id_iseq_flowcell_tmp": "iseq_flowcell",
-        "id_run": "iseq_run",
-        "lane_position": _RUN_LANE,
-    },
-    "iseq_run_status": {"id_run": "iseq_run", "id_run_status_dict": lab.RUN_STATUS},
-}
+LINKS = (
+    ("lab_events", "event_type_id", lab.EVENT_TYPE),
+    ("event_roles", "event_id", "lab_events"),
+    ("event_roles", "subject_id", "event_subjects"),
+    ("event_roles", "role_type_id", lab.ROLE_TYPE),
+    ("stock_resource", "id_sample_tmp", "lab_samples"),
+    ("stock_resource", "id_study_tmp", "studies"),
+    ("qc_result", "id_sample_tmp", "lab_samples"),
+    ("iseq_flowcell", "id_sample_tmp", "lab_samples"),
+    ("iseq_flowcell", "id_study_tmp", "studies"),
+    ("iseq_product_metrics", "id_iseq_flowcell_tmp", "iseq_flowcell"),
+    ("iseq_product_metrics", "id_run", "iseq_run"),
+    ("iseq_product_metrics", "lane_position", _RUN_LANE),
+    ("iseq_run_status", "id_run", "iseq_run"),
+    ("iseq_run_status", "id_run_status_dict", lab.RUN_STATUS),
+)
+_TARGETS = sorted({target for _, _, target in LINKS})
 
 # The hand-typed columns that reports group or join by.
 FREE_TEXT_COLUMNS = {
@@ -132,29 +132,33 @@ def broken_link_audit(spark: SparkSession, site: Site) -> DataFrame:
     All links are checked in one join, after each has been reduced to a count per referring value.
     """
     src = Sources(spark, site)
-    link = ["table_name", "column_name"]
     references = union_all(
-        src[table].select(F.inline(F.array(*(_reference(table, column) for column in columns))))
-        for table, columns in LINKS.items()
+        src[table].select(F.lit(link).alias("link"), *_address(target, column))
+        for link, (table, column, target) in enumerate(LINKS)
     )
-    counted = references.groupBy(references.columns).count()
+    targets = union_all(_target_addresses(src, target) for target in _TARGETS)
     rows, has_value = F.col("count"), F.col("id").isNotNull()
     totals = (
-        counted.join(_link_targets(src), ["target", "run", "id"], "left")
-        .groupBy(*link)
+        references.groupBy(references.columns)
+        .count()
+        .join(targets, ["target", "run", "id"], "left")
+        .groupBy("link")
         .agg(
             F.sum(rows).alias("row_count"),
             F.sum(F.when(~has_value, rows)).alias("null_rows"),
             F.sum(F.when(has_value & F.col("exists").isNull(), rows)).alias("dangling_rows"),
         )
     )
-    every_link = [
-        F.struct(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"))
-        for table, columns in LINKS.items()
-        for column in columns
+    names = [
+        F.struct(
+            F.lit(link).alias("link"),
+            F.lit(table).alias("table_name"),
+            F.lit(column).alias("column_name"),
+        )
+        for link, (table, column, _) in enumerate(LINKS)
     ]
-    listed = spark.range(1, numPartitions=1).select(F.inline(F.array(*every_link)))
-    return listed.join(totals, link, "left").fillna(0)
+    every_link = spark.range(1, numPartitions=1).select(F.inline(F.array(*names)))
+    return every_link.join(totals, "link", "left").drop("link").fillna(0)
 
 
 def uuid_reconciliation(spark: SparkSession, site: Site) -> DataFrame:
@@ -219,7 +223,7 @@ def resent_event_groups(spark: SparkSession, site: Site) -> DataFrame:
     """Groups of events with the same type, time and cast: one event sent under several ids.
 
     An event's cast is its set of roles and subjects, which can be of any size. Casts are compared
-    by their size and a 240-bit fingerprint that does not depend on order, so none is collected.
+    by their size and a 192-bit fingerprint that does not depend on order, so none is collected.
     """
     src = Sources(spark, site)
     occasion = ["event_type_id", "occured_at"]
@@ -251,38 +255,26 @@ def resent_event_groups(spark: SparkSession, site: Site) -> DataFrame:
 
 
 def _set_fingerprint(id_columns: Sequence[str]) -> Column:
-    """The exclusive or of the SHA-256 digests of a group's distinct rows, in four 60-bit parts."""
-    digest = F.sha2(F.concat_ws(":", *id_columns), 256)
-    parts = (F.conv(F.substring(digest, 1 + 15 * part, 15), 16, 10) for part in range(4))
-    return F.array(*(F.bit_xor(part.cast("long")) for part in parts))
+    """The exclusive or of the hashes of a group's distinct rows, under three different seeds."""
+    return F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), *id_columns)) for seed in range(3)))
 
 
-def _address(target: Column, key: str, run: str | None = None) -> list[Column]:
-    """What a link points at. Only a lane needs its run, since every run has the same positions."""
+def _address(target: str, key: str) -> list[Column]:
+    """What a link points at, in numbers. A lane needs its run too, since positions recur."""
+    run = F.col("id_run") if target == _RUN_LANE else F.lit(0)
     return [
-        target.alias("target"),
-        (F.col(run) if run else F.lit(0)).cast("long").alias("run"),
+        F.lit(_TARGETS.index(target)).alias("target"),
+        run.cast("long").alias("run"),
         F.col(key).cast("long").alias("id"),
     ]
 
 
-def _reference(table: str, column: str) -> Column:
-    target = LINKS[table][column]
-    return F.struct(
-        F.lit(table).alias("table_name"),
-        F.lit(column).alias("column_name"),
-        *_address(F.lit(target), column, "id_run" if target == _RUN_LANE else None),
-    )
-
-
-def _link_targets(src: Sources) -> DataFrame:
-    """Everything that a link may point at, each once."""
-    linked = {target for links in LINKS.values() for target in links.values()}
-    tables = [table for table in NAMESPACE_OF if table in linked]
-    lanes = sequencing.first_lanes(src["iseq_run"])
-    targets = [
-        *(src[name].select(*_address(F.lit(name), src[name].columns[0])) for name in tables),
-        src["type_dictionary"].select(*_address(F.col("kind"), "type_id")),
-        lanes.select(*_address(F.lit(_RUN_LANE), "lane_position", "id_run")),
-    ]
-    return union_all(targets).withColumn("exists", F.lit(True))
+def _target_addresses(src: Sources, target: str) -> DataFrame:
+    """Everything of one kind that a link may point at, each once."""
+    if target == _RUN_LANE:
+        rows, key = sequencing.first_lanes(src["iseq_run"]), "lane_position"
+    elif target in NAMESPACE_OF:
+        rows, key = src[target], src[target].columns[0]
+    else:
+        rows, key = src["type_dictionary"].where(F.col("kind") == target), "type_id"
+    return rows.select(*_address(target, key), F.lit(True).alias("exists"))

@@ -21,7 +21,9 @@ RUNTIME_DEFAULTS = {
 _NEW_SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Recording the Python call site of every expression doubles the time to build a wide report.
+    # One report generates more classes than the default of 100, which would be compiled repeatedly.
+    "spark.sql.codegen.cache.maxEntries": "3000",
+    # Recording the Python call site of every expression doubles the calls that build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from lanewise.session import unused_shared_path
 from lanewise.sources.appended import AppendedTable
 from lanewise.sources.environment import Site, environment_of
+from lanewise.sources.files import Folder
 from lanewise.sources.formats import DELIMITED
 from lanewise.sources.keyed import KeyedTable
 from lanewise.sources.run_log import RunLog
@@ -31,20 +32,16 @@ class ReportingArea:
 
     def keyed_table(self, name: str, schema: StructType | str, keys: Sequence[str]) -> KeyedTable:
         """A table that is kept current by merging changes into it."""
-        return KeyedTable(self._spark, f"{self.path}/tables/{name}", schema, keys)
+        return KeyedTable(self._spark, f"{self.path}/incremental/{name}", schema, keys)
 
     def appended_table(self, name: str, schema: StructType | str) -> AppendedTable:
         """A table to which each batch of a stream adds rows."""
-        return AppendedTable(self._spark, f"{self.path}/tables/{name}", schema)
+        return AppendedTable(self._spark, f"{self.path}/incremental/{name}", schema)
 
     def quarantine(self, name: str) -> SnapshotTable:
         """A table of the rows that a job found fault with, for someone to put right."""
         return SnapshotTable(self._spark, f"{self.path}/quarantine/{name}")
 
-    def stream_quarantine(self, name: str, schema: StructType | str) -> AppendedTable:
-        """A quarantine to which each batch of a stream adds the rows that it found fault with."""
-        return AppendedTable(self._spark, f"{self.path}/quarantine/{name}", schema)
-
     def export(self, name: str) -> SnapshotTable:
         """Delimited text files for readers outside Spark."""
         return SnapshotTable(self._spark, f"{self.path}/exports/{name}", DELIMITED)
@@ -61,6 +58,21 @@ class ReportingArea:
         """The folder in which a streaming job records how far it has read."""
         return f"{self.path}/streams/{name}"
 
+    def snapshot_tables(self) -> dict[str, SnapshotTable]:
+        """Every table here that is replaced whole, by its path within the area."""
+        area = Folder(self._spark, self.path)
+        kinds = {
+            "tables": self.table,
+            "quarantine": self.quarantine,
+            "exports": self.export,
+            "landed": self.landed,
+        }
+        return {
+            f"{kind}/{name}": table(name)
+            for kind, table in kinds.items()
+            for name in area.names(kind)
+        }
+
     def publish_view(self, name: str, snapshot: Snapshot) -> None:
         """Point a view at a stored version, in this session and in the environment's catalog."""
         snapshot.rows.createOrReplaceTempView(name)

@@ -13,25 +13,40 @@ from lanewise.sources.environment import Site
 from lanewise.sources.namespaces import Sources
 from lanewise.sources.reporting import ReportingArea
 from lanewise.sources.staging import Staging
-from lanewise.streaming.runner import (
-    CATCH_UP,
-    Pace,
-    run_batches,
-    upsert_aggregate,
-    with_event_batch,
-)
+from lanewise.streaming.runner import CATCH_UP, Pace, run_batches, with_log_batch
 
 
 def stream_sample_milestones(
     spark: SparkSession, site: Site, period: Period = DEFAULT_PERIOD, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep each sample's first time at each stage, and its furthest one, current as roles come."""
-    src = Sources(spark, site)
-    live = src.replacing(event_roles=src.stream("event_roles", pace.max_bytes_per_batch))
-    milestones = eventlog.milestones(eventlog.sample_events(live, since=period.cutoff))
-    board = milestones.withColumn("furthest_stage", eventlog.furthest_stage())
+    """Keep each sample's first time at each stage, and its furthest one, current as roles come.
+
+    Each batch is joined to its events as a batch query. Inside a streaming aggregate that join
+    would not be adaptive, and an event with very many samples would fall to one task.
+    """
     area = ReportingArea(spark, site)
-    return upsert_aggregate(board, ["subject_id"], area, "live_sample_milestones", pace)
+    board = area.keyed_table(
+        "live_sample_milestones",
+        f"{eventlog.MILESTONE_SCHEMA}, furthest_stage string",
+        ["subject_id"],
+    )
+
+    def apply(roles: DataFrame, batch_no: int) -> None:
+        src = with_log_batch(Sources(spark, site), event_roles=roles)
+        events = eventlog.sample_events(src, since=period.cutoff)
+        with Staging(spark) as staging:
+            arrived = staging.store(eventlog.milestones(events))
+            earliest = (
+                board.read(batch_no, among=arrived.select("subject_id"))
+                .unionByName(arrived, allowMissingColumns=True)
+                .groupBy("subject_id")
+                .agg(*(F.min(name).alias(name) for name in lab.MILESTONES))
+            )
+            board.merge(earliest.withColumn("furthest_stage", eventlog.furthest_stage()), batch_no)
+
+    feed = Sources(spark, site).stream("event_roles", pace.max_bytes_per_batch)
+    run_batches(feed, apply, area, "live_sample_milestones", pace)
+    return board.read()
 
 
 def stream_run_status_board(
@@ -45,7 +60,7 @@ def stream_run_status_board(
     makes_billable = (F.col("run_status") == lab.QC_COMPLETE) & (
         status_date >= moment(period.first_midnight)
     )
-    board = (
+    changed_runs = (
         sequencing.run_statuses(live)
         .groupBy("id_run")
         .agg(
@@ -54,7 +69,10 @@ def stream_run_status_board(
             F.min(F.when(makes_billable, status_date)).alias("qc_complete_date"),
         )
     )
-    return upsert_aggregate(board, ["id_run"], ReportingArea(spark, site), "live_run_status", pace)
+    area = ReportingArea(spark, site)
+    board = area.keyed_table("live_run_status", changed_runs.schema, ["id_run"])
+    run_batches(changed_runs, board.merge, area, "live_run_status", pace)
+    return board.read()
 
 
 def stream_plate_progress(
@@ -78,7 +96,7 @@ def stream_plate_progress(
     )
 
     def apply(events: DataFrame, batch_no: int) -> None:
-        src = with_event_batch(Sources(spark, site), events)
+        src = with_log_batch(Sources(spark, site), lab_events=events)
         with Staging(spark) as staging:
             reached = staging.store(_members_at_stages(src, period))
             newcomers = reached.join(counted.read(batch_no, reached.select(member)), member, "anti")

@@ -62,7 +62,7 @@ def stream_event_role_join(spark: SparkSession, site: Site, pace: Pace = CATCH_U
 def stream_hourly_activity(spark: SparkSession, site: Site, pace: Pace = CATCH_UP) -> DataFrame:
     """Count events per hour of occurrence and type, and how late they reached the log.
 
-    Events that cannot be placed go, with the reason, to the quarantine `unusable_events`.
+    Events that cannot be placed go, with the reason, to the table `quarantined_events`.
     """
     src, area = Sources(spark, site), ReportingArea(spark, site)
     occured_at, created_at = F.col("occured_at"), F.col("created_at")
@@ -89,10 +89,10 @@ def stream_hourly_activity(spark: SparkSession, site: Site, pace: Pace = CATCH_U
             F.max(lag).alias("max_lag_seconds"),
         )
     )
-    quarantine = area.stream_quarantine("unusable_events", unusable.schema)
+    quarantine = area.appended_table("quarantined_events", unusable.schema)
     table = area.keyed_table("live_hourly_activity", hourly.schema, ["hour_start", "event_type"])
     wait_for(
-        start_batches(unusable, quarantine.append, area, "unusable_events", pace),
+        start_batches(unusable, quarantine.append, area, "quarantined_events", pace),
         start_batches(hourly, table.merge, area, "live_hourly_activity", pace),
     )
     return table.read()

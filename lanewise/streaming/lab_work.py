@@ -19,7 +19,7 @@ from lanewise.sources.keyed import DELETED
 from lanewise.sources.namespaces import Sources
 from lanewise.sources.reporting import ReportingArea
 from lanewise.sources.staging import Staging
-from lanewise.streaming.runner import CATCH_UP, Pace, run_batches, with_event_batch
+from lanewise.streaming.runner import CATCH_UP, Pace, run_batches, with_log_batch
 
 # Events on one piece of labware belong to the same session if they are at most this far apart.
 SESSION_GAP = timedelta(hours=4)
@@ -44,7 +44,7 @@ def stream_labware_sessions(spark: SparkSession, site: Site, pace: Pace = CATCH_
     )
 
     def apply(events: DataFrame, batch_no: int) -> None:
-        src = with_event_batch(Sources(spark, site), events)
+        src = with_log_batch(Sources(spark, site), lab_events=events)
         at = F.col("occured_at")
         spans = (
             eventlog.with_holders(src, events.where(at.isNotNull()), lab.LABWARE)
@@ -88,7 +88,7 @@ def stream_overdue_libraries(
     )
 
     def apply(events: DataFrame, batch_no: int) -> None:
-        src = with_event_batch(Sources(spark, site), events)
+        src = with_log_batch(Sources(spark, site), lab_events=events)
         types = [lab.LIBRARY_START, lab.LIBRARY_COMPLETE]
         library_events = eventlog.sample_events(src, types, period.cutoff).select(
             "subject_id", "event_id", "event_type", "occured_at"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -63,21 +63,13 @@ def run_batches(
     wait_for(start_batches(feed, apply, area, name, pace))
 
 
-def upsert_aggregate(
-    aggregate: DataFrame, keys: Sequence[str], area: ReportingArea, name: str, pace: Pace
-) -> DataFrame:
-    """Merge the changed rows of a streaming aggregate into a stored table, and return the table."""
-    table = area.keyed_table(name, aggregate.schema, keys)
-    run_batches(aggregate, table.merge, area, name, pace)
-    return table.read()
+def with_log_batch(src: Sources, **batch: DataFrame) -> Sources:
+    """The sources with one batch in place of `lab_events` or of `event_roles`.
 
-
-def with_event_batch(src: Sources, events: DataFrame) -> Sources:
-    """The sources with one batch of events as the whole log.
-
-    Roles are limited to the batch's range of event ids. That changes no result, but lets the scan
-    skip the files of older events.
+    The other of the two is limited to the batch's range of event ids. That changes no result, but
+    lets its scan skip the files of older events.
     """
-    low, high = events.agg(F.min("event_id"), F.max("event_id")).first()
-    roles = src["event_roles"].where(F.col("event_id").between(low, high))
-    return src.replacing(lab_events=events, event_roles=roles)
+    [rows] = batch.values()
+    low, high = rows.agg(F.min("event_id"), F.max("event_id")).first()
+    [other] = {"lab_events", "event_roles"} - batch.keys()
+    return src.replacing(**batch, **{other: src[other].where(F.col("event_id").between(low, high))})

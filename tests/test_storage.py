@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lanewise import ReportingArea, session
-from lanewise.plans.nightly import run_refreshes
+from lanewise.plans.nightly import published_versions, run_refreshes
 from lanewise.plans.refresh import Refresh, ReportTable
 from lanewise.sources.formats import DELIMITED
 from lanewise.sources.keyed import DELETED, VERSIONS_PER_COPY, KeyedTable
@@ -91,6 +91,17 @@ def test_a_catalog_view_follows_the_latest_version(spark, lab):
         assert spark.newSession().table("published.numbers").count() == size
 
 
+def test_published_versions_lead_outside_readers_to_the_current_files(spark, lab):
+    site = lab.save()
+    for size in (1, 2):
+        ReportingArea(spark, site).export("counts").replace(spark.range(size))
+
+    [old, new] = rows_of(published_versions(spark, site))
+
+    assert (old[:3], new[:3]) == (("exports/counts", 1, False), ("exports/counts", 2, True))
+    assert spark.read.csv(new[3], header=True).count() == 2
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -106,7 +106,7 @@ def test_unusable_events_are_quarantined_with_a_reason(spark, lab):
     hourly = feeds.stream_hourly_activity(spark, site)
 
     assert rows_of(hourly) == [(at("2025-01-01 10:00"), "order_made", 1, 1, 86_401)]
-    quarantine = ReportingArea(spark, site).stream_quarantine("unusable_events", "reason string")
+    quarantine = ReportingArea(spark, site).appended_table("quarantined_events", "reason string")
     assert rows_of(quarantine.read()) == [
         ("logged_before_it_occurred",),
         ("missing_time",),

@@ -7,6 +7,7 @@ import pytest
 from lanewise import Period, ReportingArea
 from lanewise.operators.constraints import ConstraintError
 from lanewise.plans import event_log
+from lanewise.plans.explanations import plates_left_out
 from lanewise.plans.milestone_table import milestone_table_merge
 from lanewise.plans.plate_report import per_plate_report_refresh, plate_dashboard_extract
 from lanewise.plans.sample_flowcell import sample_flowcell_report
@@ -16,7 +17,7 @@ from lanewise.plans.sample_report import (
     relevant_samples_refresh,
 )
 from tests.comparison import rows_of
-from tests.laboratory import Laboratory, at, uuid_of
+from tests.laboratory import TYPE_IDS, Laboratory, at, uuid_of
 
 PERIOD = Period(datetime(2026, 6, 15, 12))
 
@@ -128,6 +129,26 @@ def test_plates_without_barcode_or_study_id_are_quarantined(spark, lab):
     assert rows_of(quarantined, *identity) == [(None, "id-A"), ("PL2", None)]
 
 
+def test_each_plate_that_is_left_out_has_its_reason(spark, lab):
+    active, quiet, unnamed = lab.study("A"), lab.study("B"), lab.study("C", id_study_lims=None)
+    lab.stock(999, active, "P1")
+    lab.sample("quiet", quiet, "P2")
+    lab.reading(lab.sample("stale", active, "P3"), None)
+    moved = lab.sample("moved", active, "SHOWN", "P4")
+    lab.event("order_made", "2025-01-01", sample=lab.sample("ordered", active, "P5"))
+    samples = [moved, lab.sample("anonymous", unnamed, "P6")]
+    lab.event("sample_manifest.updated", "2025-01-02", sample=samples, study=[active, unnamed])
+
+    assert rows_of(plates_left_out(spark, lab.save(), PERIOD)) == [
+        ("P1", 1, "unknown_samples"),
+        ("P2", 1, "no_active_study"),
+        ("P3", 1, "stale_dilution"),
+        ("P4", 1, "counted_elsewhere"),
+        ("P5", 1, "no_progress"),
+        ("P6", 1, "no_study_id"),
+    ]
+
+
 def test_a_malformed_uuid_is_reported_and_its_sample_kept(spark, lab):
     study = lab.study("A")
     sample = lab.sample("1", study, "PL1", uuid_sample_lims="pending")
@@ -177,8 +198,8 @@ def test_the_cohort_loses_aged_subjects_and_refuses_a_repeated_uuid(spark, lab):
 
 
 def test_merging_milestones_forward_and_then_again(spark, lab):
-    untouched, late, aged, gone, new = range(1, 6)
-    lab.event("order_made", "2025-03-01", sample=[untouched, late, aged])
+    untouched, late, aged, gone, new, named_later = range(1, 7)
+    order = lab.event("order_made", "2025-03-01", sample=[untouched, late, aged])
     lab.event("order_made", "2024-06-01", sample=[aged, gone])
     lab.event("order_made", "2025-02-01", logged="2026-06-01", sample=[late, new])
     lab.event("order_made", "2025-01-01", logged="2026-07-01", sample=untouched)
@@ -194,9 +215,13 @@ def test_merging_milestones_forward_and_then_again(spark, lab):
     assert rows_of(milestone_table_merge(spark, site, PERIOD), *columns) == expected
     assert rows_of(milestone_table_merge(spark, site, PERIOD), *columns) == expected
 
-    next_month = milestone_table_merge(spark, site, PERIOD.months_earlier(-1))
+    lab.add("event_roles", order, named_later, TYPE_IDS["sample"], at("2026-07-01"))
+    next_month = milestone_table_merge(spark, lab.save(), Period(datetime(2026, 7, 15)))
     changed = rows_of(next_month.where("change_kind <> 'unchanged'"), *columns)
-    assert changed == [(untouched, at("2025-01-01"), "updated")]
+    assert changed == [
+        (untouched, at("2025-01-01"), "updated"),
+        (named_later, at("2025-03-01"), "inserted"),
+    ]
     with pytest.raises(ValueError, match="cannot move back"):
         milestone_table_merge(spark, site, PERIOD)
 
