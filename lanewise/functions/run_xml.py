@@ -4,6 +4,10 @@ Spark's XPath functions parse the document once per path and fail the whole job
 This Arrow function parses each document once and reports a broken one as such.
 """
 
+from xml.etree.ElementTree import Element, TreeBuilder
+from xml.parsers import expat
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,8 +15,10 @@ VALID = "valid"
 MISSING = "missing"
 MALFORMED = "malformed"
 
-_FIELDS = (
-    "cycle_kits array<string>, recipes array<string>, reagent_names array<string>, reagents int"
+_TEXT_FIELDS = ("cycle_kits", "recipes", "reagent_names")
+_SPARK_TYPE = ", ".join([*(f"{name} array<string>" for name in _TEXT_FIELDS), "reagents int"])
+_ARROW_TYPE = pa.struct(
+    [*((name, pa.list_(pa.string())) for name in _TEXT_FIELDS), ("reagents", pa.int32())]
 )
 
 
@@ -24,16 +30,12 @@ def parse_run_parameters(xml: Column | str) -> Column:
     document order. `reagents` counts those ConsumableInfo elements.
     """
 
-    # Defined in here so that Spark ships the code itself, and executors need not install it.
-    @F.udf(returnType=_FIELDS, useArrow=True)
-    def parse(document):
-        from xml.etree.ElementTree import TreeBuilder
-        from xml.parsers import expat
-
-        def own_text(element):
-            pieces = [element.text, *(child.tail for child in element)]
-            return " ".join(piece for piece in pieces if piece)
+    # These are defined in here so that Spark ships their code, and executors need not install it.
+    def own_text(element: Element) -> str:
+        pieces = [element.text, *(child.tail for child in element)]
+        return " ".join(piece for piece in pieces if piece)
 
+    def read(document: str | None) -> dict | None:
         if document is None:
             return None
         # Without namespace processing, element names match exactly as they are written.
@@ -59,6 +61,10 @@ def parse_run_parameters(xml: Column | str) -> Column:
             "reagents": len(reagents),
         }
 
+    @F.arrow_udf(_SPARK_TYPE)
+    def parse(documents: pa.Array) -> pa.Array:
+        return pa.array([read(document.as_py()) for document in documents], _ARROW_TYPE)
+
     return parse(xml)
 
 

@@ -68,7 +68,8 @@ def recode(code: Column, labels: Mapping[str | int, str]) -> Column:
 def distinct_texts(texts: Column | str) -> Column:
     """The different non-null texts of an array, each in its lowest spelling, by code point."""
     keyed = F.transform(
-        F.array_compact(texts), lambda text: F.struct(fold(text).alias("key"), text.alias("text"))
+        F.array_compact(F.array_distinct(texts)),
+        lambda text: F.struct(fold(text).alias("key"), text.alias("text")),
     )
 
     def first_of_each_key(entries: Column) -> Column:
@@ -82,8 +83,7 @@ def distinct_texts(texts: Column | str) -> Column:
 
 
 def text_list(texts: Column, separator: str) -> Column:
-    """An array of non-null texts as one sorted list without repeats; null if it is empty."""
-    size = F.size(texts)
-    return F.when(size == 1, texts[0]).when(
-        size > 1, F.array_join(distinct_texts(texts), separator)
-    )
+    """An array's `distinct_texts` as one list; null if there are none."""
+    lowest, highest = F.array_min(texts), F.array_max(texts)
+    several = F.array_join(distinct_texts(texts), separator)
+    return F.when(lowest < highest, several).otherwise(lowest)

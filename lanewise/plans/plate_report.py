@@ -131,7 +131,8 @@ def plate_report_changes(
 def _build(attempt: Attempt) -> DataFrame:
     plates = attempt.staging.store(plate_rows(attempt.src, attempt.period))
     attempt.area.quarantine("unidentified_plates").replace(plates.where(~_is_identified()))
-    return _identified(plates)
+    # The dashboard looks plates up by study, so in this order it can skip most of each file.
+    return _identified(plates).sortWithinPartitions("study_name", KEY)
 
 
 PER_PLATE_REFRESH = Refresh("per_plate_report_refresh", PER_PLATE_REPORT, _build)
