@@ -18,23 +18,55 @@ from lanewise.sources.appended import AppendedTable
 from lanewise.sources.staging import Staging, materialize
 
 
-def breadth_first(
+def shortest_routes(
     first: DataFrame, advance: Callable[[DataFrame], DataFrame], keys: Sequence[str]
 ) -> DataFrame:
-    """Everything reachable from the `first` rows, each key once, with the fewest `hops` to it.
+    """Every key that can be reached from the `first` rows, as its row with the fewest `hops`.
 
-    `advance` takes the rows reached last and gives those one hop on, one per key. The search runs
-    to any depth, and ends when a hop finds no new key.
+    `advance` takes the rows found last and gives those one link on, one per key. The search runs
+    to any depth, and ends when a step finds neither a new key nor a shorter route to a known one.
     """
     spark = first.sparkSession
-    level = first.withColumn("hops", F.lit(0))
-    reached = AppendedTable(spark, unused_shared_path(spark, "search"), level.schema)
-    for hops in count():
-        frontier = reached.append(level, hops)
+    found = AppendedTable(spark, unused_shared_path(spark, "search"), first.schema)
+    frontier = found.append(first, 0)
+    for step in count(1):
         if frontier.isEmpty():
-            return reached.read()
-        new = advance(frontier.drop("hops")).join(reached.read(), list(keys), "left_anti")
-        level = new.withColumn("hops", F.lit(hops + 1))
+            break
+        known = found.read().select(F.struct(*keys).alias("key"), F.col("hops").alias("best"))
+        is_no_better = (F.struct(*keys) == F.col("key")) & (F.col("hops") >= F.col("best"))
+        frontier = found.append(advance(frontier).join(known, is_no_better, "left_anti"), step)
+    shortest = F.min_by(F.struct(*first.columns), "hops").alias("shortest")
+    return found.read().groupBy(*keys).agg(shortest).select("shortest.*")
+
+
+def descendants(links: DataFrame) -> DataFrame:
+    """Each `origin`, a node without parents, with every `node` below it and the fewest `hops`.
+
+    `links` are distinct rows of `parent`, `child` and the `hops` that the link counts for. Most
+    nodes have a single parent and simply inherit its origins, so only the points where routes merge
+    are searched, and the others are attached to them afterwards.
+    """
+    links = materialize(links)
+    stems = _stems(links)
+    hops = F.col("hops")
+    merges = materialize(
+        links.join(stems.withColumnRenamed("node", "parent"), "parent")
+        .join(stems.where("node = stem").withColumnRenamed("node", "child"), "child", "left_semi")
+        .groupBy("stem", "child")
+        .agg(F.min(hops + F.col("depth")).alias("depth"))
+    )
+
+    def to_next_merge(routes: DataFrame) -> DataFrame:
+        onward = routes.join(merges, "stem").groupBy("origin", F.col("child").alias("stem"))
+        return onward.agg(F.min(hops + F.col("depth")).alias("hops"))
+
+    origins = stems.where("parents = 0").select(
+        F.col("node").alias("origin"), "stem", F.lit(0).alias("hops")
+    )
+    routes = materialize(shortest_routes(origins, to_next_merge, ["origin", "stem"]))
+    return routes.join(stems.where("parents > 0"), "stem").select(
+        "origin", "node", (hops + F.col("depth")).alias("hops")
+    )
 
 
 def connected_components(memberships: DataFrame, member: str, group: str) -> DataFrame:
@@ -53,6 +85,39 @@ def connected_components(memberships: DataFrame, member: str, group: str) -> Dat
     )
 
 
+def _stems(links: DataFrame) -> DataFrame:
+    """Each `node`, its number of `parents`, and its `depth` below its `stem`.
+
+    The stem is the nearest node, from itself upwards, that does not have exactly one parent. Every
+    step makes the pointers reach four times as far, so a chain takes logarithmically many steps.
+    Nodes in or below a loop that nothing leads into have no stem and are left out.
+    """
+    is_stem = F.count("parent") != 1
+    incoming = links.withColumnRenamed("child", "node").unionByName(
+        links.select(F.col("parent").alias("node")), allowMissingColumns=True
+    )
+    pointers = incoming.groupBy("node").agg(
+        F.count("parent").alias("parents"),
+        F.when(is_stem, F.col("node")).otherwise(F.min("parent")).alias("stem"),
+        F.when(is_stem, 0).otherwise(F.min("hops")).alias("depth"),
+        is_stem.alias("arrived"),
+    )
+    under_way = None
+    while True:
+        pointers = materialize(pointers)
+        before, under_way = under_way, pointers.where("NOT arrived").count()
+        if under_way in (0, before):
+            return pointers.where("arrived")
+        onward = pointers.select(
+            F.col("node").alias("stem"), F.struct("stem", "depth", "arrived").alias("onward")
+        )
+        depth = (F.col("depth") + F.col("onward.depth")).alias("depth")
+        for _ in range(3):
+            pointers = pointers.join(onward, "stem").select(
+                "node", "parents", "onward.stem", depth, "onward.arrived"
+            )
+
+
 def _lowest_reachable(edges: DataFrame) -> DataFrame:
     """For each `node` on an edge from `a` to `b`, the lowest node of its `component`.
 

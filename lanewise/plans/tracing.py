@@ -9,11 +9,11 @@ from lanewise import vocabulary as lab
 from lanewise.functions.text import equals_text
 from lanewise.functions.yields import FORWARD_YIELD
 from lanewise.operators import eventlog, sequencing, stock
-from lanewise.operators.graph import breadth_first, connected_components
+from lanewise.operators.graph import connected_components, descendants, shortest_routes
 from lanewise.operators.joins import attach
 from lanewise.sources.environment import Site
 from lanewise.sources.namespaces import Sources
-from lanewise.sources.staging import Staging, materialize
+from lanewise.sources.staging import materialize
 
 # A negative control that yields more forward kilobases than this has been contaminated.
 CONTAMINATED_YIELD_KB = 10_000_000
@@ -26,22 +26,24 @@ def labware_ancestry(spark: SparkSession, site: Site) -> DataFrame:
     shortest route, and `is_final` marks descendants from which nothing was transferred on.
     """
     ends = materialize(_transfer_ends(Sources(spark, site)))
-    sources, targets = (
-        ends.where(side).select("event_id", F.col("subject_id").alias("descendant_id"))
-        for side in (F.col("is_source"), ~F.col("is_source"))
+    # Transfers are nodes too, between their sources and their targets; leaving one counts a hop.
+    labware, transfer = (
+        F.struct(F.col(key).alias("id"), F.lit(key == "subject_id").alias("is_labware"))
+        for key in ("subject_id", "event_id")
     )
-    giving, receiving = (side.select("descendant_id").distinct() for side in (sources, targets))
-    origins = giving.join(receiving, "descendant_id", "left_anti")
-
-    def transfer(reached: DataFrame) -> DataFrame:
-        events = reached.join(sources, "descendant_id").select("origin_id", "event_id").distinct()
-        return events.join(targets, "event_id").select("origin_id", "descendant_id").distinct()
-
-    first = origins.withColumn("origin_id", F.col("descendant_id"))
-    routes = breadth_first(first, transfer, ["origin_id", "descendant_id"]).where(F.col("hops") > 0)
-    givers = giving.withColumn("gives", F.lit(True))
-    return attach(routes, givers, "descendant_id", how="left").select(
-        "origin_id", "descendant_id", "hops", F.col("gives").isNull().alias("is_final")
+    is_source = F.col("is_source")
+    links = ends.select(
+        F.when(is_source, labware).otherwise(transfer).alias("parent"),
+        F.when(is_source, transfer).otherwise(labware).alias("child"),
+        F.when(is_source, 0).otherwise(1).alias("hops"),
+    )
+    routes = descendants(links).where("node.is_labware").withColumn("subject_id", F.col("node.id"))
+    endings = ends.groupBy("subject_id").agg(F.bool_and(~is_source).alias("is_final"))
+    return attach(routes, endings, "subject_id").select(
+        F.col("origin.id").alias("origin_id"),
+        F.col("subject_id").alias("descendant_id"),
+        "hops",
+        "is_final",
     )
 
 
@@ -67,24 +69,29 @@ def contamination_reach(
     loadings = sequencing.customer_loadings(src)
     negatives = src["lab_samples"].where(equals_text("supplier_name", lab.NEGATIVE_CONTROL))
     productive = src["iseq_product_metrics"].where(F.col(FORWARD_YIELD) > threshold_kb)
-    contaminated = (
+    sample, hops = F.col("id_sample_tmp"), F.col("hops")
+    contaminated = materialize(
         loadings.join(negatives, "id_sample_tmp", "left_semi")
         .join(productive, "id_iseq_flowcell_tmp")
-        .select("id_sample_tmp", F.col("id_sample_tmp").alias("nearest_source"))
+        .select(sample, F.lit(0).alias("hops"), sample.alias("nearest_source"))
         .distinct()
     )
-    nearest = F.min("nearest_source").alias("nearest_source")
+    pools = materialize(loadings.select(sample, "lane_key").dropna().distinct())
+
+    # The search goes from lane to lane, and needs only the few samples that are in more than one.
+    reloaded = pools.groupBy(sample).count().where(F.col("count") > 1)
+    bridges = materialize(attach(pools, reloaded, "id_sample_tmp", how="left_semi"))
 
-    with Staging(spark) as staging:
-        pools = staging.store(loadings.select("id_sample_tmp", "lane_key").dropna().distinct())
+    def into_lanes(samples: DataFrame, links: DataFrame) -> DataFrame:
+        entered = attach(links, samples, "id_sample_tmp").withColumn("hops", hops + 1)
+        return _nearest(entered, "lane_key")
 
-        def spread(reached: DataFrame) -> DataFrame:
-            lanes = reached.join(pools, "id_sample_tmp").groupBy("lane_key").agg(nearest)
-            return attach(pools, lanes, "lane_key").groupBy("id_sample_tmp").agg(nearest)
+    def to_next_lanes(lanes: DataFrame) -> DataFrame:
+        return into_lanes(_nearest(bridges.join(lanes, "lane_key"), "id_sample_tmp"), bridges)
 
-        return breadth_first(contaminated, spread, ["id_sample_tmp"]).select(
-            "id_sample_tmp", "hops", "nearest_source"
-        )
+    lanes = shortest_routes(into_lanes(contaminated, pools), to_next_lanes, ["lane_key"])
+    exposed = attach(pools, lanes, "lane_key").drop("lane_key")
+    return _nearest(exposed.unionByName(contaminated), "id_sample_tmp")
 
 
 def plate_families(spark: SparkSession, site: Site) -> DataFrame:
@@ -113,6 +120,11 @@ def plate_families(spark: SparkSession, site: Site) -> DataFrame:
     return attach(plates, families, "component").withColumnRenamed("component", "family_id")
 
 
+def _nearest(routes: DataFrame, key: str) -> DataFrame:
+    nearest = F.min(F.struct("hops", "nearest_source")).alias("nearest")
+    return routes.groupBy(key).agg(nearest).select(key, "nearest.*")
+
+
 def _transfer_ends(src: Sources) -> DataFrame:
     """The sources and targets of each transfer, except those that face only themselves."""
     transfers = src["lab_events"].join(

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from lanewise.operators.graph import breadth_first, connected_components
+from lanewise.operators.graph import connected_components, descendants
 from lanewise.operators.joins import attach, broadcast_if_small, expand
 from lanewise.operators.quantiles import exact_percentiles
 from lanewise.operators.sessions import merge_sessions
@@ -139,16 +139,24 @@ def test_components_of_a_long_chain_a_huge_group_and_random_links(spark, dice):
     assert rows_of(connected_components(table, "member", "pool")) == sorted(lowest.items())
 
 
-def test_breadth_first_takes_the_shortest_route_and_ends_in_a_loop(spark):
-    links = [(1, 2), (2, 3), (1, 3), (3, 4), (4, 1), (9, 1)]
-    edges = spark.createDataFrame(links, "node int, to int")
-
-    def advance(reached):
-        return reached.join(edges, "node").select(F.col("to").alias("node")).distinct()
-
-    found = breadth_first(spark.createDataFrame([(1,)], "node int"), advance, ["node"])
-
-    assert rows_of(found) == [(1, 0), (2, 1), (3, 1), (4, 2)]
+def test_descendants_through_a_long_chain_merges_and_loops(spark, dice):
+    links = {*pairwise(range(400)), (2, 390), (399, 395)}
+    links |= {(500, 501), (501, 500), (501, 502), (501, 399)}
+    links |= {(600, 601), (601, 602), (602, 600), (602, 601)}
+    links |= {tuple(dice.sample(range(700, 760), 2)) for _ in range(70)}
+    children = defaultdict(set)
+    for parent, child in links:
+        children[parent].add(child)
+    expected = []
+    for origin in children.keys() - {child for _, child in links}:
+        seen, level, hops = set(), {origin}, 0
+        while level := {child for node in level for child in children[node]} - seen:
+            seen, hops = seen | level, hops + 1
+            expected += [(origin, node, hops) for node in level]
+
+    table = spark.createDataFrame([(*link, 1) for link in links], "parent int, child int, hops int")
+
+    assert rows_of(descendants(table)) == sorted(expected)
 
 
 def final_plan(rows, capsys):
