@@ -32,9 +32,28 @@ from lanewise.streaming import boards, feeds, lab_work
 Job = Callable[..., DataFrame]
 
 _MODULES = (
-    *(nightly, sample_report, plate_report, sample_flowcell, billing, explanations, finance, runs),
-    *(event_log, milestone_table, lineage, studies, progress, tracing, estimates, quality, ingest),
-    *(boards, feeds, lab_work, forecasts, journeys),
+    nightly,
+    sample_report,
+    plate_report,
+    sample_flowcell,
+    billing,
+    explanations,
+    finance,
+    runs,
+    event_log,
+    milestone_table,
+    lineage,
+    studies,
+    progress,
+    tracing,
+    estimates,
+    quality,
+    ingest,
+    boards,
+    feeds,
+    lab_work,
+    forecasts,
+    journeys,
 )
 
 # A job is a public function of one of these modules whose first arguments are a session and a site.

@@ -165,8 +165,13 @@ def _loaded_products(src: Sources, runs: DataFrame) -> DataFrame:
     """The runs' products that have a flowcell row, with the last dilution before the run began."""
     loaded = src["iseq_product_metrics"].join(src["iseq_flowcell"], "id_iseq_flowcell_tmp")
     products = attach(loaded, runs.select("id_run", "started_at"), "id_run").select(
-        *("id_iseq_product", *_LANE, FORWARD_YIELD, "started_at"),
-        *("id_sample_tmp", "id_study_tmp", "pipeline_id_lims"),
+        "id_iseq_product",
+        *_LANE,
+        FORWARD_YIELD,
+        "started_at",
+        "id_sample_tmp",
+        "id_study_tmp",
+        "pipeline_id_lims",
         (F.col("started_at") - F.lit(timedelta(microseconds=1))).alias("last_known_at"),
     )
     return as_of_join(

@@ -67,7 +67,7 @@ def sample_journey_clusters(
 def unusual_plate_journeys(
     spark: SparkSession, site: Site, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
-    """Rank all recently active plates by how far they depart from normal progress, for review.
+    """Rank all recently active plates by how far they depart from normal progress.
 
     A plate is measured by the time its samples took for each step, their dilution, and the shares
     that dropped out, were repeated, failed or ran backwards. What is normal for each measure is
@@ -170,7 +170,6 @@ def _plate_measures(src: Sources, period: Period) -> DataFrame:
 
 def _sample_journeys(src: Sources, period: Period) -> DataFrame:
     """One row per sample with recent events: its milestones, setbacks and mean dilution."""
-    events = eventlog.with_outcome(eventlog.dated_events(src, lab.STAGES, period.cutoff))
     starts = map(eventlog.stage_time, (lab.LIBRARY_START, lab.SEQUENCING_START))
     dilutions = (
         stock.concentrations(src)
@@ -178,7 +177,7 @@ def _sample_journeys(src: Sources, period: Period) -> DataFrame:
         .agg(F.avg("log_dilution").alias("log_dilution"))
     )
     return (
-        eventlog.with_uuid(src, eventlog.with_holders(src, events, lab.SAMPLE))
+        eventlog.with_uuid(src, eventlog.sample_outcomes(src, lab.STAGES, period.cutoff))
         .groupBy("subject_uuid")
         .agg(
             *eventlog.first_stage_times(),

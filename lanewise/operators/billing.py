@@ -72,7 +72,8 @@ def equal_share(lane_rows: Column) -> Column:
 def with_lane_share(rows: DataFrame, weight: Column) -> DataFrame:
     """Add the `lane_share` of one billable row, and `lanes`, the share of `weight` such rows.
 
-    Lanes are counted apart and joined back. A window would put a whole lane in one task.
+    A window would put a whole lane in one task. Lanes are counted apart instead, in a pass that
+    reads only their keys, and joined back.
     """
     shares = rows.groupBy("lane_key").agg(equal_share(F.sum(weight)).alias("lane_share"))
     return attach(rows, shares, "lane_key").withColumn("lanes", F.col("lane_share") * weight)

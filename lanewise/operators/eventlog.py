@@ -82,20 +82,24 @@ def sample_events(
     return with_holders(src, dated_events(src, types, since, until), lab.SAMPLE)
 
 
-def with_uuid(src: Sources, rows: DataFrame, how: str = "inner") -> DataFrame:
-    """Add the `subject_uuid` by which the warehouse knows each row's subject."""
-    return rows.join(src["event_subjects"].select("subject_id", "subject_uuid"), "subject_id", how)
+def sample_outcomes(src: Sources, types: Sequence[str], since: datetime) -> DataFrame:
+    """`sample_events` with `passed` and `failed`; a completion can be either, both or neither.
 
-
-def with_outcome(events: DataFrame) -> DataFrame:
-    """Add `passed` and `failed`: a sequencing completion can report either, both or neither."""
+    The metadata is read once per event, before the event's samples multiply it.
+    """
     is_completion = F.col("event_type") == lab.SEQUENCING_COMPLETE
-    return events.withColumns(
+    events = dated_events(src, types, since).withColumns(
         {
             "passed": is_completion & has_value(lab.RESULT_KEY, lab.PASSED),
             "failed": is_completion & has_value(lab.RESULT_KEY, lab.FAILED),
         }
     )
+    return with_holders(src, events, lab.SAMPLE)
+
+
+def with_uuid(src: Sources, rows: DataFrame, how: str = "inner") -> DataFrame:
+    """Add the `subject_uuid` by which the warehouse knows each row's subject."""
+    return rows.join(src["event_subjects"].select("subject_id", "subject_uuid"), "subject_id", how)
 
 
 def known_at(src: Sources, as_of: datetime) -> Sources:
@@ -114,6 +118,15 @@ def first_stage_times() -> list[Column]:
     return [F.min(stage_time(stage)).alias(name) for stage, name in lab.STAGE_COLUMNS.items()]
 
 
+def stage_spans() -> list[Column]:
+    """Aggregates for each stage's first and last time, as `<column>_first` and `<column>_last`."""
+    return [
+        aggregate(stage_time(stage)).alias(f"{name}_{end}")
+        for stage, name in lab.STAGE_COLUMNS.items()
+        for end, aggregate in (("first", F.min), ("last", F.max))
+    ]
+
+
 def milestones(events: DataFrame) -> DataFrame:
     """One row per subject, with its first time at each stage; null where it has no such event."""
     return events.groupBy("subject_id").agg(*first_stage_times())

@@ -24,16 +24,6 @@ def attach(detail: DataFrame, summary: DataFrame, *keys: str, how: str = "inner"
     return joined.drop(_JOIN_KEY)
 
 
-def expand(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
-    """A left join for when one parent may have a great many children.
-
-    Adaptive execution cannot split the right side of a left join. It can split either side of an
-    inner join, so the childless parents are found apart and added afterwards.
-    """
-    childless = parents.join(children.select(key).distinct(), key, "left_anti")
-    return parents.join(children, key).unionByName(childless, allowMissingColumns=True)
-
-
 def broadcast_if_small(rows: DataFrame, limit_bytes: int = _BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Mark rows for broadcast if their stored size is within the limit, else leave them be."""
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -29,8 +29,16 @@ V1_DETAILS = (*_UNGROUPED, "xp", "library")
 
 _V2_TEXT_KEYS = (*_TEXT_KEYS, "xp", "library", "stock_plate_barcode")
 _V2_ORDER = (
-    *("study_name", "project_cost_code", "platform", "qc_outcome", "xp", "sp"),
-    *("batch_id", "library", "lane_position", "stock_plate_barcode"),
+    "study_name",
+    "project_cost_code",
+    "platform",
+    "qc_outcome",
+    "xp",
+    "sp",
+    "batch_id",
+    "library",
+    "lane_position",
+    "stock_plate_barcode",
 )
 
 

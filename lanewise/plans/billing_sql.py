@@ -20,7 +20,8 @@ _SHARED_KEYS = f"""
 
 BILLING_REPORT_V1 = statement(
     *BILLING,
-    *(DOCUMENTS, LANE_KITS),
+    DOCUMENTS,
+    LANE_KITS,
     f"""
     SELECT platform, project_cost_code, study_id, lane_position, batch_id, line.study_name,
         kit.reagent_kit_barcode, kit.sbs_cycle_kit, kit.custom_primer_used, kit.kit_type,
@@ -39,7 +40,8 @@ BILLING_REPORT_V1 = statement(
 
 BILLING_REPORT_V2 = statement(
     *BILLING,
-    *(DOCUMENTS, LANE_KITS),
+    DOCUMENTS,
+    LANE_KITS,
     f"""
     SELECT platform, project_cost_code, study_id, lane_position, batch_id, study_name,
         stock_plate_barcode, reagent_kit_barcode, sbs_cycle_kit, custom_primer_used, kit_type,

@@ -66,8 +66,17 @@ AMBIGUOUS_ORDERS = statement(
 )
 
 _DETAILS = (
-    *("custom_primer_used", "cycle_number", "kit_type", "library", "read1", "read2"),
-    *("reagent_kit_barcode", "sbs_cycle_kit", "sbs_version", "study_name", "xp"),
+    "custom_primer_used",
+    "cycle_number",
+    "kit_type",
+    "library",
+    "read1",
+    "read2",
+    "reagent_kit_barcode",
+    "sbs_cycle_kit",
+    "sbs_version",
+    "study_name",
+    "xp",
 )
 _MIXED = ", ".join(
     f"CASE WHEN count(DISTINCT {key(f'{name}::VARCHAR')}) > 1 THEN '{name}' END"
@@ -76,7 +85,8 @@ _MIXED = ", ".join(
 
 MIXED_BILLING_LINES = statement(
     *BILLING,
-    *(DOCUMENTS, LANE_KITS),
+    DOCUMENTS,
+    LANE_KITS,
     f"""
     SELECT lane_position, min(id_study_lims) AS study_id, min(cost_code) AS project_cost_code,
         min(instrument_model) AS platform, min(qc_outcome) AS qc_outcome, min(sp) AS sp,

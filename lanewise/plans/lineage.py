@@ -10,7 +10,6 @@ from lanewise.functions.identifiers import composite_sample_id
 from lanewise.functions.text import distinct_texts, equals_text, fold, text_list
 from lanewise.operators import eventlog, sequencing, stock
 from lanewise.operators.grouping import group_by_text
-from lanewise.operators.joins import expand
 from lanewise.operators.timeline import as_of_join
 from lanewise.period import DEFAULT_PERIOD, Period
 from lanewise.sources.environment import Site
@@ -87,13 +86,19 @@ def sequencing_lineage(spark: SparkSession, site: Site) -> DataFrame:
     """
     src = Sources(spark, site)
     models = sequencing.run_models(src).withColumn("models", distinct_texts("models"))
-    products = (
-        src["iseq_product_metrics"]
-        .join(models, "id_run", "left")
-        .select("id_iseq_flowcell_tmp", "id_iseq_product", "id_run", "models")
-    )
-    loadings = expand(sequencing.named_loadings(src), products, "id_iseq_flowcell_tmp")
-    return expand(src["lab_samples"].select("id_sample_tmp"), loadings, "id_sample_tmp").select(
+    samples, products = src["lab_samples"].select("id_sample_tmp"), src["iseq_product_metrics"]
+    loadings = sequencing.named_loadings(src).join(samples, "id_sample_tmp")
+    # A control sample has a great many flowcell rows, and Spark cannot split the right side of a
+    # left join. So complete chains come from inner joins, and those that end early are added.
+    never_run = _childless(loadings, products, "id_iseq_flowcell_tmp")
+    never_loaded = _childless(samples, src["iseq_flowcell"], "id_sample_tmp")
+    chains = (
+        products.join(models, "id_run", "left")
+        .join(loadings, "id_iseq_flowcell_tmp")
+        .unionByName(never_run, allowMissingColumns=True)
+        .unionByName(never_loaded, allowMissingColumns=True)
+    )
+    return chains.select(
         "id_sample_tmp",
         "id_iseq_flowcell_tmp",
         "id_iseq_product",
@@ -119,13 +124,19 @@ def plate_storage_paths(spark: SparkSession, site: Site) -> DataFrame:
         .groupBy("id_sample_tmp", "path")
         .agg(F.count_if(F.zeroifnull("nth") == 0).alias("products"))
     )
-    totals = [
-        F.min("labware_human_barcode").alias("labware_human_barcode"),
-        F.zeroifnull(F.sum("products")).alias("products"),
-    ]
+    barcode = F.min("labware_human_barcode").alias("labware_human_barcode")
+    members = (
+        src["stock_resource"]
+        .where(F.col("labware_human_barcode").isNotNull())
+        .groupBy(fold("labware_human_barcode").alias("plate_key"), "id_sample_tmp")
+        .agg(barcode)
+    )
+    totals = [barcode, F.zeroifnull(F.sum("products")).alias("products")]
     listed = F.array_join(F.sort_array(F.collect_list("path")), lab.TRACKING_SEPARATOR)
+    # The members are also added on their own, so that plates without any product keep a row.
     return (
-        expand(stock.plate_members(src["stock_resource"]), sample_paths, "id_sample_tmp")
+        members.join(sample_paths, "id_sample_tmp")
+        .unionByName(members, allowMissingColumns=True)
         .groupBy("plate_key", fold("path"))
         .agg(*totals, F.min("path").alias("path"))
         .groupBy("plate_key")
@@ -217,3 +228,7 @@ def sample_search(
         .withColumn("plates", text_list(F.col("plates"), lab.TRACKING_SEPARATOR))
     )
     return found.join(plates, "id_sample_tmp", "left")
+
+
+def _childless(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
+    return parents.join(children.select(key).distinct(), key, "left_anti")

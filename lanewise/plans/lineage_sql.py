@@ -37,7 +37,8 @@ DILUTION_WINDOW = statement(
 
 DILUTION_AT_LIBRARY_START = statement(
     *LOG,
-    *(SAMPLES, DILUTIONS),
+    SAMPLES,
+    DILUTIONS,
     """
     SELECT event_id, samples.id_sample_tmp, occured_at AS started_at,
         id_qc_result_tmp, recorded_at, qc_value
@@ -95,7 +96,8 @@ SUBMITTED_VS_SEQUENCED_STUDY = """
 
 ORDERED_VS_SEQUENCED_LIBRARY = statement(
     *LOG,
-    *(SAMPLES, ORDERS),
+    SAMPLES,
+    ORDERS,
     f"""
     SELECT min(ordered) AS library_type_ordered, min(pipeline_id_lims) AS library_type,
         count(DISTINCT id_sample_tmp) AS samples,

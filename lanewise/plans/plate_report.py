@@ -28,17 +28,41 @@ from lanewise.sources.reporting import ReportingArea
 KEY = "manifest_plate_barcode"
 
 COLUMNS = (
-    *("study_name", "study_id", "programme", "faculty_sponsor", "data_access_group"),
-    *("manifest_created", "manifest_uploaded", KEY),
-    *("library_type_ordered", "library_type", "bait_names", "project_name"),
-    *("sequencing_cost_code", "platform", "labware_received"),
-    *("order_made_samples", "order_made_first", "order_made_last"),
-    *("working_dilution_samples", "working_dilution_first", "working_dilution_last"),
-    *("library_start_samples", "library_start_first", "library_start_last"),
-    *("library_complete_samples", "library_complete_first", "library_complete_last"),
-    *("sequencing_run_start_samples", "sequencing_run_start_first", "sequencing_run_start_last"),
-    *("sequencing_qc_fail_samples", "sequencing_qc_pass_samples"),
-    *("sequencing_qc_complete_first", "sequencing_qc_complete_last", "irods_root_collections"),
+    "study_name",
+    "study_id",
+    "programme",
+    "faculty_sponsor",
+    "data_access_group",
+    "manifest_created",
+    "manifest_uploaded",
+    KEY,
+    "library_type_ordered",
+    "library_type",
+    "bait_names",
+    "project_name",
+    "sequencing_cost_code",
+    "platform",
+    "labware_received",
+    "order_made_samples",
+    "order_made_first",
+    "order_made_last",
+    "working_dilution_samples",
+    "working_dilution_first",
+    "working_dilution_last",
+    "library_start_samples",
+    "library_start_first",
+    "library_start_last",
+    "library_complete_samples",
+    "library_complete_first",
+    "library_complete_last",
+    "sequencing_run_start_samples",
+    "sequencing_run_start_first",
+    "sequencing_run_start_last",
+    "sequencing_qc_fail_samples",
+    "sequencing_qc_pass_samples",
+    "sequencing_qc_complete_first",
+    "sequencing_qc_complete_last",
+    "irods_root_collections",
 )
 
 # Lists of one value from each member's representative row, with the column that holds it.
@@ -84,7 +108,7 @@ def per_plate_report_refresh(
 def plate_dashboard_extract(
     spark: SparkSession, site: Site, period: Period = DEFAULT_PERIOD, refresh: bool = True
 ) -> DataFrame:
-    """Export the per-plate report's view as text files for the dashboard; returns what they hold.
+    """Export the per-plate report's view as text files for the dashboard, and read them back.
 
     Pass `refresh=False` after the nightly refresh, to export the stored report as it stands.
     """
@@ -216,14 +240,11 @@ def _members(src: Sources, period: Period) -> DataFrame:
 
 def _activity(src: Sources, period: Period) -> DataFrame:
     """One row per UUID with recent events: each stage's first and last time, results and orders."""
-    events = eventlog.with_outcome(eventlog.dated_events(src, lab.STAGES, period.cutoff))
-    times = {name: eventlog.stage_time(stage) for stage, name in lab.STAGE_COLUMNS.items()}
     stages = (
-        eventlog.with_uuid(src, eventlog.with_holders(src, events, lab.SAMPLE))
+        eventlog.with_uuid(src, eventlog.sample_outcomes(src, lab.STAGES, period.cutoff))
         .groupBy("subject_uuid")
         .agg(
-            *(F.min(time).alias(f"{name}_first") for name, time in times.items()),
-            *(F.max(time).alias(f"{name}_last") for name, time in times.items()),
+            *eventlog.stage_spans(),
             F.bool_or("failed").alias("failed"),
             F.bool_or("passed").alias("passed"),
             F.bool_or(F.col("event_type") != lab.ORDER_MADE).alias("has_progress"),

@@ -13,7 +13,8 @@ def _funnel(name: str, event_type: str) -> str:
 
 PER_PLATE_REPORT_REFRESH = statement(
     *SAMPLE_FLOWCELLS,
-    *(MANIFESTS, ORDERS),
+    MANIFESTS,
+    ORDERS,
     f"""
     SELECT first(study_name ORDER BY id_study_tmp) AS study_name,
         first(id_study_lims ORDER BY id_study_tmp) AS study_id,

@@ -173,9 +173,8 @@ def resequencing_after_failure(
     """Each sample that failed sequencing: when it first passed later, and after how many tries."""
     src = Sources(spark, site)
     types = [lab.SEQUENCING_START, lab.SEQUENCING_COMPLETE]
-    attempts = eventlog.with_outcome(eventlog.dated_events(src, types, period.cutoff))
     events = (
-        eventlog.with_holders(src, attempts, lab.SAMPLE)
+        eventlog.sample_outcomes(src, types, period.cutoff)
         .select("subject_id", "event_id", "event_type", "occured_at", "passed", "failed")
         .distinct()
     )

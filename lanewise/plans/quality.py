@@ -127,19 +127,19 @@ def report_constraint_check(spark: SparkSession, site: Site) -> DataFrame:
 
 
 def broken_link_audit(spark: SparkSession, site: Site) -> DataFrame:
-    """Count the null and dangling references that the reports' joins would drop without a word.
+    """Count the null and dangling links that the reports' joins would drop without a word.
 
     All links are checked in one join, after each has been reduced to a count per referring value.
     """
     src = Sources(spark, site)
-    references = union_all(
+    pointers = union_all(
         src[table].select(F.lit(link).alias("link"), *_address(target, column))
         for link, (table, column, target) in enumerate(LINKS)
     )
     targets = union_all(_target_addresses(src, target) for target in _TARGETS)
     rows, has_value = F.col("count"), F.col("id").isNotNull()
     totals = (
-        references.groupBy(references.columns)
+        pointers.groupBy(pointers.columns)
         .count()
         .join(targets, ["target", "run", "id"], "left")
         .groupBy("link")

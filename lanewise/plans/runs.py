@@ -41,8 +41,17 @@ def lane_kit_details(spark: SparkSession, site: Site) -> DataFrame:
         "id_run",
         "lane_position",
         F.col("instrument_model").alias("platform"),
-        *("reagent_kit_barcode", "sbs_cycle_kit", "custom_primer_used", "kit_type", "cycle_number"),
-        *("qc_outcome", "sbs_version", "xp", "sp", "read1", "read2"),
+        "reagent_kit_barcode",
+        "sbs_cycle_kit",
+        "custom_primer_used",
+        "kit_type",
+        "cycle_number",
+        "qc_outcome",
+        "sbs_version",
+        "xp",
+        "sp",
+        "read1",
+        "read2",
     )
 
 
@@ -156,9 +165,8 @@ def lane_pool_balance(spark: SparkSession, site: Site) -> DataFrame:
     lanes = products.groupBy(*lane).agg(
         F.count("*").alias("lane_size"), exact_sum(forward).alias("lane_yield")
     )
-    is_starved = forward.cast("decimal(20,0)") * STARVATION_FACTOR * F.col("lane_size") < F.col(
-        "lane_yield"
-    )
+    lane_size, lane_yield = F.col("lane_size"), F.col("lane_yield")
+    is_starved = forward.cast("decimal(20,0)") * STARVATION_FACTOR * lane_size < lane_yield
     mean = F.max("lane_yield").cast("double") / F.count("*")
     return (
         attach(products, lanes, *lane)

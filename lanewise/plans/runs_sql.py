@@ -14,7 +14,8 @@ RUN_FIRST_QC_COMPLETE = statement(*RUNS, "SELECT * FROM completions")
 
 LANE_KIT_DETAILS = statement(
     *RUNS,
-    *(DOCUMENTS, LANE_KITS),
+    DOCUMENTS,
+    LANE_KITS,
     """
     SELECT id_run, lane_position, instrument_model AS platform,
         lane_kits.* EXCLUDE (id_run, entry_no)

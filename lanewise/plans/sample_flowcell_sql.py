@@ -12,7 +12,10 @@ from lanewise.plans.shared_sql import (
 
 SAMPLE_FLOWCELLS = (
     *LOG,
-    *(SAMPLES, DILUTIONS, STUDY_UPLOADS, RUN_LANES),
+    SAMPLES,
+    DILUTIONS,
+    STUDY_UPLOADS,
+    RUN_LANES,
     f"""
     sample_flowcells AS (
         SELECT id_sample_tmp, id_iseq_flowcell_tmp, id_iseq_product, id_run, studies.id_study_tmp,

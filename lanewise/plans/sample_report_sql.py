@@ -22,7 +22,11 @@ RELEVANT_SAMPLES_REFRESH = statement(
 def _per_sample_report(stock_condition: str) -> str:
     return statement(
         *LOG,
-        *(SAMPLES, DILUTIONS, ORDERS, MANIFESTS, RUN_LANES),
+        SAMPLES,
+        DILUTIONS,
+        ORDERS,
+        MANIFESTS,
+        RUN_LANES,
         f"""
         stocked AS (
             SELECT *, id_lims || '_' || id_sample_lims AS composite, {key("composite")} AS row_key

@@ -24,13 +24,8 @@ def study_stage_funnel(
 ) -> DataFrame:
     """For each study and stage, how many members reached it recently, and when first and last."""
     src = Sources(spark, site)
-    times = {name: eventlog.stage_time(stage) for stage, name in lab.STAGE_COLUMNS.items()}
-    members = _members_with(
-        src,
-        eventlog.sample_events(src, since=period.cutoff),
-        *(F.min(time).alias(f"{name}_first") for name, time in times.items()),
-        *(F.max(time).alias(f"{name}_last") for name, time in times.items()),
-    )
+    events = eventlog.sample_events(src, since=period.cutoff)
+    members = _members_with(src, events, *eventlog.stage_spans())
     stages = [
         F.struct(
             F.lit(stage).alias("stage"),
@@ -53,10 +48,9 @@ def study_sequencing_outcomes(
 ) -> DataFrame:
     """For each study, how many members passed sequencing, failed, did both or have no verdict."""
     src = Sources(spark, site)
-    completions = eventlog.dated_events(src, [lab.SEQUENCING_COMPLETE], period.cutoff)
     members = _members_with(
         src,
-        eventlog.with_holders(src, eventlog.with_outcome(completions), lab.SAMPLE),
+        eventlog.sample_outcomes(src, [lab.SEQUENCING_COMPLETE], period.cutoff),
         F.bool_or("passed").alias("has_passed"),
         F.bool_or("failed").alias("has_failed"),
     )
@@ -200,14 +194,13 @@ def study_delivery_gaps(spark: SparkSession, site: Site) -> DataFrame:
         )
     )
     has_nothing_stored = F.col("unstored_products") == F.col("passed_products")
+    is_undelivered = F.col("id_sample_tmp").isNotNull() & has_nothing_stored
     totals = ("passed_products", "unstored_products", "unstored_kb")
     return (
         per_sample.groupBy("id_study_tmp")
         .agg(
             *(F.sum(name).alias(name) for name in totals),
-            F.count(F.when(has_nothing_stored, F.col("id_sample_tmp"))).alias(
-                "undelivered_samples"
-            ),
+            F.count_if(is_undelivered).alias("undelivered_samples"),
         )
         .join(src["studies"].select("id_study_tmp"), "id_study_tmp")
     )

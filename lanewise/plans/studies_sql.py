@@ -89,7 +89,9 @@ PROGRAMME_PROGRESS_ROLLUP = statement(
 
 REPORT_POPULATION_GAP = statement(
     *LOG,
-    *(SAMPLES, DILUTIONS, STUDY_UPLOADS),
+    SAMPLES,
+    DILUTIONS,
+    STUDY_UPLOADS,
     f"""
     SELECT *, has_stock AND recent_event AS in_sample_report,
         active_study AND NOT stale_dilution AS in_flowcell_report, count(*) AS samples

@@ -44,7 +44,9 @@ _COMPONENTS = """
     )"""
 
 POOLING_COMPONENTS = statement(
-    *(POOLED, _LANE_MATES, _COMPONENTS),
+    POOLED,
+    _LANE_MATES,
+    _COMPONENTS,
     """
     SELECT node AS id_sample_tmp, component AS component_id,
         count(*) OVER (PARTITION BY component) AS component_size
@@ -52,7 +54,8 @@ POOLING_COMPONENTS = statement(
 )
 
 CONTAMINATION_REACH = statement(
-    *(POOLED, _LANE_MATES),
+    POOLED,
+    _LANE_MATES,
     f"""
     reach (id_sample_tmp, hops, nearest_source) USING KEY (id_sample_tmp) AS (
         SELECT DISTINCT id_sample_tmp, 0, id_sample_tmp

@@ -1,7 +1,7 @@
 """The source tables of each logical namespace, with the columns and types that jobs expect.
 
 The first column of a table is its key, except in event_roles and iseq_run_status, which have
-none. Any other value may be null and any reference may dangle.
+none. Any other value may be null and any link may dangle.
 """
 
 EVENTS = "events"

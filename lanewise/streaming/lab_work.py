@@ -107,10 +107,10 @@ def stream_overdue_libraries(
                 F.lit(True).alias("is_new"),
             )
             waiting = unanswered.read(batch_no, touched).withColumn("is_new", F.lit(False))
-            judged = _with_answers(
+            checked = _with_answers(
                 waiting.unionByName(starts), completions.read(batch_no + 1, touched)
             )
-            changes = judged.where(F.col("is_new") != F.col("is_answered"))
+            changes = checked.where(F.col("is_new") != F.col("is_answered"))
             unanswered.merge(changes.withColumnRenamed("is_answered", DELETED), batch_no)
 
     feed = Sources(spark, site).stream("lab_events", pace.max_bytes_per_batch)

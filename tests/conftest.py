@@ -11,6 +11,9 @@ from lanewise import build_session
 from tests.laboratory import Laboratory
 from tests.messy import messy_laboratory
 
+# The tests' queries are too short for the JVM's optimising compiler to pay its way.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -18,6 +21,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": QUICK_START,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",

@@ -128,7 +128,9 @@ class Laboratory:
             if rows or not files.exists():
                 files.mkdir(parents=True, exist_ok=True)
                 content = pa.Table.from_pylist(rows, pa.schema(COLUMNS[table]))
-                pq.write_table(content, files / f"{next(self._ids):08d}.parquet")
+                # A running stream must not see the file before it is complete.
+                pq.write_table(content, files / "_incoming")
+                (files / "_incoming").rename(files / f"{next(self._ids):08d}.parquet")
                 rows.clear()
         return Environment(str(tables), str(tables), reporting=str(self.folder / "reporting"))
 

@@ -26,8 +26,14 @@ EVENTS = range(2000, 2900)
 _BOUNDARIES = [
     at(text)
     for text in (
-        *("2023-12-21 12:00", "2024-01-21 12:00", "2024-01-22 00:00", "2025-03-09 02:30"),
-        *("2025-07-01 00:00", "2025-12-21 12:00", "2026-01-07 12:00", "2026-01-21 12:00"),
+        "2023-12-21 12:00",
+        "2024-01-21 12:00",
+        "2024-01-22 00:00",
+        "2025-03-09 02:30",
+        "2025-07-01 00:00",
+        "2025-12-21 12:00",
+        "2026-01-07 12:00",
+        "2026-01-21 12:00",
     )
 ]
 _OFFSETS = [timedelta(hours=hours) for hours in (0, 0, 4, 8, 24, 7 * 24, 14 * 24, -30 * 24)]
@@ -105,10 +111,13 @@ def _add_warehouse(lab: Laboratory, dice: _Dice) -> None:
         titles = names.CONTROL_STUDIES if study % 5 == 1 else ["Reef", "Fen\nB", "e" * 255]
         lab.add(
             "studies",
-            *(study, dice.spelling(f"Code{study // 2}"), dice.uuid(study)),
+            study,
+            dice.spelling(f"Code{study // 2}"),
+            dice.uuid(study),
             dice.spelling(*titles),
             dice.spelling("Coastal Microbes", "Crop Resilience", "Other"),
-            *(dice.spelling("Sponsor One", "Sponsor Three"), dice.spelling("open", "")),
+            dice.spelling("Sponsor One", "Sponsor Three"),
+            dice.spelling("open", ""),
         )
     for sample in SAMPLES:
         # Each of these three ways to write an id gives the same composite id.
@@ -135,9 +144,13 @@ def _add_sequencing(lab: Laboratory, dice: _Dice) -> None:
         lanes = [(1, "MiSeq", "F", 1), (2, "miseq", "F-1", 0), lane()]
         lab.add(
             "iseq_run",
-            *(run, dice.spelling("1", "2", "3")),
-            *(dice.spelling("NovaSeqXp", "NovaSeqStandard", "XP"), dice.spelling("S4", "Sp")),
-            *(dice.pick([75, 151, 0]), dice.pick([75, 151]), dice.pick(_DOCUMENTS)),
+            run,
+            dice.spelling("1", "2", "3"),
+            dice.spelling("NovaSeqXp", "NovaSeqStandard", "XP"),
+            dice.spelling("S4", "Sp"),
+            dice.pick([75, 151, 0]),
+            dice.pick([75, 151]),
+            dice.pick(_DOCUMENTS),
             lanes if run == RUNS[0] else dice.some(lane, 5),
         )
     lab.add("iseq_run_status", RUNS[0], TYPE_IDS["qc complete"], at("2025-01-01"))
@@ -146,15 +159,24 @@ def _add_sequencing(lab: Laboratory, dice: _Dice) -> None:
     for loading in LOADINGS:
         lab.add(
             "iseq_flowcell",
-            *(loading, dice.link(SAMPLES, 0.1), dice.link(STUDIES), dice.spelling("Batch")),
+            loading,
+            dice.link(SAMPLES, 0.1),
+            dice.link(STUDIES),
+            dice.spelling("Batch"),
             dice.spelling(f"Lane{dice.choice([0, dice.randrange(90), dice.randrange(90)])}"),
-            *(dice.spelling("Code", ""), dice.library(), dice.spelling("Panel; 1", "Panel 2")),
+            dice.spelling("Code", ""),
+            dice.library(),
+            dice.spelling("Panel; 1", "Panel 2"),
         )
     for product in range(700):
         lab.add(
             "iseq_product_metrics",
-            *(f"p{product}", dice.link(LOADINGS, 0.05), dice.link(RUNS, 0.33), dice.pick([1, 2])),
-            *(dice.pick([0, -5, 7, 1001, 10_000_000, 3_000_000_001]), dice.pick([0, -5, 12])),
+            f"p{product}",
+            dice.link(LOADINGS, 0.05),
+            dice.link(RUNS, 0.33),
+            dice.pick([1, 2]),
+            dice.pick([0, -5, 7, 1001, 10_000_000, 3_000_000_001]),
+            dice.pick([0, -5, 12]),
             dice.some(lambda: dice.spelling("/store/a", "/store/b", ""), 3),
         )
 

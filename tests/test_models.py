@@ -1,4 +1,4 @@
-"""Forecasts are judged on held-out rows; clusters and rankings on what was planted in the data."""
+"""Forecasts are scored on held-out rows; clusters and rankings on what was planted in the data."""
 
 import random
 from datetime import datetime, timedelta

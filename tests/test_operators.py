@@ -11,7 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lanewise.operators.graph import connected_components, descendants
-from lanewise.operators.joins import attach, broadcast_if_small, expand
+from lanewise.operators.joins import attach, broadcast_if_small
 from lanewise.operators.quantiles import exact_percentiles
 from lanewise.operators.sessions import merge_sessions
 from lanewise.operators.timeline import Timeline, as_of_join
@@ -76,8 +76,10 @@ def test_as_of_join_takes_the_latest_row_and_breaks_ties(spark, dice, many_parti
         return max(earlier, default=(None, None))
 
     joined = as_of_join(
-        *(spark.createDataFrame(asks, "key int, asked int"), "asked"),
-        *(spark.createDataFrame(history, "key int, known int, entry long"), "known"),
+        spark.createDataFrame(asks, "key int, asked int"),
+        "asked",
+        spark.createDataFrame(history, "key int, known int, entry long"),
+        "known",
         key="key",
         tiebreak="entry",
     )
@@ -165,15 +167,7 @@ def final_plan(rows, capsys):
     return capsys.readouterr().out
 
 
-@pytest.mark.parametrize(
-    "join",
-    [
-        lambda detail, parents: attach(detail, detail.groupBy("key").count(), "key"),
-        lambda detail, parents: expand(parents, detail, "key"),
-    ],
-    ids=["attach", "expand"],
-)
-def test_a_hot_key_is_split_over_several_tasks(spark, configure, capsys, join):
+def test_a_hot_key_is_split_over_several_tasks(spark, configure, capsys):
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -183,7 +177,7 @@ def test_a_hot_key_is_split_over_several_tasks(spark, configure, capsys, join):
     )
     key = F.when(F.col("id") % 3 > 0, 0).otherwise(F.col("id") % 1000).alias("key")
     detail = spark.range(100_000, numPartitions=8).select(key, F.xxhash64("id").alias("value"))
-    joined = join(detail, spark.range(1000).toDF("key"))
+    joined = attach(detail, detail.groupBy("key").count(), "key")
 
     assert "skew=true" in final_plan(joined.agg(*map(F.max, joined.columns)), capsys)
 

@@ -1,5 +1,8 @@
 """Streaming jobs end at the batch answer, whatever the arrival order, batches and restarts."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
@@ -72,6 +75,32 @@ def test_a_table_that_is_a_single_file_can_be_streamed(spark, data_dir):
     assert_same_rows(job(spark, folder).toArrow(), run_sql(statement_of(job), folder))
 
 
+def test_a_running_stream_picks_up_new_files_of_a_catalog_table(spark, lab):
+    lab.run("2025-01-01")
+    site = replace(lab.save(), warehouse="catalog:streamed")
+    spark.sql("CREATE DATABASE streamed")
+    spark.catalog.createTable("streamed.iseq_run_status", f"{site.events}/iseq_run_status.parquet")
+    board = ReportingArea(spark, site).keyed_table("live_run_status", "id_run bigint", ["id_run"])
+
+    def wait_for_runs(count):
+        deadline = time.monotonic() + 120
+        while board.read().count() < count:
+            assert time.monotonic() < deadline and not job.done()
+
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(boards.stream_run_status_board, spark, site, pace=Pace("1 second"))
+        try:
+            wait_for_runs(1)
+            lab.run("2025-02-01")
+            lab.save()
+            wait_for_runs(2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+
+    assert job.result().count() == 2
+
+
 def test_a_late_event_joins_two_sessions(spark, lab):
     lab.event("labware.received", "2025-01-01 08:00", labware=1)
     lab.event("library_start", "2025-01-01 16:00", labware=1)
