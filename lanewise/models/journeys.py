@@ -176,7 +176,7 @@ def _sample_journeys(src: Sources, period: Period) -> DataFrame:
         .groupBy("id_sample_tmp")
         .agg(F.avg("log_dilution").alias("log_dilution"))
     )
-    return (
+    histories = (
         eventlog.with_uuid(src, eventlog.sample_outcomes(src, lab.STAGES, period.cutoff))
         .groupBy("subject_uuid")
         .agg(
@@ -185,9 +185,9 @@ def _sample_journeys(src: Sources, period: Period) -> DataFrame:
             F.bool_or("failed").alias("failed"),
             F.greatest(*(F.max(time) > F.min(time) for time in starts)).alias("repeated"),
         )
-        .join(stock.sample_uuids(src), "subject_uuid")
-        .join(dilutions, "id_sample_tmp", "left")
     )
+    samples = attach(stock.sample_uuids(src), histories, "subject_uuid")
+    return samples.join(dilutions, "id_sample_tmp", "left")
 
 
 def _in_own_unit(value: Column) -> Column:

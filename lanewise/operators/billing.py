@@ -12,6 +12,7 @@ from lanewise.operators import sequencing
 from lanewise.operators.joins import attach
 from lanewise.period import Period
 from lanewise.sources.namespaces import Sources
+from lanewise.sources.schemas import BILLING_TABLES
 
 # Shares are rounded to ten places before they are added up, so three thirds bill 0.9999999999.
 SHARE_TYPE = "decimal(11,10)"
@@ -28,6 +29,7 @@ def billable_rows(
     Failed lanes are included. A run that lists a lane position twice repeats that lane's products.
     Pass `sequencing.kit_details` as `lanes_of` for the kit columns too.
     """
+    src.require(BILLING_TABLES)
     lanes = lanes_of(sequencing.completed_runs(src, period.first_midnight))
     return (
         src["iseq_product_metrics"]

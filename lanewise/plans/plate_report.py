@@ -201,7 +201,9 @@ def plate_rows(src: Sources, period: Period) -> DataFrame:
             F.bool_or("has_progress").alias("has_progress"),
         )
         .where("has_progress")
-        .join(eventlog.manifests_created(src, period.cutoff), "plate_key", "left")
+    )
+    described = (
+        attach(plates, eventlog.manifests_created(src, period.cutoff), "plate_key", how="left")
         .select("*", "study.*")
         .withColumnsRenamed(
             {
@@ -211,7 +213,7 @@ def plate_rows(src: Sources, period: Period) -> DataFrame:
             }
         )
     )
-    listed = render_lists(plates, (*_MEMBER_LISTS, *_ORDER_LISTS), lab.TRACKING_SEPARATOR)
+    listed = render_lists(described, (*_MEMBER_LISTS, *_ORDER_LISTS), lab.TRACKING_SEPARATOR)
     return listed.select(
         *(F.col(name).cast("int") if name.endswith("_samples") else name for name in COLUMNS),
         "stock_without_barcode",

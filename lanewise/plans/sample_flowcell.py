@@ -14,6 +14,7 @@ from lanewise.period import DEFAULT_PERIOD, Period
 from lanewise.sources.environment import Site
 from lanewise.sources.namespaces import Sources
 from lanewise.sources.reporting import ReportingArea
+from lanewise.sources.schemas import TRACKING_TABLES
 
 logger = logging.getLogger(__name__)
 
@@ -72,6 +73,7 @@ def representative_rows(src: Sources, period: Period) -> DataFrame:
     Some pipelines never measure a dilution, so unmeasured samples stay. A sample that was measured,
     but not recently, belongs to finished work and is left out.
     """
+    src.require(TRACKING_TABLES)
     studies = eventlog.active_studies(src, period.cutoff).select(*STUDY_COLUMNS)
     first = lowest_row(["id_stock_resource_tmp"], ["labware_human_barcode", *STUDY_COLUMNS])
     first_stock = (

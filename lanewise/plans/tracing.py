@@ -72,7 +72,7 @@ def contamination_reach(
     sample, hops = F.col("id_sample_tmp"), F.col("hops")
     contaminated = materialize(
         loadings.join(negatives, "id_sample_tmp", "left_semi")
-        .join(productive, "id_iseq_flowcell_tmp")
+        .join(productive.select("id_iseq_flowcell_tmp").distinct(), "id_iseq_flowcell_tmp")
         .select(sample, F.lit(0).alias("hops"), sample.alias("nearest_source"))
         .distinct()
     )

@@ -23,6 +23,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(folder))
 
+    def has_file(self, name: str) -> bool:
+        """Whether the name is that of a file, rather than of a folder or of nothing."""
+        return self._file_system.isFile(self._resolve(name))
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._file_system.open(self._resolve(name))

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from copy import copy
 from dataclasses import replace
 
+from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from lanewise.session import apply_runtime_defaults
 from lanewise.sources.environment import Site, environment_of
+from lanewise.sources.files import Folder
 from lanewise.sources.reporting import ReportingArea
 from lanewise.sources.schemas import NAMESPACE_OF, SCHEMAS
 from lanewise.sources.snapshots import NotPublishedError
@@ -54,6 +58,17 @@ class Sources:
             self._opened[table] = conform(self._open(table), table)
         return self._opened[table]
 
+    def require(self, tables: Iterable[str]) -> None:
+        """Open and check tables before any work is done, side by side, since listing is slow."""
+        with ThreadPoolExecutor() as pool:
+            opening = [
+                pool.submit(inheritable_thread_target(self.spark)(self.__getitem__), table)
+                for table in tables
+                if table not in self._opened | self._replaced
+            ]
+        for table in opening:
+            table.result()
+
     def replacing(self, **tables: DataFrame) -> Sources:
         """The same sources with some tables swapped, such as for one batch of a stream."""
         sources = copy(self)
@@ -69,14 +84,16 @@ class Sources:
         if location.startswith(_CATALOG):
             rows = reader.table(f"{location.removeprefix(_CATALOG)}.{table}")
         else:
-            # A stream takes a folder or a pattern; as a pattern, the table may also be one file.
-            rows = reader.schema(self._open(table).schema).parquet(
-                f"{location}/{{{table}.parquet}}"
-            )
+            name = f"{table}.parquet"
+            if Folder(self.spark, location).has_file(name):
+                # Spark streams a folder or a pattern, so a single file is named as a pattern.
+                name = f"{{{name}}}"
+            rows = reader.schema(self._open(table).schema).parquet(f"{location}/{name}")
         return conform(rows, table)
 
     def register_views(self) -> None:
         """Make every source table available to SQL under its logical name."""
+        self.require(SCHEMAS)
         for table in SCHEMAS:
             self[table].createOrReplaceTempView(table)
 

@@ -52,3 +52,13 @@ NAMESPACES = {
 
 SCHEMAS = {table: schema for tables in NAMESPACES.values() for table, schema in tables.items()}
 NAMESPACE_OF = {table: namespace for namespace, tables in NAMESPACES.items() for table in tables}
+
+TRACKING_TABLES = [table for table in SCHEMAS if table != "iseq_run_status"]
+BILLING_TABLES = [
+    "type_dictionary",
+    "studies",
+    "iseq_flowcell",
+    "iseq_product_metrics",
+    "iseq_run",
+    "iseq_run_status",
+]

@@ -11,41 +11,37 @@ from lanewise.operators import billing, eventlog, sequencing, stock
 from lanewise.period import DEFAULT_PERIOD, Period
 from lanewise.sources.environment import Site
 from lanewise.sources.namespaces import Sources
-from lanewise.sources.reporting import ReportingArea
-from lanewise.sources.staging import Staging
-from lanewise.streaming.runner import CATCH_UP, Pace, run_batches, with_log_batch
+from lanewise.streaming.runner import CATCH_UP, Batch, Pace, StreamRunner
+
+_SAMPLE_SCHEMA = f"{eventlog.MILESTONE_SCHEMA}, furthest_stage string"
+_MEMBER_SCHEMA = "plate_key string, stage string, id_sample_tmp bigint"
+_PLATE_SCHEMA = """
+    plate_key string, labware_human_barcode string, stage string, samples bigint,
+    first_at timestamp_ntz, last_at timestamp_ntz"""
+_CHARGE_SCHEMA = f"""
+    lane_key string, lane_id string, id_study_tmp bigint, products bigint,
+    total {billing.LANES_TYPE}"""
 
 
 def stream_sample_milestones(
     spark: SparkSession, site: Site, period: Period = DEFAULT_PERIOD, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep each sample's first time at each stage, and its furthest one, current as roles come.
-
-    Each batch is joined to its events as a batch query. Inside a streaming aggregate that join
-    would not be adaptive, and an event with very many samples would fall to one task.
-    """
-    area = ReportingArea(spark, site)
-    board = area.keyed_table(
-        "live_sample_milestones",
-        f"{eventlog.MILESTONE_SCHEMA}, furthest_stage string",
-        ["subject_id"],
-    )
-
-    def apply(roles: DataFrame, batch_no: int) -> None:
-        src = with_log_batch(Sources(spark, site), event_roles=roles)
-        events = eventlog.sample_events(src, since=period.cutoff)
-        with Staging(spark) as staging:
-            arrived = staging.store(eventlog.milestones(events))
-            earliest = (
-                board.read(batch_no, among=arrived.select("subject_id"))
-                .unionByName(arrived, allowMissingColumns=True)
-                .groupBy("subject_id")
-                .agg(*(F.min(name).alias(name) for name in lab.MILESTONES))
-            )
-            board.merge(earliest.withColumn("furthest_stage", eventlog.furthest_stage()), batch_no)
+    """Keep each sample's first time at each stage, and its furthest one, current as roles come."""
+    runner = StreamRunner(spark, site, pace)
+    board = runner.area.keyed_table("live_sample_milestones", _SAMPLE_SCHEMA, ["subject_id"])
+
+    def step(batch: Batch) -> None:
+        events = eventlog.sample_events(batch.src, since=period.cutoff)
+        arrived = batch.staging.store(eventlog.milestones(events))
+        earliest = (
+            board.read(before=batch.number, among=arrived.select("subject_id"))
+            .unionByName(arrived, allowMissingColumns=True)
+            .groupBy("subject_id")
+            .agg(*(F.min(name).alias(name) for name in lab.MILESTONES))
+        )
+        board.merge(earliest.withColumn("furthest_stage", eventlog.furthest_stage()), batch.number)
 
-    feed = Sources(spark, site).stream("event_roles", pace.max_bytes_per_batch)
-    run_batches(feed, apply, area, "live_sample_milestones", pace)
+    runner.follow("event_roles", "live_sample_milestones", step)
     return board.read()
 
 
@@ -53,13 +49,12 @@ def stream_run_status_board(
     spark: SparkSession, site: Site, period: Period = DEFAULT_PERIOD, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each run's latest status, and the date that it became billable, current."""
-    src = Sources(spark, site)
-    live = src.replacing(iseq_run_status=src.stream("iseq_run_status", pace.max_bytes_per_batch))
+    runner = StreamRunner(spark, site, pace)
+    live = runner.sources().replacing(iseq_run_status=runner.feed("iseq_run_status"))
     status_date = F.col("status_date")
     latest = F.max(F.struct(status_date, "run_status"))
-    makes_billable = (F.col("run_status") == lab.QC_COMPLETE) & (
-        status_date >= moment(period.first_midnight)
-    )
+    is_completion = F.col("run_status") == lab.QC_COMPLETE
+    makes_billable = is_completion & (status_date >= moment(period.first_midnight))
     changed_runs = (
         sequencing.run_statuses(live)
         .groupBy("id_run")
@@ -69,9 +64,8 @@ def stream_run_status_board(
             F.min(F.when(makes_billable, status_date)).alias("qc_complete_date"),
         )
     )
-    area = ReportingArea(spark, site)
-    board = area.keyed_table("live_run_status", changed_runs.schema, ["id_run"])
-    run_batches(changed_runs, board.merge, area, "live_run_status", pace)
+    board = runner.area.keyed_table("live_run_status", changed_runs.schema, ["id_run"])
+    runner.run({"live_run_status": (changed_runs, board.merge)})
     return board.read()
 
 
@@ -83,40 +77,31 @@ def stream_plate_progress(
     A sample counts on all of its plates. A second table remembers who has been counted, a row for
     each, so that no plate's samples are ever held as one set.
     """
-    area = ReportingArea(spark, site)
+    runner = StreamRunner(spark, site, pace)
     cell, member = ["plate_key", "stage"], ["plate_key", "stage", "id_sample_tmp"]
-    counted = area.keyed_table(
-        "live_plate_members", "plate_key string, stage string, id_sample_tmp bigint", member
-    )
-    board = area.keyed_table(
-        "live_plate_progress",
-        """plate_key string, labware_human_barcode string, stage string, samples bigint,
-        first_at timestamp_ntz, last_at timestamp_ntz""",
-        cell,
-    )
-
-    def apply(events: DataFrame, batch_no: int) -> None:
-        src = with_log_batch(Sources(spark, site), lab_events=events)
-        with Staging(spark) as staging:
-            reached = staging.store(_members_at_stages(src, period))
-            newcomers = reached.join(counted.read(batch_no, reached.select(member)), member, "anti")
-            stored = board.read(batch_no, among=reached.select(cell).distinct())
-            cells = (
-                stored.unionByName(reached, allowMissingColumns=True)
-                .unionByName(newcomers.withColumn("samples", F.lit(1)))
-                .groupBy(*cell)
-                .agg(
-                    F.min("labware_human_barcode").alias("labware_human_barcode"),
-                    F.sum("samples").alias("samples"),
-                    F.min("first_at").alias("first_at"),
-                    F.max("last_at").alias("last_at"),
-                )
+    counted = runner.area.keyed_table("live_plate_members", _MEMBER_SCHEMA, member)
+    board = runner.area.keyed_table("live_plate_progress", _PLATE_SCHEMA, cell)
+
+    def step(batch: Batch) -> None:
+        reached = batch.staging.store(_members_at_stages(batch.src, period))
+        known = counted.read(before=batch.number, among=reached.select(member))
+        marked = reached.join(known.withColumn("is_known", F.lit(True)), member, "left")
+        is_new = F.col("is_known").isNull()
+        cells = (
+            board.read(before=batch.number, among=reached.select(cell).distinct())
+            .unionByName(marked.withColumn("samples", is_new.cast("int")), allowMissingColumns=True)
+            .groupBy(*cell)
+            .agg(
+                F.min("labware_human_barcode").alias("labware_human_barcode"),
+                F.sum("samples").alias("samples"),
+                F.min("first_at").alias("first_at"),
+                F.max("last_at").alias("last_at"),
             )
-            counted.merge(newcomers, batch_no)
-            board.merge(cells, batch_no)
+        )
+        counted.merge(marked.where(is_new), batch.number)
+        board.merge(cells, batch.number)
 
-    feed = Sources(spark, site).stream("lab_events", pace.max_bytes_per_batch)
-    run_batches(feed, apply, area, "live_plate_progress", pace)
+    runner.follow("lab_events", "live_plate_progress", step)
     return board.read().drop("plate_key")
 
 
@@ -127,32 +112,24 @@ def stream_lane_billing(
 
     A new product lowers everyone's share of its lane, so all of that lane's charges are rewritten.
     """
-    area = ReportingArea(spark, site)
+    runner = StreamRunner(spark, site, pace)
     charge = ["lane_key", "id_study_tmp"]
-    charges = area.keyed_table(
-        "live_lane_charges",
-        f"""lane_key string, lane_id string, id_study_tmp bigint, products bigint,
-        total {billing.LANES_TYPE}""",
-        charge,
-    )
+    charges = runner.area.keyed_table("live_lane_charges", _CHARGE_SCHEMA, charge)
 
-    def apply(products: DataFrame, batch_no: int) -> None:
-        src = Sources(spark, site).replacing(iseq_product_metrics=products)
+    def step(batch: Batch) -> None:
         lane_id = F.min("lane_id").alias("lane_id")
-        rows = billing.billable_rows(src, period).groupBy(*charge)
-        with Staging(spark) as staging:
-            arrived = staging.store(rows.agg(lane_id, F.count("*").alias("products")))
-            counts = (
-                charges.read(batch_no, among=arrived.select("lane_key").distinct())
-                .unionByName(arrived, allowMissingColumns=True)
-                .groupBy(*charge)
-                .agg(lane_id, F.sum("products").alias("products"))
-            )
-            revised = billing.with_lane_share(counts, F.col("products"))
-            charges.merge(revised.withColumnRenamed("lanes", "total"), batch_no)
+        rows = billing.billable_rows(batch.src, period).groupBy(*charge)
+        arrived = batch.staging.store(rows.agg(lane_id, F.count("*").alias("products")))
+        counts = (
+            charges.read(before=batch.number, among=arrived.select("lane_key").distinct())
+            .unionByName(arrived, allowMissingColumns=True)
+            .groupBy(*charge)
+            .agg(lane_id, F.sum("products").alias("products"))
+        )
+        revised = billing.with_lane_share(counts, F.col("products"))
+        charges.merge(revised.withColumnRenamed("lanes", "total"), batch.number)
 
-    feed = Sources(spark, site).stream("iseq_product_metrics", pace.max_bytes_per_batch)
-    run_batches(feed, apply, area, "live_lane_charges", pace)
+    runner.follow("iseq_product_metrics", "live_lane_charges", step)
     return charges.read().drop("lane_key")
 
 

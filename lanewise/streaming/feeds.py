@@ -12,8 +12,7 @@ from lanewise.functions.times import SECONDS_PER_DAY, hour_of, moment, seconds_b
 from lanewise.operators import eventlog
 from lanewise.sources.environment import Site
 from lanewise.sources.namespaces import Sources
-from lanewise.sources.reporting import ReportingArea
-from lanewise.streaming.runner import CATCH_UP, Pace, run_batches, start_batches, wait_for
+from lanewise.streaming.runner import CATCH_UP, Pace, StreamRunner
 
 # A role belongs to its event only if the two reached the log at most this far apart.
 MATCH_TOLERANCE = timedelta(days=7)
@@ -21,6 +20,10 @@ MATCH_TOLERANCE = timedelta(days=7)
 # An event is late if it reached the log more than this long after it occurred.
 LATE_AFTER_SECONDS = SECONDS_PER_DAY
 
+_JOINED_SCHEMA = """
+    event_id bigint, subject_id bigint, role_type string, event_type string,
+    occured_at timestamp_ntz, created_at timestamp_ntz"""
+
 
 def stream_event_role_join(spark: SparkSession, site: Site, pace: Pace = CATCH_UP) -> DataFrame:
     """Join the feeds of events and of roles, whichever comes first, into a table without repeats.
@@ -28,18 +31,12 @@ def stream_event_role_join(spark: SparkSession, site: Site, pace: Pace = CATCH_U
     A stream-to-stream join that drops nothing would hold both feeds in its state for ever. Arrivals
     are kept in files instead, and each batch reads back only those logged near its own rows.
     """
-    src, area = Sources(spark, site), ReportingArea(spark, site)
-    events = src.stream("lab_events", pace.max_bytes_per_batch).drop("event_metadata")
-    roles = src.stream("event_roles", pace.max_bytes_per_batch).dropna()
-    feed = events.dropna(subset=["event_type_id", "created_at"]).unionByName(
-        roles, allowMissingColumns=True
-    )
-    arrivals = area.appended_table("live_feed_arrivals", feed.schema)
-    joined = area.appended_table(
-        "live_event_roles",
-        """event_id bigint, subject_id bigint, role_type string, event_type string,
-        occured_at timestamp_ntz, created_at timestamp_ntz""",
-    )
+    runner = StreamRunner(spark, site, pace)
+    events = runner.feed("lab_events").dropna(subset=["event_type_id", "created_at"])
+    roles = runner.feed("event_roles").dropna()
+    feed = events.drop("event_metadata").unionByName(roles, allowMissingColumns=True)
+    arrivals = runner.area.appended_table("live_feed_arrivals", feed.schema)
+    joined = runner.area.appended_table("live_event_roles", _JOINED_SCHEMA)
 
     def apply(batch: DataFrame, batch_no: int) -> None:
         new = arrivals.append(batch, batch_no)
@@ -48,14 +45,14 @@ def stream_event_role_join(spark: SparkSession, site: Site, pace: Pace = CATCH_U
             return
         tolerance = F.lit(MATCH_TOLERANCE)
         is_near = F.col("created_at").between(moment(first) - tolerance, moment(last) + tolerance)
-        old = arrivals.read(batch_no).where(is_near)
-        names = Sources(spark, site)
-        matches = _matches(names, new, new.union(old)).union(_matches(names, old, new)).distinct()
-        stored = joined.read(batch_no).where(is_near)
+        old = arrivals.read(before=batch_no).where(is_near)
+        src = runner.sources()
+        matches = _matches(src, new, new.union(old)).union(_matches(src, old, new)).distinct()
+        stored = joined.read(before=batch_no).where(is_near)
         unseen = matches.join(stored, ["event_id", "subject_id", "role_type"], "left_anti")
         joined.append(unseen, batch_no)
 
-    run_batches(feed, apply, area, "live_event_roles", pace)
+    runner.run({"live_event_roles": (feed, apply)})
     return joined.read().drop("created_at")
 
 
@@ -64,7 +61,7 @@ def stream_hourly_activity(spark: SparkSession, site: Site, pace: Pace = CATCH_U
 
     Events that cannot be placed go, with the reason, to the table `quarantined_events`.
     """
-    src, area = Sources(spark, site), ReportingArea(spark, site)
+    runner = StreamRunner(spark, site, pace)
     occured_at, created_at = F.col("occured_at"), F.col("created_at")
     reason = (
         F.when(F.col("event_type").isNull(), "unknown_type")
@@ -72,8 +69,8 @@ def stream_hourly_activity(spark: SparkSession, site: Site, pace: Pace = CATCH_U
         .when(occured_at > created_at, "logged_before_it_occurred")
     )
     events = (
-        src.stream("lab_events", pace.max_bytes_per_batch)
-        .join(eventlog.type_names(src, lab.EVENT_TYPE), "event_type_id", "left")
+        runner.feed("lab_events")
+        .join(eventlog.type_names(runner.sources(), lab.EVENT_TYPE), "event_type_id", "left")
         .withColumn("reason", reason)
     )
     unusable = events.where(F.col("reason").isNotNull()).select(
@@ -89,13 +86,17 @@ def stream_hourly_activity(spark: SparkSession, site: Site, pace: Pace = CATCH_U
             F.max(lag).alias("max_lag_seconds"),
         )
     )
-    quarantine = area.appended_table("quarantined_events", unusable.schema)
-    table = area.keyed_table("live_hourly_activity", hourly.schema, ["hour_start", "event_type"])
-    wait_for(
-        start_batches(unusable, quarantine.append, area, "quarantined_events", pace),
-        start_batches(hourly, table.merge, area, "live_hourly_activity", pace),
+    quarantine = runner.area.appended_table("quarantined_events", unusable.schema)
+    counts = runner.area.keyed_table(
+        "live_hourly_activity", hourly.schema, ["hour_start", "event_type"]
+    )
+    runner.run(
+        {
+            "quarantined_events": (unusable, quarantine.append),
+            "live_hourly_activity": (hourly, counts.merge),
+        }
     )
-    return table.read()
+    return counts.read()
 
 
 def _matches(src: Sources, events_among: DataFrame, roles_among: DataFrame) -> DataFrame:

@@ -16,10 +16,7 @@ from lanewise.operators.sessions import merge_sessions
 from lanewise.period import DEFAULT_PERIOD, Period
 from lanewise.sources.environment import Site
 from lanewise.sources.keyed import DELETED
-from lanewise.sources.namespaces import Sources
-from lanewise.sources.reporting import ReportingArea
-from lanewise.sources.staging import Staging
-from lanewise.streaming.runner import CATCH_UP, Pace, run_batches, with_log_batch
+from lanewise.streaming.runner import CATCH_UP, Batch, Pace, StreamRunner
 
 # Events on one piece of labware belong to the same session if they are at most this far apart.
 SESSION_GAP = timedelta(hours=4)
@@ -27,6 +24,11 @@ SESSION_GAP = timedelta(hours=4)
 # A library is overdue if it is not complete this long after its start.
 LIBRARY_DEADLINE = timedelta(days=14)
 
+_SESSION_SCHEMA = """
+    subject_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, event_count bigint"""
+_STRETCH_SCHEMA = "subject_id bigint, stretch bigint, first_at timestamp_ntz, last_at timestamp_ntz"
+_START_SCHEMA = "subject_id bigint, event_id bigint, started_at timestamp_ntz, due_at timestamp_ntz"
+
 
 def stream_labware_sessions(spark: SparkSession, site: Site, pace: Pace = CATCH_UP) -> DataFrame:
     """Group the events on each piece of labware into bench sessions as they arrive.
@@ -34,36 +36,28 @@ def stream_labware_sessions(spark: SparkSession, site: Site, pace: Pace = CATCH_
     New events are merged with the labware's stored sessions, so a late one can extend a session
     backwards or join two into one. Spark's own session windows would have to drop it.
     """
-    area = ReportingArea(spark, site)
+    runner = StreamRunner(spark, site, pace)
     key = ["subject_id", "session_start"]
-    sessions = area.keyed_table(
-        "live_labware_sessions",
-        """subject_id bigint, session_start timestamp_ntz, session_end timestamp_ntz,
-        event_count bigint""",
-        key,
-    )
+    sessions = runner.area.keyed_table("live_labware_sessions", _SESSION_SCHEMA, key)
 
-    def apply(events: DataFrame, batch_no: int) -> None:
-        src = with_log_batch(Sources(spark, site), lab_events=events)
+    def step(batch: Batch) -> None:
         at = F.col("occured_at")
-        spans = (
-            eventlog.with_holders(src, events.where(at.isNotNull()), lab.LABWARE)
+        dated = batch.src["lab_events"].where(at.isNotNull())
+        arrived = batch.staging.store(
+            eventlog.with_holders(batch.src, dated, lab.LABWARE)
             .select("subject_id", "event_id", at.alias("session_start"), at.alias("session_end"))
             .distinct()
             .drop("event_id")
             .withColumn("event_count", F.lit(1))
         )
-        with Staging(spark) as staging:
-            arrived = staging.store(spans)
-            stored = sessions.read(batch_no, among=arrived.select("subject_id").distinct())
-            merged = merge_sessions(stored.unionByName(arrived), "subject_id", SESSION_GAP)
-            changes = differences(stored, merged, key, ["session_end", "event_count"]).select(
-                *key, "new.session_end", "new.event_count", F.col("new").isNull().alias(DELETED)
-            )
-            sessions.merge(changes, batch_no)
-
-    feed = Sources(spark, site).stream("lab_events", pace.max_bytes_per_batch)
-    run_batches(feed, apply, area, "live_labware_sessions", pace)
+        stored = sessions.read(before=batch.number, among=arrived.select("subject_id").distinct())
+        merged = merge_sessions(stored.unionByName(arrived), "subject_id", SESSION_GAP)
+        changes = differences(stored, merged, key, ["session_end", "event_count"]).select(
+            *key, "new.session_end", "new.event_count", F.col("new").isNull().alias(DELETED)
+        )
+        sessions.merge(changes, batch.number)
+
+    runner.follow("lab_events", "live_labware_sessions", step)
     return sessions.read()
 
 
@@ -75,51 +69,48 @@ def stream_overdue_libraries(
     One completion can answer several starts. A timely completion that is logged late withdraws the
     alerts that it answers.
     """
-    area = ReportingArea(spark, site)
-    completions = area.keyed_table(
-        "live_library_completions",
-        "subject_id bigint, stretch bigint, first_at timestamp_ntz, last_at timestamp_ntz",
-        ["subject_id", "stretch"],
+    runner = StreamRunner(spark, site, pace)
+    completions = runner.area.keyed_table(
+        "live_library_completions", _STRETCH_SCHEMA, ["subject_id", "stretch"]
     )
-    unanswered = area.keyed_table(
-        "live_unanswered_libraries",
-        "subject_id bigint, event_id bigint, started_at timestamp_ntz, due_at timestamp_ntz",
-        ["subject_id", "event_id"],
+    unanswered = runner.area.keyed_table(
+        "live_unanswered_libraries", _START_SCHEMA, ["subject_id", "event_id"]
     )
 
-    def apply(events: DataFrame, batch_no: int) -> None:
-        src = with_log_batch(Sources(spark, site), lab_events=events)
+    def step(batch: Batch) -> None:
         types = [lab.LIBRARY_START, lab.LIBRARY_COMPLETE]
-        library_events = eventlog.sample_events(src, types, period.cutoff).select(
-            "subject_id", "event_id", "event_type", "occured_at"
+        arrived = batch.staging.store(
+            eventlog.sample_events(batch.src, types, period.cutoff)
+            .select("subject_id", "event_id", "event_type", "occured_at")
+            .distinct()
         )
-        with Staging(spark) as staging:
-            arrived = staging.store(library_events.distinct())
-            touched = arrived.select("subject_id").distinct()
-            known = completions.read(batch_no, touched)
-            completions.merge(_completion_stretches(arrived, known), batch_no)
-
-            starts = arrived.where(F.col("event_type") == lab.LIBRARY_START).select(
-                "subject_id",
-                "event_id",
-                F.col("occured_at").alias("started_at"),
-                (F.col("occured_at") + F.lit(LIBRARY_DEADLINE)).alias("due_at"),
-                F.lit(True).alias("is_new"),
-            )
-            waiting = unanswered.read(batch_no, touched).withColumn("is_new", F.lit(False))
-            checked = _with_answers(
-                waiting.unionByName(starts), completions.read(batch_no + 1, touched)
-            )
-            changes = checked.where(F.col("is_new") != F.col("is_answered"))
-            unanswered.merge(changes.withColumnRenamed("is_answered", DELETED), batch_no)
-
-    feed = Sources(spark, site).stream("lab_events", pace.max_bytes_per_batch)
-    run_batches(feed, apply, area, "live_unanswered_libraries", pace)
+        touched = arrived.select("subject_id").distinct()
+        known = completions.read(before=batch.number, among=touched)
+        completions.merge(_completion_stretches(arrived, known), batch.number)
+
+        waiting = unanswered.read(before=batch.number, among=touched)
+        starts = waiting.withColumn("is_stored", F.lit(True)).unionByName(_new_starts(arrived))
+        checked = _with_answers(starts, completions.read(among=touched))
+        # A stored start goes once it is answered; a new one is stored unless it is answered.
+        changes = checked.where(F.col("is_stored") == F.col("is_answered"))
+        unanswered.merge(changes.withColumnRenamed("is_answered", DELETED), batch.number)
+
+    runner.follow("lab_events", "live_unanswered_libraries", step)
     # Starts are stored before they fall due, so that a later run alerts on them without new events.
     is_due = F.col("due_at") <= moment(period.as_of)
     return unanswered.read().where(is_due & (F.col("started_at") >= moment(period.cutoff)))
 
 
+def _new_starts(arrived: DataFrame) -> DataFrame:
+    return arrived.where(F.col("event_type") == lab.LIBRARY_START).select(
+        "subject_id",
+        "event_id",
+        F.col("occured_at").alias("started_at"),
+        (F.col("occured_at") + F.lit(LIBRARY_DEADLINE)).alias("due_at"),
+        F.lit(False).alias("is_stored"),
+    )
+
+
 def _completion_stretches(arrived: DataFrame, known: DataFrame) -> DataFrame:
     """Each sample's first and last completion in every stretch of time as long as the deadline."""
     at = F.col("occured_at")

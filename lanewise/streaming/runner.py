@@ -1,18 +1,27 @@
-"""Running a stream into stored tables, so that it can stop and resume at any point."""
+"""Running a stream into stored tables, so that it can stop and resume at any point.
+
+After a stop, Spark repeats the unfinished batch under the same number. A step must therefore read
+its tables as they were before that number, and write its changes under that number.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lanewise.sources.environment import Site
 from lanewise.sources.namespaces import Sources
 from lanewise.sources.reporting import ReportingArea
+from lanewise.sources.staging import Staging
+
+# A streaming DataFrame, and what to do with each of its batches and that batch's number.
+Flow = tuple[DataFrame, Callable[[DataFrame, int], object]]
 
-BatchStep = Callable[[DataFrame, int], object]
+_OTHER_HALF_OF_LOG = {"lab_events": "event_roles", "event_roles": "lab_events"}
 
 
 @dataclass(frozen=True)
@@ -20,7 +29,7 @@ class Pace:
     """How a streaming job takes its input.
 
     Attributes:
-        interval: Look for new files this often, such as "1 minute", until stopped. Without one,
+        interval: Look for new files this often, such as "10 minutes", until stopped. Without one,
             the job takes what has arrived since its last run and then returns.
         max_bytes_per_batch: The most input for one batch, though always at least one file.
     """
@@ -32,44 +41,68 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def wait_for(*queries: StreamingQuery) -> None:
-    """Wait until all streams have ended. If one fails, stop the others and raise its error."""
-    try:
-        running = list(queries)
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
-    finally:
-        for query in queries:
-            query.stop()
-
-
-def start_batches(
-    feed: DataFrame, apply: BatchStep, area: ReportingArea, name: str, pace: Pace
-) -> StreamingQuery:
-    """Start calling `apply` with each batch and its number, from where this name last left off.
-
-    After a stop Spark repeats the unfinished batch under the same number. `apply` must therefore
-    read its tables as they were before that number, and write its changes under that number.
-    """
-    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = feed.writeStream.outputMode("update").foreachBatch(apply).trigger(**trigger)
-    return writer.start(checkpointLocation=area.stream_checkpoint(name))
-
-
-def run_batches(
-    feed: DataFrame, apply: BatchStep, area: ReportingArea, name: str, pace: Pace
-) -> None:
-    """Like `start_batches`, but wait for the stream to end."""
-    wait_for(start_batches(feed, apply, area, name, pace))
-
-
-def with_log_batch(src: Sources, **batch: DataFrame) -> Sources:
-    """The sources with one batch in place of `lab_events` or of `event_roles`.
-
-    The other of the two is limited to the batch's range of event ids. That changes no result, but
-    lets its scan skip the files of older events.
-    """
-    [rows] = batch.values()
-    low, high = rows.agg(F.min("event_id"), F.max("event_id")).first()
-    [other] = {"lab_events", "event_roles"} - batch.keys()
-    return src.replacing(**batch, **{other: src[other].where(F.col("event_id").between(low, high))})
+@dataclass(frozen=True)
+class Batch:
+    """One step's input: the sources as they are now, the streamed table with only its new rows."""
+
+    src: Sources
+    number: int
+    staging: Staging
+
+
+class StreamRunner:
+    """Runs the streams of one job, each carrying on from where its name last left off."""
+
+    def __init__(self, spark: SparkSession, site: Site, pace: Pace) -> None:
+        self.area = ReportingArea(spark, site)
+        self._spark = spark
+        self._site = site
+        self._pace = pace
+
+    def sources(self) -> Sources:
+        """The source tables, with all files that have arrived by now."""
+        return Sources(self._spark, self._site)
+
+    def feed(self, table: str) -> DataFrame:
+        """A source table as a stream."""
+        return self.sources().stream(table, self._pace.max_bytes_per_batch)
+
+    def follow(self, table: str, name: str, step: Callable[[Batch], None]) -> None:
+        """Run a step written with batch operators on each batch of one source table.
+
+        Its joins are adaptive and can split a hot key, which those of a stateful stream cannot.
+        """
+
+        def apply(rows: DataFrame, number: int) -> None:
+            with Staging(self._spark) as staging:
+                step(Batch(self._sources_with(table, rows), number, staging))
+
+        self.run({name: (self.feed(table), apply)})
+
+    def run(self, flows: Mapping[str, Flow]) -> None:
+        """Run named flows until all have ended. If one fails, stop the rest and raise its error."""
+        running = []
+        try:
+            for name, flow in flows.items():
+                running.append(self._start(name, flow))
+            while running:
+                running = [query for query in running if not query.awaitTermination(1)]
+        finally:
+            for query in running:
+                query.stop()
+
+    def _start(self, name: str, flow: Flow) -> StreamingQuery:
+        rows, apply = flow
+        interval = self._pace.interval
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        writer = rows.writeStream.outputMode("update").foreachBatch(apply).trigger(**trigger)
+        return writer.start(checkpointLocation=self.area.stream_checkpoint(name))
+
+    def _sources_with(self, table: str, rows: DataFrame) -> Sources:
+        src = self.sources().replacing(**{table: rows})
+        other = _OTHER_HALF_OF_LOG.get(table)
+        if other is None:
+            return src
+        # This changes no join of events and roles, but lets it skip the files of older events.
+        low, high = rows.agg(F.min("event_id"), F.max("event_id")).first()
+        return src.replacing(**{other: src[other].where(F.col("event_id").between(low, high))})

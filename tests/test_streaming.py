@@ -9,8 +9,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from lanewise import Period, ReportingArea
-from lanewise.streaming import boards, feeds, lab_work, runner
-from lanewise.streaming.runner import Pace
+from lanewise.streaming import boards, feeds, lab_work
+from lanewise.streaming.runner import Pace, StreamRunner
 from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.laboratory import at
 from tests.messy import messy_laboratory
@@ -32,18 +32,20 @@ FILE_BY_FILE = Pace(max_bytes_per_batch=1)
 
 def stop_after_writing_batch(patch, stopped_batch):
     """Make streams die after a batch has written its tables, but before Spark has recorded that."""
-    start_batches = runner.start_batches
+    run = StreamRunner.run
 
-    def start_doomed(feed, apply, *arguments):
-        def apply_and_stop(batch, batch_no):
-            apply(batch, batch_no)
-            if batch_no == stopped_batch:
+    def doomed(apply):
+        def apply_and_stop(batch, number):
+            apply(batch, number)
+            if number == stopped_batch:
                 raise RuntimeError("stopped by the test")
 
-        return start_batches(feed, apply_and_stop, *arguments)
+        return apply_and_stop
 
-    for module in (runner, feeds):
-        patch.setattr(module, "start_batches", start_doomed)
+    def run_doomed(runner, flows):
+        run(runner, {name: (rows, doomed(apply)) for name, (rows, apply) in flows.items()})
+
+    patch.setattr(StreamRunner, "run", run_doomed)
 
 
 @pytest.mark.parametrize("job", STREAMING_JOBS)
