@@ -192,12 +192,27 @@ def sample_orders(src: Sources, since: datetime) -> DataFrame:
     return with_holders(src, named, lab.SAMPLE)
 
 
-def order_sets(links: DataFrame, key: str) -> DataFrame:
-    """Reduce rows of `sample_orders` to one per key, with its library types and projects."""
-    return links.groupBy(key).agg(
-        F.collect_set("library_type_ordered").alias("library_type_ordered"),
-        F.collect_set("project_name").alias("project_name"),
+def sample_activity(src: Sources, since: datetime) -> DataFrame:
+    """One row per sample subject with a recent stage event: all that the reports need of the log.
+
+    It has the `subject_uuid`, the `stage_spans`, whether the sample ever `passed` or `failed`, and
+    arrays of each `library_type_ordered` and `project_name`. Orders are grouped on their own, which
+    keeps the aggregate over all events to fixed-width values and so in generated code.
+    """
+    stages = (
+        sample_outcomes(src, lab.STAGES, since)
+        .groupBy("subject_id")
+        .agg(*stage_spans(), *(F.bool_or(name).alias(name) for name in ("passed", "failed")))
+    )
+    ordered = (
+        sample_orders(src, since)
+        .groupBy("subject_id")
+        .agg(
+            F.collect_set("library_type_ordered").alias("library_type_ordered"),
+            F.collect_set("project_name").alias("project_name"),
+        )
     )
+    return with_uuid(src, stages.join(ordered, "subject_id", "left"), how="left")
 
 
 def active_studies(src: Sources, since: datetime) -> DataFrame:

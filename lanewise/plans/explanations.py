@@ -14,6 +14,7 @@ from lanewise.operators.grouping import group_by_text
 from lanewise.operators.joins import attach
 from lanewise.period import DEFAULT_PERIOD, Period
 from lanewise.plans.billing import V1_DETAILS, V1_TEXT_KEYS, rows_with_kits
+from lanewise.plans.plate_report import PROGRESS_STAGES
 from lanewise.plans.sample_flowcell import representative_rows
 from lanewise.sources.environment import Site
 from lanewise.sources.namespaces import Sources
@@ -49,9 +50,8 @@ def plates_left_out(spark: SparkSession, site: Site, period: Period = DEFAULT_PE
         )
     )
 
-    beyond_orders = [stage for stage in lab.STAGES if stage != lab.ORDER_MADE]
     progress = (
-        eventlog.with_uuid(src, eventlog.sample_events(src, beyond_orders, period.cutoff))
+        eventlog.with_uuid(src, eventlog.sample_events(src, PROGRESS_STAGES, period.cutoff))
         .groupBy("subject_uuid")
         .agg(F.max("occured_at").alias("last_progress"))
     )

@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 
 from lanewise.period import DEFAULT_PERIOD, Period
 from lanewise.plans.plate_report import PER_PLATE_REFRESH
-from lanewise.plans.refresh import Attempt, Refresh
+from lanewise.plans.refresh import Refresh, Workspace, open_workspace
 from lanewise.plans.sample_report import PER_SAMPLE_REFRESH
 from lanewise.session import unused_shared_path
 from lanewise.sources.environment import Site, environment_of
-from lanewise.sources.namespaces import Sources
 from lanewise.sources.reporting import ReportingArea
 
 logger = logging.getLogger(__name__)
@@ -37,17 +36,17 @@ def run_refreshes(
     The reports do not depend on each other, so one that fails does not hold back the rest; its
     error is raised at the end. To recover from a failure or a stop, run this again.
     """
-    src, area = Sources(spark, site), ReportingArea(spark, site)
     failures = []
-    for refresh in refreshes:
-        try:
-            refresh.run(src, area, period)
-        except Exception as failure:
-            logger.exception("%s failed; its previous table stays in place", refresh.name)
-            failures.append(failure)
+    with open_workspace(spark, site, period) as workspace:
+        for refresh in refreshes:
+            try:
+                refresh.run(workspace)
+            except Exception as failure:
+                logger.exception("%s failed; its previous table stays in place", refresh.name)
+                failures.append(failure)
     if failures:
         raise ExceptionGroup("Not every report was refreshed", failures)
-    return area.run_log().read()
+    return workspace.area.run_log().read()
 
 
 def published_versions(spark: SparkSession, site: Site) -> DataFrame:
@@ -93,5 +92,5 @@ class _DrillStop(BaseException):
     """Ends a run the way a kill signal does, past all handlers of ordinary errors."""
 
 
-def _stop(attempt: Attempt) -> NoReturn:
+def _stop(workspace: Workspace) -> NoReturn:
     raise _DrillStop

@@ -19,7 +19,7 @@ from lanewise.operators.constraints import NOT_NULL, Rule, max_lengths
 from lanewise.operators.grouping import render_lists
 from lanewise.operators.joins import attach
 from lanewise.period import DEFAULT_PERIOD, Period
-from lanewise.plans.refresh import Attempt, Refresh, ReportTable
+from lanewise.plans.refresh import Refresh, ReportTable, Workspace, open_workspace
 from lanewise.plans.sample_flowcell import STUDY_COLUMNS, representative_rows
 from lanewise.sources.environment import Site
 from lanewise.sources.namespaces import Sources
@@ -65,6 +65,9 @@ COLUMNS = (
     "irods_root_collections",
 )
 
+# A plate is shown once one of its samples has reached any of these; an order is only a request.
+PROGRESS_STAGES = [stage for stage in lab.STAGES if stage != lab.ORDER_MADE]
+
 # Lists of one value from each member's representative row, with the column that holds it.
 _LOADING_LISTS = {
     "library_type": "pipeline_id_lims",
@@ -72,8 +75,10 @@ _LOADING_LISTS = {
     "sequencing_cost_code": "cost_code",
     "platform": "instrument_model",
 }
-_MEMBER_LISTS = (*_LOADING_LISTS, "irods_root_collections")
-_ORDER_LISTS = ("library_type_ordered", "project_name")
+_LISTS = (*_LOADING_LISTS, "library_type_ordered", "project_name", "irods_root_collections")
+
+# The steps that have a first and a last time: the stages, and the dilution.
+_STEPS = (*lab.MILESTONES, "working_dilution")
 
 PER_PLATE_REPORT = ReportTable(
     "per_plate_report",
@@ -102,7 +107,8 @@ def per_plate_report_refresh(
     can count as both failed and passed. Plates without a barcode or a study id go to the
     quarantine `unidentified_plates` instead.
     """
-    return PER_PLATE_REFRESH.run(Sources(spark, site), ReportingArea(spark, site), period).rows
+    with open_workspace(spark, site, period) as workspace:
+        return PER_PLATE_REFRESH.run(workspace)
 
 
 def plate_dashboard_extract(
@@ -112,11 +118,12 @@ def plate_dashboard_extract(
 
     Pass `refresh=False` after the nightly refresh, to export the stored report as it stands.
     """
-    area = ReportingArea(spark, site)
-    if refresh:
-        PER_PLATE_REFRESH.run(Sources(spark, site), area, period)
-    else:
-        area.publish_view(PER_PLATE_REPORT.name, area.table(PER_PLATE_REPORT.name).current())
+    with open_workspace(spark, site, period) as workspace:
+        area = workspace.area
+        if refresh:
+            PER_PLATE_REFRESH.run(workspace)
+        else:
+            area.publish_view(PER_PLATE_REPORT.name, area.table(PER_PLATE_REPORT.name).current())
     return area.export("plate_dashboard").replace(spark.table(PER_PLATE_REPORT.name)).rows
 
 
@@ -135,11 +142,12 @@ def plate_report_changes(
         qc_result=src["qc_result"].where(recorded)
     )
     history = ReportingArea(spark, site).table("per_plate_report_history")
-    old, new = (
-        history.replace(_identified(plates)).rows.withColumn("plate_key", fold(KEY))
-        for plates in (plate_rows(earlier_src, earlier), plate_rows(src, period))
-    )
 
+    def stored_report(sources: Sources, covered: Period) -> DataFrame:
+        plates = plate_rows(sources, covered, eventlog.sample_activity(sources, covered.cutoff))
+        return history.replace(_identified(plates)).rows.withColumn("plate_key", fold(KEY))
+
+    old, new = stored_report(earlier_src, earlier), stored_report(src, period)
     kind = (
         F.when(F.col("old").isNull(), "added")
         .when(F.col("new").isNull(), "removed")
@@ -152,9 +160,10 @@ def plate_report_changes(
     )
 
 
-def _build(attempt: Attempt) -> DataFrame:
-    plates = attempt.staging.store(plate_rows(attempt.src, attempt.period))
-    attempt.area.quarantine("unidentified_plates").replace(plates.where(~_is_identified()))
+def _build(workspace: Workspace) -> DataFrame:
+    rows = plate_rows(workspace.src, workspace.period, workspace.activity)
+    plates = workspace.staging.store(rows)
+    workspace.area.quarantine("unidentified_plates").replace(plates.where(~_is_identified()))
     # The dashboard looks plates up by study, so in this order it can skip most of each file.
     return _identified(plates).sortWithinPartitions("study_name", KEY)
 
@@ -170,37 +179,39 @@ def _identified(plates: DataFrame) -> DataFrame:
     return plates.where(_is_identified()).select(*COLUMNS)
 
 
-def plate_rows(src: Sources, period: Period) -> DataFrame:
+def plate_rows(src: Sources, period: Period, activity: DataFrame) -> DataFrame:
     """The report's rows, including those that lack a barcode or a study id.
 
     Members are reduced to one row per plate and UUID first. Plain counts then give the numbers of
     distinct samples, where seven distinct counts would copy every row seven times.
     """
     plate = ("plate_key", "stock_without_barcode")
-    member_summary = [
+    summary = [
         F.min(KEY).alias(KEY),
         F.min("study").alias("study"),
-        F.min("working_dilution_first").alias("working_dilution_first"),
-        F.max("working_dilution_last").alias("working_dilution_last"),
-        *(union_of(name).alias(name) for name in _MEMBER_LISTS),
+        *(F.min(f"{step}_first").alias(f"{step}_first") for step in _STEPS),
+        *(F.max(f"{step}_last").alias(f"{step}_last") for step in _STEPS),
+        *(F.bool_or(result).alias(result) for result in ("failed", "passed")),
+        *(union_of(name).alias(name) for name in _LISTS),
+    ]
+    counted_if = {
+        **{f"{step}_samples": F.col(f"{step}_first").isNotNull() for step in _STEPS},
+        "sequencing_qc_fail_samples": F.col("failed"),
+        "sequencing_qc_pass_samples": F.col("passed"),
+    }
+    counts = [
+        F.count(F.when(condition, F.col("subject_uuid"))).cast("int").alias(name)
+        for name, condition in counted_if.items()
     ]
-    members = _members(src, period).groupBy(*plate, "subject_uuid").agg(*member_summary)
-    diluted = F.col("subject_uuid").isNotNull() & F.col("working_dilution_first").isNotNull()
+    progress = [f"{lab.STAGE_COLUMNS[stage]}_first" for stage in PROGRESS_STAGES]
     plates = (
-        attach(members, _activity(src, period), "subject_uuid", how="left")
+        _members(src, period)
+        .join(activity, "subject_uuid", "left")
+        .groupBy(*plate, "subject_uuid")
+        .agg(*summary)
         .groupBy(*plate)
-        .agg(
-            *member_summary,
-            *(union_of(name).alias(name) for name in _ORDER_LISTS),
-            *(F.count(f"{name}_first").alias(f"{name}_samples") for name in lab.MILESTONES),
-            *(F.min(f"{name}_first").alias(f"{name}_first") for name in lab.MILESTONES),
-            *(F.max(f"{name}_last").alias(f"{name}_last") for name in lab.MILESTONES),
-            F.count_if(diluted).alias("working_dilution_samples"),
-            F.count_if("failed").alias("sequencing_qc_fail_samples"),
-            F.count_if("passed").alias("sequencing_qc_pass_samples"),
-            F.bool_or("has_progress").alias("has_progress"),
-        )
-        .where("has_progress")
+        .agg(*summary, *counts)
+        .dropna(how="all", subset=progress)
     )
     described = (
         attach(plates, eventlog.manifests_created(src, period.cutoff), "plate_key", how="left")
@@ -213,11 +224,8 @@ def plate_rows(src: Sources, period: Period) -> DataFrame:
             }
         )
     )
-    listed = render_lists(described, (*_MEMBER_LISTS, *_ORDER_LISTS), lab.TRACKING_SEPARATOR)
-    return listed.select(
-        *(F.col(name).cast("int") if name.endswith("_samples") else name for name in COLUMNS),
-        "stock_without_barcode",
-    )
+    listed = render_lists(described, _LISTS, lab.TRACKING_SEPARATOR)
+    return listed.select(*COLUMNS, "stock_without_barcode")
 
 
 def _members(src: Sources, period: Period) -> DataFrame:
@@ -238,19 +246,3 @@ def _members(src: Sources, period: Period) -> DataFrame:
         *(F.array_compact(F.array(value)).alias(name) for name, value in _LOADING_LISTS.items()),
         F.col("paths").alias("irods_root_collections"),
     )
-
-
-def _activity(src: Sources, period: Period) -> DataFrame:
-    """One row per UUID with recent events: each stage's first and last time, results and orders."""
-    stages = (
-        eventlog.with_uuid(src, eventlog.sample_outcomes(src, lab.STAGES, period.cutoff))
-        .groupBy("subject_uuid")
-        .agg(
-            *eventlog.stage_spans(),
-            F.bool_or("failed").alias("failed"),
-            F.bool_or("passed").alias("passed"),
-            F.bool_or(F.col("event_type") != lab.ORDER_MADE).alias("has_progress"),
-        )
-    )
-    orders = eventlog.with_uuid(src, eventlog.sample_orders(src, period.cutoff))
-    return stages.join(eventlog.order_sets(orders, "subject_uuid"), "subject_uuid", "left")

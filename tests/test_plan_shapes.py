@@ -5,6 +5,7 @@ import re
 import pytest
 
 from lanewise import Sources
+from lanewise.operators.eventlog import sample_activity
 from lanewise.period import DEFAULT_PERIOD
 from lanewise.plans import billing, event_log, finance, plate_report, sample_report
 
@@ -24,7 +25,8 @@ def plan_of(spark, messy_tables, configure, capsys):
 
 
 def plate_rows(spark, site):
-    return plate_report.plate_rows(Sources(spark, site), DEFAULT_PERIOD)
+    src = Sources(spark, site)
+    return plate_report.plate_rows(src, DEFAULT_PERIOD, sample_activity(src, DEFAULT_PERIOD.cutoff))
 
 
 @pytest.mark.parametrize(

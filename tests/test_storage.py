@@ -42,10 +42,10 @@ def test_readers_see_only_published_versions(spark, tmp_path):
 
 def test_a_failed_refresh_keeps_the_old_table_and_an_open_log_entry(spark, lab):
     site = lab.save()
-    working = Refresh("working", NUMBERS, lambda attempt: spark.range(3))
-    failing = Refresh("failing", NUMBERS, lambda attempt: failing_halfway(spark))
-    repeating = Refresh("repeating", NUMBERS, lambda attempt: spark.range(2).union(spark.range(1)))
-    other = Refresh("other", ReportTable("others", "id"), lambda attempt: spark.range(5))
+    working = Refresh("working", NUMBERS, lambda _: spark.range(3))
+    failing = Refresh("failing", NUMBERS, lambda _: failing_halfway(spark))
+    repeating = Refresh("repeating", NUMBERS, lambda _: spark.range(2).union(spark.range(1)))
+    other = Refresh("other", ReportTable("others", "id"), lambda _: spark.range(5))
 
     with pytest.raises(ExceptionGroup) as raised:
         run_refreshes(spark, site, refreshes=[working, failing, repeating, other])
@@ -68,9 +68,9 @@ def test_a_failed_refresh_keeps_the_old_table_and_an_open_log_entry(spark, lab):
 def test_a_refresh_logs_its_start_first_and_releases_its_staging(spark, lab):
     seen = SimpleNamespace()
 
-    def build(attempt):
-        seen.log = rows_of(attempt.area.run_log().read(), "name", "end_time")
-        staged = attempt.staging.store(spark.range(3))
+    def build(workspace):
+        seen.log = rows_of(workspace.area.run_log().read(), "name", "end_time")
+        staged = workspace.staging.store(spark.range(3))
         seen.files = [Path(urlparse(file).path) for file in staged.inputFiles()]
         return staged
 
