@@ -7,6 +7,8 @@ from lanewise.plans.runs import run_status_intervals
 from lanewise.plans.tracing import labware_ancestry, pooling_components
 from lanewise.streaming.feeds import stream_event_role_join, stream_hourly_activity
 from tests.comparison import assert_same_rows, run_sql
+from tests.laboratory import Laboratory
+from tests.side_by_side import side_by_side
 from tests.statements import BATCH_JOBS, statement_of
 
 REPORTS = [
@@ -16,6 +18,19 @@ REPORTS = [
     billing.billing_report_v1,
     billing.billing_report_v2,
 ]
+EASILY_UPSET_BY_NO_ROWS = [
+    billing.billing_export_files,
+    progress.weekly_stage_throughput,
+    quality.source_namespace_load,
+    quality.broken_link_audit,
+    quality.report_constraint_check,
+    labware_ancestry,
+    pooling_components,
+    stream_event_role_join,
+]
+
+# The fewest rows that make a comparison on each set of tables worth having.
+LEAST_ROWS = {"messy": 1, "example": 101, "empty": 0}
 
 
 def check(spark, job, folder):
@@ -24,31 +39,26 @@ def check(spark, job, folder):
     return expected.num_rows
 
 
-@pytest.mark.parametrize("job", BATCH_JOBS)
-def test_on_messy_tables(spark, messy_tables, job):
-    assert check(spark, job, messy_tables) > 0
-
-
-@pytest.mark.parametrize("job", REPORTS)
-def test_on_the_example_laboratory(spark, data_dir, job):
-    assert check(spark, job, data_dir / "sf0.01") > 100
+@pytest.fixture(scope="module")
+def checked_rows(request, spark, messy_tables, data_dir, tmp_path_factory):
+    folders = {
+        "messy": messy_tables,
+        "example": data_dir / "sf0.01",
+        "empty": Laboratory(tmp_path_factory.mktemp("empty")).save().events,
+    }
+    return side_by_side(request, lambda job, tables: check(spark, job, folders[tables]))
 
 
 @pytest.mark.parametrize(
-    "job",
+    ("job", "tables"),
     [
-        billing.billing_export_files,
-        progress.weekly_stage_throughput,
-        quality.source_namespace_load,
-        quality.broken_link_audit,
-        quality.report_constraint_check,
-        labware_ancestry,
-        pooling_components,
-        stream_event_role_join,
+        *((job, "messy") for job in BATCH_JOBS),
+        *((job, "example") for job in REPORTS),
+        *((job, "empty") for job in EASILY_UPSET_BY_NO_ROWS),
     ],
 )
-def test_on_empty_tables(spark, lab, job):
-    check(spark, job, lab.save().events)
+def test_job_matches_its_sql(checked_rows, job, tables):
+    assert checked_rows[job, tables].result() >= LEAST_ROWS[tables]
 
 
 @pytest.mark.parametrize(

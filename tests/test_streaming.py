@@ -4,6 +4,7 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import datetime
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,6 +15,7 @@ from lanewise.streaming.runner import Pace, StreamRunner
 from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.laboratory import at
 from tests.messy import messy_laboratory
+from tests.side_by_side import side_by_side
 from tests.statements import STREAMING_JOBS, statement_of
 
 STREAMED_TABLES = {
@@ -30,46 +32,54 @@ STREAMED_TABLES = {
 FILE_BY_FILE = Pace(max_bytes_per_batch=1)
 
 
-def stop_after_writing_batch(patch, stopped_batch):
-    """Make streams die after a batch has written its tables, but before Spark has recorded that."""
-    run = StreamRunner.run
+def deliver_in_thirds(spark, job, folder):
+    """Run a job that is stopped in its second batch, and run it again once the rest has come."""
+    lab = messy_laboratory(folder, seed=2)
+    undelivered = {table: list(lab.rows[table]) for table in STREAMED_TABLES[job]}
+
+    def deliver(third):
+        for table, rows in undelivered.items():
+            lab.rows[table] = rows[third::3]
+        return lab.save()
+
+    deliver(0)
+    site = deliver(1)
+    with pytest.raises(StreamingQueryException, match="stopped by the test"):
+        job(spark, site, pace=FILE_BY_FILE)
+    return job(spark, deliver(2), pace=FILE_BY_FILE).toArrow(), site.events
+
+
+@pytest.fixture(scope="module")
+def after_restart(request, spark, tmp_path_factory):
+    """Makes each job die once: after a batch has written its tables, but before Spark notes it."""
+    run, stopped_areas = StreamRunner.run, set()
 
     def doomed(apply):
         def apply_and_stop(batch, number):
             apply(batch, number)
-            if number == stopped_batch:
+            if number == 1:
                 raise RuntimeError("stopped by the test")
 
         return apply_and_stop
 
-    def run_doomed(runner, flows):
-        run(runner, {name: (rows, doomed(apply)) for name, (rows, apply) in flows.items()})
+    def run_doomed_once(runner, flows):
+        if runner.area.path not in stopped_areas:
+            stopped_areas.add(runner.area.path)
+            flows = {name: (rows, doomed(apply)) for name, (rows, apply) in flows.items()}
+        run(runner, flows)
 
-    patch.setattr(StreamRunner, "run", run_doomed)
+    root = tmp_path_factory.mktemp("streams")
+    with patch.object(StreamRunner, "run", run_doomed_once):
+        return side_by_side(request, lambda job: deliver_in_thirds(spark, job, root / job.__name__))
 
 
 @pytest.mark.parametrize("job", STREAMING_JOBS)
-def test_shuffled_deliveries_with_a_stop_in_between(spark, tmp_path, monkeypatch, job):
-    lab = messy_laboratory(tmp_path, seed=2)
-    undelivered = {table: list(lab.rows[table]) for table in STREAMED_TABLES[job]}
-
-    def deliver(third):
-        for table, rows in undelivered.items():
-            lab.rows[table] = rows[third::3]
-        return lab.save()
-
-    deliver(0)
-    site = deliver(1)
-    with monkeypatch.context() as patch:
-        stop_after_writing_batch(patch, stopped_batch=1)
-        with pytest.raises(StreamingQueryException, match="stopped by the test"):
-            job(spark, site, pace=FILE_BY_FILE)
-
-    final = job(spark, deliver(2), pace=FILE_BY_FILE)
+def test_shuffled_deliveries_with_a_stop_in_between(after_restart, job):
+    final, tables = after_restart[(job,)].result()
 
-    expected = run_sql(statement_of(job), site.events)
+    expected = run_sql(statement_of(job), tables)
     assert expected.num_rows > 10
-    assert_same_rows(final.toArrow(), expected)
+    assert_same_rows(final, expected)
 
 
 def test_a_table_that_is_a_single_file_can_be_streamed(spark, data_dir):
