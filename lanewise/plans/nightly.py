@@ -52,7 +52,7 @@ def run_refreshes(
 def published_versions(spark: SparkSession, site: Site) -> DataFrame:
     """The folder of every published version of each report, export, quarantine and landed table.
 
-    Readers outside Spark take the one that `is_current`; the others may be expired at any time.
+    Readers outside Spark take the one that `is_current`; the others may be expired once unused.
     """
     tables = ReportingArea(spark, site).snapshot_tables()
     histories = {name: table.history() for name, table in tables.items()}

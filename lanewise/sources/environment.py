@@ -50,8 +50,11 @@ def load_environment(settings_file: str | os.PathLike, name: str) -> Environment
         known = ", ".join(sorted(environments))
         raise ValueError(f"{settings_file} has no environment '{name}'; it has: {known}")
     settings = dict(environments[name])
-    databases = {
-        namespace: Database(**connection)
-        for namespace, connection in settings.pop("databases", {}).items()
-    }
-    return Environment(**settings, databases=databases)
+    try:
+        databases = {
+            namespace: Database(**connection)
+            for namespace, connection in settings.pop("databases", {}).items()
+        }
+        return Environment(**settings, databases=databases)
+    except TypeError as error:
+        raise ValueError(f"Environment '{name}' of {settings_file} is invalid: {error}") from error

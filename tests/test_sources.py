@@ -38,6 +38,14 @@ def test_settings_are_read_by_environment_name(tmp_path, monkeypatch):
         load_environment(file, "live")
 
 
+def test_a_misspelled_setting_is_named(tmp_path):
+    file = tmp_path / "environments.toml"
+    file.write_text(SETTINGS.replace("reporting =", "reports ="))
+
+    with pytest.raises(ValueError, match="'test' .* is invalid: .* 'reports'"):
+        load_environment(file, "test")
+
+
 def test_a_job_gives_the_same_rows_from_a_catalog(spark, messy_tables):
     spark.sql("CREATE DATABASE IF NOT EXISTS bound")
     for table in ("lab_samples", "stock_resource"):
