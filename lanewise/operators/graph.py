@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lanewise.operators.joins import attach
 from lanewise.session import unused_shared_path
 from lanewise.sources.appended import AppendedTable
-from lanewise.sources.staging import Staging, materialize
+from lanewise.sources.staging import Staging, Store, materialize
 
 
 def shortest_routes(
@@ -80,11 +80,40 @@ def connected_components(memberships: DataFrame, member: str, group: str) -> Dat
     spokes = attach(pairs, hubs, group).select(member, "hub")
     homes = spokes.groupBy(member).agg(F.min("hub").alias("node"))
     edges = attach(spokes, homes, member).select(F.col("hub").alias("a"), F.col("node").alias("b"))
-    return attach(homes, _lowest_reachable(edges), "node", how="left").select(
+    return attach(homes, lowest_reachable(edges), "node", how="left").select(
         member, F.coalesce("component", "node").alias("component")
     )
 
 
+def lowest_reachable(edges: DataFrame, store: Store = materialize) -> DataFrame:
+    """For each `node` on an edge from `a` to `b`, the lowest node of its `component`.
+
+    Randomised contraction (Bögeholz, Brand and Todor, 2020): each node takes the label of whichever
+    of itself and its neighbours hashes lowest, and equal labels merge. Every step removes a fixed
+    share of the nodes on average, so even a long chain takes only logarithmically many steps.
+    The steps are removed at the end, and the result is kept by `store`.
+    """
+    with Staging(edges.sparkSession) as staging:
+        relabellings = []
+        remaining = staging.store(_both_ways(edges))
+        for step in count():
+            if remaining.isEmpty():
+                break
+            labels = staging.store(_lowest_hashing_neighbour(remaining, step))
+            relabellings.append(labels)
+            remaining = staging.store(_both_ways(_relabel(remaining, labels)))
+        if not relabellings:
+            return store(remaining.toDF("node", "component"))
+
+        # Later steps have fewer nodes, so the labels are resolved from the last step backwards.
+        final = relabellings.pop()
+        while relabellings:
+            final = _compose(relabellings.pop(), final)
+        final = staging.store(final)
+        lowest = final.groupBy("label").agg(F.min("node").alias("component"))
+        return store(attach(final, lowest, "label").select("node", "component"))
+
+
 def _stems(links: DataFrame) -> DataFrame:
     """Each `node`, its number of `parents`, and its `depth` below its `stem`.
 
@@ -118,34 +147,6 @@ def _stems(links: DataFrame) -> DataFrame:
             )
 
 
-def _lowest_reachable(edges: DataFrame) -> DataFrame:
-    """For each `node` on an edge from `a` to `b`, the lowest node of its `component`.
-
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): each node takes the label of whichever
-    of itself and its neighbours hashes lowest, and equal labels merge. Every step removes a fixed
-    share of the nodes on average, so even a long chain takes only logarithmically many steps.
-    """
-    with Staging(edges.sparkSession) as staging:
-        relabellings = []
-        remaining = staging.store(_both_ways(edges))
-        for step in count():
-            if remaining.isEmpty():
-                break
-            labels = staging.store(_lowest_hashing_neighbour(remaining, step))
-            relabellings.append(labels)
-            remaining = staging.store(_both_ways(_relabel(remaining, labels)))
-        if not relabellings:
-            return edges.select(F.col("a").alias("node"), F.col("a").alias("component")).limit(0)
-
-        # Later steps have fewer nodes, so the labels are resolved from the last step backwards.
-        final = relabellings.pop()
-        while relabellings:
-            final = _compose(relabellings.pop(), final)
-        final = staging.store(final)
-        lowest = final.groupBy("label").agg(F.min("node").alias("component"))
-        return materialize(attach(final, lowest, "label").select("node", "component"))
-
-
 def _both_ways(edges: DataFrame) -> DataFrame:
     a, b = F.col("a"), F.col("b")
     ends = F.array(F.struct(a, b), F.struct(b.alias("a"), a.alias("b")))

@@ -24,7 +24,12 @@ def attach(detail: DataFrame, summary: DataFrame, *keys: str, how: str = "inner"
     return joined.drop(_JOIN_KEY)
 
 
+def is_small(rows: DataFrame, limit_bytes: int = _BROADCAST_LIMIT_BYTES) -> bool:
+    """Whether the stored size of the rows is within the limit for a broadcast."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= limit_bytes
+
+
 def broadcast_if_small(rows: DataFrame, limit_bytes: int = _BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Mark rows for broadcast if their stored size is within the limit, else leave them be."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(rows) if int(str(size)) <= limit_bytes else rows
+    return F.broadcast(rows) if is_small(rows, limit_bytes) else rows

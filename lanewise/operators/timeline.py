@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lanewise.operators.joins import attach
-from lanewise.sources.staging import materialize
+from lanewise.sources.staging import Store, materialize
 
 _SLICE = "_slice"
 _CARRY = "_carry"
@@ -31,10 +31,12 @@ class Timeline:
     order: Sequence[str]
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], store: Store = materialize
+    ) -> Timeline:
         """Slice the rows. They are stored, since slicing again could cut them elsewhere."""
         sliced = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
-        return cls(materialize(sliced), keys, order)
+        return cls(store(sliced), keys, order)
 
     @property
     def rows(self) -> DataFrame:
@@ -51,6 +53,13 @@ class Timeline:
         place = F.row_number().over(self._slice_rows(F.asc)) + F.zeroifnull(_CARRY)
         return replace(self, sliced=carried.withColumn(name, place).drop(_CARRY))
 
+    def with_total_before(self, name: str, value: str) -> Timeline:
+        """Add the sum of `value` over the group's earlier rows, which is 0 for its first row."""
+        carried = self._carried(F.sum(value), lambda sums: F.sum(sums).over(self._slices()))
+        passed = self._slice_rows(F.asc).rowsBetween(Window.unboundedPreceding, -1)
+        total = F.coalesce(F.sum(value).over(passed), F.lit(0)) + F.zeroifnull(_CARRY)
+        return replace(self, sliced=carried.withColumn(name, total).drop(_CARRY))
+
     def with_previous(self, name: str, value: str) -> Timeline:
         """Add the last non-null `value` among the group's earlier rows."""
         return self._with_nearest(name, value, F.max_by, F.asc)

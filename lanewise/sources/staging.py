@@ -6,6 +6,7 @@ real size, none of which a cached DataFrame does.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import count
 from typing import Self
 
@@ -14,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from lanewise.sources.files import ScratchFolder
 from lanewise.sources.formats import PARQUET
 
+# Computes rows once and gives them back as stored: `Staging.store` or `materialize`.
+Store = Callable[[DataFrame], DataFrame]
+
 
 class Staging:
     """The intermediate tables of one run. As a context manager, it removes them at the end."""
