@@ -40,6 +40,8 @@ _STEPS = 300
 _STEP_SIZE = 0.1
 _RIDGE = 0.02
 _START_BIAS = -6.0
+_DROPOUT = 0.5
+_SEED = 42
 
 _HITS = pa.list_(pa.struct([("sentence", pa.int32()), ("cue", pa.int32())]))
 _SENTENCE = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())])
@@ -90,9 +92,9 @@ class ToxicityModel:
 
         offends = (score >= THRESHOLD) & (scores >= min(THRESHOLD, scores.max()))
         spans = []
-        for sentence, own_score in zip(sentences[offends], scores[offends]):
-            start = edges[sentence]
-            spans.append((start, start + len(text[start : edges[sentence + 1]].rstrip()), own_score))
+        for sentence, own_score in zip(sentences[offends], scores[offends], strict=True):
+            start, end = edges[sentence : sentence + 2]
+            spans.append((start, start + len(text[start:end].rstrip()), own_score))
         return score, spans
 
 
@@ -105,8 +107,9 @@ def train_toxicity_model(
     Copies and most near copies count once, so that a much-repeated text cannot make its innocent
     words look toxic. Without examples of both classes there are no cues, and nothing is toxic.
     """
-    known = labels.select("doc_id", F.col("toxic").cast("int").alias("label")).distinct()
-    labelled = docs.select("doc_id", text_reference()).join(known.where("label IN (0, 1)"), "doc_id")
+    label = F.col("toxic").cast("int")
+    known = labels.where(label.isin(0, 1)).select("doc_id", label.alias("label")).distinct()
+    labelled = known.join(docs.select("doc_id", text_reference()), "doc_id")
     with Staging(docs.sparkSession) as staging:
         sample = sample_examples(docs, labelled, sample_bytes, staging.store)
         alike = sample.withColumn("family", sketch("text", k=1)).groupBy("label", "family")
@@ -183,15 +186,20 @@ def _chance(hazard: np.ndarray) -> np.ndarray:
 
 
 def _fit(bags: pa.Table, cue_count: int) -> tuple[np.ndarray, float, float]:
-    """Weights, bias and leak that make the labels likely, by Adam; no weight goes below zero."""
-    hits = bags["hits"].combine_chunks()
-    cues = hits.flatten().field("cue").to_numpy()
-    places = pc.list_parent_indices(hits).to_numpy() << 32 | hits.flatten().field("sentence").to_numpy()
+    """Weights, bias and leak that make the labels likely, by Adam; no weight goes below zero.
+
+    Each step hides some sentences of the toxic examples. Otherwise one known insult would explain
+    a whole document, and the model would learn nothing of the others in it.
+    """
+    hits, chance = bags["hits"].combine_chunks(), np.random.default_rng(_SEED)
+    numbers, cues = (field.to_numpy() for field in hits.flatten().flatten())
+    places = pc.list_parent_indices(hits).to_numpy() << 32 | numbers
     places, sentences = np.unique(places, return_inverse=True)
     owners, is_toxic = places >> 32, bags["label"].to_numpy() == 1
 
     def gradient(weights: np.ndarray, bias: float, leak: float) -> np.ndarray:
         hazards = _hazard(bias + np.bincount(sentences, weights[cues]))
+        hazards[is_toxic[owners] & (chance.random(len(owners)) < _DROPOUT)] = 0
         totals = _hazard(leak) + np.bincount(owners, hazards, len(bags))
         by_document = np.where(is_toxic, 1 - 1 / _chance(totals), 1)
         by_sentence = by_document[owners] * _chance(hazards)
