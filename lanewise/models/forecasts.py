@@ -81,6 +81,7 @@ def product_yield_forecast(
     own_dilution = F.col("log_dilution")
     examples = attach(products, pools, *_LANE).select(
         "id_iseq_product",
+        "id_study_tmp",
         "started_at",
         F.col(FORWARD_YIELD).alias("actual_kb"),
         F.when(_started_before(split), F.log(FORWARD_YIELD)).alias("label"),
@@ -89,7 +90,6 @@ def product_yield_forecast(
             mode="rp__flow_cell_mode",
             flow_cell=F.concat_ws("/", fold("instrument_model"), "rp__flow_cell_mode"),
             library="pipeline_id_lims",
-            study=F.col("id_study_tmp").cast("string"),
         ),
         numbers(
             F.log("pool_size"),
@@ -98,8 +98,11 @@ def product_yield_forecast(
             F.when(own_dilution.isNull(), F.col("pool_dilution")),
         ),
     )
-    scored = with_estimate(materialize(examples), "log_yield").where(~_started_before(split))
-    return scored.select("id_iseq_product", F.exp("log_yield").alias("predicted_kb"), "actual_kb")
+    return (
+        with_estimate(materialize(examples), "log_yield", group="id_study_tmp")
+        .where(~_started_before(split))
+        .select("id_iseq_product", F.exp("log_yield").alias("predicted_kb"), "actual_kb")
+    )
 
 
 def library_turnaround_forecast(

@@ -1,7 +1,7 @@
 """Linear models over a mix of numbers and categories, any of which may be missing.
 
 Examples have `traits` and `numbers` columns as built here, and a `label` that is null on every
-row that must not be learned from.
+row that must not be learned from. No category is ever left out, and a model's size is fixed.
 """
 
 from __future__ import annotations
@@ -15,18 +15,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.functions.text import fold
+from lanewise.operators.joins import attach
 
-# The commonest categories get a weight each; rarer and unseen ones are treated as average.
-_WEIGHTED_TRAITS = 256
+# A category is hashed to two of this many weights, so two that share one can still be told apart.
+_WEIGHTS = 2048
 
 # The ridge penalty, as a number of examples: a category needs about this many to count in full.
 _PRIOR_EXAMPLES = 10.0
 
 
 def traits(**categories: Column | str) -> Column:
-    """The categories that a row belongs to, in any spelling; null is a category too."""
-    named = [F.concat_ws("=", F.lit(name), fold(value)) for name, value in categories.items()]
-    return F.array(*named).alias("traits")
+    """The weights of the categories that a row belongs to, in any spelling; null is one too.
+
+    This is for kinds with few values, such as platforms. Studies and the like, which grow in number
+    with the data, are the `group` of `with_estimate`.
+    """
+    keys = {name: fold(value) for name, value in categories.items()}
+    hashes = (F.xxhash64(F.lit(name + turn), key) for name, key in keys.items() for turn in "12")
+    places = (F.pmod(each, F.lit(_WEIGHTS)).cast("string") for each in hashes)
+    return F.array(*places).alias("traits")
 
 
 def numbers(*values: Column) -> Column:
@@ -49,11 +56,12 @@ def with_probability(examples: DataFrame, name: str) -> DataFrame:
     return examples.withColumn(name, 1 / (1 + F.exp(-_fitted_score(examples, model))))
 
 
-def with_estimate(examples: DataFrame, name: str) -> DataFrame:
+def with_estimate(examples: DataFrame, name: str, group: str | None = None) -> DataFrame:
     """Add an estimate of each row's median label, within the range of the labels seen.
 
     Ridge regression needs only one pass over the data, but outliers pull its mean away from the
-    typical case, so the median of its errors is added back.
+    typical case, so the median of its errors is added back. Before that, each value of `group`
+    corrects its rows by their mean error, which is shrunk towards zero if they are few.
     """
     label = F.col("label")
     labelled, lowest, highest = examples.agg(F.count(label), F.min(label), F.max(label)).first()
@@ -63,6 +71,11 @@ def with_estimate(examples: DataFrame, name: str) -> DataFrame:
         regParam=_PRIOR_EXAMPLES / labelled, standardization=False, solver="normal"
     )
     scored = examples.withColumn(name, _fitted_score(examples, model))
+    if group is not None:
+        correction = F.sum(label - F.col(name)) / (F.count(label) + _PRIOR_EXAMPLES)
+        corrections = scored.groupBy(group).agg(F.zeroifnull(correction).alias("correction"))
+        corrected = F.col(name) + F.col("correction")
+        scored = attach(scored, corrections, group).withColumn(name, corrected).drop("correction")
     offset = scored.agg(F.percentile_approx(label - F.col(name), 0.5)).first()[0]
     estimate = F.least(F.greatest(F.col(name) + offset, F.lit(lowest)), F.lit(highest))
     return scored.withColumn(name, estimate)
@@ -72,7 +85,7 @@ def _fitted_score(examples: DataFrame, model: Estimator) -> Column:
     """Fit a linear model and return it as a plain expression, so scoring builds no vectors."""
     pipeline = Pipeline(
         stages=[
-            CountVectorizer(inputCol="traits", outputCol="flags", vocabSize=_WEIGHTED_TRAITS),
+            CountVectorizer(inputCol="traits", outputCol="flags", vocabSize=_WEIGHTS),
             VectorAssembler(inputCols=["flags", "numbers"], outputCol="features"),
             model,
         ]

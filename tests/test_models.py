@@ -5,10 +5,12 @@ from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lanewise import Environment, ReportingArea
 from lanewise import vocabulary as names
 from lanewise.models import forecasts, journeys
+from lanewise.models.learning import numbers, traits, with_estimate
 from lanewise.plans.event_log_sql import SAMPLE_MILESTONES
 from lanewise.plans.shared_sql import LOG, RUNS, statement
 from tests.comparison import rows_of, run_sql
@@ -54,6 +56,26 @@ def test_yield_forecast_beats_the_median(spark, data_dir):
     assert error < 0.5 * np.log(median / known.actual_kb).abs().mean()
 
 
+def test_every_category_counts_however_many_there_are(spark):
+    # Of 600 studies and 300 kits, the last of each is the rarest and the only one that matters.
+    number = F.col("id")
+    study, kit = (
+        F.when(number.between(first, first + 19), count - 1).otherwise(number % (count - 1))
+        for first, count in ((0, 600), (20, 300))
+    )
+    label = (study == 599).cast("double") + (kit == 299).cast("double")
+    examples = spark.range(30_000).select(
+        number, study.alias("study"), label.alias("label"), traits(kit=F.hex(kit)), numbers()
+    )
+
+    scored = with_estimate(examples, "estimate", group="study").where(number.isin(0, 20, 100))
+
+    (_, rare_study), (_, rare_kit), (_, usual) = rows_of(scored, "id", "estimate")
+    assert rare_study > usual + 0.5
+    assert rare_kit > usual + 0.05
+    assert usual == pytest.approx(0, abs=0.01)
+
+
 def test_turnaround_forecast_beats_the_median(spark, data_dir):
     folder = data_dir / "sf0.1"
     sql = statement(
