@@ -13,31 +13,51 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_COMBINING_ACCENTS = r"[̀-ͯ]"
+_COMBINING_ACCENTS = "[\u0300-\u036f]"
 
 # The Latin, Greek and Cyrillic letters beyond ASCII all lie in this range of code points.
 _ALPHABETS = range(0x80, 0x2000)
 
+# Letters that are compared as plain ones, although Unicode does not decompose them into those.
+_STROKED = {"ð": "d", "đ": "d", "ħ": "h", "ł": "l", "ŀ": "l", "ø": "o"}
+_LIGATURES = {"æ": "ae", "ﬀ": "ff", "ﬁ": "fi", "ﬂ": "fl", "ĳ": "ij", "œ": "oe", "ß": "ss"}
+
 
 def _plain_letters() -> dict[str, str]:
     """Each accented or variant lower-case letter, with the plain letter that it stands for."""
     plain = {}
     for letter in map(chr, _ALPHABETS):
         base = re.sub(_COMBINING_ACCENTS, "", unicodedata.normalize("NFD", letter)).casefold()
+        base = _STROKED.get(base, base)
         if letter.islower() and len(base) == 1 and base != letter:
             plain[letter] = base
     return plain
 
 
-_ACCENTED, _PLAIN = map("".join, zip(*_plain_letters().items(), strict=True))
+# The SQL functions, with their further arguments, that fold lower-case text beyond ASCII.
+_FOLDING_STEPS = [
+    ("translate", *map("".join, zip(*_plain_letters().items(), strict=True))),
+    ("regexp_replace", _COMBINING_ACCENTS, ""),
+    *(("replace", ligature, letters) for ligature, letters in _LIGATURES.items()),
+]
 
 
 def fold(text: Column | str) -> Column:
     """A key that is equal for all spellings of a text; null stays null."""
-    lower = F.lower(F.rtrim(text))
-    unaccented = F.regexp_replace(F.translate(lower, _ACCENTED, _PLAIN), _COMBINING_ACCENTS, "")
-    is_ascii = F.length(text) == F.octet_length(text)
-    return F.when(is_ascii, lower).otherwise(unaccented)
+    if isinstance(text, str):
+        return F.expr(fold_sql(text))
+    plain = lower = F.lower(F.rtrim(text))
+    for function, *arguments in _FOLDING_STEPS:
+        plain = F.call_function(function, plain, *map(F.lit, arguments))
+    return F.when(F.length(text) == F.octet_length(text), lower).otherwise(plain)
+
+
+def fold_sql(text: str) -> str:
+    """`fold` of a SQL expression, as SQL."""
+    plain = lower = f"lower(rtrim({text}))"
+    for function, old, new in _FOLDING_STEPS:
+        plain = f"{function}({plain}, '{old}', '{new}')"
+    return f"CASE WHEN length({text}) = octet_length({text}) THEN {lower} ELSE {plain} END"
 
 
 def equals_text(text: Column | str, value: str) -> Column:

@@ -18,7 +18,8 @@ def statement(*parts: str) -> str:
 
 def key(text: str) -> str:
     """Text without case, accents and trailing spaces."""
-    return f"lower(strip_accents(rtrim({text}, ' ')))"
+    plain = f"translate(lower(strip_accents(rtrim({text}, ' '))), 'łø', 'lo')"
+    return f"replace(replace(replace({plain}, 'æ', 'ae'), 'œ', 'oe'), 'ß', 'ss')"
 
 
 def listed(text: str, separator: str = "; ") -> str:

@@ -31,6 +31,19 @@ def test_folding_ignores_case_accents_and_trailing_spaces(apply):
     assert apply(text.fold, ["ПРОБА", "İ", "検体", None]) == ["проба", "i", "検体", None]
 
 
+def test_folding_equates_the_same_letters_as_the_database_collation(spark):
+    letters = [each for each in map(chr, range(0x180)) if each.isalpha() and each not in "ªº"]
+    words = "Straße strasse Søren soren Łódź lodz Œuf oeuf Æther aether ẞ ss ĳ ij ﬁn fin".split()
+    values = spark.createDataFrame([(each,) for each in letters + words], "value string")
+
+    def groups(key):
+        grouped = values.groupBy(key.alias("key")).agg(F.collect_set("value"))
+        return {frozenset(spellings) for _, spellings in grouped.collect()}
+
+    collated = groups(F.collate("value", "UNICODE_CI_AI_RTRIM"))
+    assert groups(text.fold("value")) == groups(text.fold(F.col("value"))) == collated
+
+
 def test_folding_keeps_every_other_difference(apply):
     different = ["ab", " ab", "a b", "ab\t", "ab\n", "a-b", "", "か", "が"]
     assert apply(text.fold, different) == different
