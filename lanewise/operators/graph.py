@@ -1,7 +1,8 @@
 """Reachability among things that are linked through groups, such as samples through lanes.
 
 Links always pass through the group, so a group of n members costs n rows and never n squared.
-Every step is stored, which keeps plans short and lets a run survive the loss of executors.
+Steps are stored, which keeps plans short and lets a run survive the loss of executors, and are
+removed once the result is.
 """
 
 from __future__ import annotations
@@ -12,77 +13,83 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lanewise.operators.grouping import union_all
 from lanewise.operators.joins import attach
-from lanewise.session import unused_shared_path
-from lanewise.sources.appended import AppendedTable
 from lanewise.sources.staging import Staging, Store, materialize
 
+_EDGES_PER_STEP = 12
 
-def shortest_routes(
-    first: DataFrame, advance: Callable[[DataFrame], DataFrame], keys: Sequence[str]
-) -> DataFrame:
-    """Every key that can be reached from the `first` rows, as its row with the fewest `hops`.
-
-    `advance` takes the rows found last and gives those one link on, one per key. The search runs
-    to any depth, and ends when a step finds neither a new key nor a shorter route to a known one.
-    """
-    spark = first.sparkSession
-    found = AppendedTable(spark, unused_shared_path(spark, "search"), first.schema)
-    frontier = found.append(first, 0)
-    for step in count(1):
-        if frontier.isEmpty():
-            break
-        known = found.read().select(F.struct(*keys).alias("key"), F.col("hops").alias("best"))
-        is_no_better = (F.struct(*keys) == F.col("key")) & (F.col("hops") >= F.col("best"))
-        frontier = found.append(advance(frontier).join(known, is_no_better, "left_anti"), step)
-    shortest = F.min_by(F.struct(*first.columns), "hops").alias("shortest")
-    return found.read().groupBy(*keys).agg(shortest).select("shortest.*")
 
+def nearest_sources(starts: DataFrame, edges: DataFrame, store: Store = materialize) -> DataFrame:
+    """Each reachable `node`, its `distance` from the starts, and the lowest `source` that near.
 
-def descendants(links: DataFrame) -> DataFrame:
+    `starts` are distinct nodes with a `source`, and `edges` lead both ways between `a` and `b`.
+    The search runs to any depth, in rings that are several edges wide. From a ring's rim it can
+    only fall back into that ring and the one before, so those are all that it is compared with.
+    """
+    distance = F.col("distance")
+    nearest = F.min(F.struct((distance + F.col("length")).alias("distance"), "source"))
+    with Staging(edges.sparkSession) as staging:
+        # A node also leads to itself at no cost, which carries what is found through a step.
+        targets = _both_ways(edges).select("a", F.posexplode(F.array("a", "b")))
+        moves = staging.store(targets.toDF("node", "length", "onward").distinct())
+        rings = [staging.store(starts.select("node", F.lit(0).alias("distance"), "source"))]
+        for rim in count(0, _EDGES_PER_STEP):
+            reached = rings[-1].where(distance == rim)
+            if reached.isEmpty():
+                return store(union_all(rings))
+            for _ in range(_EDGES_PER_STEP):
+                arrivals = attach(moves, reached, "node").groupBy(F.col("onward").alias("node"))
+                reached = arrivals.agg(nearest.alias("nearest")).select("node", "nearest.*")
+            rings.append(staging.store(reached.join(union_all(rings[-2:]), "node", "left_anti")))
+
+
+def descendants(links: DataFrame, store: Store = materialize) -> DataFrame:
     """Each `origin`, a node without parents, with every `node` below it and the fewest `hops`.
 
     `links` are distinct rows of `parent`, `child` and the `hops` that the link counts for. Most
     nodes have a single parent and simply inherit its origins, so only the points where routes merge
     are searched, and the others are attached to them afterwards.
     """
-    links = materialize(links)
-    stems = _stems(links)
-    hops = F.col("hops")
-    merges = materialize(
-        links.join(stems.withColumnRenamed("node", "parent"), "parent")
-        .join(stems.where("node = stem").withColumnRenamed("node", "child"), "child", "left_semi")
-        .groupBy("stem", "child")
-        .agg(F.min(hops + F.col("depth")).alias("depth"))
-    )
+    onward_hops = F.col("hops") + F.col("depth")
 
     def to_next_merge(routes: DataFrame) -> DataFrame:
         onward = routes.join(merges, "stem").groupBy("origin", F.col("child").alias("stem"))
-        return onward.agg(F.min(hops + F.col("depth")).alias("hops"))
-
-    origins = stems.where("parents = 0").select(
-        F.col("node").alias("origin"), "stem", F.lit(0).alias("hops")
-    )
-    routes = materialize(shortest_routes(origins, to_next_merge, ["origin", "stem"]))
-    return routes.join(stems.where("parents > 0"), "stem").select(
-        "origin", "node", (hops + F.col("depth")).alias("hops")
-    )
+        return onward.agg(F.min(onward_hops).alias("hops"))
+
+    with Staging(links.sparkSession) as staging:
+        links = staging.store(links)
+        stems = _stems(links, staging.store)
+        own_stems = stems.where("node = stem").withColumnRenamed("node", "child")
+        merges = staging.store(
+            links.join(stems.withColumnRenamed("node", "parent"), "parent")
+            .join(own_stems, "child", "left_semi")
+            .groupBy("stem", "child")
+            .agg(F.min(onward_hops).alias("depth"))
+        )
+        origins = stems.where("parents = 0").select(
+            F.col("node").alias("origin"), "stem", F.lit(0).alias("hops")
+        )
+        routes = _shortest_routes(origins, to_next_merge, ["origin", "stem"], staging.store)
+        below = routes.join(stems.where("parents > 0"), "stem")
+        return store(below.select("origin", "node", onward_hops.alias("hops")))
 
 
 def connected_components(memberships: DataFrame, member: str, group: str) -> DataFrame:
-    """One row per member, with `component`: the lowest member that shared groups lead it to.
+    """One stored row per member, with `component`: the lowest member that shared groups lead it to.
 
     Each group is first represented by its lowest member. That leaves a far smaller graph, with an
     edge only where a member ties two groups together.
     """
-    pairs = materialize(memberships.select(member, group).dropna().distinct())
-    hubs = pairs.groupBy(group).agg(F.min(member).alias("hub"))
-    spokes = attach(pairs, hubs, group).select(member, "hub")
-    homes = spokes.groupBy(member).agg(F.min("hub").alias("node"))
-    edges = attach(spokes, homes, member).select(F.col("hub").alias("a"), F.col("node").alias("b"))
-    return attach(homes, lowest_reachable(edges), "node", how="left").select(
-        member, F.coalesce("component", "node").alias("component")
-    )
+    with Staging(memberships.sparkSession) as staging:
+        pairs = staging.store(memberships.select(member, group).dropna().distinct())
+        hubs = pairs.groupBy(group).agg(F.min(member).alias("hub"))
+        spokes = attach(pairs, hubs, group).select(member, "hub")
+        homes = spokes.groupBy(member).agg(F.min("hub").alias("node"))
+        edges = attach(spokes, homes, member).select("hub", "node").toDF("a", "b")
+        members = attach(homes, lowest_reachable(edges, staging.store), "node", how="left")
+        component = F.coalesce("component", "node").alias("component")
+        return materialize(members.select(member, component))
 
 
 def lowest_reachable(edges: DataFrame, store: Store = materialize) -> DataFrame:
@@ -114,7 +121,23 @@ def lowest_reachable(edges: DataFrame, store: Store = materialize) -> DataFrame:
         return store(attach(final, lowest, "label").select("node", "component"))
 
 
-def _stems(links: DataFrame) -> DataFrame:
+def _shortest_routes(
+    first: DataFrame, advance: Callable[[DataFrame], DataFrame], keys: Sequence[str], store: Store
+) -> DataFrame:
+    """Every key that can be reached from the `first` rows, as its row with the fewest `hops`.
+
+    `advance` takes the rows found last and gives those one link on, one per key. The search runs
+    to any depth, and ends when a step finds neither a new key nor a shorter route to a known one.
+    """
+    found = [store(first)]
+    while not found[-1].isEmpty():
+        known = union_all(found).select(F.struct(*keys).alias("key"), F.col("hops").alias("best"))
+        is_no_better = (F.struct(*keys) == F.col("key")) & (F.col("hops") >= F.col("best"))
+        found.append(store(advance(found[-1]).join(known, is_no_better, "left_anti")))
+    return union_all(found).groupBy(*keys).agg(F.min("hops").alias("hops"))
+
+
+def _stems(links: DataFrame, store: Store) -> DataFrame:
     """Each `node`, its number of `parents`, and its `depth` below its `stem`.
 
     The stem is the nearest node, from itself upwards, that does not have exactly one parent. Every
@@ -133,7 +156,7 @@ def _stems(links: DataFrame) -> DataFrame:
     )
     under_way = None
     while True:
-        pointers = materialize(pointers)
+        pointers = store(pointers)
         before, under_way = under_way, pointers.where("NOT arrived").count()
         if under_way in (0, before):
             return pointers.where("arrived")

@@ -9,11 +9,11 @@ from lanewise import vocabulary as lab
 from lanewise.functions.text import equals_text
 from lanewise.functions.yields import FORWARD_YIELD
 from lanewise.operators import eventlog, sequencing, stock
-from lanewise.operators.graph import connected_components, descendants, shortest_routes
+from lanewise.operators.graph import connected_components, descendants, nearest_sources
 from lanewise.operators.joins import attach
 from lanewise.sources.environment import Site
 from lanewise.sources.namespaces import Sources
-from lanewise.sources.staging import materialize
+from lanewise.sources.staging import Staging, materialize
 
 # A negative control that yields more forward kilobases than this has been contaminated.
 CONTAMINATED_YIELD_KB = 10_000_000
@@ -69,29 +69,32 @@ def contamination_reach(
     loadings = sequencing.customer_loadings(src)
     negatives = src["lab_samples"].where(equals_text("supplier_name", lab.NEGATIVE_CONTROL))
     productive = src["iseq_product_metrics"].where(F.col(FORWARD_YIELD) > threshold_kb)
-    sample, hops = F.col("id_sample_tmp"), F.col("hops")
-    contaminated = materialize(
-        loadings.join(negatives, "id_sample_tmp", "left_semi")
-        .join(productive.select("id_iseq_flowcell_tmp").distinct(), "id_iseq_flowcell_tmp")
-        .select(sample, F.lit(0).alias("hops"), sample.alias("nearest_source"))
-        .distinct()
-    )
-    pools = materialize(loadings.select(sample, "lane_key").dropna().distinct())
-
-    # The search goes from lane to lane, and needs only the few samples that are in more than one.
-    reloaded = pools.groupBy(sample).count().where(F.col("count") > 1)
-    bridges = materialize(attach(pools, reloaded, "id_sample_tmp", how="left_semi"))
-
-    def into_lanes(samples: DataFrame, links: DataFrame) -> DataFrame:
-        entered = attach(links, samples, "id_sample_tmp").withColumn("hops", hops + 1)
-        return _nearest(entered, "lane_key")
-
-    def to_next_lanes(lanes: DataFrame) -> DataFrame:
-        return into_lanes(_nearest(bridges.join(lanes, "lane_key"), "id_sample_tmp"), bridges)
-
-    lanes = shortest_routes(into_lanes(contaminated, pools), to_next_lanes, ["lane_key"])
-    exposed = attach(pools, lanes, "lane_key").drop("lane_key")
-    return _nearest(exposed.unionByName(contaminated), "id_sample_tmp")
+    sample, lane = F.col("id_sample_tmp"), F.col("lane_key")
+    lane_node = F.struct(lane, F.lit(None).cast("long").alias("id_sample_tmp"))
+    sample_node = F.struct(F.lit(None).cast("string").alias("lane_key"), sample)
+    with Staging(spark) as staging:
+        contaminated = staging.store(
+            loadings.join(negatives, "id_sample_tmp", "left_semi")
+            .join(productive.select("id_iseq_flowcell_tmp").distinct(), "id_iseq_flowcell_tmp")
+            .select(sample, F.lit(0).alias("hops"), sample.alias("nearest_source"))
+            .distinct()
+        )
+        pools = staging.store(loadings.select(sample, lane).dropna().distinct())
+        first_lanes = pools.join(contaminated, "id_sample_tmp").groupBy(lane_node.alias("node"))
+
+        # The search goes from lane to lane, through the few samples that are in more than one.
+        reloaded = pools.groupBy(sample).count().where(F.col("count") > 1)
+        bridges = attach(pools, reloaded, "id_sample_tmp", how="left_semi")
+        reached = nearest_sources(
+            first_lanes.agg(F.min(sample).alias("source")),
+            bridges.select(lane_node.alias("a"), sample_node.alias("b")),
+            staging.store,
+        )
+        lanes = reached.select("node.lane_key", "distance", "source").dropna()
+        hops = F.shiftright("distance", 1) + 1
+        routes = contaminated.union(pools.join(lanes, "lane_key").select(sample, hops, "source"))
+        nearest = F.min(F.struct("hops", "nearest_source")).alias("nearest")
+        return materialize(routes.groupBy(sample).agg(nearest).select(sample, "nearest.*"))
 
 
 def plate_families(spark: SparkSession, site: Site) -> DataFrame:
@@ -120,11 +123,6 @@ def plate_families(spark: SparkSession, site: Site) -> DataFrame:
     return attach(plates, families, "component").withColumnRenamed("component", "family_id")
 
 
-def _nearest(routes: DataFrame, key: str) -> DataFrame:
-    nearest = F.min(F.struct("hops", "nearest_source")).alias("nearest")
-    return routes.groupBy(key).agg(nearest).select(key, "nearest.*")
-
-
 def _transfer_ends(src: Sources) -> DataFrame:
     """The sources and targets of each transfer, except those that face only themselves."""
     transfers = src["lab_events"].join(

@@ -5,9 +5,10 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from lanewise import build_session
+from lanewise.sources.formats import FileFormat
 from tests.laboratory import Laboratory
 from tests.messy import messy_laboratory
 
@@ -51,9 +52,25 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the example laboratory at three sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture
+def written_plans(monkeypatch: pytest.MonkeyPatch, capsys: pytest.CaptureFixture) -> list[str]:
+    """Fills with the physical plan of every table that the test's jobs write."""
+    plans, write = [], FileFormat.write
+
+    def explain_and_write(file_format: FileFormat, rows: DataFrame, *where: object) -> None:
+        rows.explain()
+        plans.append(capsys.readouterr().out)
+        write(file_format, rows, *where)
+
+    monkeypatch.setattr(FileFormat, "write", explain_and_write)
+    return plans
+
+
 @pytest.fixture
 def lab(tmp_path: Path) -> Laboratory:
     """An empty laboratory for the test to fill."""
