@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lanewise.sources.formats import PARQUET
 from lanewise.sources.snapshots import SnapshotTable
 
+_SECTION = "section"
+_INDEX = "_sections"
+
 
 class AppendedTable:
     """A stored table whose rows are those of all its batches."""
@@ -22,7 +27,48 @@ class AppendedTable:
         draft = self._batches.draft(rows.select(*self._schema.names), version=batch_no)
         return self._batches.publish(draft).rows
 
+    def last_batch(self) -> int | None:
+        """The highest batch number so far, if there is one."""
+        return max((batch.version for batch in self._batches.history()), default=None)
+
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all batches, or of those numbered below `before`."""
         paths = [batch.path for batch in self._batches.history(before)]
         return PARQUET.read(self._spark, paths, self._schema)
+
+
+class SectionedTable(AppendedTable):
+    """An appended table whose rows are filed under a whole number, such as that of their week.
+
+    Each section lists the batches that added to it, so reading it opens no others.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, section: Column
+    ) -> None:
+        super().__init__(spark, path, schema)
+        self._section = section.alias(_SECTION)
+
+    def append(self, rows: DataFrame, batch_no: int) -> DataFrame:
+        """Add a batch, replacing any earlier attempt at it, and return it as stored."""
+        filed = rows.select(*self._schema.names, self._section).hint("rebalance", _SECTION)
+        draft, folder = self._batches.draft(filed, [_SECTION], batch_no), self._batches.folder
+        for name in folder.names(draft.folder_name):
+            if name.startswith(_SECTION):
+                folder.create(f"{_INDEX}/{name}/{draft.folder_name}")
+        return self._batches.publish(draft).rows.drop(_SECTION)
+
+    def read(self, before: int | None = None, sections: Iterable[int] | None = None) -> DataFrame:
+        """The rows of all or some sections, from all batches or those numbered below `before`."""
+        folder = self._batches.folder
+        published = {batch.folder_name for batch in self._batches.history(before)}
+        names = set(folder.names(_INDEX)) if published else set()
+        if sections is not None:
+            names &= {f"{_SECTION}={section}" for section in sections}
+        paths = [
+            f"{folder.path}/{batch}/{name}"
+            for name in sorted(names)
+            for batch in folder.names(f"{_INDEX}/{name}")
+            if batch in published
+        ]
+        return PARQUET.read(self._spark, paths, self._schema)

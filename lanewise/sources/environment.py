@@ -20,8 +20,11 @@ class Environment:
         warehouse: Location of the warehouse's tables, in the same form.
         reporting: Folder for stored reports, exports and the run log. Without one, each job
             writes to a new folder under the session's shared folder.
-        view_database: Catalog database that gets a lasting view of each stored report.
+        view_database: Catalog database for the lasting views, and for one of each stored report.
         databases: The relational database behind each namespace, for jobs that ingest from it.
+        normalised: For each namespace, a folder or catalog database that holds its tables as the
+            relational database lays them out. By default, the namespace's own location.
+        exports: The fixed folder of each export. By default, `exports/<name>` under `reporting`.
     """
 
     events: str
@@ -29,6 +32,8 @@ class Environment:
     reporting: str | None = None
     view_database: str | None = None
     databases: Mapping[str, Database] = field(default_factory=dict)
+    normalised: Mapping[str, str] = field(default_factory=dict)
+    exports: Mapping[str, str] = field(default_factory=dict)
 
 
 # Jobs take either full settings or just one folder that holds all source tables.

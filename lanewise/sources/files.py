@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from lanewise.session import unused_shared_path
@@ -23,6 +24,18 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(folder))
 
+    def exists(self) -> bool:
+        """Whether anything is at the folder's path."""
+        return self._file_system.exists(self._hadoop_path(self.path))
+
+    def move_to(self, path: str) -> None:
+        """Rename the folder to an unused path on the same file system."""
+        target = self._hadoop_path(path)
+        if self._file_system.exists(target):
+            raise FileExistsError(path)
+        if not self._file_system.rename(self._hadoop_path(self.path), target):
+            raise OSError(f"{self.path} could not be renamed to {path}")
+
     def has_file(self, name: str) -> bool:
         """Whether the name is that of a file, rather than of a folder or of nothing."""
         return self._file_system.isFile(self._resolve(name))
@@ -36,8 +49,13 @@ class Folder:
             stream.close()
 
     def create(self, name: str, text: str = "") -> None:
-        """Write a small new file; fails if the name is taken."""
-        stream = self._file_system.create(self._resolve(name), False)
+        """Write a small new file; raises `FileExistsError` if the name is taken."""
+        try:
+            stream = self._file_system.create(self._resolve(name), False)
+        except Py4JJavaError as error:
+            if self.has_file(name):
+                raise FileExistsError(f"{self.path}/{name}") from error
+            raise
         try:
             stream.write(text.encode())
         finally:

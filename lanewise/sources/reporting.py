@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql.types import StructType
 
 from lanewise.session import unused_shared_path
-from lanewise.sources.appended import AppendedTable
+from lanewise.sources.appended import AppendedTable, SectionedTable
 from lanewise.sources.environment import Site, environment_of
+from lanewise.sources.exports import Export
 from lanewise.sources.files import Folder
-from lanewise.sources.formats import DELIMITED
 from lanewise.sources.keyed import KeyedTable
 from lanewise.sources.run_log import RunLog
 from lanewise.sources.snapshots import Snapshot, SnapshotTable
@@ -24,6 +24,7 @@ class ReportingArea:
         environment = environment_of(site)
         self._spark = spark
         self._view_database = environment.view_database
+        self._export_folders = environment.exports
         self.path = (environment.reporting or unused_shared_path(spark, "reporting")).rstrip("/")
 
     def table(self, name: str) -> SnapshotTable:
@@ -38,13 +39,19 @@ class ReportingArea:
         """A table to which each batch of a stream adds rows."""
         return AppendedTable(self._spark, f"{self.path}/incremental/{name}", schema)
 
+    def sectioned_table(
+        self, name: str, schema: StructType | str, section: Column
+    ) -> SectionedTable:
+        """A table to which batches add rows, and of which a few sections can be read alone."""
+        return SectionedTable(self._spark, f"{self.path}/incremental/{name}", schema, section)
+
     def quarantine(self, name: str) -> SnapshotTable:
         """A table of the rows that a job found fault with, for someone to put right."""
         return SnapshotTable(self._spark, f"{self.path}/quarantine/{name}")
 
-    def export(self, name: str) -> SnapshotTable:
-        """Delimited text files for readers outside Spark."""
-        return SnapshotTable(self._spark, f"{self.path}/exports/{name}", DELIMITED)
+    def export(self, name: str) -> Export:
+        """A fixed folder of delimited text files for readers outside Spark."""
+        return Export(self._spark, self._export_folders.get(name, f"{self.path}/exports/{name}"))
 
     def landed(self, table: str) -> SnapshotTable:
         """The copy of a source table that was last taken from its database."""
@@ -61,12 +68,7 @@ class ReportingArea:
     def snapshot_tables(self) -> dict[str, SnapshotTable]:
         """Every table here that is replaced whole, by its path within the area."""
         area = Folder(self._spark, self.path)
-        kinds = {
-            "tables": self.table,
-            "quarantine": self.quarantine,
-            "exports": self.export,
-            "landed": self.landed,
-        }
+        kinds = {"tables": self.table, "quarantine": self.quarantine, "landed": self.landed}
         return {
             f"{kind}/{name}": table(name)
             for kind, table in kinds.items()
@@ -77,8 +79,14 @@ class ReportingArea:
         """Point a view at a stored version, in this session and in the environment's catalog."""
         snapshot.rows.createOrReplaceTempView(name)
         if self._view_database:
-            location = snapshot.path.replace("`", "``")
-            self._spark.sql(
-                f"CREATE OR REPLACE VIEW {self._view_database}.{name} "
-                f"AS SELECT * FROM parquet.`{location}`"
-            )
+            self.create_view(name, f"SELECT * FROM {parquet_relation(snapshot.path)}")
+
+    def create_view(self, name: str, query: str) -> None:
+        """Create or replace a view in the environment's catalog database, which may be new."""
+        self._spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._view_database}")
+        self._spark.sql(f"CREATE OR REPLACE VIEW {self._view_database}.{name} AS {query}")
+
+
+def parquet_relation(path: str) -> str:
+    """How SQL names the Parquet files at a path."""
+    return f"parquet.`{path.replace('`', '``')}`"

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+from contextlib import suppress
 from datetime import UTC, datetime
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,9 +28,11 @@ class RunLog:
     def start(self, name: str) -> int:
         """Record that a job begins, and return the id of this attempt."""
         ids = (int(record.partition("-")[0]) for record in self._folder.names())
-        run_id = max(ids, default=0) + 1
-        self._append(run_id, "start", {"name": name, "start_time": _now()})
-        return run_id
+        # A job that starts at the same moment may take an id first.
+        for run_id in count(max(ids, default=0) + 1):
+            with suppress(FileExistsError):
+                self._append(run_id, "start", {"name": name, "start_time": _now()})
+                return run_id
 
     def finish(self, run_id: int, published_rows: int) -> None:
         """Record that an attempt has published its table."""

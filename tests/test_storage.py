@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from lanewise import ReportingArea, session
 from lanewise.plans.nightly import published_versions, run_refreshes
 from lanewise.plans.refresh import Refresh, ReportTable
+from lanewise.sources.appended import SectionedTable
+from lanewise.sources.files import Folder
 from lanewise.sources.formats import DELIMITED
 from lanewise.sources.keyed import DELETED, VERSIONS_PER_COPY, KeyedTable
 from lanewise.sources.snapshots import NotPublishedError, SnapshotTable
@@ -94,12 +96,36 @@ def test_a_catalog_view_follows_the_latest_version(spark, lab):
 def test_published_versions_lead_outside_readers_to_the_current_files(spark, lab):
     site = lab.save()
     for size in (1, 2):
-        ReportingArea(spark, site).export("counts").replace(spark.range(size))
+        ReportingArea(spark, site).table("counts").replace(spark.range(size))
 
     [old, new] = rows_of(published_versions(spark, site))
 
-    assert (old[:3], new[:3]) == (("exports/counts", 1, False), ("exports/counts", 2, True))
-    assert spark.read.csv(new[3], header=True).count() == 2
+    assert (old[:3], new[:3]) == (("tables/counts", 1, False), ("tables/counts", 2, True))
+    assert spark.read.parquet(new[3]).count() == 2
+
+
+def test_refreshes_that_start_together_get_different_ids(spark, lab, monkeypatch):
+    log = ReportingArea(spark, lab.save()).run_log()
+    with monkeypatch.context() as patched:
+        patched.setattr(Folder, "names", lambda folder: [])
+        ids = [log.start(name) for name in ("plates", "samples")]
+
+    assert ids == [1, 2]
+    assert rows_of(log.read(), "id", "name") == [(1, "plates"), (2, "samples")]
+
+
+def test_a_section_is_read_without_opening_other_sections_or_attempts(spark, tmp_path):
+    table = SectionedTable(spark, str(tmp_path), "id long", F.floor(F.col("id") / 10))
+    table.append(spark.range(-2, 12), 0)
+    table.append(spark.range(15, 16), 1)
+    table.append(spark.range(19, 22), 1)
+
+    teens = table.read(sections=[1, 7])
+
+    assert rows_of(teens) == [(10,), (11,), (19,)]
+    assert all("section=1/" in file for file in teens.inputFiles())
+    assert rows_of(table.read(before=1, sections=[-1, 2])) == [(-2,), (-1,)]
+    assert table.read().count() == 17
 
 
 def test_a_cluster_must_name_its_shared_folder():
