@@ -170,22 +170,22 @@ def _plate_measures(src: Sources, period: Period) -> DataFrame:
 
 def _sample_journeys(src: Sources, period: Period) -> DataFrame:
     """One row per sample with recent events: its milestones, setbacks and mean dilution."""
-    starts = map(eventlog.stage_time, (lab.LIBRARY_START, lab.SEQUENCING_START))
+    starts = [lab.STAGE_COLUMNS[stage] for stage in (lab.LIBRARY_START, lab.SEQUENCING_START)]
     dilutions = (
         stock.concentrations(src)
         .groupBy("id_sample_tmp")
         .agg(F.avg("log_dilution").alias("log_dilution"))
     )
-    histories = (
-        eventlog.with_uuid(src, eventlog.sample_outcomes(src, lab.STAGES, period.cutoff))
-        .groupBy("subject_uuid")
-        .agg(
-            *eventlog.first_stage_times(),
+    histories = eventlog.per_uuid(
+        src,
+        eventlog.sample_outcomes(src, lab.STAGES, period.cutoff),
+        minima=eventlog.first_stage_times(),
+        maxima=[
+            *eventlog.last_stage_times("_last"),
             F.max("occured_at").alias("last_event_at"),
-            F.bool_or("failed").alias("failed"),
-            F.greatest(*(F.max(time) > F.min(time) for time in starts)).alias("repeated"),
-        )
-    )
+            F.max("failed").alias("failed"),
+        ],
+    ).withColumn("repeated", F.greatest(*(F.col(f"{name}_last") > F.col(name) for name in starts)))
     samples = attach(stock.sample_uuids(src), histories, "subject_uuid")
     return samples.join(dilutions, "id_sample_tmp", "left")
 

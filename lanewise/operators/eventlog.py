@@ -82,19 +82,18 @@ def sample_events(
     return with_holders(src, dated_events(src, types, since, until), lab.SAMPLE)
 
 
-def sample_outcomes(src: Sources, types: Sequence[str], since: datetime) -> DataFrame:
-    """`sample_events` with `passed` and `failed`; a completion can be either, both or neither.
-
-    The metadata is read once per event, before the event's samples multiply it.
-    """
+def outcomes() -> dict[str, Column]:
+    """Whether an event `passed` or `failed`; a sequencing completion can do both or neither."""
     is_completion = F.col("event_type") == lab.SEQUENCING_COMPLETE
-    events = dated_events(src, types, since).withColumns(
-        {
-            "passed": is_completion & has_value(lab.RESULT_KEY, lab.PASSED),
-            "failed": is_completion & has_value(lab.RESULT_KEY, lab.FAILED),
-        }
-    )
-    return with_holders(src, events, lab.SAMPLE)
+    return {
+        "passed": is_completion & has_value(lab.RESULT_KEY, lab.PASSED),
+        "failed": is_completion & has_value(lab.RESULT_KEY, lab.FAILED),
+    }
+
+
+def sample_outcomes(src: Sources, types: Sequence[str], since: datetime) -> DataFrame:
+    """`sample_events` with `outcomes`, which are read before an event's samples multiply it."""
+    return with_holders(src, dated_events(src, types, since).withColumns(outcomes()), lab.SAMPLE)
 
 
 def with_uuid(src: Sources, rows: DataFrame, how: str = "inner") -> DataFrame:
@@ -102,6 +101,19 @@ def with_uuid(src: Sources, rows: DataFrame, how: str = "inner") -> DataFrame:
     return rows.join(src["event_subjects"].select("subject_id", "subject_uuid"), "subject_id", how)
 
 
+def per_uuid(
+    src: Sources, rows: DataFrame, minima: Sequence[Column] = (), maxima: Sequence[Column] = ()
+) -> DataFrame:
+    """Named minimum and maximum aggregates over the rows of each `subject_uuid`.
+
+    Rows are reduced by subject first, so a busy subject's are never shuffled just to get its UUID.
+    """
+    subjects = rows.groupBy("subject_id").agg(*minima, *maxima)
+    merges = [F.min] * len(minima) + [F.max] * len(maxima)
+    merged = (merge(name).alias(name) for merge, name in zip(merges, subjects.columns[1:]))
+    return with_uuid(src, subjects).groupBy("subject_uuid").agg(*merged)
+
+
 def known_at(src: Sources, as_of: datetime) -> Sources:
     """The sources without the events that reached the log after a moment."""
     arrived = F.col("created_at").isNull() | (F.col("created_at") <= moment(as_of))
@@ -113,18 +125,16 @@ def stage_time(stage: str) -> Column:
     return F.when(F.col("event_type") == stage, F.col("occured_at"))
 
 
-def first_stage_times() -> list[Column]:
-    """Aggregates for the first time of each stage, under the stage's column name."""
-    return [F.min(stage_time(stage)).alias(name) for stage, name in lab.STAGE_COLUMNS.items()]
+def first_stage_times(suffix: str = "") -> list[Column]:
+    """Aggregates for the first time of each stage, under the stage's column name and a suffix."""
+    stages = lab.STAGE_COLUMNS.items()
+    return [F.min(stage_time(stage)).alias(name + suffix) for stage, name in stages]
 
 
-def stage_spans() -> list[Column]:
-    """Aggregates for each stage's first and last time, as `<column>_first` and `<column>_last`."""
-    return [
-        aggregate(stage_time(stage)).alias(f"{name}_{end}")
-        for stage, name in lab.STAGE_COLUMNS.items()
-        for end, aggregate in (("first", F.min), ("last", F.max))
-    ]
+def last_stage_times(suffix: str) -> list[Column]:
+    """Aggregates for the last time of each stage, under the stage's column name and a suffix."""
+    stages = lab.STAGE_COLUMNS.items()
+    return [F.max(stage_time(stage)).alias(name + suffix) for stage, name in stages]
 
 
 def milestones(events: DataFrame) -> DataFrame:
@@ -152,15 +162,21 @@ def with_first_following(starts: DataFrame, start: str, events: DataFrame, name:
 
 
 def manifests_created(src: Sources, since: datetime) -> DataFrame:
-    """The first recent manifest of each barcode: `plate_key`, its lowest spelling and the time."""
+    """The `first_manifests` among those created since a moment."""
     created = with_holders(src, dated_events(src, [lab.MANIFEST_CREATED], since), lab.LABWARE)
+    first = F.min("occured_at").alias("manifest_created")
+    return first_manifests(src, created.groupBy("subject_id").agg(first))
+
+
+def first_manifests(src: Sources, labware: DataFrame) -> DataFrame:
+    """Each barcode of some subjects: `plate_key`, its lowest spelling and `manifest_created`."""
     named = src["event_subjects"].where(F.col("friendly_name").isNotNull())
     return (
-        created.join(named, "subject_id")
+        labware.join(named, "subject_id")
         .groupBy(fold("friendly_name").alias("plate_key"))
         .agg(
             F.min("friendly_name").alias("labware_human_barcode"),
-            F.min("occured_at").alias("manifest_created"),
+            F.min("manifest_created").alias("manifest_created"),
         )
     )
 
@@ -178,52 +194,35 @@ def orders(src: Sources, since: datetime) -> DataFrame:
     return made.join(projects, "event_id", "left")
 
 
-def sample_orders(src: Sources, since: datetime) -> DataFrame:
-    """Each sample subject's recent orders, with `library_type_ordered` and `project_name`."""
-    project_names = src["event_subjects"].select(
+def with_project_name(src: Sources, rows: DataFrame) -> DataFrame:
+    """Add the `project_name` of each row's `project_subject_id`, if that is known."""
+    names = src["event_subjects"].select(
         F.col("subject_id").alias("project_subject_id"),
         F.col("friendly_name").alias("project_name"),
     )
-    named = (
-        orders(src, since)
-        .join(project_names, "project_subject_id", "left")
-        .select("event_id", F.col("library_type").alias("library_type_ordered"), "project_name")
+    return rows.join(names, "project_subject_id", "left")
+
+
+def sample_orders(src: Sources, since: datetime) -> DataFrame:
+    """Each sample subject's recent orders, with `library_type_ordered` and `project_name`."""
+    named = with_project_name(src, orders(src, since)).select(
+        "event_id", F.col("library_type").alias("library_type_ordered"), "project_name"
     )
     return with_holders(src, named, lab.SAMPLE)
 
 
-def sample_activity(src: Sources, since: datetime) -> DataFrame:
-    """One row per sample subject with a recent stage event: all that the reports need of the log.
+def study_uploads(src: Sources, since: datetime) -> DataFrame:
+    """Each recent upload of a manifest, once for every study subject that it names."""
+    return with_holders(src, dated_events(src, [lab.MANIFEST_UPLOADED], since), lab.STUDY)
 
-    It has the `subject_uuid`, the `stage_spans`, whether the sample ever `passed` or `failed`, and
-    arrays of each `library_type_ordered` and `project_name`. Orders are grouped on their own, which
-    keeps the aggregate over all events to fixed-width values and so in generated code.
-    """
-    stages = (
-        sample_outcomes(src, lab.STAGES, since)
-        .groupBy("subject_id")
-        .agg(*stage_spans(), *(F.bool_or(name).alias(name) for name in ("passed", "failed")))
-    )
-    ordered = (
-        sample_orders(src, since)
-        .groupBy("subject_id")
-        .agg(
-            F.collect_set("library_type_ordered").alias("library_type_ordered"),
-            F.collect_set("project_name").alias("project_name"),
-        )
-    )
-    return with_uuid(src, stages.join(ordered, "subject_id", "left"), how="left")
+
+def as_studies(src: Sources, rows: DataFrame) -> DataFrame:
+    """The warehouse's studies, joined to the rows that have their `subject_uuid`."""
+    studies = src["studies"].withColumn("subject_uuid", uuid_bytes("uuid_study_lims"))
+    return studies.join(rows, "subject_uuid").drop("subject_uuid")
 
 
 def active_studies(src: Sources, since: datetime) -> DataFrame:
-    """The studies with a recently uploaded manifest, with `uploads` and `last_upload`."""
-    uploads = with_holders(src, dated_events(src, [lab.MANIFEST_UPLOADED], since), lab.STUDY)
-    per_uuid = (
-        with_uuid(src, uploads)
-        .groupBy("subject_uuid")
-        .agg(
-            F.count_distinct("event_id").alias("uploads"), F.max("occured_at").alias("last_upload")
-        )
-    )
-    studies = src["studies"].withColumn("subject_uuid", uuid_bytes("uuid_study_lims"))
-    return studies.join(per_uuid, "subject_uuid").drop("subject_uuid")
+    """The studies with a recently uploaded manifest, with their `last_upload`."""
+    last = F.max("occured_at").alias("last_upload")
+    return as_studies(src, per_uuid(src, study_uploads(src, since), maxima=[last]))

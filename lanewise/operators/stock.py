@@ -28,6 +28,22 @@ def sample_uuids(src: Sources) -> DataFrame:
     return samples(src).select("id_sample_tmp", "subject_uuid")
 
 
+def only_for(src: Sources, cohort: DataFrame) -> Sources:
+    """The sources with just the stock, readings, loadings and products of some `id_sample_tmp`.
+
+    The warehouse holds all history, so reports narrow it like this before they aggregate it.
+    """
+    ids = cohort.select("id_sample_tmp")
+    tables = {
+        table: src[table].join(ids, "id_sample_tmp", "left_semi")
+        for table in ("stock_resource", "qc_result", "iseq_flowcell")
+    }
+    products = src["iseq_product_metrics"].join(
+        tables["iseq_flowcell"], "id_iseq_flowcell_tmp", "left_semi"
+    )
+    return src.replacing(**tables, iseq_product_metrics=products)
+
+
 def study_members(src: Sources) -> DataFrame:
     """Each known sample, with its `subject_uuid`, once per known study that it has stock under."""
     stocked = (
@@ -39,12 +55,20 @@ def study_members(src: Sources) -> DataFrame:
     return stocked.join(sample_uuids(src), "id_sample_tmp")
 
 
-def plate_members(stock: DataFrame) -> DataFrame:
-    """Each `id_sample_tmp` once per `plate_key`, with the plate's lowest spelling in this stock."""
+def plate_members(stock: DataFrame, among: DataFrame | None = None) -> DataFrame:
+    """Each `id_sample_tmp` once per `plate_key`, with the plate's lowest spelling in this stock.
+
+    With `among`, only those samples and their plates are aggregated.
+    """
     barcode = "labware_human_barcode"
     plated = stock.where(F.col(barcode).isNotNull()).withColumn("plate_key", fold(barcode))
+    members = plated
+    if among is not None:
+        members = plated.join(among, "id_sample_tmp", "left_semi")
+        their_plates = members.select("plate_key").distinct()
+        plated = attach(plated, their_plates, "plate_key", how="left_semi")
     spellings = plated.groupBy("plate_key").agg(F.min(barcode).alias(barcode))
-    return attach(plated.select("plate_key", "id_sample_tmp").distinct(), spellings, "plate_key")
+    return attach(members.select("plate_key", "id_sample_tmp").distinct(), spellings, "plate_key")
 
 
 def dilution_readings(src: Sources) -> DataFrame:

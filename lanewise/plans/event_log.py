@@ -111,6 +111,13 @@ def sample_order_links(
 
 def active_studies(spark: SparkSession, site: Site, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """The studies with a recently uploaded manifest, which are those the plate report covers."""
-    return eventlog.active_studies(Sources(spark, site), period.cutoff).select(
-        "id_study_tmp", "id_study_lims", "study_name", "uploads", "last_upload"
+    src = Sources(spark, site)
+    subjects = eventlog.as_studies(src, src["event_subjects"])
+    return (
+        eventlog.study_uploads(src, period.cutoff)
+        .join(subjects, "subject_id")
+        .groupBy("id_study_tmp", "id_study_lims", "study_name")
+        .agg(
+            F.count_distinct("event_id").alias("uploads"), F.max("occured_at").alias("last_upload")
+        )
     )

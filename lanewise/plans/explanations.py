@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise import vocabulary as lab
 from lanewise.functions.identifiers import composite_sample_id
 from lanewise.functions.metadata import values_under
 from lanewise.functions.text import distinct_texts, fold
-from lanewise.operators import billing, eventlog, stock
+from lanewise.operators import billing, eventlog, sequencing, stock
 from lanewise.operators.grouping import group_by_text
 from lanewise.operators.joins import attach
 from lanewise.period import DEFAULT_PERIOD, Period
@@ -35,7 +35,7 @@ def plates_left_out(spark: SparkSession, site: Site, period: Period = DEFAULT_PE
         .join(stock.dilution_spans(src, period.cutoff), "id_sample_tmp", "left")
         .select("id_sample_tmp", F.col("is_stale").eqNullSafe(True).alias("is_stale"))
     )
-    active = eventlog.active_studies(src, period.cutoff).select("id_study_tmp", "last_upload")
+    active = eventlog.active_studies(src, period.cutoff)
     stale_if_active = F.when(F.col("last_upload").isNotNull(), F.col("is_stale"))
     stocked = (
         attach(src["stock_resource"], samples, "id_sample_tmp", how="left")
@@ -50,13 +50,10 @@ def plates_left_out(spark: SparkSession, site: Site, period: Period = DEFAULT_PE
         )
     )
 
-    progress = (
-        eventlog.with_uuid(src, eventlog.sample_events(src, PROGRESS_STAGES, period.cutoff))
-        .groupBy("subject_uuid")
-        .agg(F.max("occured_at").alias("last_progress"))
-    )
+    events = eventlog.sample_events(src, PROGRESS_STAGES, period.cutoff)
+    progress = eventlog.per_uuid(src, events, maxima=[F.max("occured_at").alias("last_progress")])
     counted = (
-        attach(representative_rows(src, period), progress, "subject_uuid", how="left")
+        attach(representative_rows(src, period, active), progress, "subject_uuid", how="left")
         .groupBy(plate_key)
         .agg(
             F.count("last_progress").alias("progressing"),
@@ -137,3 +134,55 @@ def mixed_billing_lines(
         exact_keys=["lane_position"],
     )
     return lines.where(F.col("mixed_columns") != "")
+
+
+def sequencing_verdict_reconciliation(
+    spark: SparkSession, site: Site, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
+    """Each sample's sequencing verdict in the log, beside that of its lanes in the warehouse.
+
+    The per-plate report counts the first and the bill shows the second. A verdict is `passed`,
+    `failed`, `both`, `undecided`, or `none` if there is no recent completion or lane to give one.
+    """
+    src = Sources(spark, site)
+    completions = eventlog.sample_outcomes(src, [lab.SEQUENCING_COMPLETE], period.cutoff)
+    logged = (
+        eventlog.with_uuid(src, completions)
+        .groupBy("subject_uuid")
+        .agg(
+            F.count_distinct("event_id").alias("completions"),
+            _verdict(F.col("passed"), F.col("failed")).alias("log_verdict"),
+        )
+    )
+    lanes = sequencing.lane_entries(sequencing.completed_runs(src, period.first_midnight))
+    flag = F.col("qc_seq")
+    sequenced = (
+        src["iseq_product_metrics"]
+        .join(lanes, ["id_run", "lane_position"])
+        .join(src["iseq_flowcell"], "id_iseq_flowcell_tmp")
+        .groupBy("id_sample_tmp")
+        .agg(
+            F.count_distinct("id_run", "lane_position").alias("run_lanes"),
+            _verdict(flag == lab.LANE_PASSED, flag == lab.LANE_FAILED).alias("warehouse_verdict"),
+        )
+    )
+    counts, verdicts = ["completions", "run_lanes"], ["log_verdict", "warehouse_verdict"]
+    return (
+        attach(stock.sample_uuids(src), logged, "subject_uuid", how="left")
+        .join(sequenced, "id_sample_tmp", "left")
+        .select("id_sample_tmp", *counts, *verdicts)
+        .dropna(how="all", subset=counts)
+        .fillna(0, counts)
+        .fillna("none", verdicts)
+        .withColumn("agrees", F.col("log_verdict") == F.col("warehouse_verdict"))
+    )
+
+
+def _verdict(passed: Column, failed: Column) -> Column:
+    any_passed, any_failed = F.bool_or(passed), F.bool_or(failed)
+    return (
+        F.when(any_passed & any_failed, "both")
+        .when(any_passed, "passed")
+        .when(any_failed, "failed")
+        .otherwise("undecided")
+    )

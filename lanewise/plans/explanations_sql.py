@@ -8,6 +8,8 @@ from lanewise.plans.shared_sql import (
     LANE_KITS,
     LOG,
     ORDERS,
+    RUNS,
+    SAMPLES,
     key,
     listed,
     statement,
@@ -100,3 +102,33 @@ MIXED_BILLING_LINES = statement(
         {key("item.rp__workflow_type")}
     HAVING mixed_columns <> ''""",
 )
+
+_VERDICT = """
+    CASE WHEN bool_or(passed) AND bool_or(failed) THEN 'both' WHEN bool_or(passed) THEN 'passed'
+        WHEN bool_or(failed) THEN 'failed' ELSE 'undecided' END"""
+
+SEQUENCING_VERDICT_RECONCILIATION = statement(
+    *LOG,
+    *RUNS,
+    SAMPLES,
+    f"""
+    SELECT id_sample_tmp, coalesce(logged.n, 0) AS completions, coalesce(run.n, 0) AS run_lanes,
+        coalesce(logged.verdict, 'none') AS log_verdict,
+        coalesce(run.verdict, 'none') AS warehouse_verdict,
+        log_verdict = warehouse_verdict AS agrees
+    FROM (
+        SELECT id_sample_tmp, count(DISTINCT event_id) AS n, {_VERDICT} AS verdict
+        FROM samples JOIN recent_log USING (uuid)
+        WHERE event_type = 'sequencing_complete' GROUP BY id_sample_tmp
+    ) logged
+    FULL JOIN (
+        SELECT id_sample_tmp, count(DISTINCT (id_run, lane_position)) AS n, {_VERDICT} AS verdict
+        FROM samples
+        JOIN iseq_flowcell USING (id_sample_tmp)
+        JOIN iseq_product_metrics USING (id_iseq_flowcell_tmp)
+        JOIN completions USING (id_run)
+        JOIN (SELECT *, qc_seq = 1 AS passed, qc_seq = 0 AS failed FROM run_lanes)
+            USING (id_run, lane_position)
+        GROUP BY id_sample_tmp
+    ) run USING (id_sample_tmp)""",
+)

@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 
 from lanewise.period import DEFAULT_PERIOD, Period
 from lanewise.plans.plate_report import PER_PLATE_REFRESH
-from lanewise.plans.refresh import Refresh, Workspace, open_workspace
+from lanewise.plans.refresh import Refresh, Workspace, open_workspace, rehearsal_site
 from lanewise.plans.sample_report import PER_SAMPLE_REFRESH
-from lanewise.session import unused_shared_path
-from lanewise.sources.environment import Site, environment_of
+from lanewise.sources.environment import Site
 from lanewise.sources.reporting import ReportingArea
 
 logger = logging.getLogger(__name__)
@@ -50,7 +49,7 @@ def run_refreshes(
 
 
 def published_versions(spark: SparkSession, site: Site) -> DataFrame:
-    """The folder of every published version of each report, export, quarantine and landed table.
+    """The folder of every published version of each report, quarantine and landed table.
 
     Readers outside Spark take the one that `is_current`; the others may be expired once unused.
     """
@@ -74,9 +73,7 @@ def nightly_refresh_run_log(
     The drill reads the site's sources but writes to an empty reporting area of its own. Its log
     should show the stopped attempt, for ever without an end, between two finished ones.
     """
-    drill = replace(
-        environment_of(site), reporting=unused_shared_path(spark, "drill"), view_database=None
-    )
+    drill = rehearsal_site(spark, site)
     *earlier, last = NIGHTLY_REFRESHES
     with suppress(_DrillStop):
         run_refreshes(spark, drill, period, [*earlier, replace(last, build=_stop)])

@@ -18,14 +18,17 @@ from lanewise.operators.changes import differences
 from lanewise.operators.constraints import NOT_NULL, Rule, max_lengths
 from lanewise.operators.grouping import render_lists
 from lanewise.operators.joins import attach
+from lanewise.operators.recent_log import RecentLog
 from lanewise.period import DEFAULT_PERIOD, Period
 from lanewise.plans.refresh import Refresh, ReportTable, Workspace, open_workspace
 from lanewise.plans.sample_flowcell import STUDY_COLUMNS, representative_rows
 from lanewise.sources.environment import Site
 from lanewise.sources.namespaces import Sources
 from lanewise.sources.reporting import ReportingArea
+from lanewise.sources.staging import Staging
 
 KEY = "manifest_plate_barcode"
+EXPORT = "plates"
 
 COLUMNS = (
     "study_name",
@@ -124,7 +127,7 @@ def plate_dashboard_extract(
             PER_PLATE_REFRESH.run(workspace)
         else:
             area.publish_view(PER_PLATE_REPORT.name, area.table(PER_PLATE_REPORT.name).current())
-    return area.export("plate_dashboard").replace(spark.table(PER_PLATE_REPORT.name)).rows
+    return area.export(EXPORT).replace(spark.table(PER_PLATE_REPORT.name))
 
 
 def plate_report_changes(
@@ -144,8 +147,9 @@ def plate_report_changes(
     history = ReportingArea(spark, site).table("per_plate_report_history")
 
     def stored_report(sources: Sources, covered: Period) -> DataFrame:
-        plates = plate_rows(sources, covered, eventlog.sample_activity(sources, covered.cutoff))
-        return history.replace(_identified(plates)).rows.withColumn("plate_key", fold(KEY))
+        with Staging(spark) as staging:
+            plates = plate_rows(sources, covered, RecentLog(sources, covered.cutoff, staging.store))
+            return history.replace(identified(plates)).rows.withColumn("plate_key", fold(KEY))
 
     old, new = stored_report(earlier_src, earlier), stored_report(src, period)
     kind = (
@@ -161,11 +165,11 @@ def plate_report_changes(
 
 
 def _build(workspace: Workspace) -> DataFrame:
-    rows = plate_rows(workspace.src, workspace.period, workspace.activity)
+    rows = plate_rows(workspace.src, workspace.period, workspace.log)
     plates = workspace.staging.store(rows)
     workspace.area.quarantine("unidentified_plates").replace(plates.where(~_is_identified()))
     # The dashboard looks plates up by study, so in this order it can skip most of each file.
-    return _identified(plates).sortWithinPartitions("study_name", KEY)
+    return identified(plates).sortWithinPartitions("study_name", KEY)
 
 
 PER_PLATE_REFRESH = Refresh("per_plate_report_refresh", PER_PLATE_REPORT, _build)
@@ -175,11 +179,12 @@ def _is_identified() -> Column:
     return F.col(KEY).isNotNull() & F.col("study_id").isNotNull()
 
 
-def _identified(plates: DataFrame) -> DataFrame:
+def identified(plates: DataFrame) -> DataFrame:
+    """The report: those of the `plate_rows` that have a barcode and a study id."""
     return plates.where(_is_identified()).select(*COLUMNS)
 
 
-def plate_rows(src: Sources, period: Period, activity: DataFrame) -> DataFrame:
+def plate_rows(src: Sources, period: Period, log: RecentLog) -> DataFrame:
     """The report's rows, including those that lack a barcode or a study id.
 
     Members are reduced to one row per plate and UUID first. Plain counts then give the numbers of
@@ -205,8 +210,8 @@ def plate_rows(src: Sources, period: Period, activity: DataFrame) -> DataFrame:
     ]
     progress = [f"{lab.STAGE_COLUMNS[stage]}_first" for stage in PROGRESS_STAGES]
     plates = (
-        _members(src, period)
-        .join(activity, "subject_uuid", "left")
+        _members(src, period, log)
+        .join(log.activity, "subject_uuid", "left")
         .groupBy(*plate, "subject_uuid")
         .agg(*summary)
         .groupBy(*plate)
@@ -214,7 +219,7 @@ def plate_rows(src: Sources, period: Period, activity: DataFrame) -> DataFrame:
         .dropna(how="all", subset=progress)
     )
     described = (
-        attach(plates, eventlog.manifests_created(src, period.cutoff), "plate_key", how="left")
+        attach(plates, log.manifests_created(), "plate_key", how="left")
         .select("*", "study.*")
         .withColumnsRenamed(
             {
@@ -228,14 +233,14 @@ def plate_rows(src: Sources, period: Period, activity: DataFrame) -> DataFrame:
     return listed.select(*COLUMNS, "stock_without_barcode")
 
 
-def _members(src: Sources, period: Period) -> DataFrame:
+def _members(src: Sources, period: Period, log: RecentLog) -> DataFrame:
     """What each sample brings to its plate.
 
     Stock without a barcode stands alone, under its own id. Taken together it would be one plate
     of any size, and would not tell anyone which rows to correct.
     """
     barcode = F.col("labware_human_barcode")
-    return representative_rows(src, period).select(
+    return representative_rows(src, period, log.active_studies()).select(
         fold(barcode).alias("plate_key"),
         F.when(barcode.isNull(), F.col("id_stock_resource_tmp")).alias("stock_without_barcode"),
         "subject_uuid",

@@ -37,17 +37,14 @@ def sample_flowcell_report(
     malformed stays, without one, and is listed in the quarantine `malformed_sample_uuids`.
     """
     src = Sources(spark, site)
+    src.require(TRACKING_TABLES)
     malformed = src["lab_samples"].where(~is_uuid("uuid_sample_lims"))
     quarantine = ReportingArea(spark, site).quarantine("malformed_sample_uuids")
     listed = quarantine.replace(malformed.select("id_sample_tmp", "uuid_sample_lims"))
     if count := listed.rows.count():
         logger.warning("%d samples have a malformed UUID; see %s", count, listed.path)
-    return sample_flowcell_view(src, period)
-
 
-def sample_flowcell_view(src: Sources, period: Period) -> DataFrame:
-    """Publish the report as a view, which is worked out whenever it is read, and return it."""
-    report = representative_rows(src, period).select(
+    report = representative_rows(src, period, eventlog.active_studies(src, period.cutoff)).select(
         "id_sample_tmp",
         "id_iseq_flowcell_tmp",
         "id_iseq_product",
@@ -67,22 +64,20 @@ def sample_flowcell_view(src: Sources, period: Period) -> DataFrame:
     return report
 
 
-def representative_rows(src: Sources, period: Period) -> DataFrame:
+def representative_rows(src: Sources, period: Period, active_studies: DataFrame) -> DataFrame:
     """One row per sample with stock in an active study: its first stock row and first loading.
 
     Some pipelines never measure a dilution, so unmeasured samples stay. A sample that was measured,
     but not recently, belongs to finished work and is left out.
     """
-    src.require(TRACKING_TABLES)
-    studies = eventlog.active_studies(src, period.cutoff).select(*STUDY_COLUMNS)
+    stocked = src["stock_resource"].join(active_studies.select(*STUDY_COLUMNS), "id_study_tmp")
     first = lowest_row(["id_stock_resource_tmp"], ["labware_human_barcode", *STUDY_COLUMNS])
     first_stock = (
-        src["stock_resource"]
-        .join(studies, "id_study_tmp")
-        .groupBy("id_sample_tmp")
+        stocked.groupBy("id_sample_tmp")
         .agg(first.alias("first"))
         .select("id_sample_tmp", "first.*")
     )
+    src = stock.only_for(src, first_stock)
     return (
         stock.sample_uuids(src)
         .join(first_stock, "id_sample_tmp")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,7 +26,8 @@ def study_stage_funnel(
     """For each study and stage, how many members reached it recently, and when first and last."""
     src = Sources(spark, site)
     events = eventlog.sample_events(src, since=period.cutoff)
-    members = _members_with(src, events, *eventlog.stage_spans())
+    firsts, lasts = eventlog.first_stage_times("_first"), eventlog.last_stage_times("_last")
+    members = _members_with(src, events, firsts, lasts)
     stages = [
         F.struct(
             F.lit(stage).alias("stage"),
@@ -51,8 +53,7 @@ def study_sequencing_outcomes(
     members = _members_with(
         src,
         eventlog.sample_outcomes(src, [lab.SEQUENCING_COMPLETE], period.cutoff),
-        F.bool_or("passed").alias("has_passed"),
-        F.bool_or("failed").alias("has_failed"),
+        maxima=[F.max("passed").alias("has_passed"), F.max("failed").alias("has_failed")],
     )
     passed, failed = F.col("has_passed"), F.col("has_failed")
     return members.groupBy("id_study_tmp").agg(
@@ -82,7 +83,7 @@ def stage_turnaround_by_study(
         for (from_stage, start), (to_stage, end) in pairwise(lab.STAGE_COLUMNS.items())
     ]
     durations = (
-        _members_with(src, events, *eventlog.first_stage_times())
+        _members_with(src, events, eventlog.first_stage_times())
         .select("id_study_tmp", F.inline(F.array(*steps)))
         .where(F.col("seconds") >= 0)
     )
@@ -107,7 +108,7 @@ def programme_progress_rollup(
     members = _members_with(
         src,
         eventlog.sample_events(src, list(reached.values()), period.cutoff),
-        *(F.bool_or(F.col("event_type") == stage).alias(name) for name, stage in reached.items()),
+        maxima=[F.max(F.col("event_type") == stage).alias(name) for name, stage in reached.items()],
     )
     programmes = src["studies"].select(
         "id_study_tmp", "programme", fold("programme").alias("programme_key")
@@ -150,11 +151,9 @@ def report_population_gap(
         .groupBy("id_sample_tmp")
         .agg(F.bool_or(F.col("last_upload").isNotNull()).alias("in_active_study"))
     )
-    with_events = (
-        eventlog.with_uuid(src, eventlog.sample_events(src, since=period.cutoff))
-        .groupBy("subject_uuid")
-        .agg(F.max("occured_at").alias("last_event_at"))
-    )
+    events = eventlog.sample_events(src, since=period.cutoff)
+    last_event = F.max("occured_at").alias("last_event_at")
+    with_events = eventlog.per_uuid(src, events, maxima=[last_event])
     conditions = {
         "has_stock": F.col("in_active_study").isNotNull(),
         "recent_event": F.col("last_event_at").isNotNull(),
@@ -206,7 +205,9 @@ def study_delivery_gaps(spark: SparkSession, site: Site) -> DataFrame:
     )
 
 
-def _members_with(src: Sources, events: DataFrame, *summary: Column) -> DataFrame:
+def _members_with(
+    src: Sources, events: DataFrame, minima: Sequence[Column] = (), maxima: Sequence[Column] = ()
+) -> DataFrame:
     """Each study's members, with aggregates over their events; null for members without any."""
-    per_uuid = eventlog.with_uuid(src, events).groupBy("subject_uuid").agg(*summary)
-    return attach(stock.study_members(src), per_uuid, "subject_uuid", how="left")
+    summaries = eventlog.per_uuid(src, events, minima, maxima)
+    return attach(stock.study_members(src), summaries, "subject_uuid", how="left")
