@@ -13,6 +13,7 @@ from lanewise.operators.joins import attach
 from lanewise.period import Period
 from lanewise.sources.namespaces import Sources
 from lanewise.sources.schemas import BILLING_TABLES
+from lanewise.sources.staging import Store, materialize
 
 # Shares are rounded to ten places before they are added up, so three thirds bill 0.9999999999.
 SHARE_TYPE = "decimal(11,10)"
@@ -26,11 +27,19 @@ def billable_rows(
 ) -> DataFrame:
     """Customers' products in runs that completed QC within the period, with lane and study.
 
-    Failed lanes are included. A run that lists a lane position twice repeats that lane's products.
-    Pass `sequencing.kit_details` as `lanes_of` for the kit columns too.
+    Pass `sequencing.kit_details` as `lanes_of` for the kit columns too. It is applied where the
+    runs are read, so their documents are never shuffled.
     """
     src.require(BILLING_TABLES)
-    lanes = lanes_of(sequencing.completed_runs(src, period.first_midnight))
+    completions = sequencing.qc_completions(src, period.first_midnight).drop("completions")
+    return customer_products(src, lanes_of(src["iseq_run"]).join(completions, "id_run"))
+
+
+def customer_products(src: Sources, lanes: DataFrame) -> DataFrame:
+    """Customers' products in some runs' lane entries, with their flowcell row and study.
+
+    Failed lanes are included. A run that lists a lane position twice repeats that lane's products.
+    """
     return (
         src["iseq_product_metrics"]
         .withColumn("q20_yield", paired_yield())
@@ -51,19 +60,21 @@ def per_stock_plate(src: Sources, rows: DataFrame) -> DataFrame:
     """Repeat billable rows for each `stock_plate_barcode` that their sample is stocked on.
 
     `weight` counts the stock rows that a result row stands for. A sample without stock keeps one
-    row of weight 1, and so does an unknown one, whose `known_sample` is null.
+    row of weight 1, and so does an unknown one, whose `known_sample` is null. Giving those a row
+    here makes the join an inner one, in which a sample on very many plates can be split too.
     """
-    stock = (
+    sample = "id_sample_tmp"
+    known = src["lab_samples"].select(sample, F.col(sample).alias("known_sample"))
+    stocked = (
         src["stock_resource"]
-        .groupBy("id_sample_tmp", F.col("labware_human_barcode").alias("stock_plate_barcode"))
+        .groupBy(sample, F.col("labware_human_barcode").alias("stock_plate_barcode"))
         .agg(F.count("*").alias("weight"))
+        .join(known, sample)
     )
-    plates = (
-        src["lab_samples"]
-        .select("id_sample_tmp", F.col("id_sample_tmp").alias("known_sample"))
-        .join(stock, "id_sample_tmp", "left")
-    )
-    return attach(rows, plates, "id_sample_tmp", how="left").fillna({"weight": 1})
+    loaded = src["iseq_flowcell"].select(sample).distinct().join(known, sample, "left")
+    has_stock = src["stock_resource"].select(F.col(sample).alias("known_sample")).distinct()
+    unstocked = loaded.join(has_stock, "known_sample", "left_anti").withColumn("weight", F.lit(1))
+    return attach(rows, stocked.unionByName(unstocked, allowMissingColumns=True), sample)
 
 
 def equal_share(lane_rows: Column) -> Column:
@@ -71,12 +82,13 @@ def equal_share(lane_rows: Column) -> Column:
     return (F.lit(1).cast(SHARE_TYPE) / lane_rows).cast(SHARE_TYPE)
 
 
-def with_lane_share(rows: DataFrame, weight: Column) -> DataFrame:
+def with_lane_share(rows: DataFrame, weight: Column, store: Store = materialize) -> DataFrame:
     """Add the `lane_share` of one billable row, and `lanes`, the share of `weight` such rows.
 
-    A window would put a whole lane in one task. Lanes are counted apart instead, in a pass that
-    reads only their keys, and joined back.
+    A window would put a whole lane in one task, so lanes are counted apart and joined back. The
+    rows are stored so that their joins run only once; pass just the columns that are needed.
     """
+    rows = store(rows)
     shares = rows.groupBy("lane_key").agg(equal_share(F.sum(weight)).alias("lane_share"))
     return attach(rows, shares, "lane_key").withColumn("lanes", F.col("lane_share") * weight)
 

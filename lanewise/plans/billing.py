@@ -13,22 +13,49 @@ from lanewise.period import DEFAULT_PERIOD, Period
 from lanewise.sources.environment import Site
 from lanewise.sources.namespaces import Sources
 from lanewise.sources.reporting import ReportingArea
+from lanewise.sources.staging import Staging, Store, materialize
 
-_YIELD_PLACES = 4
+EXPORT = "billing"
+EXPORT_FOLDERS = ("billing_month",)
+
+YIELD_PLACES = 4
 
 _CHARGED_TO = ("platform", "project_cost_code", "study_id", "lane_position", "batch_id")
 _KIT = ("reagent_kit_barcode", "sbs_cycle_kit", "custom_primer_used", "kit_type", "cycle_number")
 _SETTINGS = ("qc_outcome", "sbs_version", "xp", "sp", "read1", "read2")
 _CHARGE = ("total", "library", "num_samples", "q20yield")
 
+V1_COLUMNS = (
+    *_CHARGED_TO,
+    "study_name",
+    *_KIT,
+    *_SETTINGS,
+    *_CHARGE,
+    "qc_complete_date",
+    "rp__workflow_type",
+)
+V2_COLUMNS = (
+    *_CHARGED_TO,
+    "study_name",
+    "stock_plate_barcode",
+    *_KIT,
+    "qc_complete_date",
+    *_SETTINGS,
+    *_CHARGE,
+)
+
+# Views give these columns the headings that the finance team knows.
+HEADINGS = {"sbs_version": "v1/1.5"}
+
 _TEXT_KEYS = ("study_id", "project_cost_code", "platform", "qc_outcome", "sp", "batch_id")
-_UNGROUPED = ("study_name", *_KIT, "sbs_version", "read1", "read2")
+V2_LISTS = ("study_name", *_KIT, "sbs_version", "read1", "read2")
 
 V1_TEXT_KEYS = (*_TEXT_KEYS, "rp__workflow_type")
-V1_DETAILS = (*_UNGROUPED, "xp", "library")
+V1_DETAILS = (*V2_LISTS, "xp", "library")
+V1_ORDER = ("qc_complete_date", "id_run", "id_iseq_flowcell_tmp", "lane_entry")
 
-_V2_TEXT_KEYS = (*_TEXT_KEYS, "xp", "library", "stock_plate_barcode")
-_V2_ORDER = (
+V2_TEXT_KEYS = (*_TEXT_KEYS, "xp", "library", "stock_plate_barcode")
+V2_ORDER = (
     "study_name",
     "project_cost_code",
     "platform",
@@ -52,28 +79,16 @@ def billing_report_v1(
     """
     once = F.lit(1)
     rows = billing.with_lane_share(rows_with_kits(Sources(spark, site), period), once)
-    earliest = lowest_row(
-        ["qc_complete_date", "id_run", "id_iseq_flowcell_tmp", "lane_entry"], V1_DETAILS
-    )
     lines = group_by_text(
         rows,
         V1_TEXT_KEYS,
-        earliest.alias("earliest"),
+        lowest_row(V1_ORDER, V1_DETAILS).alias("earliest"),
         billing.lanes_billed().cast("double").alias("total"),
         F.count_distinct("id_sample_tmp").alias("num_samples"),
-        rounded_mean(F.col("q20_yield"), once, _YIELD_PLACES).alias("q20yield"),
+        rounded_mean(F.col("q20_yield"), once, YIELD_PLACES).alias("q20yield"),
         exact_keys=["lane_position"],
     )
-    report = lines.select("*", "earliest.*").select(
-        *_CHARGED_TO,
-        "study_name",
-        *_KIT,
-        *_SETTINGS,
-        *_CHARGE,
-        "qc_complete_date",
-        "rp__workflow_type",
-    )
-    return _with_view(report, "billing_report_v1")
+    return _with_view(lines.select("*", "earliest.*").select(*V1_COLUMNS), "billing_report_v1")
 
 
 def billing_report_v2(
@@ -84,7 +99,7 @@ def billing_report_v2(
     A product counts once for each stock row of its sample, so totals can differ from those of the
     first report. Sorted by study name, and published as the view `billing_report_v2`.
     """
-    report = _lines_by_stock_plate(Sources(spark, site), period).orderBy(*_V2_ORDER)
+    report = _lines_by_stock_plate(Sources(spark, site), period, materialize).orderBy(*V2_ORDER)
     return _with_view(report, "billing_report_v2")
 
 
@@ -92,18 +107,16 @@ def billing_export_files(
     spark: SparkSession, site: Site, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """Export the second billing report as text files, a folder per month, and read them back."""
-    month = F.date_format(F.to_date("qc_complete_date"), "yyyy-MM")
-    lines = _lines_by_stock_plate(Sources(spark, site), period).withColumn("billing_month", month)
-    export = ReportingArea(spark, site).export("billing")
-    return export.replace(lines.hint("rebalance", "billing_month"), ["billing_month"]).rows
+    with Staging(spark) as staging:
+        lines = export_rows(Sources(spark, site), period, staging.store)
+        return ReportingArea(spark, site).export(EXPORT).replace(lines, EXPORT_FOLDERS)
 
 
 def billable_products(
     spark: SparkSession, site: Site, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """The line items behind the bill: each chargeable product with its share of its lane."""
-    rows = billing.billable_rows(Sources(spark, site), period)
-    return billing.with_lane_share(rows, F.lit(1)).select(
+    rows = billing.billable_rows(Sources(spark, site), period).select(
         "id_iseq_product",
         "id_run",
         "lane_position",
@@ -114,8 +127,9 @@ def billable_products(
         "platform",
         "qc_complete_date",
         "q20_yield",
-        "lane_share",
+        "lane_key",
     )
+    return billing.with_lane_share(rows, F.lit(1)).drop("lane_key", "lanes")
 
 
 def lane_shares(spark: SparkSession, site: Site, period: Period = DEFAULT_PERIOD) -> DataFrame:
@@ -138,34 +152,35 @@ def lane_shares(spark: SparkSession, site: Site, period: Period = DEFAULT_PERIOD
 def rows_with_kits(src: Sources, period: Period) -> DataFrame:
     """The billable rows with their kit details, under the names that the reports use."""
     rows = billing.billable_rows(src, period, sequencing.kit_details)
-    return rows.withColumnRenamed("cost_code", "project_cost_code")
+    counted = ("lane_key", "lane_position", "id_sample_tmp", "q20_yield")
+    return rows.withColumnRenamed("cost_code", "project_cost_code").select(
+        *V1_TEXT_KEYS, *V1_DETAILS, *V1_ORDER, *counted
+    )
 
 
-def _lines_by_stock_plate(src: Sources, period: Period) -> DataFrame:
+def export_rows(src: Sources, period: Period, store: Store) -> DataFrame:
+    """The second report with its `billing_month`, arranged to make few files for each month."""
+    month = F.date_format(F.to_date("qc_complete_date"), "yyyy-MM")
+    lines = _lines_by_stock_plate(src, period, store).withColumn("billing_month", month)
+    return lines.hint("rebalance", *EXPORT_FOLDERS)
+
+
+def _lines_by_stock_plate(src: Sources, period: Period, store: Store) -> DataFrame:
     weight = F.col("weight")
     rows = billing.per_stock_plate(src, rows_with_kits(src, period))
     lines = group_by_text(
-        billing.with_lane_share(rows, weight),
-        _V2_TEXT_KEYS,
-        *(F.collect_set(F.col(name).cast("string")).alias(name) for name in _UNGROUPED),
+        billing.with_lane_share(rows, weight, store),
+        V2_TEXT_KEYS,
+        *(F.collect_set(F.col(name).cast("string")).alias(name) for name in V2_LISTS),
         F.min("qc_complete_date").alias("qc_complete_date"),
         billing.lanes_billed().cast("double").alias("total"),
         F.count_distinct("known_sample").alias("num_samples"),
-        rounded_mean(F.col("q20_yield"), weight, _YIELD_PLACES).alias("q20yield"),
+        rounded_mean(F.col("q20_yield"), weight, YIELD_PLACES).alias("q20yield"),
         exact_keys=["lane_position"],
     )
-    return render_lists(lines, _UNGROUPED, lab.BILLING_SEPARATOR).select(
-        *_CHARGED_TO,
-        "study_name",
-        "stock_plate_barcode",
-        *_KIT,
-        "qc_complete_date",
-        *_SETTINGS,
-        *_CHARGE,
-    )
+    return render_lists(lines, V2_LISTS, lab.BILLING_SEPARATOR).select(*V2_COLUMNS)
 
 
 def _with_view(report: DataFrame, name: str) -> DataFrame:
-    """Publish a report to SQL users, with the heading that the finance team knows."""
-    report.withColumnRenamed("sbs_version", "v1/1.5").createOrReplaceTempView(name)
+    report.withColumnsRenamed(HEADINGS).createOrReplaceTempView(name)
     return report

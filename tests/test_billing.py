@@ -1,12 +1,15 @@
 """The billing reports on cases that are small enough to work out by hand."""
 
+from collections import Counter
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from lanewise import Period, ReportingArea
+from lanewise import Period, ReportingArea, Sources
+from lanewise.operators.billing import billable_rows, per_stock_plate
 from lanewise.plans import billing, finance, runs
 from tests.comparison import rows_of
 from tests.laboratory import Laboratory, at
@@ -59,11 +62,35 @@ def test_export_has_a_folder_per_month_and_replaces_the_last_one(spark, one_lane
     export = ReportingArea(spark, one_lane).export("billing")
 
     assert billing.billing_export_files(spark, one_lane, PERIOD).count() == 3
-    [file] = Path(export.current().path).glob("billing_month=2025-03/*.csv")
+    [file] = Path(export.path).glob("billing_month=2025-03/*.csv")
     assert file.read_text().startswith("platform,project_cost_code,study_id,")
 
-    billing.billing_export_files(spark, one_lane, Period(datetime(2030, 1, 1)))
-    assert export.current().rows.count() == 0
+    assert billing.billing_export_files(spark, one_lane, Period(datetime(2030, 1, 1))).isEmpty()
+    assert not list(Path(export.path).rglob("*.csv"))
+
+
+def test_a_sample_on_very_many_plates_is_split_over_several_tasks(spark, lab, configure):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+        }
+    )
+    study, run = lab.study("A"), lab.run("2025-03-01")
+    everywhere = lab.sample("hot", study, *(f"PL{number}" for number in range(4999)))
+    for sample in (everywhere, lab.sample("unstocked")):
+        lab.product(lab.loading(sample, study), run)
+    site = lab.save()
+    src = Sources(spark, site)
+
+    rows = per_stock_plate(src, billable_rows(src, PERIOD)).select("stock_plate_barcode")
+    tasks = Counter(task for _, task in rows.withColumn("task", F.spark_partition_id()).collect())
+
+    assert tasks.total() == 5000 and max(tasks.values()) < 2000
+    totals = rows_of(billing.billing_report_v2(spark, site, PERIOD), "total")
+    assert totals == [(0.0002,)] * 5000
 
 
 def test_a_lane_run_twice_is_billed_once_and_lists_both_kits(spark, lab):

@@ -4,46 +4,70 @@ import re
 
 import pytest
 
-from lanewise import Sources
-from lanewise.operators.eventlog import sample_activity
-from lanewise.period import DEFAULT_PERIOD
-from lanewise.plans import billing, event_log, finance, plate_report, sample_report
+from lanewise.plans import billing, event_log, finance, nightly, sample_flowcell, sample_report
+from lanewise.plans.studies import study_stage_funnel
 
 
 @pytest.fixture
-def plan_of(spark, messy_tables, configure, capsys):
-    """Gives the plan that a job would have if its tables were too large to broadcast."""
+def plan_of(spark, messy_tables, configure, capsys, written_plans):
+    """Gives the plans of all of a job's steps, as if its tables were too large to broadcast."""
     configure(
         {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"}
     )
 
     def explain(job):
         job(spark, messy_tables).explain()
-        return capsys.readouterr().out
+        return "".join([*written_plans, capsys.readouterr().out])
 
     return explain
 
 
-def plate_rows(spark, site):
-    src = Sources(spark, site)
-    return plate_report.plate_rows(src, DEFAULT_PERIOD, sample_activity(src, DEFAULT_PERIOD.cutoff))
+def scans(plan, table):
+    return re.findall(rf"FileScan .*/{table}\.parquet.*", plan)
+
+
+def steps_above(plan, scan):
+    """The steps that a scan's rows pass through, from the first to the last."""
+    steps, depth = [], len(plan)
+    for line in reversed(plan[: plan.index(scan) + 1].splitlines()):
+        if (indent := len(line) - len(line.lstrip(" :+-"))) < depth:
+            steps.append(line[indent:])
+            depth = indent
+    return "\n".join(steps)
+
+
+def assert_scales(plan):
+    for step in ("Cartesian", "NestedLoop", "Expand", "Window", "BatchEval"):
+        assert step not in plan
+    assert plan.count("BroadcastExchange") == plan.count("type_dictionary.parquet")
+    gathered = re.findall(r"SinglePartition.*\n(.*)", plan)
+    assert all("keys=[], functions=[partial_min(event_id" in step for step in gathered)
+
+
+def assert_narrowed_before_aggregation(plan):
+    for table in ("qc_result", "iseq_flowcell", "iseq_product_metrics"):
+        assert scans(plan, table)
+        for scan in scans(plan, table):
+            assert "LeftSemi" in steps_above(plan, scan).partition("Aggregate")[0]
+
+
+def test_a_night_reads_the_roles_once_and_aggregates_only_its_cohorts(plan_of):
+    plan = plan_of(nightly.run_refreshes)
+
+    [roles] = scans(plan, "event_roles")
+    assert re.search(r"event_id#\d+L >= Subquery", roles)
+    assert_scales(plan)
+    assert_narrowed_before_aggregation(plan)
 
 
 @pytest.mark.parametrize(
-    "job",
-    [
-        plate_rows,
-        sample_report.per_sample_report_for_programmes,
-        billing.billing_report_v1,
-        billing.billing_report_v2,
-    ],
+    "job", [sample_flowcell.sample_flowcell_report, sample_report.per_sample_report_for_programmes]
 )
-def test_reports_broadcast_only_the_dictionary_and_never_gather_a_group(plan_of, job):
+def test_reports_on_demand_aggregate_only_their_cohorts(plan_of, job):
     plan = plan_of(job)
 
-    for step in ("Cartesian", "NestedLoop", "Expand", "Window", "SinglePartition", "BatchEval"):
-        assert step not in plan
-    assert plan.count("BroadcastExchange") == plan.count("type_dictionary.parquet")
+    assert_scales(plan)
+    assert_narrowed_before_aggregation(plan)
 
 
 @pytest.mark.parametrize(
@@ -54,11 +78,25 @@ def test_reports_broadcast_only_the_dictionary_and_never_gather_a_group(plan_of,
         (billing.billable_products, 0),
     ],
 )
-def test_run_documents_are_read_and_parsed_at_most_once(plan_of, job, parses):
+def test_billing_reads_products_once_and_never_shuffles_a_run_document(plan_of, job, parses):
     plan = plan_of(job)
 
+    assert_scales(plan)
+    assert len(scans(plan, "iseq_product_metrics")) == 1
     assert plan.count("ArrowEvalPython") == parses
-    assert len(re.findall("ReadSchema: .*run_parameters_xml", plan)) == parses
+    [runs] = scans(plan, "iseq_run")
+    assert ("run_parameters_xml" in runs) == parses
+    before_any_shuffle, _, after = steps_above(plan, runs).partition("Exchange")
+    assert before_any_shuffle.count("ArrowEvalPython") == parses
+    assert "run_parameters_xml" not in before_any_shuffle.splitlines()[-1] + after
+
+
+def test_roles_are_reduced_before_they_are_shuffled_by_subject(plan_of):
+    plan = plan_of(study_stage_funnel)
+
+    [roles] = scans(plan, "event_roles")
+    before, shuffle, _ = steps_above(plan, roles).partition("Exchange hashpartitioning(subject_id")
+    assert shuffle and "partial_min" in before
 
 
 def test_the_cutoff_reaches_the_scan_and_metadata_is_not_read(plan_of):
