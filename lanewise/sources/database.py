@@ -47,31 +47,39 @@ class _KeyRange(NamedTuple):
     rows: int
 
 
-def read_table(spark: SparkSession, database: Database, table: str, key: str | None) -> DataFrame:
-    """Read a whole table through several connections, split on the integer column `key`.
+def read_table(spark: SparkSession, database: Database, table: str, *keys: str) -> DataFrame:
+    """Read a whole table through several connections, split on the integer columns `keys`.
 
     Ranges of equal width would give one reader nearly everything when ids are unevenly spread.
     The database counts rows per range instead, and each reader gets about as many as the others.
-    The outer ranges are open and the first takes null keys, so every row is read exactly once.
-    Without a key, as for a dictionary, one connection reads the table.
+    A row goes by the first of its keys that is not null, so name a second where the first often is.
+    The outer ranges are open and the first takes rows without any key, so every row is read exactly
+    once. Without keys, as for a dictionary, one connection reads the table.
     """
     table = database.tables.get(table, table)
     properties = database.connection_properties()
     whole = spark.read.jdbc(database.url, table, properties=properties)
-    if key is None or database.readers < 2:
+    if not keys or database.readers < 2:
         return whole
-    key = _quoted(database, {name.lower(): name for name in whole.columns}.get(key, key))
-    cuts = _balanced_cuts(spark, database, table, key)
+    spellings = {name.lower(): name for name in whole.columns}
+    columns = [_quoted(database, spellings.get(key, key)) for key in keys]
+    first_known = f"COALESCE({', '.join(columns)})" if len(columns) > 1 else columns[0]
+    cuts = _balanced_cuts(spark, database, table, first_known)
     if not cuts:
         return whole
-    predicates = [
-        f"{key} <= {cuts[0]} OR {key} IS NULL",
-        *(f"{key} > {low} AND {key} <= {high}" for low, high in pairwise(cuts)),
-        f"{key} > {cuts[-1]}",
-    ]
+    predicates = [_within(columns, low, high) for low, high in pairwise([None, *cuts, None])]
+    predicates[0] += f" OR {first_known} IS NULL"
     return spark.read.jdbc(database.url, table, predicates=predicates, properties=properties)
 
 
+def _within(columns: Sequence[str], low: int | None, high: int | None) -> str:
+    """Whether the first non-null column is in a range, in a form that can use their indexes."""
+    first, *rest = columns
+    bounds = ((">", low), ("<=", high))
+    own = " AND ".join(f"{first} {sign} {bound}" for sign, bound in bounds if bound is not None)
+    return f"({own} OR {first} IS NULL AND {_within(rest, low, high)})" if rest else own
+
+
 def _quoted(database: Database, column: str) -> str:
     quote = "`" if database.url.startswith(("jdbc:mysql:", "jdbc:mariadb:")) else '"'
     return f"{quote}{column}{quote}"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from copy import copy
 from dataclasses import replace
@@ -15,9 +15,9 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 from lanewise.session import apply_runtime_defaults
 from lanewise.sources.environment import Site, environment_of
 from lanewise.sources.files import Folder
-from lanewise.sources.reporting import ReportingArea
-from lanewise.sources.schemas import NAMESPACE_OF, SCHEMAS
-from lanewise.sources.snapshots import NotPublishedError
+from lanewise.sources.reporting import ReportingArea, parquet_relation
+from lanewise.sources.schemas import NAMESPACE_OF, NORMALISED_SCHEMAS, SCHEMAS
+from lanewise.sources.snapshots import NotPublishedError, Snapshot
 
 _CATALOG = "catalog:"
 _LANDED = "landed:"
@@ -44,18 +44,27 @@ class Sources:
     only then, so all steps of a job see the same rows even while new files arrive.
     """
 
-    def __init__(self, spark: SparkSession, site: Site) -> None:
+    def __init__(
+        self, spark: SparkSession, site: Site, schemas: Mapping[str, str] = SCHEMAS
+    ) -> None:
         apply_runtime_defaults(spark)
         self.spark = spark
         self._environment = environment_of(site)
+        self._schemas = schemas
         self._opened: dict[str, DataFrame] = {}
         self._replaced: dict[str, DataFrame] = {}
 
+    @classmethod
+    def normalised(cls, spark: SparkSession, site: Site) -> Sources:
+        """The environment's tables as its databases lay them out, in files or in a catalog."""
+        environment = environment_of(site)
+        return cls(spark, replace(environment, **environment.normalised), NORMALISED_SCHEMAS)
+
     def __getitem__(self, table: str) -> DataFrame:
         if table in self._replaced:
             return self._replaced[table]
         if table not in self._opened:
-            self._opened[table] = conform(self._open(table), table)
+            self._opened[table] = conform(self._open(table), table, self._schemas)
         return self._opened[table]
 
     def require(self, tables: Iterable[str]) -> None:
@@ -97,6 +106,22 @@ class Sources:
         for table in SCHEMAS:
             self[table].createOrReplaceTempView(table)
 
+    def query(self, table: str) -> str:
+        """SQL that reads a table with its declared columns, and works in any session."""
+        location = self._location(table)
+        if location.startswith(_CATALOG):
+            relation = f"{location.removeprefix(_CATALOG)}.{table}"
+        elif location.startswith(_LANDED):
+            relation = parquet_relation(self._landed(table).path)
+        else:
+            relation = parquet_relation(f"{location}/{table}.parquet")
+        columns = (f"CAST({name} AS {kind}) AS {name}" for name, kind in self[table].dtypes)
+        return f"SELECT {', '.join(columns)} FROM {relation}"
+
+    def _landed(self, table: str) -> Snapshot:
+        lander = replace(self._environment, reporting=self._location(table).removeprefix(_LANDED))
+        return ReportingArea(self.spark, lander).landed(table).current()
+
     def _location(self, table: str) -> str:
         return getattr(self._environment, NAMESPACE_OF[table]).rstrip("/")
 
@@ -106,8 +131,7 @@ class Sources:
             if location.startswith(_CATALOG):
                 return self.spark.table(f"{location.removeprefix(_CATALOG)}.{table}")
             if location.startswith(_LANDED):
-                lander = replace(self._environment, reporting=location.removeprefix(_LANDED))
-                return ReportingArea(self.spark, lander).landed(table).current().rows
+                return self._landed(table).rows
             return self.spark.read.parquet(f"{location}/{table}.parquet")
         except (AnalysisException, NotPublishedError) as error:
             if isinstance(error, AnalysisException) and error.getCondition() not in _NOT_FOUND:
@@ -116,9 +140,9 @@ class Sources:
             raise SourceError(message) from error
 
 
-def conform(rows: DataFrame, table: str) -> DataFrame:
+def conform(rows: DataFrame, table: str, schemas: Mapping[str, str] = SCHEMAS) -> DataFrame:
     """Give rows the declared columns and types of a source table, or say what is wrong."""
-    declared = StructType.fromDDL(SCHEMAS[table])
+    declared = StructType.fromDDL(schemas[table])
     if rows.schema.simpleString() == declared.simpleString():
         return rows
     problems = _mismatches(rows.schema, declared, f"{NAMESPACE_OF[table]}.{table}")

@@ -1,19 +1,20 @@
 """The source tables of each logical namespace, with the columns and types that jobs expect.
 
 The first column of a table is its key, except in event_roles and iseq_run_status, which have
-none. Any other value may be null and any link may dangle.
+none. Any other value may be null and any link may dangle. Jobs read twelve source tables, three of
+which nest what the laboratory's databases keep in four child tables.
 """
 
 EVENTS = "events"
 WAREHOUSE = "warehouse"
 
-NAMESPACES = {
+# The source tables without their nested columns.
+_PARENTS = {
     EVENTS: {
         "type_dictionary": "type_id bigint, kind string, type_name string",
         "lab_events": """
             event_id bigint, event_type_id bigint,
-            occured_at timestamp_ntz, created_at timestamp_ntz,
-            event_metadata array<struct<meta_key: string, meta_value: string>>""",
+            occured_at timestamp_ntz, created_at timestamp_ntz""",
         "event_roles": """
             event_id bigint, subject_id bigint, role_type_id bigint, created_at timestamp_ntz""",
         "event_subjects": "subject_id bigint, subject_uuid binary, friendly_name string",
@@ -37,21 +38,49 @@ NAMESPACES = {
             pipeline_id_lims string, bait_name string""",
         "iseq_product_metrics": """
             id_iseq_product string, id_iseq_flowcell_tmp bigint, id_run bigint, lane_position int,
-            q20_yield_kb_forward_read bigint, q20_yield_kb_reverse_read bigint,
-            irods_root_collections array<string>""",
+            q20_yield_kb_forward_read bigint, q20_yield_kb_reverse_read bigint""",
         "iseq_run": """
             id_run bigint, rp__sbs_consumable_version string, rp__workflow_type string,
             rp__flow_cell_mode string, rp__read1_number_of_cycles int,
-            rp__read2_number_of_cycles int, run_parameters_xml string,
-            lanes array<struct<
-                lane_position: int, instrument_model: string, flowcell_barcode: string, qc_seq: int
-            >>""",
+            rp__read2_number_of_cycles int""",
         "iseq_run_status": "id_run bigint, id_run_status_dict bigint, status_date timestamp_ntz",
     },
 }
 
-SCHEMAS = {table: schema for tables in NAMESPACES.values() for table, schema in tables.items()}
-NAMESPACE_OF = {table: namespace for namespace, tables in NAMESPACES.items() for table in tables}
+_NESTED_COLUMNS = {
+    "lab_events": ["event_metadata array<struct<meta_key: string, meta_value: string>>"],
+    "iseq_product_metrics": ["irods_root_collections array<string>"],
+    "iseq_run": [
+        "run_parameters_xml string",
+        """lanes array<struct<
+            lane_position: int, instrument_model: string, flowcell_barcode: string, qc_seq: int
+        >>""",
+    ],
+}
+
+_CHILDREN = {
+    EVENTS: {
+        "event_metadata_rows": """
+            metadata_id bigint, event_id bigint, meta_key string, meta_value string""",
+    },
+    WAREHOUSE: {
+        "iseq_run_lane_metrics": """
+            id_lane_metrics_tmp bigint, id_run bigint,
+            lane_position int, instrument_model string, flowcell_barcode string, qc_seq int""",
+        "iseq_run_info": "id_run bigint, run_parameters_xml string",
+        "seq_product_irods_locations": """
+            id_location_tmp bigint, id_iseq_product string, irods_root_collection string""",
+    },
+}
+
+_NAMESPACES = {namespace: _PARENTS[namespace] | _CHILDREN[namespace] for namespace in _PARENTS}
+
+NAMESPACE_OF = {table: namespace for namespace, tables in _NAMESPACES.items() for table in tables}
+NORMALISED_SCHEMAS = _NAMESPACES[EVENTS] | _NAMESPACES[WAREHOUSE]
+SCHEMAS = {
+    table: ", ".join([columns, *_NESTED_COLUMNS.get(table, [])])
+    for table, columns in (_PARENTS[EVENTS] | _PARENTS[WAREHOUSE]).items()
+}
 
 TRACKING_TABLES = [table for table in SCHEMAS if table != "iseq_run_status"]
 BILLING_TABLES = [

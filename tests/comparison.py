@@ -9,13 +9,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from lanewise.sources.schemas import SCHEMAS
+from lanewise.sources.schemas import NORMALISED_SCHEMAS
 
 
 def run_sql(sql: str, folder: Path | str) -> pa.Table:
     """Run a statement in DuckDB, with the folder's source tables as views."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
+        for table in NORMALISED_SCHEMAS:
             path = Path(folder, f"{table}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             connection.read_parquet(str(files)).to_view(table)

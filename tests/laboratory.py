@@ -82,6 +82,17 @@ COLUMNS = {
         "lanes": pa.list_(pa.struct(_LANE)),
     },
     "iseq_run_status": {"id_run": _ID, "id_run_status_dict": _ID, "status_date": _TIME},
+    "event_metadata_rows": {
+        "metadata_id": _ID,
+        "event_id": _ID,
+        **_texts("meta_key", "meta_value"),
+    },
+    "iseq_run_lane_metrics": {"id_lane_metrics_tmp": _ID, "id_run": _ID, **_LANE},
+    "iseq_run_info": {"id_run": _ID, "run_parameters_xml": _TEXT},
+    "seq_product_irods_locations": {
+        "id_location_tmp": _ID,
+        **_texts("id_iseq_product", "irods_root_collection"),
+    },
 }
 
 TYPE_NAMES = {

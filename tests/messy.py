@@ -103,9 +103,31 @@ def messy_laboratory(folder: Path, seed: int) -> Laboratory:
     _add_log(lab, dice)
     for rows in lab.rows.values():
         dice.shuffle(rows)
+    _add_child_tables(lab, dice)
     return lab
 
 
+def _add_child_tables(lab: Laboratory, dice: _Dice) -> None:
+    """The nested values as rows of their own, of which some are lost, doubled or orphaned."""
+    for child, parent, key, column in (
+        ("event_metadata_rows", "lab_events", "event_id", "event_metadata"),
+        ("iseq_run_lane_metrics", "iseq_run", "id_run", "lanes"),
+        (
+            "seq_product_irods_locations",
+            "iseq_product_metrics",
+            "id_iseq_product",
+            "irods_root_collections",
+        ),
+    ):
+        entries = [(row[key], entry) for row in lab.rows[parent] for entry in row[column] or []]
+        for own_id, (owner, entry) in enumerate(dice.choices(entries, k=len(entries))):
+            owner = dice.pick([owner] * 20 + [owner * 9])
+            lab.add(child, own_id, owner, *(entry if isinstance(entry, tuple) else [entry]))
+        dice.shuffle(lab.rows[child])
+    for run in (*RUNS[3:], 9999):
+        lab.add("iseq_run_info", run, dice.pick(_DOCUMENTS))
+
+
 def _add_warehouse(lab: Laboratory, dice: _Dice) -> None:
     for study in STUDIES:
         titles = names.CONTROL_STUDIES if study % 5 == 1 else ["Reef", "Fen\nB", "e" * 255]

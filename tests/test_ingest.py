@@ -1,4 +1,4 @@
-"""Ingest from a relational database, using the in-memory one that ships with Spark."""
+"""Ingest from normalised files, and from the in-memory database that ships with Spark."""
 
 import uuid
 from dataclasses import replace
@@ -6,11 +6,17 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from lanewise import Environment, Sources
-from lanewise.plans.ingest import ingest_all_tables, ingest_table
+from lanewise import Environment, ReportingArea, Sources
+from lanewise.plans.ingest import (
+    ingest_all_tables,
+    ingest_table,
+    relational_layout_ingest,
+    source_drift_audit,
+)
 from lanewise.sources.database import Database, read_table
 from lanewise.sources.namespaces import SourceError
-from lanewise.sources.schemas import SCHEMAS
+from lanewise.sources.relational import from_relations
+from lanewise.sources.schemas import NORMALISED_SCHEMAS, SCHEMAS
 from tests.comparison import rows_of
 
 
@@ -31,6 +37,17 @@ def test_unevenly_spread_ids_are_read_once_each_and_in_even_shares(spark, url):
     assert len(shares) == 8 and max(shares) < 1.6 * len(ids) / 8
 
 
+def test_rows_with_a_null_key_are_spread_by_the_next_key(spark, url):
+    rows = [(None if n % 3 == 0 else n, n // 10) for n in range(3000)] + [(None, None)]
+    spark.createDataFrame(rows, "loading long, run long").write.jdbc(url, "products")
+
+    table = read_table(spark, Database(url, readers=8), "products", "loading", "run")
+
+    assert sorted(rows_of(table), key=str) == sorted(rows, key=str)
+    shares = [count for _, count in table.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(shares) == 8 and max(shares) < 1.6 * len(rows) / 8
+
+
 @pytest.mark.parametrize("ids", [[], [5], [5] * 9, [None], [1, 2]])
 def test_tables_with_fewer_keys_than_readers(spark, url, ids):
     rows = [(each,) for each in ids]
@@ -57,7 +74,8 @@ def normalised(src):
         "event_types": dictionary("event_type", "id", "key"),
         "metadata": src["lab_events"]
         .select("event_id", F.inline("event_metadata"))
-        .toDF("event_id", "key", "value"),
+        .toDF("event_id", "key", "value")
+        .withColumn("id", row_id),
         "roles": src["event_roles"].withColumn("id", row_id),
         "role_types": dictionary("role_type", "id", "key"),
         "subjects": src["event_subjects"].toDF("id", "uuid", "friendly_name"),
@@ -106,3 +124,61 @@ def test_all_tables_survive_the_round_trip_through_the_databases(spark, url, dat
     assert ingest_table(spark, site, "studies").count() == original["studies"].count()
     with pytest.raises(SourceError, match="no database for the namespace warehouse"):
         ingest_table(spark, replace(site, databases={}))
+
+
+def test_all_tables_survive_the_round_trip_through_normalised_files(spark, messy_tables, tmp_path):
+    original = Sources(spark, messy_tables)
+    relations = normalised(original)
+    for table in NORMALISED_SCHEMAS:
+        from_relations(table, relations.get).write.parquet(f"{tmp_path}/files/{table}.parquet")
+    landed = f"landed:{tmp_path}"
+    files = dict.fromkeys(["events", "warehouse"], f"{tmp_path}/files")
+    site = Environment(landed, landed, reporting=str(tmp_path), normalised=files)
+
+    relational_layout_ingest(spark, site)
+
+    rebuilt = normalised(Sources(spark, site))
+    for name, rows in relations.items():
+        columns = rows.drop("id").columns
+        assert sorted(map(str, rows_of(rebuilt[name], *columns))) == sorted(
+            map(str, rows_of(rows, *columns))
+        )
+
+
+def test_children_are_nested_in_order_and_a_bad_load_changes_nothing(spark, lab):
+    first, childless = lab.event("order_made", None), lab.event("order_made", None, [("old", "x")])
+    for row in [(9, first, "b", None), (2, first, "z", ""), (5, None, "k", "v"), (6, 99, "k", "v")]:
+        lab.add("event_metadata_rows", *row)
+    site = lab.save()
+    area = ReportingArea(spark, site)
+
+    listing = relational_layout_ingest(spark, site).where("table_name = 'lab_events'")
+
+    expected = [(str(first), 2, "z||b|~"), (str(childless), 0, "")]
+    assert rows_of(listing, "row_id", "entries", "content") == expected
+    orphans = area.quarantine("orphaned_event_metadata_rows").current().rows
+    assert [row[:2] for row in rows_of(orphans)] == [("event_metadata_rows", n) for n in (5, 6)]
+
+    lab.event("order_made", None)
+    run = lab.run()
+    for document in ("<one/>", "<two/>"):
+        lab.add("iseq_run_info", run, document)
+    with pytest.raises(SourceError, match="Of 2 rows of iseq_run_info, 1 are stored"):
+        relational_layout_ingest(spark, lab.save())
+    assert area.landed("lab_events").current().rows.count() == 2
+
+
+def test_drift_counts_repeats_but_not_order(spark, lab):
+    reordered = lab.product(1, 1, paths=["/a", None])
+    drifted = lab.product(1, 1, paths=["/a", "/a", "/b"])
+    paths = [(reordered, None), (reordered, "/a"), (drifted, "/a"), (drifted, "/B"), (None, "/c")]
+    for number, row in enumerate(paths):
+        lab.add("seq_product_irods_locations", number, *row)
+    run = lab.run(lanes=None, run_parameters_xml="<Run/>")
+    lab.add("iseq_run_info", run, None)
+
+    assert rows_of(source_drift_audit(spark, lab.save())) == [
+        ("irods_root_collections", None, False, 0, 0, 1),
+        ("irods_root_collections", drifted, True, 1, 2, 1),
+        ("run_parameters_xml", str(run), True, 0, 1, 0),
+    ]

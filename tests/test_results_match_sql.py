@@ -30,7 +30,7 @@ EASILY_UPSET_BY_NO_ROWS = [
 ]
 
 # The fewest rows that make a comparison on each set of tables worth having.
-LEAST_ROWS = {"messy": 1, "example": 101, "empty": 0}
+LEAST_ROWS = {"messy": 1, "empty": 0}
 
 
 def check(spark, job, folder):
@@ -40,10 +40,9 @@ def check(spark, job, folder):
 
 
 @pytest.fixture(scope="module")
-def checked_rows(request, spark, messy_tables, data_dir, tmp_path_factory):
+def checked_rows(request, spark, messy_tables, tmp_path_factory):
     folders = {
         "messy": messy_tables,
-        "example": data_dir / "sf0.01",
         "empty": Laboratory(tmp_path_factory.mktemp("empty")).save().events,
     }
     return side_by_side(request, lambda job, tables: check(spark, job, folders[tables]))
@@ -53,7 +52,6 @@ def checked_rows(request, spark, messy_tables, data_dir, tmp_path_factory):
     ("job", "tables"),
     [
         *((job, "messy") for job in BATCH_JOBS),
-        *((job, "example") for job in REPORTS),
         *((job, "empty") for job in EASILY_UPSET_BY_NO_ROWS),
     ],
 )
@@ -61,6 +59,16 @@ def test_job_matches_its_sql(checked_rows, job, tables):
     assert checked_rows[job, tables].result() >= LEAST_ROWS[tables]
 
 
+@pytest.fixture(scope="module")
+def checked_examples(request, spark, data_dir):
+    return side_by_side(request, lambda job: check(spark, job, data_dir / "sf0.01"))
+
+
+@pytest.mark.parametrize("job", REPORTS)
+def test_report_matches_its_sql_on_the_example_laboratory(checked_examples, job):
+    assert checked_examples[(job,)].result() > 100
+
+
 @pytest.mark.parametrize(
     "job", [progress.daily_work_in_progress, run_status_intervals, stream_hourly_activity]
 )
