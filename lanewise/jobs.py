@@ -14,7 +14,9 @@ from lanewise.plans import (
     event_log,
     explanations,
     finance,
+    handover,
     ingest,
+    ledger,
     lineage,
     milestone_table,
     nightly,
@@ -26,6 +28,7 @@ from lanewise.plans import (
     sample_report,
     studies,
     tracing,
+    views,
 )
 from lanewise.streaming import boards, feeds, lab_work
 
@@ -37,6 +40,9 @@ _MODULES = (
     plate_report,
     sample_flowcell,
     billing,
+    views,
+    handover,
+    ledger,
     explanations,
     finance,
     runs,
@@ -56,7 +62,7 @@ _MODULES = (
     journeys,
 )
 
-# A job is a public function of one of these modules whose first arguments are a session and a site.
+# A job is a public function of one of these modules, from a session and a site to a DataFrame.
 JOBS: dict[str, Job] = {
     name: function
     for module in _MODULES
@@ -65,4 +71,5 @@ JOBS: dict[str, Job] = {
     and function.__module__ == module.__name__
     and not name.startswith("_")
     and list(inspect.signature(function).parameters)[:2] == ["spark", "site"]
+    and inspect.signature(function).return_annotation == "DataFrame"
 }
