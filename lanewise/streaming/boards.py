@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from lanewise import vocabulary as lab
 from lanewise.functions.times import moment
 from lanewise.operators import billing, eventlog, sequencing, stock
+from lanewise.operators.joins import attach
 from lanewise.period import DEFAULT_PERIOD, Period
 from lanewise.sources.environment import Site
-from lanewise.sources.namespaces import Sources
 from lanewise.streaming.runner import CATCH_UP, Batch, Pace, StreamRunner
 
 _SAMPLE_SCHEMA = f"{eventlog.MILESTONE_SCHEMA}, furthest_stage string"
@@ -83,7 +83,7 @@ def stream_plate_progress(
     board = runner.area.keyed_table("live_plate_progress", _PLATE_SCHEMA, cell)
 
     def step(batch: Batch) -> None:
-        reached = batch.staging.store(_members_at_stages(batch.src, period))
+        reached = batch.staging.store(_members_at_stages(batch, period))
         known = counted.read(before=batch.number, among=reached.select(member))
         marked = reached.join(known.withColumn("is_known", F.lit(True)), member, "left")
         is_new = F.col("is_known").isNull()
@@ -118,7 +118,10 @@ def stream_lane_billing(
 
     def step(batch: Batch) -> None:
         lane_id = F.min("lane_id").alias("lane_id")
-        rows = billing.billable_rows(batch.src, period).groupBy(*charge)
+        runs = batch.src["iseq_product_metrics"].select("id_run").distinct()
+        statuses = attach(batch.src["iseq_run_status"], runs, "id_run", how="left_semi")
+        src = batch.src.replacing(iseq_run_status=statuses)
+        rows = billing.billable_rows(src, period).groupBy(*charge)
         arrived = batch.staging.store(rows.agg(lane_id, F.count("*").alias("products")))
         counts = (
             charges.read(before=batch.number, among=arrived.select("lane_key").distinct())
@@ -126,20 +129,22 @@ def stream_lane_billing(
             .groupBy(*charge)
             .agg(lane_id, F.sum("products").alias("products"))
         )
-        revised = billing.with_lane_share(counts, F.col("products"))
+        revised = billing.with_lane_share(counts, F.col("products"), batch.staging.store)
         charges.merge(revised.withColumnRenamed("lanes", "total"), batch.number)
 
     runner.follow("iseq_product_metrics", "live_lane_charges", step)
     return charges.read().drop("lane_key")
 
 
-def _members_at_stages(src: Sources, period: Period) -> DataFrame:
+def _members_at_stages(batch: Batch, period: Period) -> DataFrame:
     """One row per plate, stage and sample with an event, with the first and last time."""
-    sample_stages = (
+    src = batch.src
+    sample_stages = batch.staging.store(
         eventlog.with_uuid(src, eventlog.sample_events(src, since=period.cutoff))
         .groupBy("subject_uuid", F.col("event_type").alias("stage"))
         .agg(F.min("occured_at").alias("first_at"), F.max("occured_at").alias("last_at"))
         .join(stock.sample_uuids(src), "subject_uuid")
         .drop("subject_uuid")
     )
-    return sample_stages.join(stock.plate_members(src["stock_resource"]), "id_sample_tmp")
+    plates = stock.plate_members(src["stock_resource"], among=sample_stages)
+    return sample_stages.join(plates, "id_sample_tmp")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise import vocabulary as lab
-from lanewise.functions.times import SECONDS_PER_DAY, hour_of, moment, seconds_between
+from lanewise.functions.times import SECONDS_PER_DAY, hour_of, seconds_between, time_bucket
 from lanewise.operators import eventlog
 from lanewise.sources.environment import Site
 from lanewise.sources.namespaces import Sources
@@ -29,26 +29,25 @@ def stream_event_role_join(spark: SparkSession, site: Site, pace: Pace = CATCH_U
     """Join the feeds of events and of roles, whichever comes first, into a table without repeats.
 
     A stream-to-stream join that drops nothing would hold both feeds in its state for ever. Arrivals
-    are kept in files instead, and each batch reads back only those logged near its own rows.
+    are filed by the week they were logged in instead, and a batch reads back only its own rows'
+    weeks and those beside them.
     """
     runner = StreamRunner(spark, site, pace)
     events = runner.feed("lab_events").dropna(subset=["event_type_id", "created_at"])
     roles = runner.feed("event_roles").dropna()
     feed = events.drop("event_metadata").unionByName(roles, allowMissingColumns=True)
-    arrivals = runner.area.appended_table("live_feed_arrivals", feed.schema)
-    joined = runner.area.appended_table("live_event_roles", _JOINED_SCHEMA)
+    week = time_bucket(F.col("created_at"), MATCH_TOLERANCE)
+    arrivals = runner.area.sectioned_table("live_feed_arrivals", feed.schema, week)
+    joined = runner.area.sectioned_table("live_event_roles", _JOINED_SCHEMA, week)
 
     def apply(batch: DataFrame, batch_no: int) -> None:
         new = arrivals.append(batch, batch_no)
-        first, last = new.agg(F.min("created_at"), F.max("created_at")).first()
-        if first is None:
-            return
-        tolerance = F.lit(MATCH_TOLERANCE)
-        is_near = F.col("created_at").between(moment(first) - tolerance, moment(last) + tolerance)
-        old = arrivals.read(before=batch_no).where(is_near)
+        weeks = new.select(week).distinct().collect()
+        near = {own + step for (own,) in weeks for step in (-1, 0, 1)}
+        old = arrivals.read(before=batch_no, sections=near)
         src = runner.sources()
         matches = _matches(src, new, new.union(old)).union(_matches(src, old, new)).distinct()
-        stored = joined.read(before=batch_no).where(is_near)
+        stored = joined.read(before=batch_no, sections=near)
         unseen = matches.join(stored, ["event_id", "subject_id", "role_type"], "left_anti")
         joined.append(unseen, batch_no)
 

@@ -67,15 +67,25 @@ def stream_overdue_libraries(
     """Keep an alert for each library start whose deadline has passed without a completion.
 
     One completion can answer several starts. A timely completion that is logged late withdraws the
-    alerts that it answers.
+    alerts that it answers. The table `overdue_libraries` holds just the alerts. Starts wait in a
+    table of their own, so a later run alerts on those that have fallen due, even without new files.
     """
     runner = StreamRunner(spark, site, pace)
     completions = runner.area.keyed_table(
         "live_library_completions", _STRETCH_SCHEMA, ["subject_id", "stretch"]
     )
-    unanswered = runner.area.keyed_table(
-        "live_unanswered_libraries", _START_SCHEMA, ["subject_id", "event_id"]
-    )
+    start = ["subject_id", "event_id"]
+    unanswered = runner.area.keyed_table("live_unanswered_libraries", _START_SCHEMA, start)
+    alerts = runner.area.keyed_table("overdue_libraries", _START_SCHEMA, start)
+
+    def update_alerts(among: DataFrame | None = None) -> None:
+        """Make the alerts agree with the unanswered starts; doing so twice changes nothing."""
+        is_due = F.col("due_at") <= moment(period.as_of)
+        is_recent = F.col("started_at") >= moment(period.cutoff)
+        overdue = unanswered.read(among=among).where(is_due & is_recent)
+        changes = differences(alerts.read(among=among), overdue, start, ["started_at"])
+        is_withdrawn = F.col("new").isNull().alias(DELETED)
+        alerts.merge(changes.select(*start, "new.started_at", "new.due_at", is_withdrawn))
 
     def step(batch: Batch) -> None:
         types = [lab.LIBRARY_START, lab.LIBRARY_COMPLETE]
@@ -94,11 +104,11 @@ def stream_overdue_libraries(
         # A stored start goes once it is answered; a new one is stored unless it is answered.
         changes = checked.where(F.col("is_stored") == F.col("is_answered"))
         unanswered.merge(changes.withColumnRenamed("is_answered", DELETED), batch.number)
+        update_alerts(touched)
 
+    update_alerts()
     runner.follow("lab_events", "live_unanswered_libraries", step)
-    # Starts are stored before they fall due, so that a later run alerts on them without new events.
-    is_due = F.col("due_at") <= moment(period.as_of)
-    return unanswered.read().where(is_due & (F.col("started_at") >= moment(period.cutoff)))
+    return alerts.read()
 
 
 def _new_starts(arrived: DataFrame) -> DataFrame:

@@ -21,7 +21,16 @@ from lanewise.sources.staging import Staging
 # A streaming DataFrame, and what to do with each of its batches and that batch's number.
 Flow = tuple[DataFrame, Callable[[DataFrame, int], object]]
 
-_OTHER_HALF_OF_LOG = {"lab_events": "event_roles", "event_roles": "lab_events"}
+# For each table that is streamed, the others that its rows are joined to, and by which id.
+_JOINED_TO = {
+    "lab_events": {"event_roles": "event_id"},
+    "event_roles": {"lab_events": "event_id"},
+    "iseq_product_metrics": {
+        "iseq_flowcell": "id_iseq_flowcell_tmp",
+        "iseq_run": "id_run",
+        "iseq_run_status": "id_run",
+    },
+}
 
 
 @dataclass(frozen=True)
@@ -99,10 +108,11 @@ class StreamRunner:
         return writer.start(checkpointLocation=self.area.stream_checkpoint(name))
 
     def _sources_with(self, table: str, rows: DataFrame) -> Sources:
-        src = self.sources().replacing(**{table: rows})
-        other = _OTHER_HALF_OF_LOG.get(table)
-        if other is None:
-            return src
-        # This changes no join of events and roles, but lets it skip the files of older events.
-        low, high = rows.agg(F.min("event_id"), F.max("event_id")).first()
-        return src.replacing(**{other: src[other].where(F.col("event_id").between(low, high))})
+        """Bound the joined tables by the batch's ids; this changes no join, but skips old files."""
+        src, joined = self.sources(), _JOINED_TO[table]
+        bounds = rows.agg(*(F.array(F.min(key), F.max(key)) for key in joined.values())).first()
+        bounded = {
+            other: src[other].where(F.col(key).between(low, high))
+            for (other, key), (low, high) in zip(joined.items(), bounds, strict=True)
+        }
+        return src.replacing(**{table: rows}, **bounded)

@@ -1,5 +1,6 @@
 """Streaming jobs end at the batch answer, whatever the arrival order, batches and restarts."""
 
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
@@ -124,9 +125,47 @@ def test_a_late_event_joins_two_sessions(spark, lab):
     assert rows_of(sessions) == [(1, at("2025-01-01 08:00"), at("2025-01-01 16:00"), 3)]
 
 
+def stored_alerts(spark, site):
+    columns, key = "subject_id bigint, event_id bigint", ["subject_id", "event_id"]
+    return ReportingArea(spark, site).keyed_table("overdue_libraries", columns, key)
+
+
+def test_alerts_are_stored_while_the_stream_runs(spark, lab):
+    overdue = lab.event("library_start", "2025-01-01", sample=1)
+    lab.event("library_start", "2026-01-20", sample=2)
+    site = lab.save()
+    alerts, deadline = stored_alerts(spark, site), time.monotonic() + 120
+
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(lab_work.stream_overdue_libraries, spark, site, pace=Pace("1 second"))
+        try:
+            while not any(query.lastProgress for query in spark.streams.active):
+                assert time.monotonic() < deadline and not job.done()
+                time.sleep(0.2)
+            assert rows_of(alerts.read()) == [(1, overdue)]
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+
+
+def test_a_batch_of_products_reads_only_its_own_runs_statuses(spark, lab, configure, written_plans):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    _, run, _ = (lab.run("2025-01-01") for _ in range(3))
+    lab.product(lab.loading(1, lab.study("A")), run)
+
+    assert boards.stream_lane_billing(spark, lab.save()).count() == 1
+
+    [scan] = re.findall(r"FileScan .*/iseq_run_status\.parquet.*", "".join(written_plans))
+    assert f"GreaterThanOrEqual(id_run,{run}), LessThanOrEqual(id_run,{run})" in scan
+
+
 def test_an_alert_comes_with_time_and_goes_with_a_late_completion(spark, lab):
     def alerts(as_of):
-        return lab_work.stream_overdue_libraries(spark, lab.save(), Period(as_of)).count()
+        site = lab.save()
+        returned = lab_work.stream_overdue_libraries(spark, site, Period(as_of))
+        stored = stored_alerts(spark, site).read()
+        assert rows_of(stored) == rows_of(returned, *stored.columns)
+        return stored.count()
 
     lab.event("library_start", "2025-01-01", sample=[1, 2])
     assert alerts(datetime(2025, 1, 14)) == 0
