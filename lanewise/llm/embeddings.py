@@ -48,7 +48,8 @@ def near_duplicate_vectors(
         & F.forall("embedding", lambda number: F.abs(number) < math.inf)
         & F.exists("embedding", lambda number: number != 0)
     )
-    rows = vectors.select("vec_id", F.when(is_usable, F.struct("label", "embedding")).alias("point"))
+    point = F.when(is_usable, F.struct("label", "embedding"))
+    rows = vectors.select("vec_id", point.alias("point"))
     usable = rows.where(F.col("point").isNotNull())
 
     with Staging(vectors.sparkSession) as staging:
@@ -76,8 +77,10 @@ def near_duplicate_vectors(
     return linked.union(alone).withColumn("kept", is_kept)
 
 
-def _compare_tiles(distinct: DataFrame, threshold: float, tile_rows: int, store: Store) -> DataFrame:
-    """From each pair of tiles, every linked `node` with its `links` and a `root` that it reaches."""
+def _compare_tiles(
+    distinct: DataFrame, threshold: float, tile_rows: int, store: Store
+) -> DataFrame:
+    """From each pair of tiles, every linked `node` with its `links` and a `root` it reaches."""
     group = F.struct("point.label", F.size("point.embedding").alias("length")).alias("group")
     points = distinct.select(group, "node", "copies", "point.embedding")
     axes = share(distinct.sparkSession, _principal_axes(points))

@@ -21,7 +21,9 @@ def text_reference() -> Column:
     return F.struct(F.xxhash64(readable()).alias("hash"), size.alias("size")).alias("reference")
 
 
-def sample_examples(docs: DataFrame, labelled: DataFrame, max_bytes: int, store: Store) -> DataFrame:
+def sample_examples(
+    docs: DataFrame, labelled: DataFrame, max_bytes: int, store: Store
+) -> DataFrame:
     """Distinct rows of `label` and whole `text`, chosen from `labelled` rows' `reference`s.
 
     Each non-null label has an equal part of `max_bytes`, and keeps all its texts if they fit.

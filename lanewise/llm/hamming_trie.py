@@ -70,7 +70,7 @@ def hamming_links(
 def _trie_keys(max_distance: int, subtrees: float) -> tuple[list[Column], int]:
     """The fingerprint in the bit order of each trie, and how many leading bits must agree.
 
-    Leading with more blocks makes more tries but smaller subtrees; the fewest that will do are used.
+    More leading blocks make more tries but smaller subtrees; the fewest that will do are used.
     """
     for leading in range(1, _MAX_LEADING_BLOCKS + 1):
         count = max_distance + leading
@@ -96,7 +96,7 @@ def _opposed_bits(a: Column, b: Column) -> Column:
 
 
 class _Nodes(NamedTuple):
-    """Tries over runs of sorted keys, without single-child nodes. A node is a place in each array."""
+    """Tries over runs of sorted keys, without single-child nodes. A node indexes each array."""
 
     first: np.ndarray  # its lowest leaf
     open_bits: np.ndarray  # those below the prefix that its keys share; none for a leaf

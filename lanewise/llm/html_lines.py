@@ -123,7 +123,8 @@ class _Reader(HTMLParser):
 def _part(tag: str, attributes: dict[str, str | None], parent: _Element) -> int:
     """The part of the page that an element's content belongs to."""
     style = (attributes.get("style") or "").replace(" ", "")
-    if parent.part == _HIDDEN or tag in _UNSEEN or "hidden" in attributes or "display:none" in style:
+    is_unseen = tag in _UNSEEN or "hidden" in attributes or "display:none" in style
+    if is_unseen or parent.part == _HIDDEN:
         return _HIDDEN
     if tag == "main" or attributes.get("role") == "main":
         return max(parent.part, _MAIN)

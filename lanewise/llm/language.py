@@ -105,7 +105,8 @@ def train_language_model(docs: DataFrame, sample_bytes: int = 24_000_000) -> Lan
         counts = partial.groupBy("label", "term", "n").agg(F.sum("count").alias("count")).toArrow()
     languages = counts["label"].unique().sort()
     words, *grams = (
-        _Frequencies(counts.filter(pc.equal(counts["n"], n)), languages) for n in (0, *_GRAM_LENGTHS)
+        _Frequencies(counts.filter(pc.equal(counts["n"], n)), languages)
+        for n in (0, *_GRAM_LENGTHS)
     )
     return LanguageModel(languages.to_pylist(), words, dict(zip(_GRAM_LENGTHS, grams)))
 

@@ -109,8 +109,9 @@ def _difference(html: str, path: str, neighbours: list[dict] | None) -> tuple[st
     """Delete what a page shares with the nearer of its neighbours, unless that one is its copy."""
     lines = content_lines(html)
     hashes, length = _hashes(lines), sum(len(line.text) for line in lines)
+    nearest_first = sorted(neighbours or [], key=lambda n: -len(commonprefix([path, n["path"]])))
     alignments = []
-    for other in sorted(neighbours or [], key=lambda page: -len(commonprefix([path, page["path"]]))):
+    for other in nearest_first:
         shared = set(common_subsequence(hashes, other["lines"]))
         left = length - sum(len(lines[place].text) for place in shared)
         alignments.append((left, other["path"], shared))
@@ -118,5 +119,5 @@ def _difference(html: str, path: str, neighbours: list[dict] | None) -> tuple[st
     enough = _COPY_SHARE * max((left for left, _, _ in alignments), default=0)
     usable = (alignment for left, *alignment in alignments if left > enough)
     paired_path, shared = next(usable, (None, set()))
-    kept = (line for place, line in enumerate(lines) if place not in shared or line.is_article_prose)
+    kept = (line for at, line in enumerate(lines) if at not in shared or line.is_article_prose)
     return "\n\n".join(line.text for line in kept), paired_path, len(shared)

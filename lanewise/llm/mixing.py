@@ -144,7 +144,7 @@ def _targets(sources: DataFrame, recipe: Recipe, store: Store) -> DataFrame:
     """Each source's `target`: its share by weight, with what exceeds a limit shared out again.
 
     Sources reach their limits in order of limit per weight. Supposing that all before a given one
-    are full yields a number of words per unit of weight, and the highest such number is the true one.
+    are full yields a number of words per unit of weight, and the highest of those is the true one.
     """
     weight = F.greatest(F.col("weight").cast("double"), F.lit(0.0))
     sources = sources.withColumns({"weight": weight, "limit": _limit(recipe)})

@@ -65,10 +65,11 @@ def bpe_digests(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = No
     """Each document's number of tokens, with digests of its ids and of the text they decode to."""
     codec = BpeCodec(spark, tokenizer_file(ENCODING_TOKENIZER, tokenizer_dir))
     coded = read_table(spark, sf_dir).select("doc_id", codec.round_trip("text").alias("coded"))
+    decimals = F.array_join(F.col("coded.ids").cast("array<string>"), " ")
     return coded.select(
         "doc_id",
         F.size("coded.ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("coded.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(decimals, 256).alias("ids_sha256"),
         F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 

@@ -66,7 +66,8 @@ def tokenizer_digest(path: Path) -> str:
     if path.suffix not in _LIBRARIES:
         raise ValueError(f"A tokenizer's file must end in {' or '.join(_LIBRARIES)}: {path.name}")
     library = _LIBRARIES[path.suffix]
-    return hashlib.sha256(f"{library} {version(library)}\n".encode() + path.read_bytes()).hexdigest()
+    release = f"{library} {version(library)}\n"
+    return hashlib.sha256(release.encode() + path.read_bytes()).hexdigest()
 
 
 def _read(spark: SparkSession, entries: str) -> DataFrame:
@@ -75,7 +76,7 @@ def _read(spark: SparkSession, entries: str) -> DataFrame:
 
 
 def _one_text_each(texts: DataFrame, misses: DataFrame) -> DataFrame:
-    """The text of each miss. Few are picked out at the scan; copies always merge before a shuffle."""
+    """The text of each miss. A few are picked out at the scan; copies merge before a shuffle."""
     if is_small(misses):
         return texts.join(F.broadcast(misses), "content", "left_semi").dropDuplicates(["content"])
     return texts.dropDuplicates(["content"]).join(misses, "content", "left_semi")
