@@ -8,6 +8,7 @@ to the documents' labels teaches the model which sentences are to blame.
 from __future__ import annotations
 
 import re
+import zlib
 from bisect import bisect_right
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -43,6 +44,7 @@ _START_BIAS = -6.0
 _DROPOUT = 0.5
 _SEED = 42
 
+_USES = pa.list_(pa.struct([("word", pa.string()), ("context", pa.int64())]))
 _HITS = pa.list_(pa.struct([("sentence", pa.int32()), ("cue", pa.int32())]))
 _SENTENCE = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())])
 _VERDICT = pa.struct([("score", pa.float64()), ("offending", pa.list_(_SENTENCE))])
@@ -104,8 +106,8 @@ def train_toxicity_model(
     """Learn from the texts whose `doc_id` has a `toxic` of 0 or 1 in `labels`.
 
     `sample_bytes` bounds the examples, half for each class, and with them all that is collected.
-    Copies and most near copies count once, so that a much-repeated text cannot make its innocent
-    words look toxic. Without examples of both classes there are no cues, and nothing is toxic.
+    Copies and most near copies count once, so that a much-repeated text cannot outweigh the rest.
+    Without examples of both classes there are no cues, and nothing is toxic.
     """
     label = F.col("toxic").cast("int")
     known = labels.where(label.isin(0, 1)).select("doc_id", label.alias("label")).distinct()
@@ -149,14 +151,27 @@ def _plain(text: str) -> str:
     return _PUNCTUATION.sub(" ", text.replace("İ", "i").lower())
 
 
+def _uses(text: str) -> list[tuple[str, int]]:
+    """Each distinct word, with a hash of the two words around its last use."""
+    words = _plain(text).split()
+    contexts = dict(zip(words, zip(["", *words], [*words[1:], ""])))
+    return [(word, zlib.crc32(" ".join(pair).encode())) for word, pair in contexts.items()]
+
+
 def _telling_cues(examples: DataFrame, staging: Staging) -> list[str]:
-    """All the words and stems that are commoner in toxic examples than chance can explain."""
-    vocabulary = value_function(lambda text: list(set(_plain(text).split())), pa.list_(pa.string()))
+    """All the words and stems that are commoner in toxic examples than chance can explain.
+
+    A word counts against itself once per context, so a passage that toxic texts share counts once.
+    """
+    is_toxic = F.col("label") == 1
     words = staging.store(
-        examples.select("label", vocabulary(F.col("text")).alias("words"))
-        .select("label", F.explode("words").alias("word"))
+        examples.select("label", value_function(_uses, _USES)(F.col("text")).alias("uses"))
+        .select("label", F.inline("uses"))
         .groupBy("word")
-        .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
+        .agg(
+            F.count_distinct(F.when(is_toxic, F.col("context"))).alias("toxic"),
+            F.count_if(~is_toxic).alias("clean"),
+        )
     )
     sums = [F.sum(name).alias(name) for name in ("toxic", "clean")]
     all_toxic, all_clean = words.agg(*sums).first()
