@@ -17,7 +17,7 @@ from lanewise.operators.joins import attach
 from lanewise.sources.environment import Site
 from lanewise.sources.namespaces import Sources
 from lanewise.sources.reporting import ReportingArea
-from lanewise.sources.schemas import NAMESPACE_OF
+from lanewise.sources.schemas import NAMESPACE_OF, SCHEMAS
 
 # The rules of the report tables, restated for the source columns that feed them.
 SOURCE_RULES = {
@@ -95,7 +95,7 @@ def source_namespace_load(spark: SparkSession, site: Site) -> DataFrame:
         ]
         return src[table].agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
-    return union_all(map(profile, NAMESPACE_OF))
+    return union_all(map(profile, SCHEMAS))
 
 
 def report_constraint_check(spark: SparkSession, site: Site) -> DataFrame:

@@ -23,7 +23,9 @@ def four_samples(tmp_path_factory):
     lab.study("Reef", programme="water")
     lab.study("Fen", programme="Water ")
     for name in ("retried", "undecided", "stalled", "idle"):
-        lab.sample(name, REEF, "PL1", "PL1")
+        lab.sample(name)
+    for sample in (RETRIED, UNDECIDED, STALLED, IDLE) * 2:
+        lab.stock(sample, REEF, "PL1")
     lab.stock(RETRIED, FEN, "PL2")
     lab.sample("unstocked")
     lab.reading(IDLE, "2020-01-01")
