@@ -48,6 +48,7 @@ def test_a_timeline_agrees_with_plain_windows(spark, dice, many_partitions):
         F.last("value", True).over(in_order.rowsBetween(Window.unboundedPreceding, -1)),
         F.last("value", True).over(backwards.rowsBetween(Window.unboundedPreceding, -1)),
         F.when(number > 20, F.sum("time").over(in_order.rowsBetween(-20, -1))),
+        F.sum("time").over(in_order) - F.col("time"),
     )
 
     timeline = Timeline.of(rows, ["key"], ["time"])
@@ -56,6 +57,7 @@ def test_a_timeline_agrees_with_plain_windows(spark, dice, many_partitions):
         .with_previous("previous", "value")
         .with_next("next", "value")
         .with_trailing("trailing", F.sum("time"), 20)
+        .with_total_before("total", "time")
     )
 
     assert timeline.sliced.where("key = 0").select("_slice").distinct().count() > 3
