@@ -99,6 +99,7 @@ class _Nodes(NamedTuple):
     """Tries over runs of sorted keys, without single-child nodes. A node indexes each array."""
 
     first: np.ndarray  # its lowest leaf
+    last: np.ndarray  # its highest leaf
     open_bits: np.ndarray  # those below the prefix that its keys share; none for a leaf
     left: np.ndarray  # the right child comes just after it
 
@@ -131,7 +132,7 @@ def _grow_tries(keys: np.ndarray, starts: np.ndarray) -> _Nodes:
             open_bits |= open_bits >> shift
         forks = open_bits != 0
         made += len(first)
-        levels.append((first, open_bits, made + 2 * (np.cumsum(forks) - 1)))
+        levels.append((first, last, open_bits, made + 2 * (np.cumsum(forks) - 1)))
 
         first, last = first[forks], last[forks]
         right_prefix = keys[last] & ~(open_bits[forks] >> 1)
@@ -148,6 +149,7 @@ def _walk(keys: np.ndarray, nodes: _Nodes, pairs: np.ndarray, max_distance: int)
     """Follow node pairs down to linked leaves; returns the lowest leaf that each leaf reaches.
 
     The walk is depth first, a bounded number of pairs at a time, so dense links take no memory.
+    It skips a pair whose leaves all reach each other already, so they take little time either.
     """
     roots = np.arange(len(keys))
     prefix, open_bits, left = keys[nodes.first], nodes.open_bits, nodes.left
@@ -159,7 +161,8 @@ def _walk(keys: np.ndarray, nodes: _Nodes, pairs: np.ndarray, max_distance: int)
         linked = in_budget & (undecided == 0)
         connect(roots, nodes.first[a[linked]], nodes.first[b[linked]])
 
-        deeper = in_budget & (undecided != 0)
+        a, b = a[in_budget & ~linked], b[in_budget & ~linked]
+        deeper = ~_are_connected(nodes, roots, a, b)
         own = left[a[deeper & (a == b)]]
         a, b = a[deeper & (a != b)], b[deeper & (a != b)]
         a_is_higher = open_bits[a] >= open_bits[b]
@@ -170,3 +173,13 @@ def _walk(keys: np.ndarray, nodes: _Nodes, pairs: np.ndarray, max_distance: int)
         steps = range(0, below.shape[1], _PAIRS_PER_STEP)
         pending += [below[:, start : start + _PAIRS_PER_STEP] for start in steps]
     return roots
+
+
+def _are_connected(nodes: _Nodes, roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether all the leaves below both nodes of each pair have one root."""
+    connected = roots[nodes.first[a]] == roots[nodes.first[b]]
+    changes = np.cumsum(np.diff(roots, prepend=0) != 0)
+    for side in (a, b):
+        node = side[connected]
+        connected[connected] = changes[nodes.first[node]] == changes[nodes.last[node]]
+    return connected

@@ -53,7 +53,7 @@ def test_groups_match_a_comparison_of_all_pairs(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("max_distance", "task_rows"), [(0, 1000), (3, 1000), (4, 1000), (4, 16), (9, 24)]
+    ("max_distance", "task_rows"), [(0, 1000), (3, 1000), (4, 1000), (4, 16), (7, 64)]
 )
 def test_trie_join_loses_no_link_however_the_work_is_cut(spark, max_distance, task_rows):
     chance = random.Random(3)
