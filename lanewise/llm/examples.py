@@ -14,6 +14,9 @@ _EXAMPLE_BYTES = 256
 
 _LOTS_PER_DOUBLING = 64
 
+# A text with more than this share of the budget waits until all shorter ones are taken.
+_LONG_SHARE = 0.01
+
 
 def text_reference() -> Column:
     """A column `reference` that stands for a text while examples are chosen."""
@@ -30,10 +33,11 @@ def sample_examples(
     Otherwise they are taken in the order of their hashes, in lots that grow by about 1% each, for
     as long as they fit; the first lot is always taken. Only the chosen texts are shuffled.
     """
-    draw = F.shiftrightunsigned("reference.hash", 1) + 1.0
+    is_long = F.col("reference.size") > _LONG_SHARE * max_bytes
+    draw = F.log2(F.shiftrightunsigned("reference.hash", 1) + 1.0) + 64 * is_long.cast("int")
     candidates = store(
         labelled.where(F.col("label").isNotNull())
-        .select("label", "reference", F.floor(F.log2(draw) * _LOTS_PER_DOUBLING).alias("lot"))
+        .select("label", "reference", F.floor(draw * _LOTS_PER_DOUBLING).alias("lot"))
         .distinct()
     )
     allowance = max_bytes / max(1, candidates.select("label").distinct().count())

@@ -73,6 +73,7 @@ def test_nothing_to_learn_from(spark):
 
 def test_samples_are_bounded_and_keep_a_rare_label_whole(spark):
     rows = [(n, prose(n) if n < 900 else "copy", "common") for n in range(1400)]
+    rows += [(n, f"too long {n} " * 5000, "common") for n in range(60)]
     docs = documents(spark, [*rows, (1, "first", "rare"), (2, "second", "rare"), (3, "unlabelled")])
     labelled = docs.select(F.col("lang").alias("label"), text_reference())
 
