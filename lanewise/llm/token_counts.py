@@ -1,14 +1,15 @@
 """Token counts through a cache of digests, so that no text is ever encoded twice.
 
 The cache is a Parquet table of `content` digests and `n_tokens`, partitioned by the digest of the
-`tokenizer`. It is only appended to. A run that fails or overlaps another can leave an entry twice,
-which is harmless, but cannot leave a wrong one.
+`tokenizer`. Each run appends a folder of its own. One that fails or overlaps another can leave an
+entry twice, which is harmless, but cannot lose one or leave a wrong one.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
+import uuid
 from collections.abc import Callable
 from importlib.metadata import version
 from pathlib import Path
@@ -55,7 +56,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: Path | str, cache_path: str) -
             count = value_function(lambda text: counter.value(text), pa.int64())
             texts = _one_text_each(docs.select(content, "text"), misses)
             counted = texts.select("content", count(readable()).alias("n_tokens"))
-            counted.write.mode("append").parquet(entries)
+            PARQUET.write(counted, f"{entries}/run={uuid.uuid4().hex}")
 
     counts = _read(spark, entries).groupBy("content").agg(F.min("n_tokens").alias("n_tokens"))
     return attach(digests, counts, "content").drop("content")
@@ -71,7 +72,7 @@ def tokenizer_digest(path: Path) -> str:
 
 
 def _read(spark: SparkSession, entries: str) -> DataFrame:
-    paths = [entries] if Folder(spark, entries).names() else []
+    paths = [f"{entries}/{run}" for run in Folder(spark, entries).names()]
     return PARQUET.read(spark, paths, StructType.fromDDL(_ENTRY))
 
 

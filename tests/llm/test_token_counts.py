@@ -39,7 +39,7 @@ def test_only_distinct_misses_are_encoded_and_appended(
     # A wrong count, made up for the test and stored twice, shows that the cache is believed.
     planted = [(hashlib.sha256(b"known").digest(), 77)] * 2
     entries = f"{tmp_path}/tokenizer={tokenizer_digest(byte_bpe)}"
-    table(spark, planted, "content binary, n_tokens long").write.parquet(entries)
+    table(spark, planted, "content binary, n_tokens long").write.parquet(f"{entries}/run=earlier")
     docs = documents(spark, enumerate(["known", "a b", "a b", None, ""]))
 
     for _ in range(2):
