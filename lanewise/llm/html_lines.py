@@ -71,6 +71,7 @@ class _Reader(HTMLParser):
         self._open = [_Element("", _UNMARKED, False)]
         self._depths: Counter[str] = Counter()
         self._pieces: list[str] = []
+        self._owner = self._open[0]
         self._only_links = True
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:

@@ -47,7 +47,7 @@ _SEED = 42
 _USES = pa.list_(pa.struct([("word", pa.string()), ("context", pa.int64())]))
 _HITS = pa.list_(pa.struct([("sentence", pa.int32()), ("cue", pa.int32())]))
 _SENTENCE = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())])
-_VERDICT = pa.struct([("score", pa.float64()), ("offending", pa.list_(_SENTENCE))])
+_ASSESSMENT = pa.struct([("score", pa.float64()), ("offending", pa.list_(_SENTENCE))])
 
 
 class _CueFinder:
@@ -82,7 +82,7 @@ class ToxicityModel:
     leak: float
     finder: _CueFinder
 
-    def judge(self, text: str) -> tuple[float, list[tuple[int, int, float]]]:
+    def assess(self, text: str) -> tuple[float, list[tuple[int, int, float]]]:
         """A text's score, and the span and score of each sentence that offends."""
         hits, edges = self.finder.hits(text)
         if not hits:
@@ -132,18 +132,18 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     above the threshold. A toxic document with no such sentence lists its worst, and a clean one
     none. Null and empty texts get the lowest score.
     """
-    judged = docs.withColumn("score", _verdict(docs, model))
-    return judged.withColumns({name: F.col("score")[name] for name in _VERDICT.names})
+    assessed = docs.withColumn("score", _assessment(docs, model))
+    return assessed.withColumns({name: F.col("score")[name] for name in _ASSESSMENT.names})
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows, unchanged, that score below the threshold; null and empty texts do."""
-    return docs.where(_verdict(docs, model)["score"] < threshold)
+    return docs.where(_assessment(docs, model)["score"] < threshold)
 
 
-def _verdict(docs: DataFrame, model: ToxicityModel) -> Column:
+def _assessment(docs: DataFrame, model: ToxicityModel) -> Column:
     shared = share(docs.sparkSession, model)
-    return value_function(lambda text: shared.value.judge(text), _VERDICT)(readable())
+    return value_function(lambda text: shared.value.assess(text), _ASSESSMENT)(readable())
 
 
 def _plain(text: str) -> str:
