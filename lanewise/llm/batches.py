@@ -12,7 +12,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-_SLICE_BYTES = 2 * 1024 * 1024
+_SLICE_BYTES = 6 * 1024 * 1024
 
 
 def slices(batch: pa.Array | pa.RecordBatch) -> Iterator[pa.Array | pa.RecordBatch]:

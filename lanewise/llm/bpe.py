@@ -7,8 +7,7 @@ encoded where they are read, with no shuffle.
 from __future__ import annotations
 
 import json
-import re
-from array import array
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
@@ -16,13 +15,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 from lanewise.llm.batches import array_function, share
 from lanewise.llm.bpe_automaton import Automaton
+from lanewise.llm.bpe_words import BYTE_LABELS, SPECIAL_MARK, WordSplitter
 from lanewise.llm.documents import readable
-from lanewise.llm.tokenizer_files import WordMemo, steps, works_word_by_word
+from lanewise.llm.tokenizer_files import steps
 
 _IDS = pa.list_(pa.int32())
 _ROUND_TRIP = pa.struct([("ids", _IDS), ("decoded", pa.string())])
@@ -70,36 +68,26 @@ class _Tables:
     def __init__(self, config: dict) -> None:
         _check_supported(config)
         model, vocabulary = config["model"], config["model"]["vocab"]
-        word_end = model.get("end_of_word_suffix") or ""
-        self._inner_symbols = {byte: vocabulary[byte] for byte in ByteLevel.alphabet()}
-        self._last_symbols = {byte: vocabulary[byte + word_end] for byte in ByteLevel.alphabet()}
+        suffixes = ("", model.get("end_of_word_suffix") or "")
+        symbols = np.array([[vocabulary[byte + end] for byte in BYTE_LABELS] for end in suffixes])
+        self._inner_symbols, self._last_symbols = symbols.astype(np.int32)
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-        self._automaton = Automaton(
-            sorted({*self._inner_symbols.values(), *self._last_symbols.values()}),
-            [(vocabulary[left], vocabulary[right], vocabulary[left + right]) for left, right in pairs],
-        )
-
-        self._specials = {token["content"]: token["id"] for token in config["added_tokens"]}
-        longest_first = sorted(self._specials, key=len, reverse=True)
-        self._special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        labels = {token: label for label, token in (vocabulary | self._specials).items()}
+        merges = [(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in pairs]
+        self._automaton = Automaton(np.unique(symbols).tolist(), merges)
+
+        specials = {token["content"]: token["id"] for token in config["added_tokens"]}
+        marked = [SPECIAL_MARK + text.encode() for text in specials]
+        self._special_words = pa.array(marked, pa.binary())
+        self._special_ids = pa.array([[token] for token in specials.values()], _IDS)
+        labels = {token: label for label, token in (vocabulary | specials).items()}
         self._labels = pa.array([labels.get(token) for token in range(max(labels) + 1)])
-
-        no_merges = {"type": "BPE", "vocab": {}, "merges": []}
-        outer = Tokenizer.from_str(json.dumps(config | {"model": no_merges, "added_tokens": []}))
-        self._normalizer, self._splitter = outer.normalizer, outer.pre_tokenizer
-        self._decoder = outer.decoder
-        self._memo = WordMemo(self._encode_text) if works_word_by_word(config) else None
+        self._splitter = WordSplitter(config)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Each text's ids."""
-        if self._memo is None:
-            packed = [self._encode_text(text) for text in texts.to_pylist()]
-        else:
-            packed = [b"".join(self._memo.over(text)) for text in texts.to_pylist()]
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        offsets = np.cumsum([0, *map(len, packed)]) // ids.itemsize
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids)
+        if self._splitter.drops_spaces:
+            return _encode_parts(pc.ascii_split_whitespace(texts), self._encode_texts)
+        return self._encode_texts(texts)
 
     def decode(self, paths: pa.ListArray) -> pa.Array:
         """Emit the label of every arc. Without a decoder, the labels are joined by spaces."""
@@ -110,22 +98,35 @@ class _Tables:
         if labels.null_count:
             offsets = np.append(0, np.cumsum(labels.is_valid()))[offsets]
             labels = labels.drop_null()
-        emitted = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), labels)
-        if self._decoder is None:
+        emitted = _lists(labels, offsets)
+        if (decoder := self._splitter.library.decoder) is None:
             return pc.binary_join(emitted, " ")
-        return pa.array([self._decoder.decode(path) for path in emitted.to_pylist()], pa.string())
-
-    def _encode_text(self, text: str) -> bytes:
-        ids, inner_symbol = array("i"), self._inner_symbols.__getitem__
-        for part in self._special_pattern.split(text):
-            if part in self._specials:
-                ids.append(self._specials[part])
-                continue
-            normal = part if self._normalizer is None else self._normalizer.normalize_str(part)
-            for word, _ in self._splitter.pre_tokenize_str(normal):
-                symbols = [*map(inner_symbol, word[:-1]), self._last_symbols[word[-1]]]
-                ids.fromlist(self._automaton.encode(symbols))
-        return ids.tobytes()
+        return pa.array([decoder.decode(path.as_py()) for path in emitted], pa.string())
+
+    def _encode_texts(self, texts: pa.Array) -> pa.ListArray:
+        return _encode_parts(self._splitter.split(texts), self._encode_words)
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        offsets = np.append(0, np.cumsum(pc.binary_length(words)))
+        letters = np.frombuffer(words.buffers()[2] or b"", np.uint8)[: offsets[-1]]
+        symbols = self._inner_symbols[letters]
+        symbols[offsets[1:] - 1] = self._last_symbols[letters[offsets[1:] - 1]]
+        ids = _lists(*self._automaton.encode(symbols, offsets))
+
+        special = pc.add(pc.index_in(words, self._special_words), len(words))
+        chosen = pc.coalesce(special, pa.array(np.arange(len(words))))
+        return pa.concat_arrays([ids, self._special_ids]).take(chosen)
+
+
+def _encode_parts(parts: pa.ListArray, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+    """The ids of each list's parts, one after another. Each distinct part is encoded once."""
+    coded = parts.flatten().dictionary_encode()
+    ids = encode(coded.dictionary).take(coded.indices)
+    return _lists(ids.values, ids.offsets.take(parts.offsets))
+
+
+def _lists(values: pa.Array | np.ndarray, offsets: pa.Array | np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
 def _check_supported(config: dict) -> None:

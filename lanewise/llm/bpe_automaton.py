@@ -8,18 +8,28 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Sequence
+from itertools import count
 
-# A state is the set of tokens that it has an arc for: a bitmap, in pages that states share.
-State = tuple[bytes, ...]
+import numpy as np
 
 # The ids of a left part, a right part, and the token that they make.
 Merge = tuple[int, int, int]
 
+# A state is the set of tokens that it has an arc for: a bitmap, in pages that states share.
+_State = tuple[bytes, ...]
+
 _PAGE_BITS = 512
+_PAGE_SYMBOLS = 16
+
+# Words advance together, a symbol at a time, until so few are left that they are quicker alone.
+_FEWEST_ABREAST = 8
 
 
 class Automaton:
-    """The tables for some base symbols and the merges over them, in order of priority."""
+    """The tables for some base symbols and the merges over them, in order of priority.
+
+    All arcs with one label lead to the same state, so a state is named by the token just read.
+    """
 
     def __init__(self, symbols: Sequence[int], merges: Sequence[Merge]) -> None:
         spellings = {symbol: chr(symbol) for symbol in symbols}
@@ -29,45 +39,104 @@ class Automaton:
             spellings[merged] = spellings[left] + spellings[right]
 
         bits, bans = _number_tokens(symbols, merges)
-        self._start: State = (b"\xff" * (_PAGE_BITS // 8),) * (len(bits) // _PAGE_BITS + 1)
-        targets = dict.fromkeys(symbols, self._start)
+        self._start = max(spellings) + 1
+        tokens = range(self._start + 1)
+        states = [(b"\xff" * (_PAGE_BITS // 8),) * (len(bits) // _PAGE_BITS + 1)] * len(tokens)
         for (left, right, merged), banned in zip(merges, bans, strict=True):
+            if not (left in spellings and right in spellings and _has(states[left], bits[right])):
+                del spellings[merged]  # earlier merges never leave its parts side by side
+                continue
             # The gadget of a merge: the merged token leads where its right part does, and the left
-            # part now leads to a copy of its old state that the right part cannot leave.
-            targets[merged] = targets[right]
-            targets[left] = _without(targets[left], banned)
+            # part now leads to a copy of its old state that has no arc for the right part.
+            states[merged] = states[right]
+            states[left] = _without(states[left], banned)
 
-        arcs = {}
-        for token, spelling in spellings.items():
-            page, bit = divmod(bits[token], _PAGE_BITS)
-            arcs[spelling] = (len(spelling), page, bit // 8, 1 << bit % 8, token, targets[token])
-        self._width = max(symbols) + 1
-        self._moves, self._fallbacks, self._endings = _spelling_tables(arcs, self._width)
+        self._states, self._state_pages, self._arc_bits = _state_tables(states)
+        self._bits = np.array([bits.get(token, 0) for token in tokens], np.int32)
+        self._lengths = np.array([len(spellings.get(token, "")) for token in tokens], np.int32)
+        self._speller = _Speller(spellings, max(symbols) + 1)
 
-    def encode(self, word: Sequence[int]) -> list[int]:
-        """The labels of the path that spells a word of base symbols, in time linear in its length.
+    def encode(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The labels of the path that spells each word. Both are cut into words by their offsets.
 
         After each symbol, exactly one of the tokens that end there has an arc from the state in
-        which it began.
+        which it began, so the time is linear in the length of the words.
         """
-        moves, fallbacks, endings, width = self._moves, self._fallbacks, self._endings, self._width
-        place, states, arrivals = 0, [self._start], []
-        for symbol in word:
-            while (onward := moves.get(place * width + symbol)) is None:
-                place = fallbacks[place]
-            place = onward
-            for length, page, byte, mask, token, target in endings[place]:
-                if states[-length][page][byte] & mask:
-                    states.append(target)
-                    arrivals.append((length, token))
-                    break
-
-        tokens, end = [], len(arrivals)
-        while end:
-            length, token = arrivals[end - 1]
-            tokens.append(token)
-            end -= length
-        return tokens[::-1]
+        gaps = offsets + np.arange(len(offsets))
+        # The words are laid out with the start state before each. Reading a symbol overwrites it
+        # with the last token of the path up to there.
+        tape = np.insert(symbols.astype(np.int32), offsets[:-1], self._start)
+
+        at, ends = gaps[:-1] + 1, gaps[1:]
+        places = np.zeros(len(at), np.int32)
+        while np.count_nonzero(going := at < ends) >= _FEWEST_ABREAST:
+            at, ends = at[going], ends[going]
+            places = self._speller.move(places[going], tape[at])
+            trying, tokens = at, self._speller.longest[places]
+            while len(trying):
+                tape[trying] = tokens
+                refused = self._lacks_arc(tape, trying, tokens)
+                trying, tokens = trying[refused], self._speller.shorter[tokens[refused]]
+            at = at + 1
+        for place, first, end in zip(places[going], at[going], ends[going], strict=True):
+            self._finish_word(tape, place, range(first, end))
+
+        on_path, at = np.zeros(len(tape), bool), gaps[1:] - 1
+        while len(at := at[tape[at] != self._start]):
+            on_path[at] = True
+            at = at - self._lengths[tape[at]]
+        return tape[on_path], np.append(0, np.cumsum(on_path))[gaps]
+
+    def _finish_word(self, tape: np.ndarray, place: int, positions: range) -> None:
+        for at in positions:
+            place = self._speller.move(place, tape[at])
+            token = self._speller.longest[place]
+            while self._lacks_arc(tape, at, token):
+                token = self._speller.shorter[token]
+            tape[at] = token
+
+    def _lacks_arc(self, tape: np.ndarray, ends: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        states, bits = self._states[tape[ends - self._lengths[tokens]]], self._bits[tokens]
+        pages = self._state_pages[states + bits // _PAGE_BITS]
+        return self._arc_bits[pages + ((bits & _PAGE_BITS - 1) >> 3)] >> (bits & 7) & 1 == 0
+
+
+class _Speller:
+    """Tables that follow a word symbol by symbol and tell which tokens end there (Aho-Corasick).
+
+    A place is a prefix of some token. `longest` is the longest token that each place ends with,
+    and `shorter` the longest other token that each token ends with.
+    """
+
+    def __init__(self, spellings: dict[int, str], width: int) -> None:
+        tokens = {spelling: token for token, spelling in spellings.items()}
+        prefixes = {spelling[:end] for spelling in tokens for end in range(len(spelling) + 1)}
+        places = {prefix: place for place, prefix in enumerate(sorted(sorted(prefixes), key=len))}
+        children = defaultdict(list)
+        for prefix, place in places.items():
+            if prefix:
+                children[prefix[:-1]].append((*divmod(ord(prefix[-1]), _PAGE_SYMBOLS), place))
+
+        self.longest = np.zeros(len(places), np.int32)
+        self.shorter = np.zeros(max(spellings) + 1, np.int32)
+        self._rows = np.zeros((len(places), width // _PAGE_SYMBOLS + 1), np.int32)
+        self._pages = np.zeros((len(places), _PAGE_SYMBOLS), np.int32)
+        for prefix, place in places.items():
+            # A place moves as its longest known suffix does, except to its own children.
+            suffixes = (prefix[start:] for start in count(1))
+            suffix = next(places[suffix] for suffix in suffixes if suffix in places)
+            self._rows[place] = self._rows[suffix]
+            for page, slot, child in children.pop(prefix, ()):
+                self._pages[child] = self._pages[self._rows[place, page]]
+                self._pages[child, slot] = self._rows[place, page] = child
+            self.longest[place] = tokens.get(prefix, self.longest[suffix])
+            if prefix in tokens:
+                self.shorter[tokens[prefix]] = self.longest[suffix]
+
+    def move(self, places: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """The places after one more symbol."""
+        pages = self._rows[places, symbols // _PAGE_SYMBOLS]
+        return self._pages[pages, symbols & _PAGE_SYMBOLS - 1]
 
 
 def _number_tokens(symbols: Sequence[int], merges: Sequence[Merge]) -> tuple[dict, list[range]]:
@@ -94,7 +163,11 @@ def _number_tokens(symbols: Sequence[int], merges: Sequence[Merge]) -> tuple[dic
     return bits, bans
 
 
-def _without(state: State, banned: range) -> State:
+def _has(state: _State, bit: int) -> bool:
+    return bool(state[bit // _PAGE_BITS][bit % _PAGE_BITS // 8] >> bit % 8 & 1)
+
+
+def _without(state: _State, banned: range) -> _State:
     pages, mask = list(state), (1 << banned.stop) - (1 << banned.start)
     for page in range(banned.start // _PAGE_BITS, (banned.stop - 1) // _PAGE_BITS + 1):
         remaining = int.from_bytes(pages[page], "little") & ~(mask >> page * _PAGE_BITS)
@@ -102,18 +175,12 @@ def _without(state: State, banned: range) -> State:
     return tuple(pages)
 
 
-def _spelling_tables(arcs: dict[str, tuple], width: int) -> tuple[dict, list, list]:
-    """Tables that follow a word symbol by symbol and tell which tokens end there (Aho-Corasick).
-
-    A place is a prefix of some token. Its fallback is its longest suffix that is also a place, and
-    its endings are the arcs of all the tokens that it ends with, the longest first.
-    """
-    prefixes = {spelling[:end] for spelling in arcs for end in range(1, len(spelling) + 1)}
-    places, moves, fallbacks, endings = {"": 0}, {}, [None], [()]
-    for place, prefix in enumerate(sorted(prefixes, key=len), start=1):
-        suffixes = (prefix[start:] for start in range(1, len(prefix) + 1))
-        fallback = next(places[suffix] for suffix in suffixes if suffix in places)
-        places[prefix] = moves[places[prefix[:-1]] * width + ord(prefix[-1])] = place
-        fallbacks.append(fallback)
-        endings.append((arcs[prefix], *endings[fallback]) if prefix in arcs else endings[fallback])
-    return moves, fallbacks, endings
+def _state_tables(states: Sequence[_State]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each state's list of pages starts, where each of those starts, and their bytes."""
+    rows = defaultdict(count(0, len(states[0])).__next__)
+    pages = defaultdict(count(0, _PAGE_BITS // 8).__next__)
+    return (
+        np.fromiter((rows[state] for state in states), np.int32),
+        np.fromiter((pages[page] for state in rows for page in state), np.int32),
+        np.frombuffer(b"".join(pages), np.uint8),
+    )

@@ -8,11 +8,10 @@ from collections.abc import Callable, Iterator
 from itertools import chain
 from pathlib import Path
 
-# Split patterns under which no piece runs on from a visible character into a space.
-_SPACE_BOUNDED_PATTERNS = (
-    r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+",
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+",
-)
+# Two split patterns under which no piece runs on from a visible character into a space.
+SPACELESS_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_SPACE_LED_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
 # Normalisers that treat a word alike wherever it stands.
 _WORDWISE_NORMALIZERS = (
     {"type": "NFC"},
@@ -42,8 +41,9 @@ def works_word_by_word(config: dict) -> bool:
     """Whether a tokenizer is known to give the same tokens if a text is cut after every word."""
     splits = steps(config, "pre_tokenizer")
     first = splits[0] if splits else {}
+    pattern = first.get("pattern", {}).get("Regex")
     return (
-        (first.get("use_regex") or first.get("pattern", {}).get("Regex") in _SPACE_BOUNDED_PATTERNS)
+        (first.get("use_regex") or pattern in (SPACELESS_PATTERN, _SPACE_LED_PATTERN))
         and not any(step.get("add_prefix_space") for step in splits)
         and all(step["type"] == "ByteLevel" for step in splits[1:])
         and all(step in _WORDWISE_NORMALIZERS for step in steps(config, "normalizer"))
