@@ -34,9 +34,11 @@ def _plain_letters() -> dict[str, str]:
     return plain
 
 
+_PLAIN_LETTERS = _plain_letters()
+
 # The SQL functions, with their further arguments, that fold lower-case text beyond ASCII.
 _FOLDING_STEPS = [
-    ("translate", *map("".join, zip(*_plain_letters().items(), strict=True))),
+    ("translate", "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values())),
     ("regexp_replace", _COMBINING_ACCENTS, ""),
     *(("replace", ligature, letters) for ligature, letters in _LIGATURES.items()),
 ]
@@ -60,9 +62,16 @@ def fold_sql(text: str) -> str:
     return f"CASE WHEN length({text}) = octet_length({text}) THEN {lower} ELSE {plain} END"
 
 
+def fold_value(value: str) -> str:
+    """`fold` of a constant, worked out here so that plans stay small."""
+    letters = re.sub(_COMBINING_ACCENTS, "", value.rstrip(" ").lower())
+    plain = (_PLAIN_LETTERS.get(letter, letter) for letter in letters)
+    return "".join(_LIGATURES.get(letter, letter) for letter in plain)
+
+
 def equals_text(text: Column | str, value: str) -> Column:
     """Whether the text is a spelling of `value`; null if the text is null."""
-    return fold(text) == fold(F.lit(value))
+    return fold(text) == fold_value(value)
 
 
 def is_any_of(text: Column | str, values: Iterable[str]) -> Column:
@@ -70,18 +79,19 @@ def is_any_of(text: Column | str, values: Iterable[str]) -> Column:
 
     Null text gives null, so it passes neither this filter nor its negation.
     """
-    return fold(text).isin([fold(F.lit(value)) for value in values])
+    return fold(text).isin([fold_value(value) for value in values])
 
 
 def contains_text(text: Column | str, part: str) -> Column:
     """Whether some spelling of `part`, taken literally, occurs in the text."""
-    return fold(text).contains(fold(F.lit(part)))
+    return fold(text).contains(fold_value(part))
 
 
 def recode(code: Column, labels: Mapping[str | int, str]) -> Column:
     """The label of a code; a code without a label passes through as text."""
     text = code.cast("string")
-    labelled = [F.when(equals_text(text, str(known)), label) for known, label in labels.items()]
+    key = fold(text)
+    labelled = [F.when(key == fold_value(str(known)), label) for known, label in labels.items()]
     return F.coalesce(*labelled, text)
 
 

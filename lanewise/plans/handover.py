@@ -105,8 +105,9 @@ def _draft_exports(spark: SparkSession, site: Site, period: Period) -> dict[str,
         return _Draft(export, export.draft(rows, folders), rows.schema)
 
     with open_workspace(spark, site, period) as workspace:
-        lines = billing.export_rows(workspace.src, period, workspace.staging.store)
-        plates = plate_report.plate_rows(workspace.src, period, workspace.log)
+        src, store = workspace.src, workspace.staging.store
+        lines = billing.export_rows(src, period, store)
+        plates = plate_report.plate_rows(src, period, workspace.log, store)
         return {
             billing.EXPORT: draft(billing.EXPORT, lines, *billing.EXPORT_FOLDERS),
             plate_report.EXPORT: draft(plate_report.EXPORT, plate_report.identified(plates)),

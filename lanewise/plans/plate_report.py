@@ -25,7 +25,7 @@ from lanewise.plans.sample_flowcell import STUDY_COLUMNS, representative_rows
 from lanewise.sources.environment import Site
 from lanewise.sources.namespaces import Sources
 from lanewise.sources.reporting import ReportingArea
-from lanewise.sources.staging import Staging
+from lanewise.sources.staging import Staging, Store
 
 KEY = "manifest_plate_barcode"
 EXPORT = "plates"
@@ -148,7 +148,8 @@ def plate_report_changes(
 
     def stored_report(sources: Sources, covered: Period) -> DataFrame:
         with Staging(spark) as staging:
-            plates = plate_rows(sources, covered, RecentLog(sources, covered.cutoff, staging.store))
+            log = RecentLog(sources, covered.cutoff, staging.store)
+            plates = plate_rows(sources, covered, log, staging.store)
             return history.replace(identified(plates)).rows.withColumn("plate_key", fold(KEY))
 
     old, new = stored_report(earlier_src, earlier), stored_report(src, period)
@@ -165,7 +166,7 @@ def plate_report_changes(
 
 
 def _build(workspace: Workspace) -> DataFrame:
-    rows = plate_rows(workspace.src, workspace.period, workspace.log)
+    rows = plate_rows(workspace.src, workspace.period, workspace.log, workspace.staging.store)
     plates = workspace.staging.store(rows)
     workspace.area.quarantine("unidentified_plates").replace(plates.where(~_is_identified()))
     # The dashboard looks plates up by study, so in this order it can skip most of each file.
@@ -184,7 +185,7 @@ def identified(plates: DataFrame) -> DataFrame:
     return plates.where(_is_identified()).select(*COLUMNS)
 
 
-def plate_rows(src: Sources, period: Period, log: RecentLog) -> DataFrame:
+def plate_rows(src: Sources, period: Period, log: RecentLog, store: Store) -> DataFrame:
     """The report's rows, including those that lack a barcode or a study id.
 
     Members are reduced to one row per plate and UUID first. Plain counts then give the numbers of
@@ -210,8 +211,8 @@ def plate_rows(src: Sources, period: Period, log: RecentLog) -> DataFrame:
     ]
     progress = [f"{lab.STAGE_COLUMNS[stage]}_first" for stage in PROGRESS_STAGES]
     plates = (
-        _members(src, period, log)
-        .join(log.activity, "subject_uuid", "left")
+        _members(representative_rows(src, period, log.active_studies(), store))
+        .join(log.activity(), "subject_uuid", "left")
         .groupBy(*plate, "subject_uuid")
         .agg(*summary)
         .groupBy(*plate)
@@ -233,14 +234,14 @@ def plate_rows(src: Sources, period: Period, log: RecentLog) -> DataFrame:
     return listed.select(*COLUMNS, "stock_without_barcode")
 
 
-def _members(src: Sources, period: Period, log: RecentLog) -> DataFrame:
+def _members(samples: DataFrame) -> DataFrame:
     """What each sample brings to its plate.
 
     Stock without a barcode stands alone, under its own id. Taken together it would be one plate
     of any size, and would not tell anyone which rows to correct.
     """
     barcode = F.col("labware_human_barcode")
-    return representative_rows(src, period, log.active_studies()).select(
+    return samples.select(
         fold(barcode).alias("plate_key"),
         F.when(barcode.isNull(), F.col("id_stock_resource_tmp")).alias("stock_without_barcode"),
         "subject_uuid",

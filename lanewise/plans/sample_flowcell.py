@@ -15,6 +15,7 @@ from lanewise.sources.environment import Site
 from lanewise.sources.namespaces import Sources
 from lanewise.sources.reporting import ReportingArea
 from lanewise.sources.schemas import TRACKING_TABLES
+from lanewise.sources.staging import Store, materialize
 
 logger = logging.getLogger(__name__)
 
@@ -64,7 +65,9 @@ def sample_flowcell_report(
     return report
 
 
-def representative_rows(src: Sources, period: Period, active_studies: DataFrame) -> DataFrame:
+def representative_rows(
+    src: Sources, period: Period, active_studies: DataFrame, store: Store = materialize
+) -> DataFrame:
     """One row per sample with stock in an active study: its first stock row and first loading.
 
     Some pipelines never measure a dilution, so unmeasured samples stay. A sample that was measured,
@@ -72,7 +75,7 @@ def representative_rows(src: Sources, period: Period, active_studies: DataFrame)
     """
     stocked = src["stock_resource"].join(active_studies.select(*STUDY_COLUMNS), "id_study_tmp")
     first = lowest_row(["id_stock_resource_tmp"], ["labware_human_barcode", *STUDY_COLUMNS])
-    first_stock = (
+    first_stock = store(
         stocked.groupBy("id_sample_tmp")
         .agg(first.alias("first"))
         .select("id_sample_tmp", "first.*")

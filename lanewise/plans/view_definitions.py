@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 
 from lanewise import vocabulary as lab
-from lanewise.functions.text import fold_sql
+from lanewise.functions.text import fold_sql, fold_value
 from lanewise.operators import sequencing
 from lanewise.operators.billing import SHARE_TYPE
 from lanewise.period import Period
@@ -198,7 +198,7 @@ def _type_ids(sources: str, kind: str, name: str) -> str:
 
 
 def _key(value: object) -> str:
-    return fold_sql(f"'{value}'")
+    return f"'{fold_value(str(value))}'"
 
 
 def _is_any_of(text: str, values: Iterable[str]) -> str:

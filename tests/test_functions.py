@@ -42,6 +42,8 @@ def test_folding_equates_the_same_letters_as_the_database_collation(spark):
 
     collated = groups(F.collate("value", "UNICODE_CI_AI_RTRIM"))
     assert groups(text.fold("value")) == groups(text.fold(F.col("value"))) == collated
+    keys = values.select("value", text.fold("value")).collect()
+    assert all(text.fold_value(value) == key for value, key in keys)
 
 
 def test_folding_keeps_every_other_difference(apply):

@@ -66,6 +66,7 @@ def test_a_night_reads_the_roles_once_and_aggregates_only_its_cohorts(plan_of):
 def test_reports_on_demand_aggregate_only_their_cohorts(plan_of, job):
     plan = plan_of(job)
 
+    assert len(scans(plan, "event_roles")) == 1
     assert_scales(plan)
     assert_narrowed_before_aggregation(plan)
 
