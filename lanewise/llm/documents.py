@@ -35,7 +35,7 @@ def identity() -> Column:
 def fetch(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """One whole document for each `identity` row of `wanted`, with that row's other columns.
 
-    This is the only step of an operator that shuffles texts, and repeated rows travel once.
+    This shuffles the texts, so operators do it last. Repeated rows merge before they travel.
     """
     added = [name for name in wanted.columns if name != "identity"]
     kept = [f"`{name.replace('`', '``')}`" for name in docs.drop(*added).columns]

@@ -7,7 +7,6 @@ whole mix. No step gathers a source in one task, or the list of sources on one m
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
