@@ -48,13 +48,14 @@ V2_COLUMNS = (
 HEADINGS = {"sbs_version": "v1/1.5"}
 
 _TEXT_KEYS = ("study_id", "project_cost_code", "platform", "qc_outcome", "sp", "batch_id")
-V2_LISTS = ("study_name", *_KIT, "sbs_version", "read1", "read2")
+_UNGROUPED = ("study_name", *_KIT, "sbs_version", "read1", "read2")
 
 V1_TEXT_KEYS = (*_TEXT_KEYS, "rp__workflow_type")
-V1_DETAILS = (*V2_LISTS, "xp", "library")
+V1_DETAILS = (*_UNGROUPED, "xp", "library")
 V1_ORDER = ("qc_complete_date", "id_run", "id_iseq_flowcell_tmp", "lane_entry")
 
 V2_TEXT_KEYS = (*_TEXT_KEYS, "xp", "library", "stock_plate_barcode")
+V2_LISTS = _UNGROUPED
 V2_ORDER = (
     "study_name",
     "project_cost_code",
