@@ -1,17 +1,17 @@
 """What the jobs of `quality` return, in DuckDB SQL."""
 
 from lanewise.plans.shared_sql import RUN_LANES, key, statement, uuid_digits
-from lanewise.sources.schemas import NAMESPACE_OF
+from lanewise.sources.schemas import NAMESPACE_OF, SCHEMAS
 
 _UNION = " UNION ALL "
 
 SOURCE_NAMESPACE_LOAD = _UNION.join(
     f"""
-    SELECT '{namespace}' AS source_namespace, '{table}' AS table_name, column_name,
+    SELECT '{NAMESPACE_OF[table]}' AS source_namespace, '{table}' AS table_name, column_name,
         (SELECT count(*) FROM {table}) AS row_count, null_count
     FROM (SELECT count(*) - count(COLUMNS(*)) FROM {table})
     UNPIVOT (null_count FOR column_name IN (COLUMNS(*)))"""
-    for table, namespace in NAMESPACE_OF.items()
+    for table in SCHEMAS
 )
 
 
