@@ -39,5 +39,7 @@ def fetch(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """
     added = [name for name in wanted.columns if name != "identity"]
     kept = [f"`{name.replace('`', '``')}`" for name in docs.drop(*added).columns]
-    rows = docs.select(identity(), F.struct(*kept).alias("row")).dropDuplicates(["identity"])
+    # Keys that differed even in which fields may be null would make the join shuffle once more.
+    key = identity().cast(wanted.schema["identity"].dataType).alias("identity")
+    rows = docs.select(key, F.struct(*kept).alias("row")).dropDuplicates(["identity"])
     return rows.join(wanted, "identity").select("row.*", *added)

@@ -101,5 +101,14 @@ def test_null_ids_repeated_rows_and_clashing_columns(spark):
     assert rows_of(kept, "doc_id", "text") == [(None, b), (3, " "), *sorted([(7, a), (7, c)])]
 
 
+def test_kept_texts_are_shuffled_once(spark, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+    drop_near_duplicates(documents(spark, [(1, "a"), (2, "b")])).explain()
+
+    before_the_texts_are_read = capsys.readouterr().out.partition("Scan")[0]
+    assert before_the_texts_are_read.count("Exchange") == 1
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
