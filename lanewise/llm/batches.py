@@ -12,7 +12,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-_SLICE_BYTES = 6 * 1024 * 1024
+_SLICE_BYTES = 2 * 1024 * 1024
 
 
 def slices(batch: pa.Array | pa.RecordBatch) -> Iterator[pa.Array | pa.RecordBatch]:
@@ -33,6 +33,7 @@ def array_function(
     def run(batches: typing.Iterator[pa.Array]) -> typing.Iterator[pa.Array]:
         for batch in batches:
             yield from map(compute, slices(batch))
+            pa.default_memory_pool().release_unused()
 
     # The optimiser may copy a deterministic call into each filter and column that uses its result.
     return F.arrow_udf(run, from_arrow_type(result)).asNondeterministic()
