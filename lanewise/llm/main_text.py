@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from lanewise.llm.batches import value_function
 from lanewise.llm.documents import readable
 from lanewise.llm.html_lines import Line, content_lines
-from lanewise.operators.joins import attach, broadcast_if_small
+from lanewise.operators.joins import attach
 from lanewise.operators.timeline import Timeline
 from lanewise.sources.staging import Staging, materialize
 
@@ -52,7 +52,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         F.lower(F.regexp_extract("url", _URL, 1)).alias("host"),
         F.rtrim(F.regexp_extract(readable("url"), _URL, 2), F.lit("/")).alias("path"),
     )
-    paired = attach(located, broadcast_if_small(_neighbours(located)), "host", "path", how="left")
+    paired = attach(located, _neighbours(located), "host", "path", how="left")
     result = value_function(lambda page: _difference(**page), _RESULT)
     page = F.struct("html", "path", "neighbours")
     return paired.select("page_id", "url", result(page).alias("result")).select(
