@@ -1,7 +1,7 @@
 """Sharding by a k-d tree, so that shards are equal in bytes and alike in their metadata.
 
 A reader who wants one language, source or range of lengths then opens few shards. Everything here
-is a DataFrame operation, and only a few numbers per row are sorted; texts move once, when written.
+is a DataFrame operation, and only a few numbers per row are sorted; texts move only when written.
 """
 
 from __future__ import annotations
@@ -49,19 +49,20 @@ def assign_shards(
     if (target_bytes is None) == (shards is None) or (target_bytes or shards or 0) < 1:
         raise ValueError("Give either target_bytes or shards, as a positive number")
     with Staging(rows.sparkSession) as staging:
+        # A row's node is the shards from its `shard` to just before its `end`.
         points = staging.store(
             rows.select(
                 F.struct(*keep).alias("row"),
                 F.zeroifnull(size).cast("long").alias("size"),
                 F.array(*(_coordinate(rows, dimension) for dimension in dimensions)).alias("point"),
+                F.lit(0).alias("shard"),
             )
         )
         total, *extents = points.agg(F.sum("size"), *map(_extent, range(len(dimensions)))).first()
         total = total or 0
         shards = shards or max(1, -(-total // target_bytes))
 
-        # A node is the shards from `shard` to just before `end`.
-        points = points.withColumns({"shard": F.lit(0), "end": F.lit(shards)})
+        points = points.withColumn("end", F.lit(shards))
         for depth in range((shards - 1).bit_length()):
             points = _split(points, depth, extents, total / shards, staging.store)
 
@@ -106,15 +107,15 @@ def _split(
     if 2**depth <= _BROADCAST_NODES:
         axes = F.broadcast(axes)
     projected = points.join(axes, "shard").withColumn("along", F.get("point", F.col("axis")))
-    line = Timeline.of(projected.drop("axis"), [], ["shard", "along", "row", "size"], store)
 
     shard, end = F.col("shard"), F.col("end")
     middle = F.shiftright(shard + end, 1)
     goes_left = (middle > shard) & (F.col("before") + F.col("size") / 2 < middle * shard_bytes)
-    return line.with_total_before("before", "size").rows.select(
-        "row",
-        "size",
-        "point",
-        F.when(goes_left, shard).otherwise(middle).alias("shard"),
-        F.when(goes_left, middle).otherwise(end).alias("end"),
-    )
+    child = {
+        "shard": F.when(goes_left, shard).otherwise(middle),
+        "end": F.when(goes_left, middle).otherwise(end),
+    }
+    with Staging(points.sparkSession) as level:
+        line = Timeline.of(projected, [], ["shard", "along", "row", "size"], level.store)
+        moved = line.with_total_before("before", "size").rows.withColumns(child)
+        return store(moved.select(points.columns))
