@@ -41,9 +41,9 @@ class Recipe:
 class Mix:
     """The plan of a mix, without its texts.
 
-    `members` has a row per input row, with its `identity`, `source`, `size`, `offset` among its
-    source's words, `source_size` and `target`. `seats` has a row per block, with its `source`, its
-    number as that source's `seat`, its `shard` and its `slot` there.
+    `members` has a row per input row, with its `identity`, `source`, `size`, seeded `draw`,
+    `offset` among its source's words, `source_size` and `target`. `seats` has a row per block,
+    with its `source`, its number as that source's `seat`, its `shard` and its `slot` there.
     """
 
     members: DataFrame
@@ -94,10 +94,32 @@ class Mix:
         return members.withColumn("taken", F.zeroifnull(F.when(F.col("size") > 0, F.col("taken"))))
 
     def documents(self, docs: DataFrame) -> DataFrame:
-        """The mixed rows, unchanged, each as often as it is taken, to the nearest whole time."""
-        times = F.round(F.col("taken") / F.col("size")).cast("int")
-        copies = F.explode(F.array_repeat("identity", times)).alias("identity")
-        return fetch(docs, self.taken().where(F.col("size") > 0).select(copies))
+        """The mixed rows, unchanged, each as often as it is taken, to the nearest whole time.
+
+        One arc of a source's ring is taken once more than the rest, so two ranges of draws say how
+        often any row is taken, and texts are repeated where they are read. Only rows on the edge of
+        a range are shuffled: those with one id have one draw, yet may lie on both sides of it.
+        """
+        draw, times = F.col("draw"), F.round(F.col("taken") / F.col("size")).cast("int")
+        counted = materialize(
+            self.taken()
+            .where(F.col("size") > 0)
+            .select("source", "draw", "offset", "identity", times.alias("times"))
+        )
+        ranges = broadcast_if_small(materialize(_ranges_of_draws(counted)))
+        on_edge = F.array_contains(F.concat("ranges.first", "ranges.last"), draw)
+        around = F.filter("ranges", lambda limits: draw.between(limits["first"], limits["last"]))
+        innermost = F.array_max(around)
+
+        rows = docs.where(F.regexp_like("text", F.lit(_WORD)))
+        rows = rows.select("source", _draw(self.recipe), F.struct("*").alias("row"))
+        rows = attach(rows, ranges, "source")
+        repeats = F.explode(F.array_repeat(F.lit(0), innermost["times"]))
+        within = rows.where(~on_edge).select("row", repeats).select("row.*")
+
+        copies = F.explode(F.array_repeat("identity", "times")).alias("identity")
+        wanted = attach(counted, ranges, "source").where(on_edge).select(copies)
+        return within.union(fetch(rows.where(on_edge).select("row.*"), wanted))
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -> Mix:
@@ -109,10 +131,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe())
     """
     with Staging(docs.sparkSession) as staging:
         size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")
-        draw = F.xxhash64(F.lit(recipe.seed), "doc_id")
-        sized = staging.store(
-            docs.select(identity(), "source", size.alias("size"), draw.alias("draw"))
-        )
+        sized = staging.store(docs.select(identity(), "source", size.alias("size"), _draw(recipe)))
         sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
         sources = attach(sources, weights.select("source", "weight"), "source", how="left")
         targets = _targets(staging.store(sources), recipe, staging.store)
@@ -122,7 +141,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe())
         seats = _apportion(targets, round(round(words) / block_words), block_words, recipe)
 
         rings = Timeline.of(sized, ["source"], ["draw", "identity"], staging.store)
-        members = rings.with_total_before("offset", "size").rows.drop("draw")
+        members = rings.with_total_before("offset", "size").rows
         members = materialize(attach(members, broadcast_if_small(targets), "source"))
     return Mix(members, seats, block_words, recipe)
 
@@ -135,6 +154,24 @@ def repeating_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     return numbered.select("source", F.get(F.lit(list(cycle)), turn).alias("weight"))
 
 
+def _draw(recipe: Recipe) -> Column:
+    return F.xxhash64(F.lit(recipe.seed), "doc_id").alias("draw")
+
+
+def _ranges_of_draws(counted: DataFrame) -> DataFrame:
+    """Each source's `ranges`: the `first` and `last` draw that is taken each number of `times`.
+
+    There are two at most. If one lies within the other, it is that with the later `start`.
+    """
+    first, last = F.min("draw").alias("first"), F.max("draw").alias("last")
+    return (
+        counted.groupBy("source", "times")
+        .agg(F.min("offset").alias("start"), first, last)
+        .groupBy("source")
+        .agg(F.collect_list(F.struct("start", "first", "last", "times")).alias("ranges"))
+    )
+
+
 def _limit(recipe: Recipe) -> Column:
     return F.col("source_size") * recipe.max_epochs
 

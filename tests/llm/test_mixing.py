@@ -92,6 +92,38 @@ def test_the_seed_alone_decides_which_documents_are_mixed(spark):
     assert mixed(docs.repartition(5), seed=1) == first != mixed(docs, seed=2)
 
 
+def test_documents_are_repeated_as_planned_even_where_ids_and_rows_repeat(spark):
+    chance = random.Random(5)
+    id_choices = [range(10_000), range(6), [None, None, 1, 2, 3], [7]]
+    weights = {f"s{n}": chance.uniform(1, 8) for n in range(48)}
+    rows = [
+        (chance.choice(id_choices[n % 4]), "w " * chance.randint(0, 5), "en", source)
+        for n, source in enumerate(weights)
+        for _ in range(chance.choice([1, 20, 30, 40]))
+    ]
+    docs = documents(spark, rows)
+    mix = mix_sources(docs, weights_of(spark, **weights), Recipe(max_epochs=3))
+
+    mixed = Counter(rows_of(mix.documents(docs), "doc_id", "text", "source"))
+
+    planned = Counter()
+    for row in mix.taken().where("size > 0").collect():
+        times = int(row.taken / row.size + 0.5)
+        planned[row.identity.doc_id, "w " * row.size, row.source] += times
+    assert mixed == planned
+
+
+def test_texts_within_a_range_are_repeated_without_a_shuffle(spark, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    docs = documents(spark, [(n, "w w", "en", "a") for n in range(10)])
+
+    mix_sources(docs, weights_of(spark, a=1)).documents(docs).explain()
+
+    before_the_texts_are_read = capsys.readouterr().out.partition("Scan")[0]
+    assert "Generate" in before_the_texts_are_read
+    assert "Exchange" not in before_the_texts_are_read
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None, "a"), (2, "", None, None)]])
 def test_nothing_to_mix(spark, rows):
     mix = mix_sources(documents(spark, rows), weights_of(spark, a=1))
