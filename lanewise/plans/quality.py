@@ -13,11 +13,12 @@ from lanewise.functions.text import fold
 from lanewise.operators import constraints, sequencing
 from lanewise.operators.constraints import NOT_NULL, UNIQUE, Rule, max_lengths
 from lanewise.operators.grouping import union_all
-from lanewise.operators.joins import attach
+from lanewise.operators.joins import attach, shuffled
 from lanewise.sources.environment import Site
 from lanewise.sources.namespaces import Sources
 from lanewise.sources.reporting import ReportingArea
 from lanewise.sources.schemas import NAMESPACE_OF, SCHEMAS
+from lanewise.sources.staging import materialize
 
 # The rules of the report tables, restated for the source columns that feed them.
 SOURCE_RULES = {
@@ -224,23 +225,26 @@ def resent_event_groups(spark: SparkSession, site: Site) -> DataFrame:
 
     An event's cast is its set of roles and subjects, which can be of any size. Casts are compared
     by their size and a 192-bit fingerprint that does not depend on order, so none is collected.
+    Copies share their lowest and highest member hash, which repeated roles do not change, so only
+    events that agree in those need their roles told apart.
     """
     src = Sources(spark, site)
-    occasion = ["event_type_id", "occured_at"]
-    events = src["lab_events"].select("event_id", *occasion).dropna()
-    shared_occasions = events.groupBy(*occasion).count().where(F.col("count") > 1)
-    candidates = attach(events, shared_occasions, *occasion, how="left_semi")
-    casts = (
-        src["event_roles"]
-        .select("event_id", "role_type_id", "subject_id")
+    occasion, member = ["event_type_id", "occured_at"], ["role_type_id", "subject_id"]
+    roles = src["event_roles"].select("event_id", *member).dropna()
+    extremes = F.hash(F.min(F.hash(*member)), F.max(F.hash(*member))).alias("extremes")
+    events = (
+        src["lab_events"]
+        .select("event_id", *occasion)
         .dropna()
-        .join(candidates, "event_id")
+        .join(shuffled(roles.groupBy("event_id").agg(extremes)), "event_id")
+    )
+    alike = events.groupBy(*occasion, "extremes").count().where(F.col("count") > 1)
+    candidates = attach(events, alike, *occasion, "extremes", how="left_semi").drop("extremes")
+    casts = (
+        materialize(roles.join(materialize(candidates), "event_id"))
         .distinct()
         .groupBy("event_id", *occasion)
-        .agg(
-            F.count("*").alias("cast_size"),
-            _set_fingerprint(["role_type_id", "subject_id"]).alias("fingerprint"),
-        )
+        .agg(F.count("*").alias("cast_size"), _set_fingerprint(member).alias("fingerprint"))
     )
     return (
         casts.groupBy(*occasion, "cast_size", "fingerprint")

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from lanewise.plans import billing, event_log, finance, nightly, sample_flowcell, sample_report
+from lanewise.plans.quality import resent_event_groups
 from lanewise.plans.studies import study_stage_funnel
 
 
@@ -109,3 +110,21 @@ def test_the_cutoff_reaches_the_scan_and_metadata_is_not_read(plan_of):
 
 def test_top_studies_are_cut_down_before_the_shuffle(plan_of):
     assert re.search("WindowGroupLimit .* Partial", plan_of(finance.top_studies_per_platform))
+
+
+def test_roles_are_told_apart_only_for_events_whose_casts_look_alike(plan_of):
+    plan = plan_of(resent_event_groups)
+
+    assert re.search(r"Aggregate\(keys=\[event_id#\d+L\], functions=\[partial_min\(hash", plan)
+    assert re.search(r"keys=\[event_type_id#\d+L, occured_at#\d+, extremes#\d+\]", plan)
+
+
+def test_jobs_keep_tasks_small_unless_the_session_says_otherwise(spark, messy_tables):
+    task_size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    plain, tuned = spark.newSession(), spark.newSession()
+    tuned.conf.set(task_size, "1g")
+
+    for session in (plain, tuned):
+        resent_event_groups(session, messy_tables)
+
+    assert (plain.conf.get(task_size), tuned.conf.get(task_size)) == ("16m", "1g")
