@@ -29,7 +29,9 @@ def billing_v1(sources: str, period: Period) -> str:
 
 def billing_v2(sources: str, period: Period) -> str:
     """The second billing report."""
-    lists = {name: _text_list(name) for name in billing.V2_LISTS}
+    details = {name: _text_list(name) for name in billing.V2_LISTS}
+    # A line has the samples of one plate. A distinct count would shuffle all its lists for each.
+    details["num_samples"] = "bigint(size(collect_set(counted_sample)))"
     return f"""
         WITH {_billable_rows(sources, period)},
         plates AS (
@@ -40,7 +42,7 @@ def billing_v2(sources: str, period: Period) -> str:
             LEFT JOIN {sources}stock_resource stock ON stock.id_sample_tmp = known.id_sample_tmp
         ),
         charged AS (SELECT * FROM billable JOIN plates ON id_sample_tmp <=> loaded_sample)
-        SELECT * FROM ({_billing_lines(billing.V2_COLUMNS, billing.V2_TEXT_KEYS, lists)})
+        SELECT * FROM ({_billing_lines(billing.V2_COLUMNS, billing.V2_TEXT_KEYS, details)})
         ORDER BY {", ".join(billing.V2_ORDER)}"""
 
 

@@ -4,6 +4,7 @@ import csv
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 
@@ -15,6 +16,7 @@ from lanewise.plans.sample_flowcell import sample_flowcell_report
 from lanewise.plans.views import deploy_views
 from lanewise.sources.exports import Export
 from lanewise.sources.files import Folder
+from lanewise.sources.reporting import ReportingArea
 from tests.comparison import assert_same_rows, rows_of, run_sql
 
 
@@ -48,6 +50,20 @@ def test_the_tracking_view_shows_the_plate_report(reader, messy_tables):
     assert_same_rows(found, run_sql(PER_PLATE_REPORT_REFRESH, messy_tables))
 
 
+def test_the_second_billing_view_shuffles_its_lists_once(reader, capsys):
+    reader.table("deployed.billing_report_view_v2").explain("formatted")
+
+    plan = capsys.readouterr().out
+    assert "partial_collect_set" in plan and "merge_collect_set" not in plan
+
+
+def test_a_load_is_landed_in_compact_files(spark, lab):
+    landed = ReportingArea(spark, lab.save()).landed("event_roles").replace(spark.range(0, 9, 1, 1))
+
+    [file] = landed.rows.inputFiles()
+    assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
+
+
 def test_views_show_a_new_load_without_being_deployed_again(spark, lab):
     study = lab.study("A")
     sample = lab.sample("1", study, "PL1")
