@@ -57,7 +57,7 @@ def customer_products(src: Sources, lanes: DataFrame) -> DataFrame:
 
 
 def per_stock_plate(src: Sources, rows: DataFrame) -> DataFrame:
-    """Repeat billable rows for each `stock_plate_barcode` that their sample is stocked on.
+    """Repeat flowcell rows for each `stock_plate_barcode` that their sample is stocked on.
 
     `weight` counts the stock rows that a result row stands for. A sample without stock keeps one
     row of weight 1, and so does an unknown one, whose `known_sample` is null. Giving those a row

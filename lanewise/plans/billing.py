@@ -150,12 +150,12 @@ def lane_shares(spark: SparkSession, site: Site, period: Period = DEFAULT_PERIOD
     )
 
 
-def rows_with_kits(src: Sources, period: Period) -> DataFrame:
-    """The billable rows with their kit details, under the names that the reports use."""
+def rows_with_kits(src: Sources, period: Period, *carried: str) -> DataFrame:
+    """The billable rows with kit details, as the reports name them, and `carried` columns."""
     rows = billing.billable_rows(src, period, sequencing.kit_details)
     counted = ("lane_key", "lane_position", "id_sample_tmp", "q20_yield")
     return rows.withColumnRenamed("cost_code", "project_cost_code").select(
-        *V1_TEXT_KEYS, *V1_DETAILS, *V1_ORDER, *counted
+        *V1_TEXT_KEYS, *V1_DETAILS, *V1_ORDER, *counted, *carried
     )
 
 
@@ -167,15 +167,21 @@ def export_rows(src: Sources, period: Period, store: Store) -> DataFrame:
 
 
 def _lines_by_stock_plate(src: Sources, period: Period, store: Store) -> DataFrame:
+    """Plates are joined while rows are narrow, and lanes last, which leaves a line's rows together.
+
+    A line has the samples of one plate, so they are counted as a set. A distinct count would
+    shuffle all the line's lists once for each of them.
+    """
     weight = F.col("weight")
-    rows = billing.per_stock_plate(src, rows_with_kits(src, period))
+    plated = src.replacing(iseq_flowcell=billing.per_stock_plate(src, src["iseq_flowcell"]))
+    rows = rows_with_kits(plated, period, "stock_plate_barcode", "known_sample", "weight")
     lines = group_by_text(
         billing.with_lane_share(rows, weight, store),
         V2_TEXT_KEYS,
         *(F.collect_set(F.col(name).cast("string")).alias(name) for name in V2_LISTS),
         F.min("qc_complete_date").alias("qc_complete_date"),
         billing.lanes_billed().cast("double").alias("total"),
-        F.count_distinct("known_sample").alias("num_samples"),
+        F.size(F.collect_set("known_sample")).cast("long").alias("num_samples"),
         rounded_mean(F.col("q20_yield"), weight, YIELD_PLACES).alias("q20yield"),
         exact_keys=["lane_position"],
     )

@@ -37,6 +37,12 @@ def steps_above(plan, scan):
     return "\n".join(steps)
 
 
+def shuffle_keys(plan, table):
+    """The first key of each shuffle that the rows of a table's only scan pass through."""
+    [scan] = scans(plan, table)
+    return re.findall(r"Exchange hashpartitioning\((\w+)", steps_above(plan, scan))
+
+
 def assert_scales(plan):
     for step in ("Cartesian", "NestedLoop", "Expand", "Window", "BatchEval"):
         assert step not in plan
@@ -128,3 +134,10 @@ def test_jobs_keep_tasks_small_unless_the_session_says_otherwise(spark, messy_ta
         resent_event_groups(session, messy_tables)
 
     assert (plain.conf.get(task_size), tuned.conf.get(task_size)) == ("16m", "1g")
+
+
+def test_exported_lines_are_summed_where_their_products_meet_their_lanes(plan_of):
+    plan = plan_of(billing.billing_export_files)
+
+    assert shuffle_keys(plan, "iseq_product_metrics") == ["id_iseq_flowcell_tmp", "id_run"]
+    assert "merge_collect_set" not in plan
