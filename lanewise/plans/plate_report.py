@@ -210,9 +210,10 @@ def plate_rows(src: Sources, period: Period, log: RecentLog, store: Store) -> Da
         for name, condition in counted_if.items()
     ]
     progress = [f"{lab.STAGE_COLUMNS[stage]}_first" for stage in PROGRESS_STAGES]
+    subjects = src["event_subjects"].select("subject_id", "subject_uuid")
     plates = (
         _members(representative_rows(src, period, log.active_studies(), store))
-        .join(log.activity(), "subject_uuid", "left")
+        .join(log.activity(subjects), "subject_uuid", "left")
         .groupBy(*plate, "subject_uuid")
         .agg(*summary)
         .groupBy(*plate)

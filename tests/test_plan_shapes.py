@@ -141,3 +141,11 @@ def test_exported_lines_are_summed_where_their_products_meet_their_lanes(plan_of
 
     assert shuffle_keys(plan, "iseq_product_metrics") == ["id_iseq_flowcell_tmp", "id_run"]
     assert "merge_collect_set" not in plan
+
+
+def test_a_night_shuffles_roles_narrow_and_widens_them_per_subject(plan_of):
+    plan = plan_of(nightly.run_refreshes)
+
+    assert shuffle_keys(plan, "event_roles") == ["event_id"]
+    above_widening = re.findall(r"(.*)\n.*Aggregate\(keys=\[subject_id.*partial_min\(CASE", plan)
+    assert above_widening and not any("Exchange" in step for step in above_widening)
