@@ -149,3 +149,10 @@ def test_a_night_shuffles_roles_narrow_and_widens_them_per_subject(plan_of):
     assert shuffle_keys(plan, "event_roles") == ["event_id"]
     above_widening = re.findall(r"(.*)\n.*Aggregate\(keys=\[subject_id.*partial_min\(CASE", plan)
     assert above_widening and not any("Exchange" in step for step in above_widening)
+
+
+def test_only_samples_that_share_a_composite_id_are_merged(plan_of):
+    plan = plan_of(sample_report.per_sample_report_refresh)
+
+    beneath_merging = plan[plan.index("partial_min_by(manifest_uploaded") :]
+    assert "LeftSemi" in re.search(r"Join .*", beneath_merging).group()
