@@ -17,12 +17,13 @@ from lanewise.operators import eventlog
 from lanewise.operators.changes import differences
 from lanewise.operators.constraints import NOT_NULL, Rule, max_lengths
 from lanewise.operators.grouping import render_lists
-from lanewise.operators.joins import attach
+from lanewise.operators.joins import attach, shuffled
 from lanewise.operators.recent_log import RecentLog
 from lanewise.period import DEFAULT_PERIOD, Period
 from lanewise.plans.refresh import Refresh, ReportTable, Workspace, open_workspace
 from lanewise.plans.sample_flowcell import STUDY_COLUMNS, representative_rows
 from lanewise.sources.environment import Site
+from lanewise.sources.formats import COMPACT_PARQUET
 from lanewise.sources.namespaces import Sources
 from lanewise.sources.reporting import ReportingArea
 from lanewise.sources.staging import Staging, Store
@@ -147,7 +148,7 @@ def plate_report_changes(
     history = ReportingArea(spark, site).table("per_plate_report_history")
 
     def stored_report(sources: Sources, covered: Period) -> DataFrame:
-        with Staging(spark) as staging:
+        with Staging(spark, COMPACT_PARQUET) as staging:
             log = RecentLog(sources, covered.cutoff, staging.store)
             plates = plate_rows(sources, covered, log, staging.store)
             return history.replace(identified(plates)).rows.withColumn("plate_key", fold(KEY))
@@ -189,12 +190,14 @@ def plate_rows(src: Sources, period: Period, log: RecentLog, store: Store) -> Da
     """The report's rows, including those that lack a barcode or a study id.
 
     Members are reduced to one row per plate and UUID first. Plain counts then give the numbers of
-    distinct samples, where seven distinct counts would copy every row seven times.
+    distinct samples, where seven distinct counts would copy every row seven times. The join for a
+    plate's manifest brings its members together, so no half-built summaries are shuffled, and
+    studies are described only once there is one row per plate.
     """
     plate = ("plate_key", "stock_without_barcode")
     summary = [
         F.min(KEY).alias(KEY),
-        F.min("study").alias("study"),
+        F.min("id_study_tmp").alias("id_study_tmp"),
         *(F.min(f"{step}_first").alias(f"{step}_first") for step in _STEPS),
         *(F.max(f"{step}_last").alias(f"{step}_last") for step in _STEPS),
         *(F.bool_or(result).alias(result) for result in ("failed", "passed")),
@@ -206,22 +209,26 @@ def plate_rows(src: Sources, period: Period, log: RecentLog, store: Store) -> Da
         "sequencing_qc_pass_samples": F.col("passed"),
     }
     counts = [
-        F.count(F.when(condition, F.col("subject_uuid"))).cast("int").alias(name)
+        F.count_if(condition & F.col("has_uuid")).cast("int").alias(name)
         for name, condition in counted_if.items()
     ]
     progress = [f"{lab.STAGE_COLUMNS[stage]}_first" for stage in PROGRESS_STAGES]
     subjects = src["event_subjects"].select("subject_id", "subject_uuid")
+    samples = representative_rows(src, period, log.active_studies().select("id_study_tmp"), store)
     plates = (
-        _members(representative_rows(src, period, log.active_studies(), store))
+        _members(samples)
         .join(log.activity(subjects), "subject_uuid", "left")
         .groupBy(*plate, "subject_uuid")
         .agg(*summary)
+        .withColumn("has_uuid", F.col("subject_uuid").isNotNull())
+        .join(shuffled(store(log.manifests_created())), "plate_key", "left")
         .groupBy(*plate)
-        .agg(*summary, *counts)
+        .agg(*summary, *counts, F.min("manifest_created").alias("manifest_created"))
         .dropna(how="all", subset=progress)
     )
+    study = F.min(F.struct(*STUDY_COLUMNS)).alias("study")
     described = (
-        attach(plates, log.manifests_created(), "plate_key", how="left")
+        attach(plates, src["studies"].groupBy("id_study_tmp").agg(study), "id_study_tmp")
         .select("*", "study.*")
         .withColumnsRenamed(
             {
@@ -247,7 +254,7 @@ def _members(samples: DataFrame) -> DataFrame:
         F.when(barcode.isNull(), F.col("id_stock_resource_tmp")).alias("stock_without_barcode"),
         "subject_uuid",
         barcode.alias(KEY),
-        F.struct(*STUDY_COLUMNS).alias("study"),
+        "id_study_tmp",
         F.col("qc_early").alias("working_dilution_first"),
         F.col("qc_late").alias("working_dilution_last"),
         *(F.array_compact(F.array(value)).alias(name) for name, value in _LOADING_LISTS.items()),

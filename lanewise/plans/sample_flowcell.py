@@ -71,10 +71,12 @@ def representative_rows(
     """One row per sample with stock in an active study: its first stock row and first loading.
 
     Some pipelines never measure a dilution, so unmeasured samples stay. A sample that was measured,
-    but not recently, belongs to finished work and is left out.
+    but not recently, belongs to finished work and is left out. Rows carry those of the
+    `STUDY_COLUMNS` that `active_studies` has.
     """
-    stocked = src["stock_resource"].join(active_studies.select(*STUDY_COLUMNS), "id_study_tmp")
-    first = lowest_row(["id_stock_resource_tmp"], ["labware_human_barcode", *STUDY_COLUMNS])
+    study = [name for name in STUDY_COLUMNS if name in active_studies.columns]
+    stocked = src["stock_resource"].join(active_studies.select(*study), "id_study_tmp")
+    first = lowest_row(["id_stock_resource_tmp"], ["labware_human_barcode", *study])
     first_stock = store(
         stocked.groupBy("id_sample_tmp")
         .agg(first.alias("first"))
@@ -105,14 +107,15 @@ def _first_loadings(src: Sources) -> DataFrame:
             union_of(F.array_compact("irods_root_collections")).alias("paths"),
         )
     )
-    details = ["pipeline_id_lims", "bait_name", "cost_code", "product"]
+    # The product is kept apart, so that its long id is not shuffled unless the caller reads it.
+    details = ["pipeline_id_lims", "bait_name", "cost_code", "product.instrument_model"]
     return (
         src["iseq_flowcell"]
         .join(products, "id_iseq_flowcell_tmp", "left")
         .groupBy("id_sample_tmp")
         .agg(
             lowest_row(["id_iseq_flowcell_tmp"], details).alias("first"),
-            F.min_by("paths", "id_iseq_flowcell_tmp").alias("paths"),
+            *(F.min_by(name, "id_iseq_flowcell_tmp").alias(name) for name in ("product", "paths")),
         )
-        .select("id_sample_tmp", "first.*", "first.product.*", "paths")
+        .select("id_sample_tmp", "first.*", "product.id_iseq_product", "product.id_run", "paths")
     )

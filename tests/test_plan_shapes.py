@@ -5,6 +5,7 @@ import re
 import pytest
 
 from lanewise.plans import billing, event_log, finance, nightly, sample_flowcell, sample_report
+from lanewise.plans.plate_report import plate_report_changes
 from lanewise.plans.quality import resent_event_groups
 from lanewise.plans.studies import study_stage_funnel
 
@@ -156,3 +157,12 @@ def test_only_samples_that_share_a_composite_id_are_merged(plan_of):
 
     beneath_merging = plan[plan.index("partial_min_by(manifest_uploaded") :]
     assert "LeftSemi" in re.search(r"Join .*", beneath_merging).group()
+
+
+def test_plate_members_carry_neither_study_details_nor_product_ids(plan_of):
+    plan = plan_of(plate_report_changes)
+
+    per_sample = "".join(re.findall(r"Aggregate\(keys?=\[id_sample_tmp.*", plan))
+    assert "labware_human_barcode" in per_sample and "bait_name" in per_sample
+    assert "faculty_sponsor" not in per_sample
+    assert not re.search(r"product#\d+[,)]", per_sample)
