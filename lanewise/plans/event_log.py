@@ -60,9 +60,15 @@ def recent_flat_events(
 def sample_event_pairs(
     spark: SparkSession, site: Site, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
-    """Each recent stage event once for every sample that takes part in it."""
-    events = eventlog.sample_events(Sources(spark, site), since=period.cutoff)
-    return events.select("event_id", "subject_id", "event_type", "occured_at").distinct()
+    """Each recent stage event once for every sample that takes part in it.
+
+    Both sides lose their repeats first, so that the join's tasks hold no table of the wider pairs.
+    """
+    src = Sources(spark, site)
+    events = eventlog.dated_events(src, lab.STAGES, period.cutoff)
+    samples = eventlog.role_holders(src, lab.SAMPLE).distinct()
+    stages = events.select("event_id", "event_type", "occured_at").distinct()
+    return samples.join(stages, "event_id")
 
 
 def sample_stage_times(

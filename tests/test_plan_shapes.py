@@ -166,3 +166,11 @@ def test_plate_members_carry_neither_study_details_nor_product_ids(plan_of):
     assert "labware_human_barcode" in per_sample and "bait_name" in per_sample
     assert "faculty_sponsor" not in per_sample
     assert not re.search(r"product#\d+[,)]", per_sample)
+
+
+def test_stage_times_keep_one_hash_table_in_the_tasks_that_join(plan_of):
+    plan = plan_of(event_log.sample_stage_times)
+
+    [roles] = scans(plan, "event_roles")
+    after_join = steps_above(plan, roles).partition("SortMergeJoin")[2]
+    assert after_join.partition("Exchange")[0].count("HashAggregate") == 1
