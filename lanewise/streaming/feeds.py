@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lanewise import vocabulary as lab
 from lanewise.functions.times import SECONDS_PER_DAY, hour_of, seconds_between, time_bucket
 from lanewise.operators import eventlog
+from lanewise.operators.grouping import distinct_by_sorting
 from lanewise.sources.environment import Site
 from lanewise.sources.namespaces import Sources
 from lanewise.streaming.runner import CATCH_UP, Pace, StreamRunner
@@ -46,10 +47,10 @@ def stream_event_role_join(spark: SparkSession, site: Site, pace: Pace = CATCH_U
         near = {own + step for (own,) in weeks for step in (-1, 0, 1)}
         old = arrivals.read(before=batch_no, sections=near)
         src = runner.sources()
-        matches = _matches(src, new, new.union(old)).union(_matches(src, old, new)).distinct()
+        matches = _matches(src, new, new.union(old)).union(_matches(src, old, new))
         stored = joined.read(before=batch_no, sections=near)
         unseen = matches.join(stored, ["event_id", "subject_id", "role_type"], "left_anti")
-        joined.append(unseen, batch_no)
+        joined.append(distinct_by_sorting(unseen), batch_no)
 
     runner.run({"live_event_roles": (feed, apply)})
     return joined.read().drop("created_at")

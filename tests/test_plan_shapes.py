@@ -8,6 +8,7 @@ from lanewise.plans import billing, event_log, finance, nightly, sample_flowcell
 from lanewise.plans.plate_report import plate_report_changes
 from lanewise.plans.quality import resent_event_groups
 from lanewise.plans.studies import study_stage_funnel
+from lanewise.streaming.feeds import stream_event_role_join
 
 
 @pytest.fixture
@@ -174,3 +175,9 @@ def test_stage_times_keep_one_hash_table_in_the_tasks_that_join(plan_of):
     [roles] = scans(plan, "event_roles")
     after_join = steps_above(plan, roles).partition("SortMergeJoin")[2]
     assert after_join.partition("Exchange")[0].count("HashAggregate") == 1
+
+
+def test_the_joined_feeds_are_never_held_in_a_hash_table(plan_of):
+    plan = plan_of(stream_event_role_join)
+
+    assert "SortMergeJoin" in plan and "HashAggregate" not in plan
