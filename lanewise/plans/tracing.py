@@ -10,7 +10,7 @@ from lanewise.functions.text import equals_text
 from lanewise.functions.yields import FORWARD_YIELD
 from lanewise.operators import eventlog, sequencing, stock
 from lanewise.operators.graph import connected_components, descendants, nearest_sources
-from lanewise.operators.joins import attach
+from lanewise.operators.joins import attach, shuffled
 from lanewise.sources.environment import Site
 from lanewise.sources.namespaces import Sources
 from lanewise.sources.staging import Staging, materialize
@@ -39,7 +39,7 @@ def labware_ancestry(spark: SparkSession, site: Site) -> DataFrame:
     )
     routes = descendants(links).where("node.is_labware").withColumn("subject_id", F.col("node.id"))
     endings = ends.groupBy("subject_id").agg(F.bool_and(~is_source).alias("is_final"))
-    return attach(routes, endings, "subject_id").select(
+    return attach(routes, shuffled(endings), "subject_id").select(
         F.col("origin.id").alias("origin_id"),
         F.col("subject_id").alias("descendant_id"),
         "hops",
@@ -134,7 +134,7 @@ def _transfer_ends(src: Sources) -> DataFrame:
         src["event_roles"]
         .where(subject.isNotNull())
         .join(sides, "role_type_id")
-        .join(transfers, "event_id", "left_semi")
+        .join(shuffled(transfers.select("event_id")), "event_id")
         .select("event_id", subject, (F.col("role_type") == lab.SOURCE_LABWARE).alias("is_source"))
         .distinct()
     )
@@ -144,4 +144,5 @@ def _transfer_ends(src: Sources) -> DataFrame:
         .withColumn("is_source", ~is_source)
     )
     faces_another = (F.col("lowest") != subject) | (F.col("highest") != subject)
-    return attach(ends, opposite, "event_id", "is_source").where(faces_another).select(ends.columns)
+    facing = attach(ends, shuffled(opposite), "event_id", "is_source")
+    return facing.where(faces_another).select(ends.columns)

@@ -8,6 +8,7 @@ from lanewise.plans import billing, event_log, finance, nightly, sample_flowcell
 from lanewise.plans.plate_report import plate_report_changes
 from lanewise.plans.quality import resent_event_groups
 from lanewise.plans.studies import study_stage_funnel
+from lanewise.plans.tracing import labware_ancestry
 from lanewise.streaming.feeds import stream_event_role_join
 
 
@@ -181,3 +182,11 @@ def test_the_joined_feeds_are_never_held_in_a_hash_table(plan_of):
     plan = plan_of(stream_event_role_join)
 
     assert "SortMergeJoin" in plan and "HashAggregate" not in plan
+
+
+def test_ancestry_broadcasts_only_the_dictionary_however_small_its_steps(plan_of, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1g"})
+
+    plan = plan_of(labware_ancestry)
+
+    assert plan.count("BroadcastExchange") == plan.count("type_dictionary.parquet")
