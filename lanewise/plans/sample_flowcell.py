@@ -75,7 +75,8 @@ def representative_rows(
     `STUDY_COLUMNS` that `active_studies` has.
     """
     study = [name for name in STUDY_COLUMNS if name in active_studies.columns]
-    stocked = src["stock_resource"].join(active_studies.select(*study), "id_study_tmp")
+    # Unless their size is known, the stock is broadcast to the one task that has the studies.
+    stocked = src["stock_resource"].join(store(active_studies.select(*study)), "id_study_tmp")
     first = lowest_row(["id_stock_resource_tmp"], ["labware_human_barcode", *study])
     first_stock = store(
         stocked.groupBy("id_sample_tmp")

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from lanewise.plans import billing, event_log, finance, nightly, sample_flowcell, sample_report
-from lanewise.plans.plate_report import plate_report_changes
+from lanewise.plans.plate_report import per_plate_report_refresh, plate_report_changes
 from lanewise.plans.quality import resent_event_groups
 from lanewise.plans.studies import study_stage_funnel
 from lanewise.plans.tracing import labware_ancestry
@@ -190,3 +190,17 @@ def test_ancestry_broadcasts_only_the_dictionary_however_small_its_steps(plan_of
     plan = plan_of(labware_ancestry)
 
     assert plan.count("BroadcastExchange") == plan.count("type_dictionary.parquet")
+
+
+@pytest.mark.parametrize("job", [per_plate_report_refresh])
+def test_the_stock_is_not_sent_whole_to_its_few_studies(spark, lab, configure, written_plans, job):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    study = lab.study("A")
+    samples = [lab.sample(str(number), study, f"PL{number}") for number in range(1000)]
+    lab.event("sample_manifest.updated", "2025-01-02", sample=samples, study=study)
+
+    assert job(spark, lab.save()).count() == 1000
+
+    [plan] = [plan for plan in written_plans if scans(plan, "stock_resource")]
+    [stock] = scans(plan, "stock_resource")
+    assert "BroadcastExchange" not in steps_above(plan, stock)
