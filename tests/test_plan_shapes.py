@@ -5,7 +5,11 @@ import re
 import pytest
 
 from lanewise.plans import billing, event_log, finance, nightly, sample_flowcell, sample_report
-from lanewise.plans.plate_report import per_plate_report_refresh, plate_report_changes
+from lanewise.plans.plate_report import (
+    per_plate_report_refresh,
+    plate_dashboard_extract,
+    plate_report_changes,
+)
 from lanewise.plans.quality import resent_event_groups
 from lanewise.plans.studies import study_stage_funnel
 from lanewise.plans.tracing import labware_ancestry
@@ -192,7 +196,7 @@ def test_ancestry_broadcasts_only_the_dictionary_however_small_its_steps(plan_of
     assert plan.count("BroadcastExchange") == plan.count("type_dictionary.parquet")
 
 
-@pytest.mark.parametrize("job", [per_plate_report_refresh])
+@pytest.mark.parametrize("job", [per_plate_report_refresh, plate_dashboard_extract])
 def test_the_stock_is_not_sent_whole_to_its_few_studies(spark, lab, configure, written_plans, job):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     study = lab.study("A")
