@@ -24,13 +24,17 @@ def flat_event_log(spark: SparkSession, site: Site) -> DataFrame:
     month and one for undated events, so that `recent_flat_events` can skip old data.
     """
     src = Sources(spark, site)
-    events = src["lab_events"].join(eventlog.type_names(src, lab.EVENT_TYPE), "event_type_id")
-    month = F.date_format(F.to_date("occured_at"), "yyyy-MM")
+    month = F.date_format("month", "yyyy-MM")
+    # Rebalancing gives each month a few full files, yet still spreads a busy one over many tasks.
+    # Text is added as late as possible, since every shuffle after that has it once for each role.
     flat = (
         src["event_roles"]
-        .join(eventlog.type_names(src, lab.ROLE_TYPE), "role_type_id")
+        .join(src["lab_events"], "event_id")
         .join(src["event_subjects"], "subject_id")
-        .join(events, "event_id")
+        .withColumn("month", F.trunc(F.to_date("occured_at"), "month"))
+        .hint("rebalance", "month")
+        .join(eventlog.type_names(src, lab.EVENT_TYPE), "event_type_id")
+        .join(eventlog.type_names(src, lab.ROLE_TYPE), "role_type_id")
         .select(
             F.col("event_id").alias("wh_event_id"),
             "event_type",
@@ -41,10 +45,8 @@ def flat_event_log(spark: SparkSession, site: Site) -> DataFrame:
             F.coalesce(month, F.lit("undated")).alias("event_month"),
         )
     )
-    # Rebalancing gives each month a few full files, yet still spreads a busy one over many tasks.
     table = ReportingArea(spark, site).table(_FLAT_LOG)
-    stored = table.replace(flat.hint("rebalance", "event_month"), partition_by=["event_month"])
-    return stored.rows.drop("event_month")
+    return table.replace(flat, partition_by=["event_month"]).rows.drop("event_month")
 
 
 def recent_flat_events(

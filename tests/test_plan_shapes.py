@@ -208,3 +208,12 @@ def test_the_stock_is_not_sent_whole_to_its_few_studies(spark, lab, configure, w
     [plan] = [plan for plan in written_plans if scans(plan, "stock_resource")]
     [stock] = scans(plan, "stock_resource")
     assert "BroadcastExchange" not in steps_above(plan, stock)
+
+
+def test_the_flat_log_gains_its_text_after_its_last_shuffle(plan_of):
+    plan = plan_of(event_log.flat_event_log)
+
+    assert shuffle_keys(plan, "event_roles") == ["event_id", "subject_id", "month"]
+    [roles] = scans(plan, "event_roles")
+    until_last_shuffle = steps_above(plan, roles).rpartition("Exchange")[0]
+    assert not re.search(r"hex\(|event_type#|role_type#", until_last_shuffle)
