@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lanewise.functions.aggregates import lowest_row, union_of
 from lanewise.functions.identifiers import is_uuid, uuid_hex
 from lanewise.operators import eventlog, sequencing, stock
+from lanewise.operators.joins import shuffled
 from lanewise.period import DEFAULT_PERIOD, Period
 from lanewise.sources.environment import Site
 from lanewise.sources.namespaces import Sources
@@ -86,10 +87,10 @@ def representative_rows(
     src = stock.only_for(src, first_stock)
     return (
         stock.sample_uuids(src)
-        .join(first_stock, "id_sample_tmp")
-        .join(stock.dilution_spans(src, period.cutoff), "id_sample_tmp", "left")
+        .join(shuffled(first_stock), "id_sample_tmp")
+        .join(shuffled(stock.dilution_spans(src, period.cutoff)), "id_sample_tmp", "left")
         .where(~F.col("is_stale").eqNullSafe(True))
-        .join(_first_loadings(src), "id_sample_tmp", "left")
+        .join(shuffled(_first_loadings(src)), "id_sample_tmp", "left")
     )
 
 
@@ -112,7 +113,7 @@ def _first_loadings(src: Sources) -> DataFrame:
     details = ["pipeline_id_lims", "bait_name", "cost_code", "product.instrument_model"]
     return (
         src["iseq_flowcell"]
-        .join(products, "id_iseq_flowcell_tmp", "left")
+        .join(shuffled(products), "id_iseq_flowcell_tmp", "left")
         .groupBy("id_sample_tmp")
         .agg(
             lowest_row(["id_iseq_flowcell_tmp"], details).alias("first"),

@@ -210,6 +210,24 @@ def test_the_stock_is_not_sent_whole_to_its_few_studies(spark, lab, configure, w
     assert "BroadcastExchange" not in steps_above(plan, stock)
 
 
+@pytest.mark.parametrize("job", [plate_dashboard_extract, sample_flowcell.sample_flowcell_report])
+def test_no_task_holds_all_samples_or_loadings_however_small_their_files(plan_of, configure, job):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1g"})
+
+    joins = re.findall(r"(\w+Join) \[(?:id_sample_tmp|id_iseq_flowcell_tmp)#", plan_of(job))
+
+    assert set(joins) == {"SortMergeJoin"}
+
+
+@pytest.mark.parametrize("job", [plate_dashboard_extract, sample_report.per_sample_report_refresh])
+def test_the_ids_that_narrow_the_sources_are_never_broadcast(plan_of, configure, job):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1g"})
+
+    joins = re.findall(r"(\w+Join) \[(?:id_\w+|subject_id)#.* LeftSemi", plan_of(job))
+
+    assert set(joins) == {"SortMergeJoin"}
+
+
 def test_the_flat_log_gains_its_text_after_its_last_shuffle(plan_of):
     plan = plan_of(event_log.flat_event_log)
 
